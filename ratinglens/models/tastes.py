@@ -83,7 +83,7 @@ def title_embeddings(model: TitleModel, n_factors: int = FACTORS, passes: int =
 def embedding_neighbours(model: TitleModel, embeddings: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """``title, embedding, neighbours``: the ``k`` titles whose embeddings are closest, best first."""
     itself = embeddings.select(F.col("item_id").alias("query_id"), "item_id")
-    best = materialize(top_scores(embeddings.toDF("query_id", "vector"), embeddings, itself, k))
+    best = top_scores(embeddings.toDF("query_id", "vector"), embeddings, itself, k)
     entries = F.sort_array(F.collect_list(F.struct("rank", "title")))["title"]
     lists = model.with_titles(best).groupBy("query_id").agg(entries).toDF("item_id", "neighbours")
     return (
@@ -138,5 +138,5 @@ class TasteModel:
             self.read.withColumnRenamed("user_id", "query_id"),
             n,
         )
-        named = skew_join(materialize(best), self.titles.select("item_id", "title"), "item_id")
+        named = skew_join(best, self.titles.select("item_id", "title"), "item_id")
         return named.select(F.col("query_id").alias("user_id"), "rank", "title", "score")

@@ -14,7 +14,7 @@ from ratinglens.operators.ranking import number_rows
 from ratinglens.operators.skew import many_to_many_join, skew_join
 from ratinglens.operators.tallies import reader_tallies, title_keys
 from ratinglens.operators.tiles import Matrix, dot_products
-from ratinglens.sources.scratch import materialize
+from ratinglens.sources.scratch import materialize, materialize_numeric
 
 
 def similar_authors(
@@ -58,7 +58,7 @@ def neighbours_for_unpopular_titles(
         count_shared=True,
     )
     pairs = found.select("query_id", "item_id", cosine_distance(F.col("dot")).alias("distance"), "n_shared")
-    return space.labelled(materialize(keep_nearest(pairs, k)), "title")
+    return space.labelled(materialize_numeric(keep_nearest(pairs, k)), "title")
 
 
 def approx_title_neighbours(model: TitleModel, k: int = NEIGHBOURS, quality: float = 0.9) -> DataFrame:
@@ -90,7 +90,7 @@ def also_read(books: DataFrame, ratings: DataFrame, min_readers: int = 50) -> Da
     items, size = number_rows(audiences.join(titles.toDF("title", "key"), "key"), ["key"], "item_id")
     cells = skew_join(links, items.select("key", "item_id"), "key")
     cells = cells.select("item_id", F.col("user_id").alias("feature"), F.lit(1.0).alias("weight"))
-    pairs = materialize(dot_products(Matrix(cells, size, n_links), at_least=min_readers))
+    pairs = materialize_numeric(dot_products(Matrix(cells, size, n_links), at_least=min_readers))
 
     labels = items.select("item_id", "title", "n_readers")
     rules = skew_join(pairs, labels.toDF("item_id", "other_title", "n_other_readers"), "item_id")

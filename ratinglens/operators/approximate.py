@@ -7,7 +7,7 @@ neighbours are searched exactly as well.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from ratinglens.operators.kernels import cells_of, codes_of, multiply, nearest_i
 from ratinglens.operators.ranking import top_per_group
 from ratinglens.operators.skew import many_to_many_join, skew_join
 from ratinglens.operators.tiles import Matrix, dot_products
-from ratinglens.sources.scratch import materialize
+from ratinglens.session import limit_numpy_threads
+from ratinglens.sources.scratch import materialize, materialize_numeric
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +36,18 @@ AUDITED_ITEMS = 300
 AUDIT_MARGIN = 3
 
 
-def audited_nearest(space: VectorSpace, k: int, search: Search, quality: float) -> DataFrame:
+def audited_nearest(
+    space: VectorSpace,
+    k: int,
+    search: Search,
+    quality: float,
+    n_audited: int = AUDITED_ITEMS,
+    efforts: Sequence[int] = EFFORTS,
+) -> DataFrame:
     """Lists like :meth:`VectorSpace.nearest`, whose cosines sum to ``quality`` of the best possible."""
-    is_audited = draw(max(space.size, 1), SEED, "query_id") < AUDITED_ITEMS
+    is_audited = draw(max(space.size, 1), SEED, "query_id") < n_audited
     everyone = space.items.select(F.col("item_id").alias("query_id"))
-    for effort in EFFORTS:
+    for effort in efforts:
         pairs = search(space, k, effort).select("query_id", "item_id", cosine_distance(F.col("dot")).alias("distance"))
         guesses = materialize(keep_nearest(pairs, k))
         trusted = guesses.where((F.col("rank") == k) & ~is_audited).select("query_id")
@@ -80,7 +88,7 @@ def search_without_busy_features(space: VectorSpace, k: int, effort: int, busy_a
     nominated = nominated.select("query_id", "item_id", (F.col("query_weight") * F.col("weight")).alias("dot"))
     partial = found.union(nominated).groupBy("query_id", "item_id").agg(F.sum("dot").alias("dot"))
     shortlist = top_per_group(partial, ["query_id"], [F.desc("dot"), "item_id"], k)
-    return true_cosines(space, materialize(shortlist.select("query_id", "item_id")))
+    return true_cosines(space, materialize_numeric(shortlist.select("query_id", "item_id")))
 
 
 def true_cosines(space: VectorSpace, pairs: DataFrame) -> DataFrame:
@@ -127,6 +135,7 @@ def search_sorted_windows(
     tend to share its beginning. Sorted ranges stay even however many items are alike. Vectors with
     more than ``longest`` cells take no part, which leaves them to the exact search.
     """
+    limit_numpy_threads(space.items.sparkSession)
     short = space.norms.where(F.col("n_features") <= longest).select("item_id")
     vectors = materialize(
         space.per_item(space.unit_cells, short, "left_semi")
@@ -140,7 +149,7 @@ def search_sorted_windows(
 
     signature = F.slice(F.sort_array(F.transform("cells", ticket))["luck"], 1, 4)
     signed = vectors.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders * effort))))
-    ordered = signed.orderBy("order", signature, "item_id").select("item_id", "cells", "order")
+    ordered = signed.withColumn("signature", signature).orderBy("order", "signature", "item_id").drop("signature")
     found = ordered.mapInArrow(_window_task(k, window), "query_id bigint, item_id bigint, dot double")
     return found.groupBy("query_id", "item_id").agg(F.max("dot").alias("dot"))
 

@@ -11,7 +11,7 @@ from ratinglens.operators.kernels import DISTANCE_STEPS
 from ratinglens.operators.ranking import number_rows, top_per_group
 from ratinglens.operators.skew import skew_join
 from ratinglens.operators.tiles import Matrix, Tiling, dot_products
-from ratinglens.sources.scratch import materialize
+from ratinglens.sources.scratch import materialize, materialize_numeric
 
 
 def cosine_distance(cosine: Column) -> Column:
@@ -96,7 +96,7 @@ class VectorSpace:
         lists = keep_nearest(shortlist.groupBy("query_id", "item_id").agg(F.min("distance").alias("distance")), k)
         if queries is not None:
             lists = lists.join(queries.select(F.col("item_id").alias("query_id")), "query_id", "left_semi")
-        return materialize(lists)
+        return materialize_numeric(lists)
 
     def distances_from(self, query: DataFrame) -> DataFrame:
         """:attr:`items` with ``n_shared`` and ``distance`` from the one item in ``query``, if any."""

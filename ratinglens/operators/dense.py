@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ratinglens.operators.kernels import best_in_rows, matrix_of
 from ratinglens.operators.ranking import number_rows, top_per_group
 from ratinglens.operators.skew import skew_join
-from ratinglens.sources.scratch import materialize
+from ratinglens.session import limit_numpy_threads
+from ratinglens.sources.scratch import materialize_numeric
 
 BLOCK_ITEMS = 4096
 TASK_QUERIES = 16_384
@@ -34,35 +35,33 @@ def top_scores(
     ``queries`` has ``query_id, vector`` and ``items`` has ``item_id, vector``; both should be stored
     tables. ``excluded`` lists distinct ``query_id, item_id`` pairs that must not be chosen.
     """
+    limit_numpy_threads(items.sparkSession)
     n_items = items.count()
     if n_items <= block_items:
-        one_block = F.lit(0)
-        return _score(*(rows.withColumn("block", one_block) for rows in (queries, items, excluded)), k)
+        in_one_block = (rows.withColumn("block", F.lit(0)) for rows in (queries, items, excluded))
+        return materialize_numeric(_score(*in_one_block, k))
 
-    numbered = number_rows(items, [*_length_and_direction(F.col("vector")), "item_id"], "place").rows
+    numbered = number_rows(items.withColumn("kind", _kind(F.col("vector"))), ["kind", "item_id"], "place").rows
     width = max(block_items, math.ceil(n_items / MAX_BLOCKS))
     items = numbered.select("item_id", "vector", F.floor(F.col("place") / width).cast("int").alias("block"))
     excluded = skew_join(excluded, items.select("item_id", "block"), "item_id")
     blocks_for = _router(items)
 
-    def best(scores: DataFrame) -> DataFrame:
-        return top_per_group(scores, ["query_id"], [F.desc("score"), "item_id"], k)
-
     def visit(visitors: DataFrame, to_beat: Column) -> DataFrame:
         visits = visitors.select("query_id", "vector", F.explode(blocks_for("vector", to_beat)).alias("block"))
-        return _score(materialize(visits), items, excluded, k)
+        return _score(materialize_numeric(visits), items, excluded, k)
 
-    first = materialize(visit(queries, F.lit(math.nan)))
+    first = materialize_numeric(visit(queries, F.lit(math.nan)))
     bars = first.where(F.col("rank") == k).select("query_id", "score")
     rest = visit(queries.join(bars, "query_id", "left"), F.coalesce("score", F.lit(-math.inf)))
-    return best(first.union(rest))
+    return materialize_numeric(top_per_group(first.union(rest), ["query_id"], [F.desc("score"), "item_id"], k))
 
 
-def _length_and_direction(vector: Column) -> list[Column]:
+def _kind(vector: Column) -> Column:
     """A sort key that keeps vectors together whose length and signed leading axes agree."""
     squared_length = F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
     axes = F.transform(vector, lambda value, axis: F.struct(-F.abs(value), (F.signum(value) * (axis + 1)).alias("axis")))
-    return [F.round(F.log2(squared_length)).desc(), F.array_sort(axes)["axis"]]
+    return F.struct(-F.round(F.log2(squared_length)), F.sort_array(axes)["axis"])
 
 
 def _router(items: DataFrame) -> Callable[..., Column]:
@@ -95,13 +94,14 @@ def _router(items: DataFrame) -> Callable[..., Column]:
 
 def _score(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     """The best ``k`` items of each visited block, ranked within it."""
-    n_parts = visits.groupBy("block").agg(F.ceil(F.count("*") / TASK_QUERIES).alias("n_parts"))
-    part = F.pmod(F.xxhash64("query_id"), "n_parts").alias("part")
-    # Exclusions travel beside the visits, as rows without a vector. There are at most MAX_BLOCKS blocks.
-    asking = visits.unionByName(excluded, allowMissingColumns=True).join(F.broadcast(n_parts), "block")
-    asking = asking.select("block", part, "query_id", "vector", "item_id")
-    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
-    offered = items.join(F.broadcast(n_parts), "block").select("block", every_part, "item_id", "vector")
+    # One count for each of at most MAX_BLOCKS blocks.
+    n_visits = dict(visits.groupBy("block").count().collect())
+    sizes = (n_visits.get(block, 0) // TASK_QUERIES + 1 for block in range(max(n_visits, default=0) + 1))
+    n_parts = F.coalesce(F.get(F.expr(f"array({', '.join(map(str, sizes))})"), "block"), F.lit(1))
+    # Exclusions travel beside the visits, as rows without a vector.
+    asking = visits.unionByName(excluded, allowMissingColumns=True)
+    asking = asking.withColumn("part", F.pmod(F.xxhash64("query_id"), n_parts).cast("int"))
+    offered = items.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     schema = pa.schema({"query_id": "int64", "item_id": "int64", "score": "float64", "rank": "int32"})
 
     def score_block(asking_rows, offered_rows):

@@ -18,7 +18,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DISTANCE_STEPS = 1_000_000
 
 # Products that are held in memory at once.
-_CHUNK = 500_000
+_CHUNK = 65_536
+
+# Rows that are ranked at once; few enough to stay in the processor's cache.
+_STRIPE = 32
 
 # Work on a full matrix pays off once about this fraction of it is touched.
 _DENSE_FRACTION = 1 / 16
@@ -69,7 +72,7 @@ def multiply(left: Cells, right: Cells, full: bool = False) -> Sums:
         return Sums(np.bincount(group, products), places)
     wide = work > dense_work
     sums = np.zeros((height, width))
-    for features in np.array_split(np.flatnonzero(wide), wide.sum() * (height + width) // (8 * _CHUNK) + 1):
+    for features in np.array_split(np.flatnonzero(wide), wide.sum() * (height + width) // (64 * _CHUNK) + 1):
         if len(features):
             sums += _columns(left, features, n_features) @ _columns(right, features, n_features).T
     for places, products in _products(left, right, ~wide):
@@ -93,11 +96,14 @@ def nearest_in_rows(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray
     """The places of each row's ``k`` least rounded distances; of equal ones, the leftmost."""
     height, width = cosines.shape
     k = min(k, width)
-    keys = _steps(cosines)
-    keys *= width
-    keys += np.arange(width)
-    keys.partition(k - 1, axis=1)
-    return np.repeat(np.arange(height), k), keys[:, :k].ravel().astype(np.int64) % width
+    least = np.empty((height, k), np.int64)
+    for start in range(0, height, _STRIPE):
+        keys = _steps(cosines[start : start + _STRIPE])
+        keys *= width
+        keys += np.arange(width, dtype=np.float64)
+        keys.partition(k - 1, axis=1)
+        least[start : start + _STRIPE] = keys[:, :k]
+    return np.repeat(np.arange(height), k), least.ravel() % width
 
 
 def nearest(sums: Sums, width: int, k: int, axis: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,19 +123,21 @@ def best_in_rows(
     left: np.ndarray, right: np.ndarray, barred_rows: np.ndarray, barred_columns: np.ndarray, k: int
 ) -> tuple[np.ndarray, ...]:
     """Rows, columns, values and ranks of the ``k`` highest unbarred values in each row of ``left @ right.T``."""
-    k, height, found = min(k, len(right)), max(1, _CHUNK // len(right)), []
+    k, height = min(k, len(right)), max(1, 2 * _CHUNK // len(right))
+    columns, values = np.empty((len(left), k), np.int64), np.empty((len(left), k))
+    barred = np.sort(barred_rows * len(right) + barred_columns)
+    buffer, turned = np.empty((height, len(right))), right.T.copy()
     for start in range(0, len(left), height):
-        scores = left[start : start + height] @ right.T
-        inside = (barred_rows >= start) & (barred_rows < start + height)
-        scores[barred_rows[inside] - start, barred_columns[inside]] = -np.inf
-        rows = np.arange(len(scores))
-        for rank in range(1, k + 1):
-            columns = scores.argmax(axis=1)
-            best = scores[rows, columns]
-            kept = best > -np.inf
-            found.append((start + rows[kept], columns[kept], best[kept], np.full(kept.sum(), rank)))
-            scores[rows, columns] = -np.inf
-    return tuple(map(np.concatenate, zip(*found)))
+        stop = min(start + height, len(left))
+        scores, rows = np.matmul(left[start:stop], turned, out=buffer[: stop - start]), np.arange(stop - start)
+        first, last = np.searchsorted(barred, [start * len(right), stop * len(right)])
+        scores.flat[barred[first:last] - start * len(right)] = -np.inf
+        for place in range(k):
+            best = columns[start:stop, place] = scores.argmax(axis=1)
+            values[start:stop, place] = scores[rows, best]
+            scores[rows, best] = -np.inf
+    rows, places = np.nonzero(values > -np.inf)
+    return rows, columns[rows, places], values[rows, places], places + 1
 
 
 def lowest_connected(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import SEED
+from ratinglens.session import shuffle_partitions
 
 # Hot keys are looked for in a sample. It only decides which task a row goes to, never the result.
 SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 10
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether the estimated size, or that of one of its ``parts``, is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
 
 
 class HotKeys:
@@ -63,7 +64,7 @@ class HotKeys:
 
     def _measure(self, rows: DataFrame) -> DataFrame | None:
         spark = rows.sparkSession
-        slots = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slots = 2 * shuffle_partitions(spark)
         sample = rows.select(self._key_hash.alias("key_hash")).sample(SAMPLE_FRACTION, SEED)
         counts = sample.rollup("key_hash").count()
         sizes = dict(counts.orderBy(F.desc("count")).take(slots + 1))
@@ -80,15 +81,19 @@ class SkewedTable:
     def __init__(self, rows: DataFrame, on: str | Sequence[str], keys_like: DataFrame | None = None):
         self._keys = [on] if isinstance(on, str) else list(on)
         self._hot = HotKeys(rows if keys_like is None else keys_like, self._keys)
-        self._rows = self._hot.split(rows)
+        self._unsalted, self._rows = rows, self._hot.split(rows)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``other`` to the table; ``how`` is inner, left, left_semi or left_anti."""
         return self._join(self._hot.repeat(other), how)
 
     def join_in_loop(self, values: DataFrame) -> DataFrame:
-        """Inner-join by merging, so that all passes of a loop share one shuffle of this table."""
-        return self._join(self._hot.repeat(values).hint("merge"), "inner")
+        """Inner-join one row per key, such that all passes of a loop share one shuffle of this table.
+
+        Partitions of a checked size are joined by hashing; larger ones by sorting, which can spill.
+        """
+        is_small = fits_broadcast(self._unsalted, shuffle_partitions(values.sparkSession))
+        return self._join(self._hot.repeat(values).hint("shuffle_hash" if is_small else "merge"), "inner")
 
     def _join(self, repeated: DataFrame, how: str) -> DataFrame:
         salt = self._hot.salt_columns

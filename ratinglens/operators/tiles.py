@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglens.defaults import SEED
+from ratinglens.functions.draws import draw
 from ratinglens.operators.kernels import cells_of, codes_of, multiply, nearest, non_zero, values_at
 from ratinglens.operators.skew import skew_join
+from ratinglens.session import limit_numpy_threads, shuffle_partitions
 from ratinglens.sources.scratch import materialize
 
-_TILE = ["low", "high"]
 _PRODUCT_SCHEMA = "query_id bigint, item_id bigint, dot double, n_shared bigint"
 
 
@@ -66,35 +68,30 @@ def dot_products(
     With ``k``, the vectors must have unit length, and the result may leave out any item that is not
     among a query's ``k`` nearest. ``count_shared`` adds ``n_shared``, the number of common features.
     """
-    symmetric = queries is None
-    width = _block_width(items, tiling, symmetric)
-    n_blocks = math.ceil(items.n_items / width)
-    blocked = _in_blocks(items, F.floor(F.col("item_id") / width))
-    if symmetric:
-        n_cells, n_partners = items.n_cells, n_blocks
-        partners = F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    limit_numpy_threads(items.cells.sparkSession)
+    width = _block_width(items, tiling)
+    n_blocks = max(1, math.ceil(items.n_items / width))
+    blocked, n_cells = _in_blocks(items, F.floor(F.col("item_id") / width)), items.n_cells
+    if queries is None:
+        grid = _Grid(n_blocks, n_blocks, symmetric=True)
     else:
-        # Blocks of queries have negative numbers, which makes them the low side of every tile.
-        n_cells, n_partners = items.n_cells + queries.n_cells, queries.n_items // tiling.block_items + 1
-        blocked = blocked.union(_in_blocks(queries, -1 - F.pmod(F.xxhash64("item_id"), F.lit(n_partners))))
-        partners = F.when(F.col("block") < 0, F.sequence(F.lit(0), F.lit(n_blocks - 1))).otherwise(
-            F.sequence(F.lit(-n_partners), F.lit(-1))
-        )
+        grid = _Grid(queries.n_items // tiling.block_items + 1, n_blocks, symmetric=False)
+        query_block = -1 - F.pmod(F.xxhash64("item_id"), F.lit(grid.n_query_blocks))
+        blocked, n_cells = blocked.union(_in_blocks(queries, query_block)), n_cells + queries.n_cells
 
-    if n_partners <= tiling.few_blocks:
-        tiles = _in_tiles(blocked.withColumn("partners", partners))
+    if grid.n_query_blocks <= tiling.few_blocks:
+        tiles = grid.in_tiles(blocked.withColumn("partners", grid.all_partners()))
     else:
-        tiles = _in_tiles(_with_needed_partners(blocked, symmetric))
+        tiles = grid.in_tiles(_with_needed_partners(blocked, grid.symmetric))
 
-    task = _tile_task(symmetric, k, at_least, count_shared)
+    task = _tile_task(grid.symmetric, k, at_least, count_shared)
     overfull = _overfull(tiles, tiling) if n_cells > tiling.tile_cells else None
     if overfull is None:
-        products = tiles.groupBy(*_TILE).applyInArrow(task, _PRODUCT_SCHEMA)
+        products = grid.dealt_out(tiles).groupBy("tile").applyInArrow(task, _PRODUCT_SCHEMA)
     else:
-        shard = F.pmod(F.xxhash64("feature"), "n_shards")
-        shards = skew_join(tiles, overfull, _TILE, "left").withColumn("shard", shard).drop("n_shards")
         products = (
-            shards.groupBy(*_TILE, "shard")
+            grid.in_shards(tiles, overfull)
+            .groupBy("tile")
             .applyInArrow(task, _PRODUCT_SCHEMA)
             .groupBy("query_id", "item_id")
             .agg(F.sum("dot").alias("dot"), F.sum("n_shared").alias("n_shared"))
@@ -103,10 +100,51 @@ def dot_products(
     return products if count_shared else products.drop("n_shared")
 
 
-def _block_width(items: Matrix, tiling: Tiling, symmetric: bool) -> int:
+@dataclass(frozen=True)
+class _Grid:
+    """Numbers the tiles. One number, rather than a pair of blocks, lets Spark group them by radix sort.
+
+    A symmetric grid is a triangle over the blocks of items. Otherwise the queries have blocks of
+    their own, with negative numbers.
+    """
+
+    n_query_blocks: int
+    n_item_blocks: int
+    symmetric: bool
+
+    @property
+    def size(self) -> int:
+        return self.n_query_blocks * self.n_item_blocks
+
+    def all_partners(self) -> Column:
+        item_blocks = F.sequence(F.lit(0), F.lit(self.n_item_blocks - 1))
+        query_blocks = item_blocks if self.symmetric else F.sequence(F.lit(-self.n_query_blocks), F.lit(-1))
+        return F.when(F.col("block") < 0, item_blocks).otherwise(query_blocks)
+
+    def in_tiles(self, cells: DataFrame) -> DataFrame:
+        """A copy of each cell per partner block. ``side`` is -1 for rows, 1 for columns and 0 for both."""
+        low, high = (end("block", "partner").cast("bigint") for end in (F.least, F.greatest))
+        tile = F.shiftright(high * (high + 1), 1) + low if self.symmetric else (-1 - low) * self.n_item_blocks + high
+        side = F.signum(F.col("block") - F.col("partner")).cast("tinyint")
+        copies = cells.withColumn("partner", F.explode("partners"))
+        return copies.select(tile.alias("tile"), side.alias("side"), "item_id", "feature", "weight")
+
+    def dealt_out(self, tiles: DataFrame) -> DataFrame:
+        """Deal a few tiles to the partitions in turn, since hashing spreads only many evenly."""
+        n_partitions = shuffle_partitions(tiles.sparkSession)
+        if self.size > 100 * n_partitions:
+            return tiles
+        return tiles.withColumn("tile", F.col("tile").cast("int")).repartitionById(min(self.size, n_partitions), "tile")
+
+    def in_shards(self, tiles: DataFrame, overfull: DataFrame) -> DataFrame:
+        """Cut the overfull tiles by feature. A shard gets a negative number of its own."""
+        shard = -1 - F.col("tile") - self.size * F.pmod(F.xxhash64("feature"), "n_shards")
+        return skew_join(tiles, overfull, "tile", "left").withColumn("tile", F.coalesce(shard, "tile")).drop("n_shards")
+
+
+def _block_width(items: Matrix, tiling: Tiling) -> int:
     """Items per block: within the bound, and few enough to give every core a tile."""
-    cores = items.cells.sparkSession.sparkContext.defaultParallelism
-    for_cores = math.isqrt(2 * cores) if symmetric else math.isqrt(cores) + 1
+    for_cores = math.isqrt(2 * items.cells.sparkSession.sparkContext.defaultParallelism)
     n_blocks = max(for_cores, math.ceil(items.n_items / tiling.block_items))
     return max(1, math.ceil(items.n_items / n_blocks))
 
@@ -132,20 +170,14 @@ def _with_needed_partners(blocked: DataFrame, symmetric: bool) -> DataFrame:
     return blocked.join(reach.hint("merge"), ["feature", "block"])
 
 
-def _in_tiles(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("partner", F.explode("partners")).select(
-        F.least("block", "partner").alias("low"),
-        F.greatest("block", "partner").alias("high"),
-        "block",
-        "item_id",
-        "feature",
-        "weight",
-    )
-
-
 def _overfull(tiles: DataFrame, tiling: Tiling) -> DataFrame | None:
-    """The tiles that need more than one shard, with ``n_shards``; None if there are none."""
-    loads = tiles.groupBy(*_TILE).agg(F.ceil(F.count("*") / tiling.tile_cells).alias("n_shards"))
+    """The tiles that need more than one shard, with ``n_shards``; None if there are none.
+
+    No feature has more than two blocks of cells in a tile, so a sample of them tells its load well.
+    """
+    one_in = tiling.tile_cells // (50 * tiling.block_items) + 1
+    sample = tiles.where(draw(one_in, SEED, "feature") == 0)
+    loads = sample.groupBy("tile").agg(F.ceil(F.count("*") * one_in / tiling.tile_cells).alias("n_shards"))
     overfull = materialize(loads.where(F.col("n_shards") > 1))
     return None if overfull.isEmpty() else overfull
 
@@ -157,21 +189,19 @@ def _tile_task(
     schema = pa.schema({"query_id": "int64", "item_id": "int64", "dot": "float64", "n_shared": "int64"})
 
     def multiply_tile(key, tile):
-        low, high, *shard = (part.as_py() for part in key)
-        is_whole = shard in ([], [None])
-        block, item_id, weight = (tile[name].to_numpy() for name in ("block", "item_id", "weight"))
+        is_whole = key[0].as_py() >= 0
+        side, item_id, weight = (tile[name].to_numpy() for name in ("side", "item_id", "weight"))
         feature = codes_of(tile["feature"].combine_chunks())
-        sides = [block == low, block == high]
-        if not all(side.any() for side in sides):
+        if side.min() > 0 or side.max() < 0:
             return schema.empty_table()
-        left, right = (cells_of(item_id[side], feature[side], weight[side]) for side in sides)
+        left, right = (cells_of(item_id[part], feature[part], weight[part]) for part in (side <= 0, side >= 0))
         sums, width = multiply(left, right), len(right.ids)
         if count_shared:
-            counts = multiply(*(side._replace(weight=np.ones(len(side.weight))) for side in (left, right)))
+            counts = multiply(*(cells._replace(weight=np.ones(len(cells.weight))) for cells in (left, right)))
 
         results = []
         # A symmetric tile off the diagonal also answers for its mirror image.
-        for axis in (0, 1) if symmetric and low != high else (0,):
+        for axis in (0, 1) if symmetric and side.any() else (0,):
             # One more than k, because a query may find itself.
             rows, columns = nearest(sums, width, k + 1, axis) if k and is_whole else non_zero(sums, width)
             ids, dots = (left.ids[rows], right.ids[columns]), values_at(sums, width, rows, columns)

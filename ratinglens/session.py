@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses."""
+"""The session that the command line starts, and the settings that jobs rely on in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ SETTINGS = {
     "spark.app.name": "ratinglens",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ratings take about three bytes each in Parquet, so even a small file is worth splitting.
@@ -26,3 +28,29 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the time being, those of the settings that the session leaves open."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def limit_numpy_threads(spark: SparkSession) -> None:
+    """Keep each Python task's matrix products to its own cores, unless the session says otherwise.
+
+    Spark does this on a cluster but not on one machine, where every task would claim all cores.
+    """
+    spark.sparkContext.environment.setdefault("OMP_NUM_THREADS", spark.conf.get("spark.task.cpus", "1"))

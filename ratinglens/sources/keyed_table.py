@@ -22,10 +22,18 @@ class KeyedTable:
     reading and folded into a snapshot now and then.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        version: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.store = Store(spark, path)
         self.key = list(key)
         self.version = list(version)
+        self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -39,7 +47,7 @@ class KeyedTable:
     def upsert(self, batch: str | int, rows: DataFrame) -> None:
         """Merge a batch of rows in, unless that batch is in already."""
         self.store.append(batch, **{_ROWS: self._latest(rows)})
-        if len(self.store.current()) > COMPACT_AFTER:
+        if len(self.store.current()) > self._compact_after:
             self.compact()
 
     def read(self) -> DataFrame:

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratinglens.session import session_defaults
 from ratinglens.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -46,6 +47,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return LoopState().advance(rows)
 
 
+def materialize_numeric(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a plan that sends many rows of a few numbers each to Python.
+
+    Their count alone keeps an Arrow batch small. Weighing it after every row would triple the time.
+    """
+    with session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}):
+        return materialize(rows)
+
+
 class LoopState:
     """The table that a loop carries from one pass to the next; only the newest one is kept."""
 

@@ -1,13 +1,12 @@
 """What all streaming jobs share: starting, resuming, and writing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratinglens.session import session_defaults
 from ratinglens.sources.keyed_table import KeyedTable
 from ratinglens.sources.store import Store
 
@@ -54,7 +53,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_defaults(self.spark):
+        # A stream cannot merge small partitions as a batch job does, so by default it gets one per core.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with session_defaults(self.spark, STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -90,17 +91,3 @@ class RunningTotals(StreamJob):
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("batch")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for a query that starts meanwhile."""
-    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

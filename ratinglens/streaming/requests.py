@@ -82,10 +82,10 @@ class Visits(StreamJob):
     ones, and reads only those that lie within its own range of time.
     """
 
-    def __init__(self, requests: Inbox, folder: str, gap: timedelta = VISIT_GAP):
+    def __init__(self, requests: Inbox, folder: str, gap: timedelta = VISIT_GAP, compact_after: int = COMPACT_AFTER):
         super().__init__(requests.spark, folder)
         self.visits = self.store("visits")
-        self._requests, self._gap = requests, gap
+        self._requests, self._gap, self._compact_after = requests, gap, compact_after
 
     def stream(self) -> DataFrame:
         return request_spans(self._requests.stream())
@@ -95,7 +95,7 @@ class Visits(StreamJob):
         taken_back = nearby.withColumn("n_requests", -F.col("n_requests"))
         merged = merge_spans(nearby.unionByName(rows), self._gap)
         self.visits.append(batch, spans=add_spans(merged.unionByName(taken_back)))
-        if len(self.visits.current()) > COMPACT_AFTER:
+        if len(self.visits.current()) > self._compact_after:
             # Sorted by time, so that later batches can skip most of the snapshot.
             self.visits.publish("spans", add_spans(self.visits.read("spans")).orderBy("last_at", "user_id"))
 

@@ -7,8 +7,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from ratinglens.session import get_session
 from ratinglens.sources.schemas import Layout
 
 _ARROW_TYPES = {
@@ -22,6 +24,25 @@ _ARROW_TYPES = {
 }
 
 
+def local_session() -> SparkSession:
+    """A small session, in a time zone whose odd offset shows any result that depends on it."""
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.log.level": "ERROR",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    return get_session("local[*]", settings)
+
+
+def of_query(name: str) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of one ready-made query."""
+    return pytest.mark.parametrize("query", [name])
+
+
 def arrow_table(schema: str | Layout, rows: Iterable[Sequence]) -> pa.Table:
     """A table from a DDL string or a layout. Values that a short row leaves out are null."""
     columns = [column.split() for column in (schema if isinstance(schema, str) else schema.schema).split(", ")]
@@ -73,10 +94,12 @@ def _same(got: object, wanted: object) -> bool:
     return got == wanted
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the Parquet tables of a folder."""
+def run_sql(statement: str, data_dir: str, **results: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over the Parquet tables of a folder, and over named results."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        for name, table in results.items():
+            connection.register(name, table)
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in statement:
                 files = f"{path}/*.parquet" if path.is_dir() else path
@@ -84,6 +107,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_row(statement: str, data_dir: str, **results: pa.Table) -> tuple:
+    """The only row of a statement."""
+    (row,) = rows_of(run_sql(statement, data_dir, **results))
+    return row
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """Check that a result has the columns, types and rows that a statement gives."""
     actual = result if isinstance(result, pa.Table) else result.toArrow()
