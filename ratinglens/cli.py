@@ -242,7 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratinglens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for handler, options in _COMMANDS.items():
-        command = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
+        name, purpose = handler.__name__.replace("_", "-"), handler.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(handler=handler)
         for option in options:
             command.add_argument(f"--{option}", required="default" not in _OPTIONS[option], **_OPTIONS[option])

@@ -52,13 +52,13 @@ def reader_segments(ratings: DataFrame, n_segments: int = 5, seed: int = SEED) -
         return habits.withColumn("segment", F.lit(0))
 
     distinct = habits.groupBy("n_ratings", "zero_share", "mean_score").count()
-    points = distinct.sortWithinPartitions(distinct.columns).select(array_to_vector(F.array(*point)).alias("features"), "count")
-    fitted = KMeans(k=n_segments, weightCol="count", maxIter=100, tol=0.01, seed=seed).fit(materialize(points))
-    distances = [
-        F.struct(sum((value - at) ** 2 for value, at in zip(point, centre)).alias("distance"), F.lit(segment).alias("segment"))
-        for segment, centre in enumerate(sorted(centre.tolist() for centre in fitted.clusterCenters()))
-    ]
-    return habits.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    features = array_to_vector(F.array(*point)).alias("features")
+    # Sorted, so that the seed picks the same starting points in every run.
+    points = materialize(distinct.sortWithinPartitions(distinct.columns).select(features, "count"))
+    fitted = KMeans(k=n_segments, weightCol="count", maxIter=100, tol=0.01, seed=seed).fit(points)
+    centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+    distances = F.array(*(sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres))
+    return habits.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
 def estimate_ages(readers: DataFrame, ratings: DataFrame, seed: int = SEED) -> DataFrame:
@@ -73,7 +73,9 @@ def estimate_ages(readers: DataFrame, ratings: DataFrame, seed: int = SEED) -> D
     is_test = F.col("known_age").isNotNull() & (draw(TEST_ONE_IN, seed, "user_id") == 0)
     training_age = F.when(~is_test, F.col("known_age"))
 
-    editions = materialize(links.groupBy("isbn").agg(F.sum(training_age).alias("years"), F.count(training_age).alias("n_aged")))
+    editions = materialize(
+        links.groupBy("isbn").agg(F.sum(training_age).alias("years"), F.count(training_age).alias("n_aged"))
+    )
     usual_age = editions.agg(F.try_divide(F.sum("years"), F.sum("n_aged"))).first()[0] or (YOUNGEST + OLDEST) / 2
     # A reader's own age is left out of their editions, or the regression would trust them too much.
     n_others = F.col("n_aged") - training_age.isNotNull().cast("int")

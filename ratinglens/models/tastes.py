@@ -36,8 +36,9 @@ class _Subspace:
 
     def solve(self, items: DataFrame, passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
         """``feature, vector`` and ``item_id, vector``, whose dot products model the matrix."""
-        start = F.transform(F.sequence(F.lit(1), F.lit(self._size)), lambda axis: draw_fraction(seed, "item_id", axis) - 0.5)
-        basis, state = items.select("item_id", start.alias("vector")), LoopState()
+        axes = F.sequence(F.lit(1), F.lit(self._size))
+        start = F.transform(axes, lambda axis: draw_fraction(seed, "item_id", axis) - 0.5)
+        basis, state = items.select("item_id", start.alias("vector")), LoopState(items.sparkSession)
         for _ in range(passes - 1):
             damped = basis.withColumn("weight", F.lit(-_SHIFT))
             spread = self._by_feature.join_in_loop(self._to_features(basis)).select(damped.columns)

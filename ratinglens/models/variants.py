@@ -71,7 +71,8 @@ def similar_readers(model: TitleModel, min_titles: int = 5, k: int = NEIGHBOURS,
     cells = model.space.cells.select(F.col("feature").alias("user_id"), F.col("item_id").alias("feature"), "value")
     regulars = cells.groupBy("user_id").count().where(F.col("count") >= min_titles).select("user_id")
     readers, size = number_rows(regulars, ["user_id"], "item_id")
-    space = VectorSpace(readers, materialize(skew_join(cells, readers, "user_id").select("item_id", "feature", "value")), size)
+    turned = skew_join(cells, readers, "user_id").select("item_id", "feature", "value")
+    space = VectorSpace(readers, materialize(turned), size)
     lists = space.labelled(audited_nearest(space, k, search_sorted_windows, quality), "user_id")
     return lists.toDF("user_id", "rank", "other_user_id", "distance")
 

@@ -8,6 +8,7 @@ neighbours are searched exactly as well.
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,7 @@ def audited_nearest(
     efforts: Sequence[int] = EFFORTS,
 ) -> DataFrame:
     """Lists like :meth:`VectorSpace.nearest`, whose cosines sum to ``quality`` of the best possible."""
+    space = replace(space, cells=materialize(space.unit_cells))
     is_audited = draw(max(space.size, 1), SEED, "query_id") < n_audited
     everyone = space.items.select(F.col("item_id").alias("query_id"))
     for effort in efforts:
@@ -74,56 +76,51 @@ def search_without_busy_features(space: VectorSpace, k: int, effort: int, busy_a
     A feature's cost in the exact search is the square of its items, so a few busy ones make most
     of the work. Here a busy feature only nominates its own ``k`` heaviest items.
     """
-    sizes = space.cells.groupBy("feature").count()
-    busy_features = materialize(sizes.where(F.col("count") > busy_above * effort).select("feature"))
     cells = space.unit_cells.select("item_id", "feature", "weight")
-    ordinary, busy = (
-        skew_join(cells, busy_features, "feature", how, keys_like=space.cells) for how in ("left_anti", "left_semi")
-    )
-    busy = materialize(busy)
+    sizes = cells.groupBy("feature").count()
+    busy_features = materialize(sizes.where(F.col("count") > busy_above * effort).select("feature"))
+    ordinary = skew_join(cells, busy_features, "feature", "left_anti")
+    busy = materialize(skew_join(cells, busy_features, "feature", "left_semi").select(cells.columns))
+
     found = dot_products(Matrix(ordinary, space.size, space.n_cells), k=k, tiling=space.tiling)
     heaviest = top_per_group(busy, ["feature"], [F.desc("weight"), "item_id"], k + 1).drop("rank")
-    asking = busy.select(F.col("item_id").alias("query_id"), "feature", F.col("weight").alias("query_weight"))
-    nominated = skew_join(asking, heaviest, "feature").where(F.col("query_id") != F.col("item_id"))
-    nominated = nominated.select("query_id", "item_id", (F.col("query_weight") * F.col("weight")).alias("dot"))
-    partial = found.union(nominated).groupBy("query_id", "item_id").agg(F.sum("dot").alias("dot"))
-    shortlist = top_per_group(partial, ["query_id"], [F.desc("dot"), "item_id"], k)
-    return true_cosines(space, materialize_numeric(shortlist.select("query_id", "item_id")))
+    nominated = skew_join(busy.toDF("query_id", "feature", "query_weight"), heaviest, "feature").select(
+        "query_id", "item_id", (F.col("query_weight") * F.col("weight")).alias("seen")
+    )
+    candidates = (
+        found.withColumn("seen", F.col("dot"))
+        .unionByName(nominated.where(F.col("query_id") != F.col("item_id")), allowMissingColumns=True)
+        .groupBy("query_id", "item_id")
+        .agg(F.sum("seen").alias("seen"), F.sum("dot").alias("ordinary_dot"))
+    )
+    shortlist = top_per_group(candidates, ["query_id"], [F.desc("seen"), "item_id"], 2 * k)
+    return _completed(space, materialize_numeric(shortlist.drop("seen", "rank")), cells, busy)
 
 
-def true_cosines(space: VectorSpace, pairs: DataFrame) -> DataFrame:
-    """Add ``dot`` to stored ``query_id, item_id`` pairs that share a feature.
+def _completed(space: VectorSpace, pairs: DataFrame, cells: DataFrame, busy: DataFrame) -> DataFrame:
+    """The whole ``dot`` of each pair. Where ``ordinary_dot`` is known, only busy cells remain to be added.
 
     The cells of the shorter vector are looked up in the longer, so a bestseller is never copied.
     """
-    norms = materialize(space.norms)
-    as_query = norms.toDF("query_id", "query_features", "query_norm")
+    lengths = materialize(space.norms.select("item_id", "n_features"))
     query_is_shorter = F.col("query_features") <= F.col("n_features")
-    oriented = materialize(
-        skew_join(pairs, norms, "item_id")
-        .join(as_query, "query_id")
-        .select(
-            "query_id",
-            "item_id",
-            (F.col("query_norm") * F.col("norm")).alias("scale"),
-            F.when(query_is_shorter, F.col("query_id")).otherwise(F.col("item_id")).alias("shorter"),
-            F.when(query_is_shorter, F.col("item_id")).otherwise(F.col("query_id")).alias("longer"),
-        )
-    )
-    cells = space.cells.select("item_id", "feature", "value")
-    lookups = many_to_many_join(
-        cells.toDF("shorter", "feature", "shorter_value"),
-        oriented.select("shorter", "longer").distinct(),
-        "shorter",
-    )
-    sums = (
-        skew_join(lookups, cells.toDF("longer", "feature", "longer_value"), ["longer", "feature"])
-        .groupBy("shorter", "longer")
-        .agg(F.sum(F.col("shorter_value") * F.col("longer_value")).alias("total"))
-    )
-    return oriented.join(sums, ["shorter", "longer"]).select(
-        "query_id", "item_id", F.try_divide("total", "scale").alias("dot")
+    ends = {
+        "shorter": F.when(query_is_shorter, F.col("query_id")).otherwise(F.col("item_id")),
+        "longer": F.when(query_is_shorter, F.col("item_id")).otherwise(F.col("query_id")),
+    }
+    measured = skew_join(pairs, lengths, "item_id").join(lengths.toDF("query_id", "query_features"), "query_id")
+    pairs = materialize(measured.withColumns(ends).select(*pairs.columns, *ends))
+    is_known = F.col("ordinary_dot").isNotNull()
+
+    def lookups(some_pairs: DataFrame, some_cells: DataFrame) -> DataFrame:
+        return many_to_many_join(some_cells.toDF("shorter", "feature", "shorter_weight"), some_pairs, "shorter")
+
+    wanted = lookups(pairs.where(is_known), busy).union(lookups(pairs.where(~is_known), cells))
+    products = skew_join(wanted, cells.toDF("longer", "feature", "weight"), ["longer", "feature"]).select(
+        "query_id", "item_id", (F.col("shorter_weight") * F.col("weight")).alias("dot")
     )
+    terms = products.union(pairs.where(is_known).select("query_id", "item_id", "ordinary_dot"))
+    return terms.groupBy("query_id", "item_id").agg(F.sum("dot").alias("dot"))
 
 
 def search_sorted_windows(

@@ -92,7 +92,7 @@ class VectorSpace:
             "query_id", "item_id", cosine_distance(F.col("dot")).alias("distance")
         )
         # A pair can come twice, once found and once as a filler, so 2k rows hold k different items.
-        shortlist = keep_nearest(found.union(self._fillers(k, within)), 2 * k)
+        shortlist = keep_nearest(found.union(self._fillers(queries, k, within)), 2 * k)
         lists = keep_nearest(shortlist.groupBy("query_id", "item_id").agg(F.min("distance").alias("distance")), k)
         if queries is not None:
             lists = lists.join(queries.select(F.col("item_id").alias("query_id")), "query_id", "left_semi")
@@ -120,15 +120,16 @@ class VectorSpace:
         measures = pairs.drop("query_id", "item_id", "rank").columns
         return named.select(*query_columns, query_label, "rank", label, *measures)
 
-    def _fillers(self, k: int, within: str | None) -> DataFrame:
-        """Pair each item with the ``k + 1`` lowest ids at distance 1, enough to fill any short list."""
+    def _fillers(self, queries: DataFrame | None, k: int, within: str | None) -> DataFrame:
+        """Pair each query with the ``k + 1`` lowest ids at distance 1, enough to fill any short list."""
+        queries = self.items if queries is None else queries
         if within is None:
-            spans = self.items.withColumns({"first_id": F.lit(0), "last_id": F.lit(self.size - 1)})
+            spans = queries.withColumns({"first_id": F.lit(0), "last_id": F.lit(self.size - 1)})
         else:
             ends = self.items.groupBy(within).agg(
                 F.min("item_id").alias("first_id"), F.max("item_id").alias("last_id")
             )
-            spans = skew_join(self.items, ends, within)
+            spans = skew_join(queries, ends, within)
         first_id = F.col("first_id").cast("bigint")
         lowest = F.sequence(first_id, F.least(first_id + k, "last_id"))
         pairs = spans.select(F.col("item_id").alias("query_id"), F.explode(lowest).alias("item_id"))

@@ -60,8 +60,11 @@ def top_scores(
 def _kind(vector: Column) -> Column:
     """A sort key that keeps vectors together whose length and signed leading axes agree."""
     squared_length = F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
-    axes = F.transform(vector, lambda value, axis: F.struct(-F.abs(value), (F.signum(value) * (axis + 1)).alias("axis")))
-    return F.struct(-F.round(F.log2(squared_length)), F.sort_array(axes)["axis"])
+
+    def by_strength(value: Column, axis: Column) -> Column:
+        return F.struct(-F.abs(value), (F.signum(value) * (axis + 1)).alias("axis"))
+
+    return F.struct(-F.round(F.log2(squared_length)), F.sort_array(F.transform(vector, by_strength))["axis"])
 
 
 def _router(items: DataFrame) -> Callable[..., Column]:

@@ -39,7 +39,9 @@ def wide_panels(matrix: NumberedMatrix, width: int = PANEL_READERS) -> tuple[Dat
     """
     panel = F.floor(F.col("column_index") / width).alias("panel")
     place = F.col("column_index") % width
-    columns = [F.sum(F.when(place == index, F.col("value")).otherwise(0.0)).alias(f"reader_{index}") for index in range(width)]
+    columns = [
+        F.sum(F.when(place == index, F.col("value")).otherwise(0.0)).alias(f"reader_{index}") for index in range(width)
+    ]
     entries = skew_join(matrix.entries, matrix.titles, "row_index")
     headings = matrix.readers.select(panel, F.concat(F.lit("reader_"), place).alias("column_name"), "user_id")
     return entries.groupBy(panel, "title").agg(*columns), headings

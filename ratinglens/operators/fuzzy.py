@@ -61,8 +61,9 @@ def _unkeyed(texts: DataFrame, name: str) -> DataFrame:
 def _keyed(texts: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataFrame:
     """Extend ``key`` by the three unspoilt parts of ``rest``, in every way, and keep the other two."""
     ways = ", ".join(f"struct{(*gaps, *growth)}" for gaps in _GAPS for growth in growths)
-    cut = texts.select(name, "key", "rest", F.inline(F.expr(f"array({ways})")).alias("one", "two", "grow_one", "grow_two"))
-    one, two, grow_one, grow_two = (F.col(column) for column in cut.columns[-4:])
+    way = ("one", "two", "grow_one", "grow_two")
+    cut = texts.select(name, "key", "rest", F.inline(F.expr(f"array({ways})")).alias(*way))
+    one, two, grow_one, grow_two = map(F.col, way)
     length = F.length("rest") - grow_one - grow_two
 
     def edge(part: Column) -> Column:

@@ -40,7 +40,7 @@ def _stars(edges: DataFrame) -> DataFrame:
     The two star steps (Kiveris et al., SoCC 2014) shorten any chain by a constant factor per pass.
     Between them, each task resolves the part of the graph that it happens to hold.
     """
-    state = LoopState()
+    state = LoopState(edges.sparkSession)
     while True:
         near = _downhill(edges).distinct().sortWithinPartitions("target")
         edges = state.advance(near.mapInArrow(_contraction(), "source bigint, target bigint").distinct())
@@ -131,7 +131,7 @@ def dense_core(links: DataFrame, min_items: int = 5, min_readers: int = 10) -> D
     ``links`` is a stored table of distinct ``item_id, user_id``. Readers and items that fall short
     are removed in turn until one side loses nobody.
     """
-    state = LoopState()
+    state = LoopState(links.sparkSession)
     for turn, (key, least) in enumerate(cycle([("user_id", min_items), ("item_id", min_readers)])):
         short = links.groupBy(key).count().where(F.col("count") < least).select(key)
         if turn and short.isEmpty():

@@ -116,6 +116,7 @@ def orphan_isbns(books: DataFrame, ratings: DataFrame) -> DataFrame:
     rated = ratings.where(F.col("isbn").isNotNull()).groupBy("isbn").agg(F.count("*").alias("n_rows"))
     orphans = rated.join(books.select("isbn").distinct(), "isbn", "left_anti").select("*", repaired)
     entries = books.groupBy(repaired).agg(F.min("book_seq").alias("book_seq"))
-    matched = orphans.withColumn("is_valid", is_valid_isbn(F.col("repaired_isbn"))).join(entries, "repaired_isbn", "left")
+    checked = orphans.withColumn("is_valid", is_valid_isbn(F.col("repaired_isbn")))
+    matched = checked.join(entries, "repaired_isbn", "left")
     book_seq = F.when(F.col("is_valid"), F.col("book_seq")).alias("book_seq")
     return matched.select("isbn", "n_rows", "repaired_isbn", "is_valid", book_seq)

@@ -22,7 +22,11 @@ def request_spans(requests: DataFrame) -> DataFrame:
     """Each distinct request of a signed-in user as a span of its own."""
     moment = F.col("requested_at")
     return requests.where(F.col("user_id").isNotNull()).select(
-        "user_id", moment.alias("first_at"), moment.alias("last_at"), "title", F.lit(1).cast("bigint").alias("n_requests")
+        "user_id",
+        moment.alias("first_at"),
+        moment.alias("last_at"),
+        "title",
+        F.lit(1).cast("bigint").alias("n_requests"),
     )
 
 
@@ -33,7 +37,9 @@ def merge_spans(spans: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     enters the user's window, so a crawler adds at most 48 rows a day however much it sends.
     """
     slotted = spans.withColumn("slot", time_slot(F.col("first_at"), gap))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    slots = slotted.groupBy("user_id", "slot").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
     in_order = Window.partitionBy("user_id").orderBy("slot")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_visit = reach.isNull() | (micros_between(reach, F.col("first_at")) > micros(gap))

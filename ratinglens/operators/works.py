@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratinglens.functions.catalogue import is_filled, is_valid_isbn, repair_isbn
 from ratinglens.operators.graphs import components
 from ratinglens.operators.skew import skew_join
-from ratinglens.operators.tallies import rated_editions
+from ratinglens.operators.tallies import positive, rated_editions
 from ratinglens.sources.scratch import materialize
 
 # Endings that name an edition rather than a book. Others are learned from the catalogue.
@@ -19,6 +19,12 @@ EDITION_NOTES = r"a novel|revised|(un)?abridged|illustrated|paperback|hardcover|
 # An ending also names an edition if this many authors have a title both with and without it.
 MIN_AUTHORS_OF_NOTE = 3
 
+# A subtitled book is a sequel if this share of its readers, and this many, rated the bare title too.
+SEQUEL_SHARE = 0.5
+MIN_SEQUEL_READERS = 3
+
+_ENTRY = ("book_seq", "isbn", "title", "author")
+
 # A title's last bracket, or what follows its last colon or comma.
 _ENDING = r"(?:\([^()]*\)\s*|[:,][^:,()]*)\z"
 
@@ -50,44 +56,15 @@ def match_works(books: DataFrame, ratings: DataFrame) -> DataFrame:
     Rows are one work if their title and author agree once case, accents, character width,
     punctuation, the order of names and edition notes such as "(Pocket Edition)" are set aside. So
     namesakes by different authors stay apart. A row without an author takes the one that its title
-    has under the same ISBN, or else the title's only author. A row without a title stays alone.
+    has under the same ISBN, or else the title's only author. A title with a subtitle joins the same
+    author's bare title, unless it is numbered or read as a sequel. A row without a title stays alone.
 
     Returns ``book_seq, isbn, title, author`` with ``work_seq`` (the work's lowest ``book_seq``),
     ``work_title`` and ``work_author`` (from its most rated row), its ``n_entries``, and its
     ``n_ratings`` above 0, in which an ISBN that is listed twice counts once.
     """
-    fold = _folding()
-    names = F.array_join(F.array_sort(F.split(fold(F.col("author")), " ")), " ")
-    repaired = repair_isbn(F.col("isbn"))
-    rows = materialize(
-        rated_editions(books.select("book_seq", "isbn", "title", "author"), ratings, "left").select(
-            "book_seq",
-            "isbn",
-            "title",
-            "author",
-            F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
-            fold(F.col("title")).alias("whole"),
-            fold(F.regexp_replace("title", _ENDING, "")).alias("stem"),
-            fold(F.regexp_extract("title", _ENDING, 0)).alias("ending"),
-            F.nullif(names, F.lit("")).alias("writer"),
-            repaired.alias("edition"),
-        )
-    )
-    noted = skew_join(rows, _learned_notes(rows), "ending", "left")
-    is_note = (F.col("is_note").isNotNull() | F.col("ending").rlike(rf"\A(?:{EDITION_NOTES})\z")) & is_filled(F.col("stem"))
-    name = F.when(is_note, F.col("stem")).otherwise(F.col("whole"))
-    edition = F.when(is_valid_isbn(F.col("edition")), F.col("edition"))
-    rows = materialize(noted.select(*rows.columns[:5], name.alias("name"), "writer", edition.alias("edition")))
-
-    credited = rows
-    for keys in (["name", "edition"], ["name"]):
-        only_writer = F.when(F.min("writer") == F.max("writer"), F.min("writer")).alias("only_writer")
-        credited = skew_join(credited, rows.groupBy(keys).agg(only_writer), keys, "left", keys_like=rows)
-        credited = credited.withColumn("writer", F.coalesce("writer", "only_writer")).drop("only_writer")
-    # Rows that still have no author are one work only if they are the same edition.
-    credited = materialize(credited.withColumn("writer", F.coalesce("writer", F.concat(F.lit("#"), "edition"))))
-    members = materialize(_with_first(credited, ["name", "writer"], "book_seq").withColumnRenamed("first", "work_seq"))
-
+    rows = _without_subtitles(_credited(_without_notes(_normalised(books, ratings))), ratings)
+    members = materialize(_with_first(rows, ["name", "writer"], "book_seq").withColumnRenamed("first", "work_seq"))
     leader = F.struct(F.col("author").isNull(), -F.col("n_ratings"), "book_seq", "title", "author")
     works = (
         members.groupBy("work_seq", "isbn")
@@ -100,8 +77,81 @@ def match_works(books: DataFrame, ratings: DataFrame) -> DataFrame:
             F.sum("n_ratings").alias("n_ratings"),
         )
     )
-    entries = members.select("book_seq", "isbn", "title", "author", "work_seq")
-    return skew_join(entries, works, "work_seq").select(*entries.columns, *works.columns[1:])
+    entries = members.select(*_ENTRY, "work_seq")
+    return skew_join(entries, works, "work_seq").select(*_ENTRY, *works.columns)
+
+
+def _normalised(books: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add ``n_ratings`` and the comparable ``name`` (``stem`` plus ``ending``), ``writer`` and ``edition``."""
+    fold = _folding()
+    sorted_names = F.array_join(F.sort_array(F.split(fold(F.col("author")), " ")), " ")
+    rows = rated_editions(books.select(*_ENTRY), ratings, "left").select(
+        *_ENTRY,
+        F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
+        fold(F.col("title")).alias("name"),
+        fold(F.regexp_replace("title", _ENDING, "")).alias("stem"),
+        fold(F.regexp_extract("title", _ENDING, 0)).alias("ending"),
+        F.nullif(sorted_names, F.lit("")).alias("writer"),
+        repair_isbn(F.col("isbn")).alias("edition"),
+    )
+    is_detachable = is_filled(F.col("stem")) & is_filled(F.col("ending")) & ~F.col("ending").rlike(_VOLUME)
+    checked = {
+        "ending": F.when(is_detachable, F.col("ending")),
+        "edition": F.when(is_valid_isbn(F.col("edition")), F.col("edition")),
+    }
+    return materialize(rows.withColumns(checked))
+
+
+def _without_notes(rows: DataFrame) -> DataFrame:
+    """Take edition notes off the names: the known ones, and those that several authors add to a bare title."""
+    authors = _extensions(rows).groupBy("ending").agg(F.count_distinct("writer").alias("n_authors"))
+    is_note = (F.col("n_authors") >= MIN_AUTHORS_OF_NOTE) | F.col("ending").rlike(rf"\A(?:{EDITION_NOTES})\z")
+    noted = skew_join(rows, authors, "ending", "left", size_like=rows)
+    return materialize(noted.withColumn("name", F.when(is_note, F.col("stem")).otherwise(F.col("name"))))
+
+
+def _credited(rows: DataFrame) -> DataFrame:
+    """Fill in missing writers. Rows that still have none are one work only if they are one edition."""
+    credited = rows
+    for keys in (["name", "edition"], ["name"]):
+        only_writer = F.when(F.min("writer") == F.max("writer"), F.min("writer")).alias("only_writer")
+        credited = skew_join(credited, rows.groupBy(keys).agg(only_writer), keys, "left", keys_like=rows)
+        credited = credited.withColumn("writer", F.coalesce("writer", "only_writer")).drop("only_writer")
+    return materialize(credited.withColumn("writer", F.coalesce("writer", F.concat(F.lit("#"), "edition"))))
+
+
+def _without_subtitles(rows: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Take a subtitle off if the writer has the bare title too, unless many readers rated both.
+
+    People read a book in one edition, but they read its sequel as well.
+    """
+    subtitled = materialize(_extensions(rows))
+    variant, bare = ["stem", "writer", "ending"], ["stem", "writer"]
+    raters = positive(ratings).where(F.col("user_id").isNotNull()).select("isbn", "user_id")
+
+    def readers(entries: DataFrame, keys: list[str]) -> DataFrame:
+        editions = skew_join(entries.select("isbn", *keys), subtitled.select(keys).distinct(), keys, "left_semi")
+        return skew_join(raters, editions.distinct(), "isbn").select(*keys, "user_id").distinct()
+
+    of_bare = readers(rows.withColumn("stem", F.col("name")), bare).withColumn("read_both", F.lit(True))
+    n_both = F.count("read_both")
+    is_sequel = (n_both >= MIN_SEQUEL_READERS) & (n_both >= SEQUEL_SHARE * F.count("*"))
+    overlap = readers(rows, variant).join(of_bare, [*bare, "user_id"], "left").groupBy(variant)
+    sequels = overlap.agg(is_sequel.alias("is_sequel")).where("is_sequel")
+    bare_names = (
+        subtitled.join(sequels, variant, "left_anti")
+        .groupBy(F.concat_ws(" ", "stem", "ending").alias("name"), "writer")
+        .agg(F.min("stem").alias("bare_name"))
+    )
+    renamed = skew_join(rows, bare_names, ["name", "writer"], "left", size_like=rows)
+    return materialize(renamed.withColumn("name", F.coalesce("bare_name", "name")))
+
+
+def _extensions(rows: DataFrame) -> DataFrame:
+    """The distinct ``stem, writer, ending`` of the rows whose writer also has the stem as a whole name."""
+    bare = rows.select(F.col("name").alias("stem"), "writer").distinct()
+    extended = rows.where(F.col("ending").isNotNull() & (F.col("name") != F.col("stem")))
+    return skew_join(extended.select("stem", "writer", "ending"), bare, ["stem", "writer"], "left_semi").distinct()
 
 
 def _with_first(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -125,12 +175,3 @@ def _folding() -> Callable[[Column], Column]:
         return F.trim(F.regexp_replace(F.regexp_replace(unaccented, "&(amp;)?", " and "), r"[^\p{L}\p{M}\p{N}]+", " "))
 
     return fold
-
-
-def _learned_notes(rows: DataFrame) -> DataFrame:
-    """The endings that several authors add to a title that they also have without it."""
-    bare = rows.select(F.col("whole").alias("stem"), "writer").distinct()
-    extended = rows.where(is_filled(F.col("ending")) & ~F.col("ending").rlike(_VOLUME))
-    extended = extended.select("stem", "writer", "ending").distinct().join(bare, ["stem", "writer"], "left_semi")
-    authors = extended.groupBy("ending").agg(F.count_distinct("writer").alias("n_authors"))
-    return authors.where(F.col("n_authors") >= MIN_AUTHORS_OF_NOTE).select("ending", F.lit(True).alias("is_note"))

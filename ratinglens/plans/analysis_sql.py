@@ -7,7 +7,9 @@ _STAR = "ratings JOIN readers USING (user_id) JOIN books USING (isbn)"
 
 
 def _top(rows: str, columns: str, order: str, n: int) -> str:
-    return f"SELECT (row_number() OVER (ORDER BY {order}, title))::INT AS rank, {columns} FROM ({rows}) QUALIFY rank <= {n}"
+    return f"""
+SELECT (row_number() OVER (ORDER BY {order}, title))::INT AS rank, {columns} FROM ({rows}) QUALIFY rank <= {n}
+"""
 
 
 AGE_DISTRIBUTION = f"""
@@ -25,7 +27,8 @@ FROM activity GROUP BY ALL
 """
 
 _OVER_ALL_RATERS = f"""
-SELECT title, {FINITE_COUNT} AS n_ratings, {FINITE_MEAN} AS mean_rating FROM ratings JOIN books USING (isbn) GROUP BY ALL
+SELECT title, {FINITE_COUNT} AS n_ratings, {FINITE_MEAN} AS mean_rating
+FROM ratings JOIN books USING (isbn) GROUP BY ALL
 """
 _TOP_MEANS = _top(_OVER_ALL_RATERS, "*", "mean_rating DESC", 20)
 

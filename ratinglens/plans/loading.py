@@ -48,7 +48,8 @@ def load_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the delivery that cannot be loaded, with the reason, written to a quarantine."""
-    return ingest.quarantine_damaged_lines(spark, _delivery(spark, data_dir), output or fresh_folder(spark, "quarantine"))
+    output = output or fresh_folder(spark, "quarantine")
+    return ingest.quarantine_damaged_lines(spark, _delivery(spark, data_dir), output)
 
 
 def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:

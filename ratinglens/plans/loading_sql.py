@@ -54,7 +54,9 @@ LOAD_BOOKS_CSV = _loaded(
 
 LOAD_READERS_CSV = _loaded("readers_csv", f"{_USER}, try_cast(age_text AS DOUBLE) AS age")
 
-LOAD_RATINGS_CSV = _loaded("ratings_csv", f"{_USER}, {_text('ISBN')} AS isbn, try_cast(rating_text AS DOUBLE) AS rating")
+LOAD_RATINGS_CSV = _loaded(
+    "ratings_csv", f"{_USER}, {_text('ISBN')} AS isbn, try_cast(rating_text AS DOUBLE) AS rating"
+)
 
 CSV_REJECTED_LINES = f"""
 WITH {_RECORDS} SELECT table_name, file_name, line_no, reason, line_text FROM records WHERE reason IS NOT NULL

@@ -25,7 +25,9 @@ SELECT event_id, user_id, isbn, nullif(rating, 'NaN') AS rating,
 FROM {EVENTS}
 """
 
-STREAM_TITLE_STATS = f"SELECT title, {FINITE_COUNT} AS n_ratings, {FINITE_MEAN} AS mean_rating FROM {_STAR} GROUP BY ALL"
+STREAM_TITLE_STATS = f"""
+SELECT title, {FINITE_COUNT} AS n_ratings, {FINITE_MEAN} AS mean_rating FROM {_STAR} GROUP BY ALL
+"""
 
 STREAM_TOP_TITLE_BY_AGE_BAND = f"""
 SELECT * FROM (SELECT {BROAD_BAND} AS age_band, title, {FINITE_COUNT} AS n_ratings FROM {_STAR} GROUP BY ALL)
@@ -34,7 +36,8 @@ QUALIFY row_number() OVER (PARTITION BY age_band ORDER BY n_ratings DESC, title)
 
 STREAM_DAILY_TOP_TITLES = f"""
 WITH days AS (
-    SELECT make_timestamp(epoch_us(rated_at))::DATE AS rated_on, title, count(*) AS n_ratings, avg(rating) AS mean_rating
+    SELECT make_timestamp(epoch_us(rated_at))::DATE AS rated_on, title,
+        count(*) AS n_ratings, avg(rating) AS mean_rating
     FROM {EVENTS} JOIN books USING (isbn) WHERE isfinite(rating) AND received_at <= rated_at + INTERVAL 24 HOURS
     GROUP BY ALL)
 SELECT rated_on,
@@ -65,7 +68,8 @@ WITH pauses AS (
     SELECT *, requested_at > lag(requested_at) OVER (PARTITION BY user_id ORDER BY requested_at) + INTERVAL 30 MINUTES
         AS after_pause
     FROM {REQUESTS} WHERE user_id IS NOT NULL),
-visits AS (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY requested_at) AS visit FROM pauses)
+visits AS (
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY requested_at) AS visit FROM pauses)
 SELECT user_id, min(requested_at) AS first_at, max(requested_at) AS last_at, count(*) AS n_requests,
     count(DISTINCT title) AS n_titles
 FROM visits GROUP BY user_id, visit

@@ -52,7 +52,8 @@ def recommend_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_requests_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One nested JSON response for every request, written to a folder."""
     tables = Tables(spark, data_dir)
-    return jobs.answer_requests(spark, _model(tables), tables.title_requests, output or fresh_folder(spark, "responses"))
+    output = output or fresh_folder(spark, "responses")
+    return jobs.answer_requests(spark, _model(tables), tables.title_requests, output)
 
 
 def title_details_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

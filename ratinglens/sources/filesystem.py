@@ -4,6 +4,7 @@ They go through Hadoop, so they reach every store that the cluster is set up for
 """
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,12 +19,28 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob pattern, relative to it and sorted."""
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
     store, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in store.globStatus(location) or ())
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.globStatus(location))
+    if not paths:
+        return []
+    # Fetched as one "{a,b}" string, because a long listing is slow to fetch entry by entry.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def starts_with(spark: SparkSession, path: str, signature: bytes) -> bool:
+    """Whether a file begins with these bytes."""
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as file:
+        return file.readNBytes(len(signature)) == signature
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

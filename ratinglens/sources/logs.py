@@ -3,10 +3,12 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import REPLAY_BATCHES
+from ratinglens.operators.skew import HotKeys
 from ratinglens.sources import filesystem
 from ratinglens.sources.schemas import Layout
 
@@ -37,8 +39,8 @@ class Inbox:
         """Fill a new folder from a stored log, oldest first, to run a stream over past events."""
         for batch in in_batches(log, by, n_batches):
             batch.write.mode("append").parquet(path)
-        n_files = len(filesystem.find(log.sparkSession, path, "*.parquet"))
-        return cls(log.sparkSession, path, layout, max(1, math.ceil(n_files / n_batches)))
+        n_files = len(filesystem.names_in(log.sparkSession, path, "*.parquet"))
+        return cls(log.sparkSession, path, layout, min(math.ceil(n_files / n_batches), cls.files_per_batch))
 
     def stream(self) -> DataFrame:
         """The events as a stream, each once.
@@ -46,9 +48,23 @@ class Inbox:
         The layout's first column identifies an event. Ids stay in the state store for good, with no
         watermark, because a copy may come any time later.
         """
+        event_id = self.layout.fields[0].name
         reader = self.spark.readStream.schema(self.layout.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path).dropDuplicates([self.layout.fields[0].name])
+        events = reader.parquet(self.path)
+        if HotKeys(self.backlog(), [event_id]).salt_columns:
+            events = _thinned(events, event_id)
+        return events.dropDuplicates([event_id])
 
     def backlog(self) -> DataFrame:
         """The events that are there now, which show a starting stream what its hot keys are."""
         return self.spark.read.schema(self.layout.schema).parquet(self.path)
+
+
+def _thinned(events: DataFrame, event_id: str) -> DataFrame:
+    """Drop the copies that lie close together, so that a flood of them is not shuffled to one task."""
+
+    def first_copies(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[event_id].to_numpy(), return_index=True)[1])
+
+    return events.mapInArrow(first_copies, events.schema)

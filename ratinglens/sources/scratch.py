@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglens.session import session_defaults
-from ratinglens.sources.filesystem import TemporaryFolder
+from ratinglens.sources.filesystem import TemporaryFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PASSES_PER_PLAN = 5
@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return them from a table that lasts as long as the application."""
-    return LoopState().advance(rows)
+    return LoopState(rows.sparkSession).advance(rows)
 
 
 def materialize_numeric(rows: DataFrame) -> DataFrame:
@@ -59,23 +59,23 @@ def materialize_numeric(rows: DataFrame) -> DataFrame:
 class LoopState:
     """The table that a loop carries from one pass to the next; only the newest one is kept."""
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder: TemporaryFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next state and return it. The one before it can no longer be read."""
-        spark = rows.sparkSession
-        folder = scratch_folder(spark)
+        folder = scratch_folder(self._spark)
         rows.write.mode("append").parquet(folder.path)
         if self._folder:
             self._folder.remove()
         self._folder = folder
-        return spark.read.schema(rows.schema).parquet(folder.path)
+        return self._spark.read.schema(rows.schema).parquet(literal(folder.path))
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], passes: int) -> DataFrame:
     """Apply ``step`` a fixed number of times, storing the state often enough to keep plans short."""
-    stored = LoopState()
+    stored = LoopState(state.sparkSession)
     for done in range(passes):
         state = step(stored.advance(state) if done and done % PASSES_PER_PLAN == 0 else state)
     return state

@@ -2,9 +2,9 @@
 
 Every write goes to a new numbered subfolder and counts only once its marker file exists::
 
-    000001/titles/...   _SNAPSHOT         replaces all that came before
-    000002/titles/...   _BATCH-monday     adds to it
-    000003/titles/...                     no marker: the run was stopped, so nobody reads it
+    000001/titles/...   _commits/000001.snapshot       replaces all that came before
+    000002/titles/...   _commits/000002.batch-monday   adds to it
+    000003/titles/...                                  no marker: the run was stopped
 
 Nothing is renamed, overwritten or deleted, so this is safe on object stores, and a reader always
 sees one complete output. A folder has one writer at a time.
@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 
 from ratinglens.sources import filesystem
 
-_SNAPSHOT = "_SNAPSHOT"
-_BATCH = "_BATCH-"
+_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
@@ -48,6 +47,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._log = f"{self.path}/_commits"
         self.schemas: dict[str, StructType] = {}
 
     def snapshot(self) -> AbstractContextManager[Commit]:
@@ -74,13 +74,13 @@ class Store:
 
     def has_batch(self, label: str | int) -> bool:
         """Whether a batch with this label was ever completed."""
-        return bool(filesystem.find(self.spark, self.path, f"[0-9]*/{_batch_marker(label)}"))
+        return _batch_marker(label) in self._markers().values()
 
     def current(self) -> list[int]:
         """The commits that make up the contents: the last snapshot and the batches after it."""
         markers = self._markers()
-        start = max((number for number, marker in markers if marker == _SNAPSHOT), default=0)
-        return [number for number, _ in markers if number >= start]
+        start = max((number for number, marker in markers.items() if marker == _SNAPSHOT), default=0)
+        return sorted(number for number in markers if number >= start)
 
     def locations(self, table: str, commits: list[int] | None = None) -> list[str]:
         """The folders that hold a table now, or in the given commits."""
@@ -97,10 +97,10 @@ class Store:
         return rows
 
     def superseded(self) -> list[str]:
-        """The table folders from before the current contents, which a retention job may delete."""
+        """The folders from before the current contents, which a retention job may delete."""
         start = min(self.current(), default=0)
-        tables = filesystem.find(self.spark, self.path, "[0-9]*/[!_.]*")
-        return [f"{self.path}/{table}" for table in tables if int(table.split("/")[0]) < start]
+        names = filesystem.names_in(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.isdigit() and int(name) < start]
 
     def folder(self, number: int) -> str:
         """The folder of one commit."""
@@ -108,16 +108,17 @@ class Store:
 
     @contextmanager
     def _commit(self, marker: str) -> Iterator[Commit]:
-        taken = [int(name) for name in filesystem.find(self.spark, self.path, "[0-9]*") if name.isdigit()]
-        number = max(taken, default=0) + 1
+        number = max(self._markers(), default=0) + 1
+        while filesystem.exists(self.spark, self.folder(number)):
+            number += 1
         filesystem.make_folder(self.spark, self.folder(number))
         yield Commit(self, number)
-        filesystem.create_marker(self.spark, f"{self.folder(number)}/{marker}")
+        filesystem.create_marker(self.spark, f"{self._log}/{number:06d}.{marker}")
 
-    def _markers(self) -> list[tuple[int, str]]:
-        found = filesystem.find(self.spark, self.path, f"[0-9]*/{{{_SNAPSHOT},{_BATCH}*}}")
-        return sorted((int(number), marker) for number, marker in (path.split("/") for path in found))
+    def _markers(self) -> dict[int, str]:
+        names = filesystem.names_in(self.spark, self._log, "[0-9]*.*")
+        return {int(number): marker for number, marker in (name.split(".", 1) for name in names)}
 
 
 def _batch_marker(label: str | int) -> str:
-    return _BATCH + quote(str(label), safe="")
+    return "batch-" + quote(str(label), safe="")

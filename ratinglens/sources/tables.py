@@ -1,15 +1,16 @@
 """Input tables from Parquet, the session's catalog or header CSV files, with columns found by name."""
 
 import logging
-import re
 from collections.abc import Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.functions.csv_fields import MISSING_VALUES
 from ratinglens.operators.ranking import number_rows
+from ratinglens.sources import filesystem
 from ratinglens.sources.csv_files import read_csv
 from ratinglens.sources.csv_lines import CsvLines, accepted, rejected
 from ratinglens.sources.raw_files import read_lines
@@ -32,7 +33,7 @@ log = logging.getLogger(__name__)
 Source = DataFrame | str
 
 _KINDS = ("parquet", "table", "csv", "multiline-csv")
-_CSV_FILE = re.compile(r"\.(csv|txt)(\.\w+)?$", re.IGNORECASE)
+_PARQUET_SIGNATURE = b"PAR1"
 
 
 def read_table(spark: SparkSession, source: Source, layout: Layout, needed: Sequence[str] = ()) -> DataFrame:
@@ -108,7 +109,9 @@ def _kind_of(spark: SparkSession, source: str) -> tuple[str, str]:
     if kind in _KINDS:
         return kind, location
     files = spark.read.text(source, recursiveFileLookup=True).inputFiles()
-    return "csv" if files and _CSV_FILE.search(files[0]) else "parquet", source
+    if not files:
+        raise FileNotFoundError(f"{source} holds no files.")
+    return "parquet" if filesystem.starts_with(spark, unquote(files[0]), _PARQUET_SIGNATURE) else "csv", source
 
 
 def _conform(rows: DataFrame, layout: Layout, source: str, needed: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratinglens.session import session_defaults
 from ratinglens.sources.keyed_table import KeyedTable
+from ratinglens.sources.scratch import LoopState
 from ratinglens.sources.store import Store
 
 # The ids that a stream has seen outgrow the heap, so its state is kept on disk.
@@ -31,6 +32,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._newest_batch = LoopState(spark)
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -49,7 +51,7 @@ class StreamJob(ABC):
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._write_once_computed)
+            .foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -67,13 +69,10 @@ class StreamJob(ABC):
         """An output of this job."""
         return Store(self.spark, f"{self.folder}/{name}")
 
-    def _write_once_computed(self, rows: DataFrame, batch: int) -> None:
-        # State advances only when a batch is computed in full, and that includes one whose write is skipped.
-        rows.persist().count()
-        try:
-            self.write(rows, batch)
-        finally:
-            rows.unpersist()
+    def _take_batch(self, rows: DataFrame, batch: int) -> None:
+        # Computing a batch advances the stream's state, so it must happen in full and only once,
+        # however often it is then read and even if its write is skipped.
+        self.write(self._newest_batch.advance(rows), batch)
 
 
 class RunningTotals(StreamJob):

@@ -146,7 +146,9 @@ class DailyTopTitles(Leaderboard):
 
     group = "rated_on"
 
-    def __init__(self, feed: Inbox, folder: str, books: DataFrame, n: int = 10, lateness: timedelta = timedelta(days=1)):
+    def __init__(
+        self, feed: Inbox, folder: str, books: DataFrame, n: int = 10, lateness: timedelta = timedelta(days=1)
+    ):
         super().__init__(feed, folder)
         self._books, self._n, self._lateness = books, n, lateness
 
@@ -211,4 +213,5 @@ class NewlyPopularTitles(StreamJob):
         return self._reached(F.col("announced_in").isNotNull())
 
     def _reached(self, which: Column) -> DataFrame:
-        return self.progress.read().where(which).select("title", "n_before", F.array_max("arrivals").alias("reached_at"))
+        reached_at = F.array_max("arrivals").alias("reached_at")
+        return self.progress.read().where(which).select("title", "n_before", reached_at)

@@ -103,9 +103,9 @@ class Visits(StreamJob):
         return summarise_visits(add_spans(self.visits.read("spans")))
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
-        first, last = F.unix_micros("first_at"), F.unix_micros("last_at")
         gap = micros(self._gap)
-        start, end = (F.timestamp_micros(F.lit(edge or 0)) for edge in rows.agg(F.min(first) - gap, F.max(last) + gap).first())
+        edges = rows.agg(F.unix_micros(F.min("first_at")) - gap, F.unix_micros(F.max("last_at")) + gap).first()
+        start, end = (F.timestamp_micros(F.lit(edge or 0)) for edge in edges)
         in_range = self.visits.read("spans").where((F.col("last_at") >= start) & (F.col("first_at") <= end))
         return add_spans(skew_join(in_range, rows.select("user_id").distinct(), "user_id", "left_semi"))
 
@@ -128,10 +128,11 @@ class Conversions(StreamJob):
     ):
         super().__init__(requests.spark, folder)
         self.conversions = self.store("conversions")
-        self._requests, self._feed, self._books, self._neighbours, self._window = requests, feed, books, neighbours, window
+        self._requests, self._feed = requests, feed
+        self._books, self._neighbours, self._window = books, neighbours, window
 
     def stream(self) -> DataFrame:
-        lists = materialize(self._neighbours.select(F.col("query_title").alias("title"), F.col("title").alias("shown"), "rank"))
+        lists = materialize(self._neighbours.select("query_title", "title", "rank").toDF("title", "shown", "rank"))
         editions = self._books.select("isbn", F.col("title").alias("shown"))
         editions = materialize(skew_join(editions, lists.select("shown").distinct(), "shown", "left_semi").distinct())
 

@@ -37,7 +37,9 @@ def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def result_of(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[Callable[[str], pa.Table]]:
+def result_of(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[Callable[[str], pa.Table]]:
     """The result of a ready-made query on ``data_dir``, computed once.
 
     On small tables most time goes into planning, so the queries of all selected tests run side by side.

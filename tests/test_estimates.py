@@ -134,7 +134,7 @@ def test_learned_neighbours_are_the_closest_embeddings(result, data_dir):
 @of_query("learned_reader_recommendations")
 def test_learned_lists_hold_only_unread_titles(result, data_dir):
     lengths = f"""WITH {model()} SELECT feature AS user_id, unnest(range(1, 1 + length))::INT AS rank
-        FROM (SELECT feature, least(5, (SELECT count(*) FROM titles) - count(*)) AS length FROM cells GROUP BY feature)"""
+        FROM (SELECT feature, least(5, (SELECT count(*) FROM titles) - count(*)) AS length FROM cells GROUP BY 1)"""
     assert_matches_sql(result.select(["user_id", "rank"]), lengths, data_dir)
     read = set(rows_of(run_sql(f"WITH {model()} SELECT feature, title FROM cells", data_dir)))
     later = f"SELECT user_id, title FROM rating_feed JOIN books USING (isbn) WHERE {POSITIVE}"

@@ -64,7 +64,8 @@ def test_lines_split_under_both_escapes(spark):
 
 def test_text_takes_the_narrowest_type(spark):
     cases = [("-2147483648", 0), ("007", 0), ("2147483648", 1), ("9223372036854775808", 2), ("-1.50", 2)]
-    check(spark, "string", csv_fields.type_width, cases + [(text, 3) for text in ("NaN", "1e3", "+1", " 1", "1.", ".5")])
+    texts = [(text, 3) for text in ("NaN", "1e3", "+1", " 1", "1.", ".5")]
+    check(spark, "string", csv_fields.type_width, cases + texts)
 
 
 def test_dates_are_utc_in_any_session(spark):

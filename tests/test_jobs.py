@@ -78,8 +78,8 @@ def test_details_come_from_the_first_rated_edition(spark, inputs, model, tmp_pat
 def test_responses_are_written_one_per_line(spark, inputs, model, tmp_path):
     assert run(spark, "answer-requests", model=model, requests=inputs / "requests.parquet", output=tmp_path) == 0
     lines = [line for path in tmp_path.glob("*/responses/*.json") for line in path.read_text().splitlines()]
-    answers = sorted((row["request_id"], row["is_fallback"], row["n_recommendations"]) for row in map(json.loads, lines))
-    assert answers == [(1, False, 4), (2, True, 4), (3, True, 4)]
+    answers = [(row["request_id"], row["is_fallback"], row["n_recommendations"]) for row in map(json.loads, lines)]
+    assert sorted(answers) == [(1, False, 4), (2, True, 4), (3, True, 4)]
 
 
 def test_the_trial_run_reports_sizes_and_writes_lines_in_order(spark, inputs, tmp_path, capsys):
@@ -116,7 +116,7 @@ def test_a_run_that_stopped_after_loading_does_not_load_again(spark, inputs, tmp
     with pytest.raises(ValueError, match="at least one neighbour"):
         run(spark, "csv-to-neighbours", **options, neighbours=0)
     assert run(spark, "csv-to-neighbours", **options) == 0
-    assert [path.name for name in ("books", "ratings") for path in (tmp_path / name).iterdir()] == ["000001"] * 2
+    assert [path.name for name in ("books", "ratings") for path in (tmp_path / name).glob("0*")] == ["000001"] * 2
     assert_rows(alpha_neighbours(spark, tmp_path / "neighbours"), ALPHA_NEIGHBOURS)
 
 
@@ -135,9 +135,10 @@ def test_a_late_older_update_does_not_undo_a_deletion(spark, inputs, tmp_path):
 
 
 def test_the_latest_rating_wins_whichever_batch_brings_it(spark, inputs, tmp_path):
+    ratings = inputs / "ratings.parquet"
     for event in ((1, 1, "0000000004", 0, None, TUESDAY), (2, 1, "0000000004", 9, MONDAY, TUESDAY)):
         feed = write_table(tmp_path / f"{event[0]}.parquet", RATING_FEED, [event])
-        run(spark, "merge-ratings", ratings=inputs / "ratings.parquet", feed=feed, batch=event[0], output=tmp_path / "out")
+        run(spark, "merge-ratings", ratings=ratings, feed=feed, batch=event[0], output=tmp_path / "out")
     current = upkeep.CurrentRatings(spark, str(tmp_path / "out")).read()
     assert_rows(current.where("isbn = '0000000004'").drop("isbn"), [(1, 0.0, 1), (2, 8.0, None)])
 

@@ -106,6 +106,8 @@ def test_works_unite_variants_and_part_namesakes(spark):
             ("3", "Sált  and Stöne (Pocket Edition)", "Ann Vale"),
             ("4", "Ｓａｌｔ & Ｓｔｏｎｅ, Deluxe", "Ann Vale"),
             ("0-306-40615-2", "Salt & Stone", None),
+            ("15", "Salt & Stone: Being an Account of a Voyage", "Ann Vale"),
+            ("16", "Salt & Stone: Being an Account of a Voyage (Large Print)", "Ann Vale"),
         ],
         [("5", "Salt & Stone", "Bo Reed")],
         [("6", "Salt & Stone", None)],
@@ -118,13 +120,14 @@ def test_works_unite_variants_and_part_namesakes(spark):
     ]
     entries = [entry for shelf in shelves for entry in shelf]
     books = frame(spark, BOOKS, [(seq, *entry) for seq, entry in enumerate(entries)])
-    ratings = frame(spark, RATINGS, [(1, "2", 5), (2, "2", 5), (1, "3", 5), (1, "12", 5), (1, "9", 0)])
+    read_with_its_sequel = [(user, isbn, 5) for user in (1, 2, 3) for isbn in ("2", "7")]
+    ratings = frame(spark, RATINGS, [*read_with_its_sequel, (4, "15", 5), (1, "12", 5), (1, "9", 0)])
     matched = works.match_works(books, ratings).toArrow()
 
     firsts = [entries.index(shelf[0]) for shelf in shelves for _ in shelf]
     assert_rows(matched.select(["book_seq", "work_seq"]), enumerate(firsts))
     summaries = set(rows_of(matched.select(["work_title", "work_author", "n_entries", "n_ratings"])))
-    assert {("SALT &amp; STONE: A Novel", "VALE, ANN", 5, 3), ("Fern", "Di Orr", 2, 1)} <= summaries
+    assert {("SALT &amp; STONE: A Novel", "VALE, ANN", 7, 4), ("Fern", "Di Orr", 2, 1)} <= summaries
 
 
 def test_chosen_readers_become_columns(spark):

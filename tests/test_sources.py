@@ -30,7 +30,7 @@ def test_a_stopped_or_repeated_run_leaves_one_complete_output(spark, tmp_path):
 
     store.publish("numbers", spark.range(1))
     assert_rows(store.read("numbers"), [(0,)])
-    assert store.superseded() == [f"{store.path}/000001/numbers", f"{store.path}/000002/numbers"]
+    assert store.superseded() == [f"{store.path}/000001", f"{store.path}/000002"]
 
 
 def test_a_batch_is_added_once(spark, tmp_path):
@@ -55,7 +55,8 @@ def test_the_highest_version_wins_in_any_order_and_after_compaction(request, ses
 
 def test_json_records_spell_out_nulls(spark, tmp_path):
     rows = [('a "b"\n\U0001f4da', None), (None, 0.5)]
-    assert_rows(publish_json(Store(spark, str(tmp_path)), "rows", frame(spark, "title string, score double", rows)), rows)
+    read_back = publish_json(Store(spark, str(tmp_path)), "rows", frame(spark, "title string, score double", rows))
+    assert_rows(read_back, rows)
     assert '"score":null' in "".join(path.read_text() for path in tmp_path.glob("*/rows/*.json"))
 
 
@@ -63,7 +64,7 @@ def test_a_loop_keeps_only_its_newest_state_in_the_shared_folder(spark, tmp_path
     session = SimpleNamespace(sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": f"{tmp_path}/"})
     assert scratch.fresh_folder(session, "trial").startswith(f"{tmp_path}/ratinglens/trial-")
 
-    state = scratch.LoopState()
+    state = scratch.LoopState(spark)
     first = state.advance(spark.range(3))
     old_file = first.inputFiles()[0]
     assert scratch.shared_folder(spark).removeprefix("file:") in old_file
@@ -127,6 +128,6 @@ def test_a_catalog_table_is_read_by_name(spark):
 
 
 def test_batches_hold_every_row_once_and_in_order(spark):
-    batches = [rows_of(batch.agg(F.min("id"), F.max("id"), F.count("*")))[0] for batch in in_batches(spark.range(90), "id")]
+    batches = [batch.agg(F.min("id"), F.max("id"), F.count("*")).first() for batch in in_batches(spark.range(90), "id")]
     assert len(batches) == 3 and sum(size for _, _, size in batches) == 90
     assert all(earlier[1] < later[0] for earlier, later in zip(batches, batches[1:]))

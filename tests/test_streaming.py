@@ -66,6 +66,13 @@ def test_each_rating_is_accepted_or_quarantined_once(rig):
     assert_rows(result.select("event_id", "status"), enumerate(statuses, 1))
 
 
+def test_a_flood_of_copies_counts_once_when_nothing_can_be_broadcast(rig):
+    rig.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rig.deliver(1, feed=[*[event(1, 1, BETA, 5)] * 3000, event(2, 99, BETA, 5)])
+    result = RatingIngest(rig.feed, rig.output, rig.books, rig.readers).catch_up()
+    assert_rows(result, [(1, 1, BETA, 5.0, "accepted"), (2, 99, BETA, 5.0, "unknown_user")])
+
+
 def test_title_totals_carry_on(rig):
     first = [event(1, 1, BETA, 4), event(2, 1, GAMMA, None)]
     result = rig.run_with_a_crash(
