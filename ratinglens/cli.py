@@ -59,6 +59,7 @@ _OPTIONS = {
     "min-ratings": {"help": "positive ratings that a model title needs", "type": int, "default": defaults.MIN_RATINGS},
     "neighbours": {"help": "the length of a list", "type": int, "default": defaults.NEIGHBOURS},
     "seed": {"help": "the seed of random draws", "type": int, "default": defaults.SEED},
+    "compact": {"help": "also fold all batches into one plain table", "action": "store_true", "default": False},
     "every": {"help": "keep running at an interval such as '1 minute', instead of catching up", "default": None},
 }
 
@@ -140,20 +141,24 @@ def csv_to_neighbours(spark: SparkSession, args: Namespace) -> None:
     ingest.csv_to_neighbours(spark, args.books, args.ratings, args.output, args.min_ratings, args.neighbours)
 
 
-@_command("books", "updates", "batch")
+@_command("books", "updates", "batch", "compact")
 def merge_books(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of changes into the current catalogue, which the first run starts from --books."""
     catalogue = upkeep.Catalogue(spark, args.output)
     catalogue.start_from(_input(spark, args, "books", schemas.EDITION_COLUMNS))
     catalogue.merge(args.batch, _input(spark, args, "updates"))
+    if args.compact:
+        catalogue.table.compact()
 
 
-@_command("ratings", "feed", "batch")
+@_command("ratings", "feed", "batch", "compact")
 def merge_ratings(spark: SparkSession, args: Namespace) -> None:
     """Upsert a batch of events into the current ratings, which the first run starts from --ratings."""
     current = upkeep.CurrentRatings(spark, args.output)
     current.start_from(_input(spark, args, "ratings"))
     current.merge(args.batch, _input(spark, args, "feed"))
+    if args.compact:
+        current.table.compact()
 
 
 @_command("books", "ratings", "feed", "batch", "min-ratings")
@@ -265,7 +270,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         stream = args.handler(spark or get_session(), args)
         if stream is not None:
             stream.start(args.every).awaitTermination()
-    except (schemas.MissingColumnError, FileNotFoundError) as problem:
+    except (schemas.MissingColumnError, FileNotFoundError, FileExistsError) as problem:
         log.error("%s", problem)
         return 1
     log.info("The output is in %s.", args.output)

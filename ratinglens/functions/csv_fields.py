@@ -32,7 +32,8 @@ def split_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The text of a field from :func:`split_fields`."""
     inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.regexp_replace(inside, _ESCAPED_QUOTE, '"')).otherwise(field)
+    unescaped = F.when(inside.contains('"'), F.regexp_replace(inside, _ESCAPED_QUOTE, '"')).otherwise(inside)
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
 def missing_to_null(text: Column, spellings: tuple[str, ...] = MISSING_VALUES) -> Column:

@@ -10,7 +10,6 @@ from ratinglens.defaults import MIN_RATINGS, NEIGHBOURS
 from ratinglens.functions.catalogue import publication_year
 from ratinglens.jobs.recommend import publish_neighbours
 from ratinglens.models.titles import TitleModel
-from ratinglens.sources import filesystem
 from ratinglens.sources.csv_lines import CsvLines, accepted, rejected
 from ratinglens.sources.raw_files import list_files, read_lines
 from ratinglens.sources.schemas import BOOKS, NUMBER_FIELDS, RATINGS, Layout
@@ -30,23 +29,28 @@ class LoadedTable:
         """Load the files under ``delivery`` that have not been loaded before.
 
         Their rows, their damaged lines and their names are committed together, so a stopped run
-        loads nothing and a repeated one adds nothing.
+        loads nothing and a repeated one adds nothing. A file is known by its path below the delivery
+        folder; one that comes again with another size raises :class:`FileExistsError`.
         """
         n_loads = len(self._store.current())
         files = list_files(self._spark, delivery)
+        sizes = files.groupBy("file_name").agg(F.sum("n_bytes").alias("n_bytes"))
         if n_loads:
-            files = files.join(self._store.read("files"), "file_name", "left_anti")
-        paths = [filesystem.literal(path) for (path,) in files.select("path").collect()]
+            known = self._store.read("files").withColumnRenamed("n_bytes", "n_loaded_bytes")
+            if changed := sizes.join(known, "file_name").where("n_bytes != n_loaded_bytes").first():
+                raise FileExistsError(f"Another file named {changed['file_name']} was loaded before.")
+            files = files.join(known, "file_name", "left_anti")
+        paths = [path for (path,) in files.select("path").collect()]
         if n_loads and not paths:
             return self
 
-        lines = CsvLines(read_lines(self._spark, paths))
+        lines = CsvLines(read_lines(self._spark, delivery, paths))
         records = lines.parse(self._layout.csv_fields).persist()
         try:
             with self._store.batch(n_loads + 1) as commit:
                 commit.write("accepted", self._with_year(accepted(records)))
                 commit.write("quarantine", rejected(records))
-                commit.write("files", lines.headers.select("file_name", "columns"))
+                commit.write("files", lines.headers.select("file_name", "columns").join(sizes, "file_name"))
         finally:
             records.unpersist()
         return self

@@ -35,7 +35,8 @@ def answer_requests(
 ) -> DataFrame:
     """Write one JSON record per request to ``responses`` in ``output``, and return them read back."""
     asked = distinct_requests(read_table(spark, requests, TITLE_REQUESTS))
-    return publish_json(Store(spark, output), "responses", Recommender.of(model, k, seed).responses(asked))
+    responses = Recommender.of(model, k, seed).responses(asked)
+    return publish_json(Store(spark, output), "responses", responses, nested="response")
 
 
 def recommend_random_title(

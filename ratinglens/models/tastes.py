@@ -15,7 +15,8 @@ from ratinglens.defaults import NEIGHBOURS, SEED
 from ratinglens.functions.draws import draw_fraction
 from ratinglens.models.titles import TitleModel
 from ratinglens.operators.dense import top_scores
-from ratinglens.operators.skew import SkewedTable, skew_join
+from ratinglens.operators.links import Links
+from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import LoopState, materialize
 from ratinglens.sources.store import Store
 
@@ -29,25 +30,24 @@ _SHIFT = 0.5
 class _Subspace:
     """Iterates towards the leading eigenvectors of the cosine matrix of some unit vectors."""
 
-    def __init__(self, unit_cells: DataFrame, n_factors: int):
-        cells = materialize(unit_cells.select("item_id", "feature", "weight"))
-        self._by_item, self._by_feature = SkewedTable(cells, "item_id"), SkewedTable(cells, "feature")
-        self._size = n_factors
+    def __init__(self, items: DataFrame, unit_cells: DataFrame, n_factors: int):
+        cells = materialize(unit_cells.select("item_id", F.col("feature").alias("user_id"), "weight"))
+        self._items, self._links, self._size = items, Links(cells, items), n_factors
 
-    def solve(self, items: DataFrame, passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
-        """``feature, vector`` and ``item_id, vector``, whose dot products model the matrix."""
+    def solve(self, passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
+        """``user_id, vector`` and ``item_id, vector``, whose dot products model the matrix."""
         axes = F.sequence(F.lit(1), F.lit(self._size))
         start = F.transform(axes, lambda axis: draw_fraction(seed, "item_id", axis) - 0.5)
-        basis, state = items.select("item_id", start.alias("vector")), LoopState(items.sparkSession)
+        basis, state = self._items.select("item_id", start.alias("vector")), LoopState(self._items.sparkSession)
         for _ in range(passes - 1):
-            damped = basis.withColumn("weight", F.lit(-_SHIFT))
-            spread = self._by_feature.join_in_loop(self._to_features(basis)).select(damped.columns)
-            basis = self._orthonormal(state.advance(self._sum(spread.union(damped), "item_id")))
-        features = self._to_features(basis)
-        return features, self._sum(self._by_feature.join_in_loop(features), "item_id")
+            shift = basis.withColumn("weight", F.lit(-_SHIFT))
+            spread = self._links.with_reader_values(self._to_readers(basis)).select(shift.columns)
+            basis = self._orthonormal(state.advance(self._sum(spread.union(shift), "item_id")))
+        readers = self._to_readers(basis)
+        return readers, self._sum(self._links.with_reader_values(readers), "item_id")
 
-    def _to_features(self, basis: DataFrame) -> DataFrame:
-        return self._sum(self._by_item.join(basis), "feature")
+    def _to_readers(self, basis: DataFrame) -> DataFrame:
+        return self._sum(self._links.with_item_values(basis), "user_id")
 
     def _sum(self, rows: DataFrame, key: str) -> DataFrame:
         sums = (F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(self._size))
@@ -76,7 +76,7 @@ def _scaled(vector: str, factor: Column) -> Column:
 
 def title_embeddings(model: TitleModel, n_factors: int = FACTORS, passes: int = 3, seed: int = SEED) -> DataFrame:
     """``item_id, vector``: a short unit vector per title; titles with similar readers point alike."""
-    _, vectors = _Subspace(model.space.unit_cells, n_factors).solve(model.titles, passes, seed)
+    _, vectors = _Subspace(model.titles, model.space.unit_cells, n_factors).solve(passes, seed)
     measured = vectors.withColumn("scale", F.try_divide(F.lit(1), F.sqrt(_dot(F.col("vector"), F.col("vector")))))
     return materialize(measured.select("item_id", _scaled("vector", F.col("scale"))))
 
@@ -112,10 +112,10 @@ class TasteModel:
         cells = model.space.cells
         audiences = materialize(cells.groupBy("item_id").agg(F.sqrt(F.count("*")).alias("norm")))
         unit_cells = skew_join(cells, audiences, "item_id").withColumn("weight", 1 / F.col("norm"))
-        readers, titles = _Subspace(unit_cells, n_factors).solve(model.titles, passes, seed)
+        readers, titles = _Subspace(model.titles, unit_cells, n_factors).solve(passes, seed)
         titles = titles.join(audiences, "item_id").join(model.titles, "item_id")
         return cls(
-            readers.toDF("user_id", "vector"),
+            readers,
             titles.select("item_id", "title", _scaled("vector", F.col("norm"))),
             cells.select(F.col("feature").alias("user_id"), "item_id"),
         )

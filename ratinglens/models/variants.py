@@ -25,6 +25,25 @@ def similar_authors(
     return space.labelled(space.nearest(k), "author")
 
 
+def similar_works(
+    works: DataFrame, ratings: DataFrame, min_ratings: int = MIN_RATINGS, k: int = NEIGHBOURS
+) -> DataFrame:
+    """The nearest works of each much-rated work, from a catalogue with matched works.
+
+    Unlike titles, works pool the ratings of all spellings and keep namesakes apart. Returns
+    ``query_work_seq, query_title, rank, work_seq, title, author, distance``.
+    """
+    editions = materialize(works.select("isbn", "work_seq", F.col("work_seq").alias("book_seq")).distinct())
+    space = reader_vectors(editions, ratings, popular_items(editions, ratings, min_ratings, "work_seq"), "work_seq")
+    names = works.where(F.col("book_seq") == F.col("work_seq")).join(space.items.drop("book_seq"), "work_seq")
+    names = materialize(names.select("item_id", "work_seq", "work_title", "work_author"))
+    return (
+        skew_join(space.nearest(k), names.toDF("item_id", "work_seq", "title", "author"), "item_id")
+        .join(names.drop("work_author").toDF("query_id", "query_work_seq", "query_title"), "query_id")
+        .select("query_work_seq", "query_title", "rank", "work_seq", "title", "author", "distance")
+    )
+
+
 def neighbours_by_age_band(model: TitleModel, readers: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """``age_band, query_title, rank, title, distance``, judged by each band's readers alone.
 
@@ -49,11 +68,14 @@ def neighbours_for_unpopular_titles(
     """For each title below the threshold, the nearest model titles that share a reader with it."""
     in_model = F.col("n_ratings") >= min_ratings
     space = reader_vectors(books, ratings, popular_items(books, ratings, 1), order=[~in_model])
-    n_popular = space.items.where(in_model).count()
+    # Model titles have the lowest ids. A title has at most as many cells as ratings.
+    n_popular, popular_cells, other_cells = space.items.agg(
+        F.count_if(in_model), *(F.sum(F.when(side, F.col("n_ratings"))) for side in (in_model, ~in_model))
+    ).first()
     is_popular = F.col("item_id") < n_popular
     found = dot_products(
-        Matrix(space.unit_cells.where(is_popular), n_popular, space.n_cells),
-        Matrix(space.unit_cells.where(~is_popular), space.size - n_popular, space.n_cells),
+        Matrix(space.unit_cells.where(is_popular), n_popular, popular_cells or 0),
+        Matrix(space.unit_cells.where(~is_popular), space.size - n_popular, other_cells or 0),
         k=k,
         count_shared=True,
     )

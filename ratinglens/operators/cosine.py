@@ -1,7 +1,7 @@
 """Exact nearest neighbours by cosine distance, for any kind of item and feature."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.operators.kernels import DISTANCE_STEPS
 from ratinglens.operators.ranking import number_rows, top_per_group
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import fits_broadcast, skew_join
 from ratinglens.operators.tiles import Matrix, Tiling, dot_products
 from ratinglens.sources.scratch import materialize, materialize_numeric
 
@@ -69,12 +69,10 @@ class VectorSpace:
         """Join a few numbers per item to rows that have an ``item_id``."""
         return skew_join(rows, facts, "item_id", how, size_like=self.items)
 
-    def matrix(self, chosen: DataFrame | None = None, n_chosen: int | None = None) -> Matrix:
-        """The unit vectors of all items, or of the ``n_chosen`` items in ``chosen``."""
-        if chosen is None:
-            return Matrix(self.unit_cells, self.size, self.n_cells)
-        cells = self.per_item(self.unit_cells, chosen.select("item_id"), "left_semi")
-        return Matrix(cells, self.size if n_chosen is None else n_chosen, self.n_cells)
+    def cells_of(self, chosen: DataFrame) -> DataFrame:
+        """The :attr:`unit_cells` of some rows of :attr:`items`, as a stored table."""
+        cells = self.per_item(self.cells, chosen.select("item_id"), "left_semi")
+        return materialize(replace(self, cells=cells).unit_cells)
 
     def nearest(self, k: int, queries: DataFrame | None = None, within: str | None = None) -> DataFrame:
         """``query_id, item_id, distance, rank`` for the ``k`` nearest other items of each query.
@@ -85,10 +83,7 @@ class VectorSpace:
         """
         if k < 1:
             raise ValueError(f"A list needs room for at least one neighbour, not {k}.")
-        n_queries = self.size if queries is None else queries.count()
-        # One symmetric tile serves both of its blocks, which wins when most items are queries.
-        asked = None if 2 * n_queries > self.size else self.matrix(queries, n_queries)
-        found = dot_products(self.matrix(), asked, k=k, tiling=self.tiling).select(
+        found = dot_products(*self._operands(queries), k=k, tiling=self.tiling).select(
             "query_id", "item_id", cosine_distance(F.col("dot")).alias("distance")
         )
         # A pair can come twice, once found and once as a filler, so 2k rows hold k different items.
@@ -100,15 +95,15 @@ class VectorSpace:
 
     def distances_from(self, query: DataFrame) -> DataFrame:
         """:attr:`items` with ``n_shared`` and ``distance`` from the one item in ``query``, if any."""
-        own = self.matrix(query).cells.select("feature", F.col("weight").alias("query_weight"))
+        own = self.cells_of(query).select("feature", F.col("weight").alias("query_weight"))
         overlap = (
-            skew_join(self.unit_cells, own, "feature", keys_like=self.cells, size_like=self.cells)
+            skew_join(self.unit_cells, own, "feature", keys_like=self.cells)
             .groupBy("item_id")
             .agg(F.count("*").alias("n_shared"), F.sum(F.col("weight") * F.col("query_weight")).alias("dot"))
         )
         measured = self.items.join(overlap, "item_id", "left").fillna(0, ["n_shared", "dot"])
         distances = measured.withColumn("distance", cosine_distance(F.col("dot"))).drop("dot")
-        return distances.where(F.lit(not query.isEmpty()))
+        return distances.where(F.lit(not own.isEmpty()))
 
     def labelled(self, pairs: DataFrame, label: str, *query_columns: str) -> DataFrame:
         """Replace the ids of stored, ranked pairs by ``query_<label>`` and ``<label>``."""
@@ -120,6 +115,17 @@ class VectorSpace:
         measures = pairs.drop("query_id", "item_id", "rank").columns
         return named.select(*query_columns, query_label, "rank", label, *measures)
 
+    def _operands(self, queries: DataFrame | None) -> tuple[Matrix, Matrix | None]:
+        """The items and the queries to multiply; no queries if it is cheaper to search for all items."""
+        n_queries = self.size if queries is None else queries.count()
+        # One symmetric tile serves both of its blocks, which wins when most items are queries.
+        if 2 * n_queries >= self.size:
+            return Matrix(self.unit_cells, self.size, self.n_cells), None
+        cells, asked = self.unit_cells, self.cells_of(queries)
+        if fits_broadcast(asked):
+            cells = cells.join(F.broadcast(asked.select("feature")), "feature", "left_semi")
+        return Matrix(cells, self.size, self.n_cells), Matrix(asked, n_queries, asked.count())
+
     def _fillers(self, queries: DataFrame | None, k: int, within: str | None) -> DataFrame:
         """Pair each query with the ``k + 1`` lowest ids at distance 1, enough to fill any short list."""
         queries = self.items if queries is None else queries

@@ -13,7 +13,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.operators.skew import many_to_many_join, skew_join
+from ratinglens.operators.skew import many_to_many_join, skew_join, spread_if_small
 from ratinglens.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -55,7 +55,8 @@ def close_pairs(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) -> D
 
 
 def _unkeyed(texts: DataFrame, name: str) -> DataFrame:
-    return texts.toDF(name).dropna().distinct().select(name, F.lit(0).alias("key"), F.col(name).alias("rest"))
+    distinct = spread_if_small(texts.toDF(name).dropna()).distinct()
+    return distinct.select(name, F.lit(0).alias("key"), F.col(name).alias("rest"))
 
 
 def _keyed(texts: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataFrame:

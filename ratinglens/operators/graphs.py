@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterator
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.operators.kernels import lowest_connected
+from ratinglens.operators.links import Links
 from ratinglens.operators.skew import SkewedTable, skew_join
 from ratinglens.sources.scratch import LoopState, iterate, materialize
 
@@ -42,7 +43,8 @@ def _stars(edges: DataFrame) -> DataFrame:
     """
     state = LoopState(edges.sparkSession)
     while True:
-        near = _downhill(edges).distinct().sortWithinPartitions("target")
+        # A full order, so that a task that runs again sees the same batches.
+        near = _downhill(edges).distinct().sortWithinPartitions("target", "source")
         edges = state.advance(near.mapInArrow(_contraction(), "source bigint, target bigint").distinct())
         if _are_stars(edges):
             return edges
@@ -96,33 +98,31 @@ def pagerank(nodes: DataFrame, edges: DataFrame, n_nodes: int, passes: int = 20)
 
     def spread(scores: DataFrame) -> DataFrame:
         received = F.sum(F.col("score") * F.col("share"))
-        sent = outgoing.join_in_loop(scores).groupBy("target")
+        sent = outgoing.join(scores, strategy="merge").groupBy("target")
         return sent.agg((1 - DAMPING) * even + DAMPING * received).toDF("source", "score")
 
     return iterate(nodes.withColumn("score", F.lit(even)), spread, passes).toDF("node", "score")
 
 
-def walk_with_restart(links: DataFrame, start: int | None, passes: int = 10) -> DataFrame:
+def walk_with_restart(links: DataFrame, items: DataFrame, start: int | None, passes: int = 10) -> DataFrame:
     """``item_id, score``: where a walk from item to reader to item ends, if it restarts at ``start``.
 
-    ``links`` is a stored table of distinct ``item_id, user_id``. Unreached items have no row.
+    ``links`` is a stored table of distinct ``item_id, user_id``, and ``items`` one with a row per
+    item. Unreached items have no row in the result.
     """
-    shares = links
-    for key, share in (("item_id", "to_reader"), ("user_id", "to_item")):
-        degrees = links.groupBy(key).agg((1 / F.count("*")).alias(share))
-        shares = skew_join(shares, degrees, key, keys_like=links)
-    shares = materialize(shares)
-    by_item = SkewedTable(shares.drop("to_item"), "item_id")
-    by_reader = SkewedTable(shares.drop("to_reader"), "user_id")
-    is_start = F.col("item_id") == F.lit(start)
+    paths = Links(links, items)
+    restart = (F.col("item_id") == F.lit(start)).cast("double")
 
-    def step(scores: DataFrame) -> DataFrame:
-        at_readers = by_item.join_in_loop(scores).groupBy("user_id")
-        at_readers = at_readers.agg(F.sum(F.col("score") * F.col("to_reader")).alias("score"))
-        score = DAMPING * F.sum(F.col("score") * F.col("to_item")) + F.when(is_start, 1 - DAMPING).otherwise(0.0)
-        return by_reader.join_in_loop(at_readers).groupBy("item_id").agg(score.alias("score"))
+    def step(at_items: DataFrame) -> DataFrame:
+        # Scores of 0 travel too, so every node hears from all its links and can count them.
+        passed_on = F.avg(F.col("score") / F.col("n_links")).alias("share")
+        at_readers = paths.with_item_values(at_items).groupBy("user_id").agg(passed_on)
+        return scores(paths.with_reader_values(at_readers), DAMPING * F.sum("share") + (1 - DAMPING) * restart)
 
-    return iterate(links.where(is_start).groupBy("item_id").agg(F.lit(1.0).alias("score")), step, passes)
+    def scores(rows: DataFrame, score: Column) -> DataFrame:
+        return rows.groupBy("item_id").agg(score.alias("score"), F.count("*").alias("n_links"))
+
+    return iterate(scores(links, restart), step, passes).where(F.col("score") > 0).drop("n_links")
 
 
 def dense_core(links: DataFrame, min_items: int = 5, min_readers: int = 10) -> DataFrame:
@@ -133,7 +133,7 @@ def dense_core(links: DataFrame, min_items: int = 5, min_readers: int = 10) -> D
     """
     state = LoopState(links.sparkSession)
     for turn, (key, least) in enumerate(cycle([("user_id", min_items), ("item_id", min_readers)])):
-        short = links.groupBy(key).count().where(F.col("count") < least).select(key)
+        short = materialize(links.groupBy(key).count().where(F.col("count") < least).select(key))
         if turn and short.isEmpty():
             return links
         links = state.advance(skew_join(links, short, key, "left_anti"))

@@ -1,0 +1,38 @@
+"""Passing values back and forth between items and their readers, many times over."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratinglens.operators.skew import SkewedTable, fits_broadcast
+from ratinglens.session import shuffle_partitions
+
+
+class Links:
+    """A stored table with one row per ``item_id`` and ``user_id``, prepared for the joins of a loop.
+
+    Every join asks for the same shuffle of the links, so Spark runs it once per plan and only the
+    values move. ``items`` is any stored table with a row per item. If it passes the broadcast size
+    check, the links stay partitioned by reader throughout and sums per reader need no shuffle; no
+    reader can be hot then, since none has more links than there are items.
+    """
+
+    def __init__(self, rows: DataFrame, items: DataFrame):
+        # Partitions of a checked size are joined by hashing; larger ones by sorting, which can spill.
+        self._strategy = "shuffle_hash" if fits_broadcast(rows, shuffle_partitions(rows.sparkSession)) else "merge"
+        self._has_few_items = fits_broadcast(items)
+        if self._has_few_items:
+            self._rows = rows.repartition("user_id")
+        else:
+            self._by_item, self._by_reader = SkewedTable(rows, "item_id"), SkewedTable(rows, "user_id")
+
+    def with_item_values(self, values: DataFrame) -> DataFrame:
+        """Inner-join a table with a few numbers per ``item_id``."""
+        if self._has_few_items:
+            return self._rows.join(F.broadcast(values), "item_id")
+        return self._by_item.join(values, strategy=self._strategy)
+
+    def with_reader_values(self, values: DataFrame) -> DataFrame:
+        """Inner-join a table with a few numbers per ``user_id``."""
+        if self._has_few_items:
+            return self._rows.join(values.hint(self._strategy), "user_id")
+        return self._by_reader.join(values, strategy=self._strategy)

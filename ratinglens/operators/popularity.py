@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import MIN_RATINGS
 from ratinglens.functions.catalogue import is_filled
 from ratinglens.functions.ratings import is_positive
-from ratinglens.operators.ranking import count_quantiles
+from ratinglens.operators.ranking import count_quantiles, top_rows
 from ratinglens.operators.skew import many_to_many_join, skew_join
 from ratinglens.operators.tallies import is_popular, positive, positive_totals, reader_tallies
 from ratinglens.sources.scratch import materialize
@@ -17,6 +17,9 @@ THRESHOLDS = (1, 10, 50, 100, 250, 500, 1000)
 QUARTILES = (25, 50, 75)
 FUNNEL_STAGES = ("all", "positive", "joined", "titled", "popular")
 
+# Ratings that are added to a title's expected ones when judging how much they vary by chance.
+TREND_DAMPING = 5
+
 
 def title_counts(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """``title, n_ratings``: the positive ratings of each title that has any."""
@@ -125,6 +128,21 @@ def cleaning_funnel(books: DataFrame, ratings: DataFrame, min_ratings: int = MIN
     )
 
 
+def trending_titles(books: DataFrame, ratings: DataFrame, newer_ratings: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` titles that draw the most new positive ratings beyond what their past leads to expect.
+
+    ``expected`` is the title's share of the old ratings, applied to the new ones. ``surprise`` is
+    the excess in standard deviations, damped so that a few ratings of an obscure title do not win.
+    """
+    old, new = title_counts(books, ratings), title_counts(books, newer_ratings)
+    counts = materialize(old.toDF("title", "n_before").join(new.toDF("title", "n_new"), "title", "full").fillna(0))
+    pace = counts.agg(F.try_divide(F.sum("n_new"), F.sum("n_before"))).first()[0] or 0.0
+    expected = F.col("n_before") * pace
+    surprise = (F.col("n_new") - expected) / F.sqrt(expected + TREND_DAMPING)
+    scored = counts.withColumns({"expected": expected, "surprise": surprise})
+    return top_rows(scored, [F.round("surprise", 9).desc(), "title"], n)
+
+
 def request_counts(requests: DataFrame) -> DataFrame:
     """``title, n_requests``: the distinct requests for each title."""
     return requests.groupBy("title").agg(F.count_distinct("request_id").alias("n_requests"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import MIN_RATINGS
 from ratinglens.functions.ratings import UNSCORED, is_on_scale
 from ratinglens.operators.analytics import descending
+from ratinglens.operators.links import Links
 from ratinglens.operators.ranking import top_rows
-from ratinglens.operators.skew import SkewedTable, skew_join
+from ratinglens.operators.skew import skew_join
 from ratinglens.operators.tallies import (
     add_up,
     mean_rating,
@@ -71,7 +72,7 @@ def bias_adjusted_ratings(
     titles = materialize(title_keys(books))
     pairs = materialize(reader_tallies(books, positive(ratings), titles))
     mean = _overall_mean(pairs)
-    by_title, by_reader = SkewedTable(pairs, "item_id"), SkewedTable(pairs, "user_id")
+    links = Links(pairs, titles)
 
     def biases(with_other_bias: DataFrame, key: str, damping: float) -> DataFrame:
         unexplained = F.col("rating_sum") - F.col("n_ratings") * (mean + F.col("bias"))
@@ -79,8 +80,8 @@ def bias_adjusted_ratings(
         return with_other_bias.groupBy(key).agg(bias.alias("bias"), *totals())
 
     def refine(of_titles: DataFrame) -> DataFrame:
-        of_readers = biases(by_title.join_in_loop(of_titles.select("item_id", "bias")), "user_id", reader_damping)
-        return biases(by_reader.join_in_loop(of_readers.select("user_id", "bias")), "item_id", title_damping)
+        of_readers = biases(links.with_item_values(of_titles.select("item_id", "bias")), "user_id", reader_damping)
+        return biases(links.with_reader_values(of_readers.select("user_id", "bias")), "item_id", title_damping)
 
     of_titles = iterate(biases(pairs.withColumn("bias", F.lit(0.0)), "item_id", title_damping), refine, passes - 1)
     adjusted = (mean + F.col("bias")).alias("adjusted_rating")

@@ -7,6 +7,7 @@ comes straight from an aggregation, and it does not apply to stateful streams.
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -27,6 +28,13 @@ def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores before costly work on each row; a large one has splits enough."""
+    if not fits_broadcast(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
+
 class HotKeys:
     """The keys of a table that would overload a shuffle partition, and how many parts each needs.
 
@@ -47,10 +55,11 @@ class HotKeys:
     def split(self, rows: DataFrame) -> DataFrame:
         """Put each row in one part of its key.
 
-        The partition id spreads identical rows too, and unlike a random number it is the same
-        when a lost task runs again.
+        The choice must be the same when a lost task runs again. So it ignores fractions, whose last
+        digits can vary, and spreads identical rows by their partition instead of by chance.
         """
-        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_parts"))
+        exact = [name for name, data_type in rows.dtypes if not re.search("double|float", data_type)]
+        return self._salted(rows, F.pmod(F.xxhash64(*exact, F.spark_partition_id()), "_parts"))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Put each row in every part of its key."""
@@ -81,23 +90,12 @@ class SkewedTable:
     def __init__(self, rows: DataFrame, on: str | Sequence[str], keys_like: DataFrame | None = None):
         self._keys = [on] if isinstance(on, str) else list(on)
         self._hot = HotKeys(rows if keys_like is None else keys_like, self._keys)
-        self._unsalted, self._rows = rows, self._hot.split(rows)
+        self._rows = self._hot.split(rows)
 
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, other: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
         """Join ``other`` to the table; ``how`` is inner, left, left_semi or left_anti."""
-        return self._join(self._hot.repeat(other), how)
-
-    def join_in_loop(self, values: DataFrame) -> DataFrame:
-        """Inner-join one row per key, such that all passes of a loop share one shuffle of this table.
-
-        Partitions of a checked size are joined by hashing; larger ones by sorting, which can spill.
-        """
-        is_small = fits_broadcast(self._unsalted, shuffle_partitions(values.sparkSession))
-        return self._join(self._hot.repeat(values).hint("shuffle_hash" if is_small else "merge"), "inner")
-
-    def _join(self, repeated: DataFrame, how: str) -> DataFrame:
-        salt = self._hot.salt_columns
-        return self._rows.join(repeated, self._keys + salt, how).drop(*salt)
+        repeated, salt = self._hot.repeat(other), self._hot.salt_columns
+        return self._rows.join(repeated.hint(strategy) if strategy else repeated, self._keys + salt, how).drop(*salt)
 
 
 def skew_join(

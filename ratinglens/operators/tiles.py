@@ -40,8 +40,8 @@ class Tiling:
     block_items: int = 2048
     # Cells in a tile, above which it is cut into shards.
     tile_cells: int = 4_000_000
-    # Up to this many partner blocks, copying a cell to all is cheaper than finding out which need it.
-    few_blocks: int = 4
+    # Up to this many copies per cell, sending it to all its tiles is cheaper than asking which need it.
+    few_copies: int = 4
 
 
 @dataclass(frozen=True)
@@ -74,12 +74,14 @@ def dot_products(
     blocked, n_cells = _in_blocks(items, F.floor(F.col("item_id") / width)), items.n_cells
     if queries is None:
         grid = _Grid(n_blocks, n_blocks, symmetric=True)
+        n_copies = n_cells * n_blocks
     else:
         grid = _Grid(queries.n_items // tiling.block_items + 1, n_blocks, symmetric=False)
         query_block = -1 - F.pmod(F.xxhash64("item_id"), F.lit(grid.n_query_blocks))
+        n_copies = n_cells * grid.n_query_blocks + queries.n_cells * n_blocks
         blocked, n_cells = blocked.union(_in_blocks(queries, query_block)), n_cells + queries.n_cells
 
-    if grid.n_query_blocks <= tiling.few_blocks:
+    if n_copies <= tiling.few_copies * n_cells:
         tiles = grid.in_tiles(blocked.withColumn("partners", grid.all_partners()))
     else:
         tiles = grid.in_tiles(_with_needed_partners(blocked, grid.symmetric))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.functions.catalogue import is_filled, is_valid_isbn, repair_isbn
 from ratinglens.operators.graphs import components
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import skew_join, spread_if_small
 from ratinglens.operators.tallies import positive, rated_editions
 from ratinglens.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def _normalised(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``n_ratings`` and the comparable ``name`` (``stem`` plus ``ending``), ``writer`` and ``edition``."""
     fold = _folding()
     sorted_names = F.array_join(F.sort_array(F.split(fold(F.col("author")), " ")), " ")
-    rows = rated_editions(books.select(*_ENTRY), ratings, "left").select(
+    rows = rated_editions(spread_if_small(books.select(*_ENTRY)), ratings, "left").select(
         *_ENTRY,
         F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
         fold(F.col("title")).alias("name"),

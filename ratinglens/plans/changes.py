@@ -1,10 +1,11 @@
-"""Stored tables and models, brought up to date from the logs in several batches."""
+"""What the logs change: stored tables and models brought up to date in batches, and what moves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglens.jobs.upkeep import Catalogue, CurrentRatings, RefreshableModel, distinct_events
 from ratinglens.models.insights import changed_neighbours
 from ratinglens.models.titles import TitleModel
+from ratinglens.operators import popularity
 from ratinglens.sources.logs import in_batches
 from ratinglens.sources.scratch import fresh_folder
 from ratinglens.sources.tables import Tables
@@ -17,6 +18,7 @@ def merge_book_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue.start_from(tables.books)
     for batch, updates in enumerate(in_batches(tables.book_updates, "update_id")):
         catalogue.merge(batch, updates)
+    catalogue.table.compact()
     return catalogue.read()
 
 
@@ -27,6 +29,7 @@ def upsert_feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     current.start_from(tables.ratings)
     for batch, events in enumerate(in_batches(tables.rating_feed, "received_at")):
         current.merge(batch, events)
+    current.table.compact()
     return current.read()
 
 
@@ -40,6 +43,12 @@ def refresh_title_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.publish()
 
 
+def trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty titles whose ratings in the feed most exceed what their stored ratings lead to expect."""
+    tables = Tables(spark, data_dir)
+    return popularity.trending_titles(tables.books, tables.ratings, distinct_events(tables.rating_feed))
+
+
 def neighbour_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations that enter, leave or move when the feed is added to the ratings."""
     tables = Tables(spark, data_dir)

@@ -40,6 +40,18 @@ SELECT title, n_ratings, n_added, n_readers, norm, title NOT IN (SELECT title FR
 FROM titles JOIN added USING (title) JOIN norms USING (title)
 """
 
+TRENDING_TITLES = f"""
+WITH {_WITH_FEED},
+counts AS (
+    SELECT title, count(*) FILTER (NOT is_added) AS n_before, count(*) FILTER (is_added) AS n_new
+    FROM joined WHERE title IS NOT NULL GROUP BY title),
+scored AS (
+    SELECT *, (n_new - expected) / sqrt(expected + 5) AS surprise
+    FROM (SELECT *, coalesce(n_before * sum(n_new) OVER () / nullif(sum(n_before) OVER (), 0), 0) AS expected
+        FROM counts))
+SELECT (row_number() OVER (ORDER BY round(surprise, 9) DESC, title))::INT AS rank, * FROM scored QUALIFY rank <= 20
+"""
+
 NEIGHBOUR_CHANGES = f"""
 WITH earlier AS ({ALL_TITLE_NEIGHBOURS}), later AS (WITH {model(joined=_WITH_FEED)}, {SEARCH} SELECT * FROM neighbours)
 SELECT query_title, title, earlier.rank AS old_rank, later.rank AS new_rank

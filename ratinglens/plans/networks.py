@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import FOCUS_TITLE
-from ratinglens.models import insights
+from ratinglens.models import insights, variants
 from ratinglens.models.titles import TitleModel
 from ratinglens.operators import graphs, works
 from ratinglens.operators.skew import skew_join
@@ -36,7 +36,7 @@ def random_walk_recommendations(spark: SparkSession, data_dir: str, title: str =
     """All titles, rare ones too, scored by their closeness to one title through chains of readers."""
     titles, links = _titles_and_links(Tables(spark, data_dir))
     start = titles.where(F.col("title") == title).first()
-    scores = graphs.walk_with_restart(links, start["item_id"] if start else None)
+    scores = graphs.walk_with_restart(links, titles, start["item_id"] if start else None)
     return scores.join(titles, "item_id").select("title", "score")
 
 
@@ -55,3 +55,8 @@ def match_duplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work behind each catalogue row, across subtitles and spellings and apart from namesakes."""
     tables = Tables(spark, data_dir)
     return works.match_works(tables.books, tables.ratings)
+
+
+def similar_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar works of every much-rated work, with all its spellings taken together."""
+    return variants.similar_works(match_duplicate_works(spark, data_dir), Tables(spark, data_dir).ratings)

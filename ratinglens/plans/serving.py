@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.defaults import FOCUS_TITLE, MIN_RATINGS, NEIGHBOURS, SEED
 from ratinglens.jobs import recommend as jobs
-from ratinglens.models import insights, variants
+from ratinglens.models import insights, newcomers, variants
 from ratinglens.models.recommender import Recommender, distinct_requests, recommend
 from ratinglens.models.titles import TitleModel
 from ratinglens.operators import facts, popularity
@@ -97,6 +97,12 @@ def reader_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.reader_recommendations(_model(Tables(spark, data_dir)))
 
 
+def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five favourites of their age band for every registered reader who has scored no model title."""
+    tables = Tables(spark, data_dir)
+    return newcomers.cold_start_lists(_model(tables), tables.books, tables.readers, tables.ratings)
+
+
 def recommender_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a reader's next title in the feed had been recommended from their earlier ones."""
     tables = Tables(spark, data_dir)

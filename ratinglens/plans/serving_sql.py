@@ -2,7 +2,7 @@
 
 from ratinglens.defaults import FOCUS_TITLE, NEIGHBOURS
 from ratinglens.plans.preparation_sql import TITLE_DETAILS
-from ratinglens.plans.shared_sql import MODEL_AND_NEIGHBOURS, PLAIN_TITLE, POSITIVE, REQUESTS, SEARCH, model
+from ratinglens.plans.shared_sql import BROAD_BAND, MODEL_AND_NEIGHBOURS, PLAIN_TITLE, POSITIVE, REQUESTS, SEARCH, model
 from ratinglens.plans.similarity_sql import YEAR_CELLS
 
 RESOLVE_REQUESTS = f"""
@@ -62,6 +62,18 @@ SELECT feature AS user_id, (row_number() OVER (PARTITION BY feature ORDER BY rou
 FROM scores ANTI JOIN cells USING (feature, title) QUALIFY rank <= {NEIGHBOURS}
 """
 
+COLD_START_RECOMMENDATIONS = f"""
+WITH {model()},
+bands AS (
+    SELECT user_id, if(age IS NULL, 'Unknown', {BROAD_BAND}) AS age_band
+    FROM (SELECT user_id, floor(max(age) FILTER (age BETWEEN 10 AND 100)) AS age FROM readers GROUP BY ALL)
+    WHERE user_id IS NOT NULL),
+charts AS (SELECT age_band, title, count(*) AS n FROM cells JOIN bands ON user_id = feature GROUP BY ALL)
+SELECT user_id, age_band, (row_number() OVER (PARTITION BY user_id ORDER BY n DESC, title))::INT AS rank, title
+FROM bands JOIN charts USING (age_band) ANTI JOIN (FROM ratings JOIN books USING (isbn)) USING (user_id, title)
+WHERE user_id NOT IN (SELECT feature FROM cells) QUALIFY rank <= {NEIGHBOURS}
+"""
+
 RECOMMENDER_HIT_RATE = f"""
 WITH {MODEL_AND_NEIGHBOURS},
 later AS (

@@ -1,7 +1,7 @@
 """The session that the command line starts, and the settings that jobs rely on in any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -43,6 +43,14 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def numeric_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Limit Arrow batches by their rows alone, which is enough for rows of a few numbers.
+
+    Weighing a batch after every row would triple the time that such rows take to reach Python.
+    """
+    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,9 +4,9 @@ The input is a table of ``file_name, line_no, line_text``. Each file's first lin
 columns are found by name in every file separately.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.functions.csv_fields import (
@@ -17,7 +17,7 @@ from ratinglens.functions.csv_fields import (
     type_width,
     unquote,
 )
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import skew_join, spread_if_small
 from ratinglens.sources.schemas import Field
 from ratinglens.sources.scratch import materialize
 
@@ -41,20 +41,22 @@ class CsvLines:
         The reason is 'quoting', 'field_count', 'number', or null for a sound record. A column that
         a file lacks is null. Headers and empty lines are no records.
         """
-        places = {f"_{field.name}": F.array_position("columns", field.header).cast("int") - 1 for field in fields}
-        layouts = self.headers.withColumns(places)
-        texts = {field.name: F.get("fields", f"_{field.name}") for field in fields}
-        records = self._records(layouts).withColumns({name: unquote(text) for name, text in texts.items()})
-        records = records.withColumns({name: missing_to_null(F.col(name)) for name in texts})
+        places = {field.name: F.array_position("columns", field.header).cast("int") - 1 for field in fields}
+        records = self._records(self.headers.withColumns(places))
+        records = _computed_once(records, {name: unquote(F.get("fields", name)) for name in places})
+        texts = {field.name: missing_to_null(F.col(field.name)) for field in fields}
+        values = {f"typed_{field.name}": parse_as(texts[field.name], field.data_type) for field in fields}
 
-        values = {field.name: parse_as(F.col(field.name), field.data_type) for field in fields}
         reason = F.when(F.col("fields").isNull(), "quoting").when(~F.col("is_complete"), "field_count")
-        for field in fields:
-            if field.data_type != "string":
-                reason = reason.when(F.col(field.name).isNotNull() & values[field.name].isNull(), "number")
-        typed = (value.alias(name) for name, value in values.items())
-        checked = records.select("file_name", "line_no", *typed, reason.alias("reason"), "line_text")
-        return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+        for text, value in zip(texts.values(), values):
+            reason = reason.when(F.col(value).isNull() & text.isNotNull(), "number")
+        return _computed_once(records, values).select(
+            "file_name",
+            "line_no",
+            *(F.col(value).alias(name) for name, value in zip(texts, values)),
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+        )
 
     def infer_types(self) -> DataFrame:
         """``file_name, position, column_name, data_type, n_values`` for every column of every file.
@@ -81,13 +83,16 @@ class CsvLines:
 
     def _records(self, layouts: DataFrame) -> DataFrame:
         layouts = layouts.withColumn("n_columns", F.size("columns")).drop("columns")
-        return (
-            skew_join(self._lines.where(F.col("line_text") != ""), layouts, "file_name")
-            .where(F.col("line_no") > F.col("header_no"))
-            # As a generator the split runs once. A plain column would be copied into every later filter.
-            .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-            .withColumn("is_complete", F.size("fields") == F.col("n_columns"))
-        )
+        lines = skew_join(spread_if_small(self._lines), layouts, "file_name")
+        records = lines.where((F.col("line_no") > F.col("header_no")) & (F.col("line_text") != ""))
+        records = _computed_once(records, {"fields": split_fields(F.col("line_text"))})
+        return records.withColumn("is_complete", F.size("fields") == F.col("n_columns"))
+
+
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but through a generator, so that Spark copies nothing into later filters."""
+    values = F.explode(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return rows.withColumn("_values", values).drop(*columns).select("*", "_values.*").drop("_values")
 
 
 def accepted(records: DataFrame) -> DataFrame:

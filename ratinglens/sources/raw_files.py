@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratinglens.operators.skew import skew_join
+from ratinglens.sources import filesystem
 from ratinglens.sources.scratch import materialize
 
 LINES_PER_PIECE = 250_000
@@ -38,16 +39,19 @@ def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, file_name`` of the non-empty files under a folder, without reading them."""
+    """``path, file_name, n_bytes`` of the non-empty files or pieces under a folder, without reading them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select("path", _file_name(F.col("_metadata.file_path")).alias("file_name"))
+    file_name = _file_name(F.col("_metadata.file_path"), filesystem.qualified(spark, folder))
+    return files.select("path", file_name.alias("file_name"), F.col("length").alias("n_bytes"))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Number the lines of text files from 1. A file's name is its full path.
+def read_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """Number from 1 the lines of all text files under ``folder``, or of those in ``paths``.
 
-    Each split of a file counts its own lines, and adds the sizes of the splits before it.
+    A file's name is its path below the folder. Each split of a file counts its own lines, and adds
+    the sizes of the splits before it.
     """
+    paths = [folder] if paths is None else [filesystem.literal(path) for path in paths]
     scanned = materialize(
         spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
@@ -59,9 +63,8 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     splits = scanned.groupBy("path", "split").agg(F.min("serial").alias("start"), F.count("*").alias("size"))
     earlier = F.sum("size").over(Window.partitionBy("path").orderBy("split")) - F.col("size")
     first_line = F.coalesce(F.regexp_extract("path", _PIECE_PATH, 2).try_cast("bigint"), F.lit(1))
-    starts = splits.select(
-        "path", "split", "start", _file_name(F.col("path")).alias("file_name"), (first_line + earlier).alias("base")
-    )
+    file_name = _file_name(F.col("path"), filesystem.qualified(spark, folder))
+    starts = splits.select("path", "split", "start", file_name.alias("file_name"), (first_line + earlier).alias("base"))
     value = F.col("value")
     return skew_join(scanned, materialize(starts), ["path", "split"]).select(
         "file_name",
@@ -70,9 +73,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def _file_name(uri: Column) -> Column:
-    """The original name for a piece from :func:`write_files`, else the decoded path."""
+def _file_name(uri: Column, folder: str) -> Column:
+    """The original name for a piece from :func:`write_files`, else the path below ``folder``."""
     # The name in a piece's URI is escaped three times: by us, as a partition value, and as a URI.
     unpacked = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(uri, _PIECE_PATH, 1))))
-    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    plain = F.replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), F.lit(f"{folder}/"))
     return F.when(uri.rlike(_PIECE_PATH), unpacked).otherwise(plain)

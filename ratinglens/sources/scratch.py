@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglens.session import session_defaults
+from ratinglens.session import numeric_batches
 from ratinglens.sources.filesystem import TemporaryFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,11 +48,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_numeric(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for a plan that sends many rows of a few numbers each to Python.
-
-    Their count alone keeps an Arrow batch small. Weighing it after every row would triple the time.
-    """
-    with session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}):
+    """Like :func:`materialize`, for a plan that sends many rows of a few numbers each to Python."""
+    with numeric_batches(rows.sparkSession):
         return materialize(rows)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ratinglens.plans.shared_sql import JOINED, POSITIVE, SEARCH, model
-from tests.support import assert_matches_sql, of_query, rows_of, run_sql, sql_row
+from tests.support import assert_matches_sql, assert_rows, of_query, rows_of, run_sql, sql_row
 
 SCORED = "user_id IS NOT NULL AND isbn IS NOT NULL AND rating BETWEEN 1 AND 10"
 
@@ -143,3 +143,26 @@ def test_learned_lists_hold_only_unread_titles(result, data_dir):
     assert len(offered) == result.num_rows and not read & set(offered)
     assert all(in_feed == (pair in read_later) for pair, in_feed in offered.items())
     assert result.to_pandas().sort_values("rank").groupby("user_id").score.is_monotonic_decreasing.all()
+
+
+@of_query("match_duplicate_works")
+def test_every_entry_belongs_to_one_work(result, data_dir):
+    entries = result.select(["book_seq", "isbn", "title", "author"])
+    assert_matches_sql(entries, "SELECT book_seq, isbn, title, author FROM books", data_dir)
+    rows = result.to_pandas()
+    works = rows.groupby("work_seq").book_seq
+    assert (rows.work_seq == works.transform("min")).all() and (rows.n_entries == works.transform("size")).all()
+    named = rows[(rows.title != "") & (rows.author != "")]
+    assert (named.groupby([named.title.str.lower(), named.author.str.lower()]).work_seq.nunique() == 1).all()
+
+
+@of_query("similar_works")
+def test_works_are_searched_like_titles(result, result_of, data_dir):
+    by_work = f"""joined AS (
+        SELECT work_seq AS title, work_seq AS book_seq, user_id, rating
+        FROM ratings JOIN (SELECT DISTINCT isbn, work_seq FROM works) USING (isbn) WHERE {POSITIVE})"""
+    statement = f"""WITH {model(joined=by_work)}, {SEARCH}
+        SELECT a.work_seq, a.work_title, rank, b.work_seq, b.work_title, b.work_author, distance
+        FROM neighbours JOIN works a ON a.book_seq = query_title JOIN works b ON b.book_seq = neighbours.title"""
+    assert result.num_rows > 0
+    assert_rows(result, rows_of(run_sql(statement, data_dir, works=result_of("match_duplicate_works"))))

@@ -78,7 +78,9 @@ def test_details_come_from_the_first_rated_edition(spark, inputs, model, tmp_pat
 def test_responses_are_written_one_per_line(spark, inputs, model, tmp_path):
     assert run(spark, "answer-requests", model=model, requests=inputs / "requests.parquet", output=tmp_path) == 0
     lines = [line for path in tmp_path.glob("*/responses/*.json") for line in path.read_text().splitlines()]
-    answers = [(row["request_id"], row["is_fallback"], row["n_recommendations"]) for row in map(json.loads, lines)]
+    responses = {row["request_id"]: row["response"] for row in map(json.loads, lines)}
+    answers = [(request, "message" in body, len(body["recommendations"])) for request, body in responses.items()]
+    assert len(lines) == 3
     assert sorted(answers) == [(1, False, 4), (2, True, 4), (3, True, 4)]
 
 
@@ -108,7 +110,9 @@ def test_a_file_is_loaded_once(spark, tmp_path):
     write_csv_file(delivery / "tuesday.csv", READERS, [(2, "NA")])
     table = ingest.LoadedTable(spark, str(tmp_path / "out"), READERS).load(str(delivery))
     assert_rows(table.rows().drop("file_name"), [(2, 1, 34.0), (2, 2, None)])
-    assert_rows(table.quarantine(), [(f"file:{delivery}/monday.csv", 3, "number", "one,35")])
+    assert_rows(table.quarantine(), [("monday.csv", 3, "number", "one,35")])
+    with pytest.raises(FileExistsError, match="monday.csv"):
+        table.load(str(write_csv_file(tmp_path / "next week" / "monday.csv", READERS, [(3, 50)])))
 
 
 def test_a_run_that_stopped_after_loading_does_not_load_again(spark, inputs, tmp_path):

@@ -15,7 +15,7 @@ from ratinglens.sources.scratch import materialize
 from tests.support import assert_rows, frame, rows_of
 
 # Small enough to force many blocks, routing by feature, and shards.
-CRAMPED = Tiling(block_items=8, tile_cells=90, few_blocks=1)
+CRAMPED = Tiling(block_items=8, tile_cells=90, few_copies=1)
 
 
 @pytest.fixture(scope="module")

@@ -83,7 +83,7 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     texts = ["" if number % 50 == 7 else f"line {number}" for number in range(1, 1001)]
     (tmp_path / "a b+c.csv").write_bytes("\r\n".join(texts).encode())
-    expected = [(f"file:{tmp_path}/a b+c.csv", number, text) for number, text in enumerate(texts, 1)]
+    expected = [("a b+c.csv", number, text) for number, text in enumerate(texts, 1)]
     assert_rows(read_lines(session, str(tmp_path)), expected)
 
 
