@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.defaults import NEIGHBOURS, SEED
 from ratinglens.functions.draws import draw_fraction
+from ratinglens.functions.vectors import dot, scaled
 from ratinglens.models.titles import TitleModel
 from ratinglens.operators.dense import top_scores
 from ratinglens.operators.links import Links
@@ -63,22 +64,15 @@ class _Subspace:
         kept = strengths > strengths.max() * 1e-12
         turn = directions * np.where(kept, 1 / np.sqrt(np.where(kept, strengths, 1)), 0)
         columns = F.from_json(F.lit(str(turn.T.tolist())), "array<array<double>>")
-        return vectors.withColumn("vector", F.transform(columns, lambda column: _dot(column, F.col("vector"))))
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
-
-
-def _scaled(vector: str, factor: Column) -> Column:
-    return F.transform(vector, lambda value: value * factor).alias(vector)
+        return vectors.withColumn("vector", F.transform(columns, lambda column: dot(column, F.col("vector"))))
 
 
 def title_embeddings(model: TitleModel, n_factors: int = FACTORS, passes: int = 3, seed: int = SEED) -> DataFrame:
     """``item_id, vector``: a short unit vector per title; titles with similar readers point alike."""
     _, vectors = _Subspace(model.titles, model.space.unit_cells, n_factors).solve(passes, seed)
-    measured = vectors.withColumn("scale", F.try_divide(F.lit(1), F.sqrt(_dot(F.col("vector"), F.col("vector")))))
-    return materialize(measured.select("item_id", _scaled("vector", F.col("scale"))))
+    vector = F.col("vector")
+    inverse_length = F.try_divide(F.lit(1), F.sqrt(dot(vector, vector)))
+    return materialize(vectors.withColumn("vector", scaled(vector, inverse_length)))
 
 
 def embedding_neighbours(model: TitleModel, embeddings: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -116,7 +110,7 @@ class TasteModel:
         titles = titles.join(audiences, "item_id").join(model.titles, "item_id")
         return cls(
             readers,
-            titles.select("item_id", "title", _scaled("vector", F.col("norm"))),
+            titles.select("item_id", "title", scaled(F.col("vector"), F.col("norm")).alias("vector")),
             cells.select(F.col("feature").alias("user_id"), "item_id"),
         )
 

@@ -8,7 +8,7 @@ from ratinglens.functions.catalogue import is_filled, publication_year
 from ratinglens.functions.ratings import UNSCORED, is_finite
 from ratinglens.models.titles import TitleModel, popular_items, reader_vectors
 from ratinglens.operators.analytics import banded_readers
-from ratinglens.operators.approximate import audited_nearest, search_sorted_windows, search_without_busy_features
+from ratinglens.operators.approximate import audited_nearest, search_among_peers, search_sorted_windows
 from ratinglens.operators.cosine import VectorSpace, cosine_distance, keep_nearest
 from ratinglens.operators.ranking import number_rows
 from ratinglens.operators.skew import many_to_many_join, skew_join
@@ -84,8 +84,8 @@ def neighbours_for_unpopular_titles(
 
 
 def approx_title_neighbours(model: TitleModel, k: int = NEIGHBOURS, quality: float = 0.9) -> DataFrame:
-    """Like :meth:`TitleModel.neighbours`, but without multiplying out the most prolific readers."""
-    return model.space.labelled(audited_nearest(model.space, k, search_without_busy_features, quality), "title")
+    """Like :meth:`TitleModel.neighbours`, but comparing only titles of similar popularity."""
+    return model.space.labelled(audited_nearest(model.space, k, search_among_peers, quality), "title")
 
 
 def similar_readers(model: TitleModel, min_titles: int = 5, k: int = NEIGHBOURS, quality: float = 0.8) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Nearly the nearest neighbours, at a cost that grows with the number of cells alone.
+"""Nearly the nearest neighbours, for a fraction of the work of the exact search.
 
 The distances that are returned are true ones; only the choice of neighbours is approximate. Every
 search is audited against the exact one on a sample of the items. If it falls short it is repeated
@@ -8,7 +8,7 @@ neighbours are searched exactly as well.
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,6 @@ from ratinglens.defaults import SEED
 from ratinglens.functions.draws import draw, draw_fraction
 from ratinglens.operators.cosine import VectorSpace, cosine_distance, keep_nearest
 from ratinglens.operators.kernels import cells_of, codes_of, multiply, nearest_in_rows
-from ratinglens.operators.ranking import top_per_group
-from ratinglens.operators.skew import many_to_many_join, skew_join
 from ratinglens.operators.tiles import Matrix, dot_products
 from ratinglens.session import limit_numpy_threads
 from ratinglens.sources.scratch import materialize, materialize_numeric
@@ -46,16 +44,17 @@ def audited_nearest(
     efforts: Sequence[int] = EFFORTS,
 ) -> DataFrame:
     """Lists like :meth:`VectorSpace.nearest`, whose cosines sum to ``quality`` of the best possible."""
-    space = replace(space, cells=materialize(space.unit_cells))
-    is_audited = draw(max(space.size, 1), SEED, "query_id") < n_audited
+    if space.size <= n_audited:
+        return space.nearest(k)
+    is_audited = draw(space.size, SEED + 1, "query_id") < n_audited
     everyone = space.items.select(F.col("item_id").alias("query_id"))
     for effort in efforts:
         pairs = search(space, k, effort).select("query_id", "item_id", cosine_distance(F.col("dot")).alias("distance"))
-        guesses = materialize(keep_nearest(pairs, k))
+        guesses = materialize_numeric(keep_nearest(pairs, k))
         trusted = guesses.where((F.col("rank") == k) & ~is_audited).select("query_id")
         exact = space.nearest(k, materialize(everyone.join(trusted, "query_id", "left_anti").toDF("item_id")))
         if _passes(guesses.where(is_audited), exact, k, quality):
-            return materialize(guesses.join(trusted, "query_id", "left_semi").unionByName(exact))
+            return guesses.join(trusted, "query_id", "left_semi").unionByName(exact)
         log.info("The search at effort %d missed %.0f%% of the best cosines.", effort, 100 * quality)
     return space.nearest(k)
 
@@ -70,61 +69,39 @@ def _passes(guesses: DataFrame, exact: DataFrame, k: int, quality: float) -> boo
     return (both.agg(F.avg(surplus) - AUDIT_MARGIN * doubt).first()[0] or 0.0) >= 0
 
 
-def search_without_busy_features(space: VectorSpace, k: int, effort: int, busy_above: int = 64) -> DataFrame:
-    """For long vectors: shortlist by the ordinary features, then add what the busy ones contribute.
+def search_among_peers(space: VectorSpace, k: int, effort: int, growth: float = 2.5, smallest: int = 256) -> DataFrame:
+    """For vectors of very unequal length: compare each only with those of a similar length.
 
-    A feature's cost in the exact search is the square of its items, so a few busy ones make most
-    of the work. Here a busy feature only nominates its own ``k`` heaviest items.
+    Two vectors with ``m`` and ``n`` even entries have a cosine of at most ``sqrt(m / n)``, so a rare
+    item's neighbours are seldom bestsellers. Items are put into tiers whose lengths rise by the
+    factor ``growth``, and tiers further apart than ``effort`` never meet. The many cells of the
+    bestsellers then stay out of the many tiles of the long tail.
     """
-    cells = space.unit_cells.select("item_id", "feature", "weight")
-    sizes = cells.groupBy("feature").count()
-    busy_features = materialize(sizes.where(F.col("count") > busy_above * effort).select("feature"))
-    ordinary = skew_join(cells, busy_features, "feature", "left_anti")
-    busy = materialize(skew_join(cells, busy_features, "feature", "left_semi").select(cells.columns))
-
-    found = dot_products(Matrix(ordinary, space.size, space.n_cells), k=k, tiling=space.tiling)
-    heaviest = top_per_group(busy, ["feature"], [F.desc("weight"), "item_id"], k + 1).drop("rank")
-    nominated = skew_join(busy.toDF("query_id", "feature", "query_weight"), heaviest, "feature").select(
-        "query_id", "item_id", (F.col("query_weight") * F.col("weight")).alias("seen")
-    )
-    candidates = (
-        found.withColumn("seen", F.col("dot"))
-        .unionByName(nominated.where(F.col("query_id") != F.col("item_id")), allowMissingColumns=True)
-        .groupBy("query_id", "item_id")
-        .agg(F.sum("seen").alias("seen"), F.sum("dot").alias("ordinary_dot"))
-    )
-    shortlist = top_per_group(candidates, ["query_id"], [F.desc("seen"), "item_id"], 2 * k)
-    return _completed(space, materialize_numeric(shortlist.drop("seen", "rank")), cells, busy)
-
-
-def _completed(space: VectorSpace, pairs: DataFrame, cells: DataFrame, busy: DataFrame) -> DataFrame:
-    """The whole ``dot`` of each pair. Where ``ordinary_dot`` is known, only busy cells remain to be added.
-
-    The cells of the shorter vector are looked up in the longer, so a bestseller is never copied.
-    """
-    lengths = materialize(space.norms.select("item_id", "n_features"))
-    query_is_shorter = F.col("query_features") <= F.col("n_features")
-    ends = {
-        "shorter": F.when(query_is_shorter, F.col("query_id")).otherwise(F.col("item_id")),
-        "longer": F.when(query_is_shorter, F.col("item_id")).otherwise(F.col("query_id")),
-    }
-    measured = skew_join(pairs, lengths, "item_id").join(lengths.toDF("query_id", "query_features"), "query_id")
-    pairs = materialize(measured.withColumns(ends).select(*pairs.columns, *ends))
-    is_known = F.col("ordinary_dot").isNotNull()
-
-    def lookups(some_pairs: DataFrame, some_cells: DataFrame) -> DataFrame:
-        return many_to_many_join(some_cells.toDF("shorter", "feature", "shorter_weight"), some_pairs, "shorter")
-
-    wanted = lookups(pairs.where(is_known), busy).union(lookups(pairs.where(~is_known), cells))
-    products = skew_join(wanted, cells.toDF("longer", "feature", "weight"), ["longer", "feature"]).select(
-        "query_id", "item_id", (F.col("shorter_weight") * F.col("weight")).alias("dot")
-    )
-    terms = products.union(pairs.where(is_known).select("query_id", "item_id", "ordinary_dot"))
-    return terms.groupBy("query_id", "item_id").agg(F.sum("dot").alias("dot"))
+    ranked = materialize(space.norms.withColumn("level", F.floor(F.log(growth, "n_features")).cast("int")))
+    tiers = _tiers(dict(ranked.groupBy("level").count().collect()), smallest)
+    starts = [0, *accumulate(size // space.tiling.block_items + 1 for size in tiers.values())]
+    choices, last_partners = [], []
+    for tier, lowest_level in enumerate(tiers):
+        n_blocks = starts[tier + 1] - starts[tier]
+        choices.append(F.when(F.col("level") >= lowest_level, starts[tier] + draw(n_blocks, SEED, "item_id")))
+        last_partners += [starts[min(tier + effort + 1, len(tiers))] - 1] * n_blocks
+    cells = space.per_item(space.cells, ranked.select("item_id", "norm", F.coalesce(*choices).alias("block")))
+    matrix = Matrix(cells.withColumn("weight", F.try_divide("value", "norm")), space.size, space.n_cells)
+    return dot_products(matrix, k=k, last_partners=last_partners, tiling=space.tiling)
+
+
+def _tiers(items_per_level: dict[int, int], smallest: int) -> dict[int, int]:
+    """Merge levels from the top into tiers of at least ``smallest`` items; their sizes by lowest level."""
+    tiers, size = {}, 0
+    for level in range(max(items_per_level, default=0), -1, -1):
+        size += items_per_level.get(level, 0)
+        if size >= smallest or level == 0:
+            tiers[level], size = size, 0
+    return tiers
 
 
 def search_sorted_windows(
-    space: VectorSpace, k: int, effort: int, orders: int = 6, window: int = 512, longest: int = 4096
+    space: VectorSpace, k: int, effort: int, orders: int = 6, window: int = 512, longest: int = 2048
 ) -> DataFrame:
     """For short vectors: sort them by random signatures, and compare those that end up close.
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglens.functions.vectors import dot, look_up
 from ratinglens.operators.kernels import best_in_rows, matrix_of
 from ratinglens.operators.ranking import number_rows, top_per_group
 from ratinglens.operators.skew import skew_join
@@ -59,12 +60,11 @@ def top_scores(
 
 def _kind(vector: Column) -> Column:
     """A sort key that keeps vectors together whose length and signed leading axes agree."""
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
 
     def by_strength(value: Column, axis: Column) -> Column:
         return F.struct(-F.abs(value), (F.signum(value) * (axis + 1)).alias("axis"))
 
-    return F.struct(-F.round(F.log2(squared_length)), F.sort_array(F.transform(vector, by_strength))["axis"])
+    return F.struct(-F.round(F.log2(dot(vector, vector))), F.sort_array(F.transform(vector, by_strength))["axis"])
 
 
 def _router(items: DataFrame) -> Callable[..., Column]:
@@ -100,7 +100,7 @@ def _score(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) ->
     # One count for each of at most MAX_BLOCKS blocks.
     n_visits = dict(visits.groupBy("block").count().collect())
     sizes = (n_visits.get(block, 0) // TASK_QUERIES + 1 for block in range(max(n_visits, default=0) + 1))
-    n_parts = F.coalesce(F.get(F.expr(f"array({', '.join(map(str, sizes))})"), "block"), F.lit(1))
+    n_parts = F.coalesce(look_up(sizes, F.col("block")), F.lit(1)).cast("int")
     # Exclusions travel beside the visits, as rows without a vector.
     asking = visits.unionByName(excluded, allowMissingColumns=True)
     asking = asking.withColumn("part", F.pmod(F.xxhash64("query_id"), n_parts).cast("int"))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratinglens.functions.vectors import look_up
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import materialize
 
@@ -45,12 +46,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Num
     the size of each range is collected.
     """
     slotted = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
+    partition = F.shiftright(name, _POSITION_BITS)
     sizes = dict(slotted.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})")[partition]
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return Numbered(slotted.withColumn(name, offset + position), sum(sizes.values()))
+    return Numbered(slotted.withColumn(name, look_up(offsets, partition) + position), sum(sizes.values()))
 
 
 def rank_all(rows: DataFrame, group: str, order: Order) -> DataFrame:

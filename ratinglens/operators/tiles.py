@@ -14,8 +14,9 @@ Cells have the columns ``item_id`` (numbered from 0), ``feature`` and a positive
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.defaults import SEED
 from ratinglens.functions.draws import draw
+from ratinglens.functions.vectors import look_up
 from ratinglens.operators.kernels import cells_of, codes_of, multiply, nearest, non_zero, values_at
 from ratinglens.operators.skew import skew_join
 from ratinglens.session import limit_numpy_threads, shuffle_partitions
@@ -60,6 +62,7 @@ def dot_products(
     k: int | None = None,
     at_least: float = 0.0,
     count_shared: bool = False,
+    last_partners: Sequence[int] = (),
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Return ``query_id, item_id, dot`` for different items that share a feature.
@@ -67,20 +70,16 @@ def dot_products(
     Without ``queries``, every item is a query. Only products of ``at_least`` or more are returned.
     With ``k``, the vectors must have unit length, and the result may leave out any item that is not
     among a query's ``k`` nearest. ``count_shared`` adds ``n_shared``, the number of common features.
+
+    ``last_partners`` asks for a band of the product only. The cells then name their own ``block``,
+    and block ``b`` meets no block above ``last_partners[b]``.
     """
     limit_numpy_threads(items.cells.sparkSession)
-    width = _block_width(items, tiling)
-    n_blocks = max(1, math.ceil(items.n_items / width))
-    blocked, n_cells = _in_blocks(items, F.floor(F.col("item_id") / width)), items.n_cells
-    if queries is None:
-        grid = _Grid(n_blocks, n_blocks, symmetric=True)
-        n_copies = n_cells * n_blocks
+    if last_partners:
+        grid, blocked, n_copies = _band(items, last_partners)
     else:
-        grid = _Grid(queries.n_items // tiling.block_items + 1, n_blocks, symmetric=False)
-        query_block = -1 - F.pmod(F.xxhash64("item_id"), F.lit(grid.n_query_blocks))
-        n_copies = n_cells * grid.n_query_blocks + queries.n_cells * n_blocks
-        blocked, n_cells = blocked.union(_in_blocks(queries, query_block)), n_cells + queries.n_cells
-
+        grid, blocked, n_copies = _triangle(items, tiling) if queries is None else _rectangle(items, queries, tiling)
+    n_cells = items.n_cells + (queries.n_cells if queries else 0)
     if n_copies <= tiling.few_copies * n_cells:
         tiles = grid.in_tiles(blocked.withColumn("partners", grid.all_partners()))
     else:
@@ -113,6 +112,7 @@ class _Grid:
     n_query_blocks: int
     n_item_blocks: int
     symmetric: bool
+    last_partners: Sequence[int] = ()
 
     @property
     def size(self) -> int:
@@ -129,6 +129,8 @@ class _Grid:
         tile = F.shiftright(high * (high + 1), 1) + low if self.symmetric else (-1 - low) * self.n_item_blocks + high
         side = F.signum(F.col("block") - F.col("partner")).cast("tinyint")
         copies = cells.withColumn("partner", F.explode("partners"))
+        if self.last_partners:
+            copies = copies.where(high <= look_up(self.last_partners, low))
         return copies.select(tile.alias("tile"), side.alias("side"), "item_id", "feature", "weight")
 
     def dealt_out(self, tiles: DataFrame) -> DataFrame:
@@ -144,11 +146,34 @@ class _Grid:
         return skew_join(tiles, overfull, "tile", "left").withColumn("tile", F.coalesce(shard, "tile")).drop("n_shards")
 
 
-def _block_width(items: Matrix, tiling: Tiling) -> int:
-    """Items per block: within the bound, and few enough to give every core a tile."""
+class _Cut(NamedTuple):
+    """Cells with their ``block``, and the copies that it would take to send each to all its tiles."""
+
+    grid: _Grid
+    cells: DataFrame
+    n_copies: int
+
+
+def _triangle(items: Matrix, tiling: Tiling) -> _Cut:
+    """Blocks of consecutive items: within the bound, and enough to give every core a tile."""
     for_cores = math.isqrt(2 * items.cells.sparkSession.sparkContext.defaultParallelism)
-    n_blocks = max(for_cores, math.ceil(items.n_items / tiling.block_items))
-    return max(1, math.ceil(items.n_items / n_blocks))
+    n_blocks = max(1, min(for_cores, items.n_items), math.ceil(items.n_items / tiling.block_items))
+    block = F.floor(F.col("item_id") / max(1, math.ceil(items.n_items / n_blocks)))
+    return _Cut(_Grid(n_blocks, n_blocks, symmetric=True), _in_blocks(items, block), items.n_cells * n_blocks)
+
+
+def _rectangle(items: Matrix, queries: Matrix, tiling: Tiling) -> _Cut:
+    square, item_cells, _ = _triangle(items, tiling)
+    grid = _Grid(queries.n_items // tiling.block_items + 1, square.n_item_blocks, symmetric=False)
+    query_cells = _in_blocks(queries, -1 - draw(grid.n_query_blocks, SEED, "item_id"))
+    n_copies = items.n_cells * grid.n_query_blocks + queries.n_cells * grid.n_item_blocks
+    return _Cut(grid, item_cells.union(query_cells), n_copies)
+
+
+def _band(items: Matrix, last_partners: Sequence[int]) -> _Cut:
+    grid = _Grid(len(last_partners), len(last_partners), symmetric=True, last_partners=last_partners)
+    half_width = max(last - block for block, last in enumerate(last_partners))
+    return _Cut(grid, _in_blocks(items, F.col("block")), items.n_cells * (2 * half_width + 1))
 
 
 def _in_blocks(matrix: Matrix, block: Column) -> DataFrame:

@@ -36,6 +36,12 @@ def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def larger_data_dir() -> str:
+    """Sample tables that are large enough for statistical claims."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def result_of(
     request: pytest.FixtureRequest, spark: SparkSession, data_dir: str

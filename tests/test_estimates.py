@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from ratinglens.plans.learning import learned_reader_recommendations
 from ratinglens.plans.shared_sql import JOINED, POSITIVE, SEARCH, model
+from ratinglens.plans.similarity import approx_title_neighbours
+from ratinglens.plans.similarity_sql import LONG_TAIL_NEIGHBOURS
 from tests.support import assert_matches_sql, assert_rows, of_query, rows_of, run_sql, sql_row
 
 SCORED = "user_id IS NOT NULL AND isbn IS NOT NULL AND rating BETWEEN 1 AND 10"
@@ -59,8 +62,14 @@ def assert_nearly_best(result, search: str, quality: float, data_dir: str):
 
 
 @of_query("approx_title_neighbours")
-def test_approximate_title_neighbours_are_nearly_the_best(result, data_dir):
-    assert_nearly_best(result, f"{model(10)}, {SEARCH}", 0.9, data_dir)
+def test_too_few_titles_to_audit_are_searched_exactly(result, data_dir):
+    assert_matches_sql(result, LONG_TAIL_NEIGHBOURS, data_dir)
+
+
+def test_approximate_title_neighbours_are_nearly_the_best(spark, larger_data_dir):
+    result = approx_title_neighbours(spark, larger_data_dir).toArrow()
+    assert_nearly_best(result, f"{model(10)}, {SEARCH}", 0.9, larger_data_dir)
+    assert rows_of(result) != rows_of(run_sql(LONG_TAIL_NEIGHBOURS, larger_data_dir))
 
 
 @of_query("approx_similar_readers")
@@ -145,6 +154,20 @@ def test_learned_lists_hold_only_unread_titles(result, data_dir):
     assert result.to_pandas().sort_values("rank").groupby("user_id").score.is_monotonic_decreasing.all()
 
 
+def test_learned_lists_foresee_more_of_the_feed_than_the_bestsellers_do(spark, larger_data_dir):
+    statement = f"""WITH {model()},
+        charts AS (SELECT title, row_number() OVER (ORDER BY count(*) DESC, title) AS place FROM cells GROUP BY title),
+        unread AS (
+            SELECT feature AS user_id, title, place, row_number() OVER (PARTITION BY feature ORDER BY place) AS choice
+            FROM (SELECT DISTINCT feature FROM cells) CROSS JOIN charts ANTI JOIN cells USING (feature, title)),
+        later AS (SELECT user_id, title FROM rating_feed JOIN books USING (isbn) WHERE {POSITIVE})
+        SELECT count(score), count(*) FILTER (choice <= 5)
+        FROM unread SEMI JOIN later USING (user_id, title) LEFT JOIN lists USING (user_id, title) WHERE place > 1"""
+    lists = learned_reader_recommendations(spark, larger_data_dir).toArrow()
+    learned_hits, bestseller_hits = sql_row(statement, larger_data_dir, lists=lists)
+    assert learned_hits > 2 * bestseller_hits > 0
+
+
 @of_query("match_duplicate_works")
 def test_every_entry_belongs_to_one_work(result, data_dir):
     entries = result.select(["book_seq", "isbn", "title", "author"])

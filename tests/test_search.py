@@ -78,10 +78,10 @@ def test_a_threshold_applies_to_whole_sums_not_to_shards(spark, matrix):
 @pytest.mark.parametrize(
     "search",
     [
-        partial(approximate.search_without_busy_features, busy_above=10),
+        partial(approximate.search_among_peers, growth=1.3, smallest=12),
         partial(approximate.search_sorted_windows, window=16, longest=100),
     ],
-    ids=["without busy features", "sorted windows"],
+    ids=["among peers", "sorted windows"],
 )
 def test_approximate_lists_are_full_and_their_distances_true(spark, matrix, search):
     lists = rows_of(approximate.audited_nearest(space_of(spark, matrix), 5, search, 0.8, n_audited=12))
