@@ -48,6 +48,11 @@ def parse_as(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
 
 
+def parse_leniently(text: Column, data_type: str) -> Column:
+    """The text as any type, in any spelling that Spark knows; null if it is none. "34.0" is whole too."""
+    return (F.regexp_replace(text, r"\.0*\z", "") if data_type in ("int", "bigint") else text).try_cast(data_type)
+
+
 def type_width(text: Column) -> Column:
     """The position in :data:`TYPES_BY_WIDTH` of the narrowest type that holds the text."""
     return F.coalesce(

@@ -1,6 +1,6 @@
 """Hidden taste factors: a truncated singular value decomposition of the title-by-reader matrix.
 
-The factors come from subspace iteration (Halko, Martinsson and Tropp, SIAM Review 2011). A pass is
+The factors come from subspace iteration (Halko, Martinsson and Tropp, 2011). A pass is
 two joins and two sums that are combined before they are shuffled, so unlike in alternating least
 squares, no task has to hold all ratings of a bestseller. Only a small square matrix is collected.
 """
@@ -8,7 +8,7 @@ squares, no task has to hold all ratings of a bestseller. Only a small square ma
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import NEIGHBOURS, SEED

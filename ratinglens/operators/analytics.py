@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.functions.ages import NARROW_BAND_YEARS, OLDEST, broad_band, five_year_band, is_plausible_age
 from ratinglens.functions.ratings import is_finite
-from ratinglens.operators.ranking import count_quantiles, rank_all, top_per_group, top_rows
+from ratinglens.operators.ranking import count_quantile, rank_all, top_per_group, top_rows
 from ratinglens.operators.tallies import (
     add_up,
     as_tallies,
@@ -107,16 +107,10 @@ def activity_by_age(readers: DataFrame, ratings: DataFrame) -> DataFrame:
     signed_in = F.col("user_id").isNotNull()
     ages = with_plausible_age(readers).where(signed_in).groupBy("user_id").agg(F.max("age").alias("age"))
     counted = ratings.where(signed_in & is_finite(F.col("rating")))
-    activity = ages.join(counted.groupBy("user_id").count(), "user_id", "left").select(
-        five_year_band(F.col("age")).alias("age_band"), F.coalesce("count", F.lit(0)).alias("activity")
-    )
-    frequency = F.col("frequency")
-    return count_quantiles(
-        activity,
-        "activity",
-        {"median_ratings": 50},
-        F.sum(frequency).alias("n_readers"),
-        F.sum(F.when(F.col("activity") > 0, frequency).otherwise(0)).alias("n_active"),
-        F.sum(frequency * F.col("activity")).alias("n_ratings"),
-        group=["age_band"],
+    activity = ages.join(counted.groupBy("user_id").agg(F.count("*").alias("activity")), "user_id", "left")
+    return activity.groupBy(five_year_band(F.col("age")).alias("age_band")).agg(
+        F.count("*").alias("n_readers"),
+        F.count("activity").alias("n_active"),
+        F.coalesce(F.sum("activity"), F.lit(0)).alias("n_ratings"),
+        count_quantile("activity", 50).alias("median_ratings"),
     )

@@ -45,7 +45,7 @@ def _stars(edges: DataFrame) -> DataFrame:
     while True:
         # A full order, so that a task that runs again sees the same batches.
         near = _downhill(edges).distinct().sortWithinPartitions("target", "source")
-        edges = state.advance(near.mapInArrow(_contraction(), "source bigint, target bigint").distinct())
+        edges = state.advance(near.mapInArrow(_local_stars(), "source bigint, target bigint").distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
@@ -56,13 +56,13 @@ def _downhill(edges: DataFrame) -> DataFrame:
     return edges.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
 
 
-def _contraction() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def contract(batches):
+def _local_stars() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def point_at_lowest(batches):
         for batch in batches:
             nodes, roots = lowest_connected(*(column.to_numpy() for column in batch.columns))
             yield pa.record_batch({"source": nodes[nodes != roots], "target": roots[nodes != roots]})
 
-    return contract
+    return point_at_lowest
 
 
 def _are_stars(edges: DataFrame) -> bool:

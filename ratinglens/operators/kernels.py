@@ -80,9 +80,11 @@ def multiply(left: Cells, right: Cells, full: bool = False) -> Sums:
     return Sums(sums, None)
 
 
-def non_zero(sums: Sums, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the non-zero sums."""
-    return np.nonzero(sums.values) if sums.places is None else np.divmod(sums.places, width)
+def non_zero(sums: Sums, width: int, at_least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the non-zero sums that reach ``at_least``."""
+    if sums.places is None:
+        return np.nonzero(sums.values >= at_least if at_least else sums.values)
+    return np.divmod(sums.places[sums.values >= at_least] if at_least else sums.places, width)
 
 
 def values_at(sums: Sums, width: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

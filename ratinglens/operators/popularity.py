@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import MIN_RATINGS
 from ratinglens.functions.catalogue import is_filled
 from ratinglens.functions.ratings import is_positive
-from ratinglens.operators.ranking import count_quantiles, top_rows
+from ratinglens.operators.ranking import count_quantile, top_rows
 from ratinglens.operators.skew import many_to_many_join, skew_join
 from ratinglens.operators.tallies import is_popular, positive, positive_totals, reader_tallies
 from ratinglens.sources.scratch import materialize
@@ -44,28 +44,14 @@ def ratings_with_counts(books: DataFrame, ratings: DataFrame, min_ratings: int |
 
 def count_summary(counts: DataFrame) -> DataFrame:
     """One row with the number, mean, spread, range and exact quartiles of ``n_ratings``."""
-    count = F.col("n_ratings").cast("decimal(19, 0)")
-    summary = count_quantiles(
-        counts,
-        "n_ratings",
-        {f"q{percent}": percent for percent in QUARTILES},
-        F.coalesce(F.sum("frequency"), F.lit(0)).alias("n_titles"),
-        F.sum(count * F.col("frequency")).alias("total"),
-        F.sum(count * count * F.col("frequency")).alias("squares"),
+    return counts.agg(
+        F.count("*").alias("n_titles"),
+        F.avg("n_ratings").alias("mean_count"),
+        F.stddev_samp("n_ratings").alias("std_count"),
         F.min("n_ratings").alias("min_count"),
+        *(count_quantile("n_ratings", percent).alias(f"q{percent}") for percent in QUARTILES),
         F.max("n_ratings").alias("max_count"),
     )
-    n, total = F.col("n_titles"), F.col("total")
-    # Whole numbers throughout, so the subtraction loses no digits.
-    spread = (n * F.col("squares") - total * total).cast("double")
-    return summary.select(
-        "n_titles",
-        F.try_divide(total.cast("double"), n).alias("mean_count"),
-        F.sqrt(F.try_divide(spread, n * (n - 1.0))).alias("std_count"),
-        "min_count",
-        *(f"q{percent}" for percent in QUARTILES),
-        "max_count",
-    )
 
 
 def threshold_sweep(

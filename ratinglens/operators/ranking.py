@@ -1,6 +1,6 @@
 """Ranks, row numbers and quantiles that never sort a large group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -26,8 +26,8 @@ class Numbered(NamedTuple):
 
 def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows, led by their ``rank`` from 1. Each task passes on only its own best ``n``."""
-    best = rows.orderBy(*order).limit(n)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    best = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return best.select((_position(F.monotonically_increasing_id()) + 1).cast("int").alias("rank"), "*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -49,8 +49,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> Num
     partition = F.shiftright(name, _POSITION_BITS)
     sizes = dict(slotted.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return Numbered(slotted.withColumn(name, look_up(offsets, partition) + position), sum(sizes.values()))
+    number = look_up(offsets, partition) + _position(F.col(name))
+    return Numbered(slotted.withColumn(name, number), sum(sizes.values()))
 
 
 def rank_all(rows: DataFrame, group: str, order: Order) -> DataFrame:
@@ -61,23 +61,14 @@ def rank_all(rows: DataFrame, group: str, order: Order) -> DataFrame:
     return ranked.drop("_start")
 
 
-def count_quantiles(
-    rows: DataFrame, value: str, percents: Mapping[str, int], *others: Column, group: Sequence[str] = ()
-) -> DataFrame:
-    """Exact quantiles of the positive values in a column of counts, by name, without interpolation.
+def count_quantile(column: str, percent: int) -> Column:
+    """The aggregate for the smallest count that ``percent`` of the non-null counts do not exceed.
 
-    The work is done on a histogram with the columns ``value`` and ``frequency``, which the further
-    aggregates in ``others`` can use. Counts that sum to N take at most sqrt(2N) different values,
-    so the histogram stays small: some three million rows for five trillion ratings.
+    Each task builds a histogram, and only these are merged. Counts that sum to N take at most
+    sqrt(2N) different values, so it stays small: three million entries for five trillion ratings.
     """
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("frequency"))
-    positive = F.sum(F.when(F.col(value) > 0, F.col("frequency")))
-    whole = Window.partitionBy(*group)
-    shares = histogram.withColumns(
-        {"_up_to": positive.over(whole.orderBy(value)), "_all": positive.over(whole)}
-    )
-    quantiles = [
-        F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
-    ]
-    return shares.groupBy(*group).agg(*others, *quantiles)
+    return F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY {column})").cast("bigint")
+
+
+def _position(slot: Column) -> Column:
+    return slot.bitwiseAND((1 << _POSITION_BITS) - 1)

@@ -67,7 +67,7 @@ def bias_adjusted_ratings(
     """``title, n_ratings, mean_rating, adjusted_rating``: means corrected for kind and harsh readers.
 
     Each pass estimates the titles' biases from what the readers' biases leave unexplained, and then
-    the other way round. Damping pulls a bias with few ratings behind it towards 0.
+    the reverse. Damping pulls a bias with few ratings behind it towards 0.
     """
     titles = materialize(title_keys(books))
     pairs = materialize(reader_tallies(books, positive(ratings), titles))

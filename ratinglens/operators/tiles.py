@@ -217,6 +217,7 @@ def _tile_task(
 
     def multiply_tile(key, tile):
         is_whole = key[0].as_py() >= 0
+        least = at_least if is_whole else 0.0
         side, item_id, weight = (tile[name].to_numpy() for name in ("side", "item_id", "weight"))
         feature = codes_of(tile["feature"].combine_chunks())
         if side.min() > 0 or side.max() < 0:
@@ -229,11 +230,14 @@ def _tile_task(
         results = []
         # A symmetric tile off the diagonal also answers for its mirror image.
         for axis in (0, 1) if symmetric and side.any() else (0,):
-            # One more than k, because a query may find itself.
-            rows, columns = nearest(sums, width, k + 1, axis) if k and is_whole else non_zero(sums, width)
+            if k and is_whole:
+                # One more than k, because a query may find itself.
+                rows, columns = nearest(sums, width, k + 1, axis)
+            else:
+                rows, columns = non_zero(sums, width, least)
             ids, dots = (left.ids[rows], right.ids[columns]), values_at(sums, width, rows, columns)
             shared = values_at(counts, width, rows, columns) if count_shared else np.zeros(len(dots))
-            kept = (ids[0] != ids[1]) & (dots >= (at_least if is_whole else 0.0))
+            kept = (ids[0] != ids[1]) & (dots >= least)
             result = (ids[axis], ids[1 - axis], dots, shared)
             results.append(pa.table([column[kept] for column in result], schema=schema))
         return pa.concat_tables(results)

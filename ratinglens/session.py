@@ -3,11 +3,10 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "spark.app.name": "ratinglens",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.executorEnv.OMP_NUM_THREADS": "1",
@@ -23,10 +22,16 @@ SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Without ``master``, spark-submit decides."""
-    conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
+    """Start a session, or return the running one.
+
+    The arguments come first, then whatever spark-submit was given, then :data:`SETTINGS`.
+    """
+    chosen = list({**({"spark.master": master} if master else {}), **(settings or {})}.items())
+    # The submitted settings can be read only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in SETTINGS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

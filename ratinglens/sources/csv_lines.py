@@ -4,7 +4,7 @@ The input is a table of ``file_name, line_no, line_text``. Each file's first lin
 columns are found by name in every file separately.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ from ratinglens.operators.skew import skew_join, spread_if_small
 from ratinglens.sources.schemas import Field
 from ratinglens.sources.scratch import materialize
 
+MAX_COLUMNS = 1000
+
+# The columns that every parsed record has besides its fields.
+RECORD_COLUMNS = ("file_name", "line_no", "reason", "line_text")
+
 
 class CsvLines:
     """The lines of some CSV files. ``headers`` has ``file_name, header_no, columns`` for each file."""
@@ -35,25 +40,35 @@ class CsvLines:
             first_lines.select("file_name", "header_no", F.coalesce(columns, F.array()).alias("columns"))
         )
 
-    def parse(self, fields: Sequence[Field]) -> DataFrame:
+    def column_names(self) -> list[str]:
+        """The names in all headers, in the order in which the files have them."""
+        places = self.headers.select("file_name", F.posexplode("columns").alias("place", "name"))
+        names = places.groupBy("name").agg(F.min(F.struct("file_name", "place")).alias("first")).orderBy("first")
+        found = [row["name"] for row in names.take(MAX_COLUMNS + 1)]
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"The files name more than {MAX_COLUMNS} columns; do they all begin with a header?")
+        return found
+
+    def parse(self, fields: Sequence[Field], convert: Callable[[Column, str], Column] = parse_as) -> DataFrame:
         """Every record with its typed fields and, if it is damaged, the ``reason`` and its ``line_text``.
 
         The reason is 'quoting', 'field_count', 'number', or null for a sound record. A column that
         a file lacks is null. Headers and empty lines are no records.
         """
-        places = {field.name: F.array_position("columns", field.header).cast("int") - 1 for field in fields}
+        slots = {f"_{index}": field for index, field in enumerate(fields)}
+        places = {slot: F.array_position("columns", field.header).cast("int") - 1 for slot, field in slots.items()}
         records = self._records(self.headers.withColumns(places))
-        records = _computed_once(records, {name: unquote(F.get("fields", name)) for name in places})
-        texts = {field.name: missing_to_null(F.col(field.name)) for field in fields}
-        values = {f"typed_{field.name}": parse_as(texts[field.name], field.data_type) for field in fields}
+        records = _computed_once(records, {slot: unquote(F.get("fields", slot)) for slot in slots})
+        texts = {slot: missing_to_null(F.col(slot)) for slot in slots}
+        values = {f"value{slot}": convert(texts[slot], field.data_type) for slot, field in slots.items()}
 
         reason = F.when(F.col("fields").isNull(), "quoting").when(~F.col("is_complete"), "field_count")
-        for text, value in zip(texts.values(), values):
-            reason = reason.when(F.col(value).isNull() & text.isNotNull(), "number")
+        for slot, text in texts.items():
+            reason = reason.when(F.col(f"value{slot}").isNull() & text.isNotNull(), "number")
         return _computed_once(records, values).select(
             "file_name",
             "line_no",
-            *(F.col(value).alias(name) for name, value in zip(texts, values)),
+            *(F.col(f"value{slot}").alias(field.name) for slot, field in slots.items()),
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
         )

@@ -90,8 +90,8 @@ RATING_FEED = _all_essential(
 TITLE_REQUESTS = Layout(
     "title_requests",
     (
-        Field("request_id", "bigint", "request_id"),
-        Field("title", "string", "title"),
+        Field("request_id", "bigint"),
+        Field("title", "string"),
         Field("user_id", "bigint"),
         Field("requested_at", "timestamp"),
     ),

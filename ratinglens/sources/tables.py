@@ -2,28 +2,32 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglens.functions.csv_fields import MISSING_VALUES
+from ratinglens.functions.csv_fields import MISSING_VALUES, parse_leniently
 from ratinglens.operators.ranking import number_rows
 from ratinglens.sources import filesystem
 from ratinglens.sources.csv_files import read_csv
-from ratinglens.sources.csv_lines import CsvLines, accepted, rejected
+from ratinglens.sources.csv_lines import RECORD_COLUMNS, CsvLines, accepted, rejected
 from ratinglens.sources.raw_files import read_lines
 from ratinglens.sources.schemas import (
     BOOK_UPDATES,
     BOOKS,
+    DETAIL_COLUMNS,
     EDITION_COLUMNS,
     RATING_FEED,
     RATINGS,
     RAW_LINES,
     READERS,
     TITLE_REQUESTS,
+    Field,
     Layout,
+    MissingColumnError,
 )
 from ratinglens.sources.scratch import materialize
 
@@ -69,7 +73,7 @@ class Tables:
     @cached_property
     def books(self) -> DataFrame:
         """The catalogue, one row per entry."""
-        return self._read(BOOKS.name, BOOKS, EDITION_COLUMNS)
+        return self._read(BOOKS.name, BOOKS, DETAIL_COLUMNS)
 
     @cached_property
     def readers(self) -> DataFrame:
@@ -119,12 +123,11 @@ def _conform(rows: DataFrame, layout: Layout, source: str, needed: Sequence[str]
     renamed = {field.header: field.name for field in layout.csv_fields if field.name not in rows.columns}
     rows = rows.withColumnsRenamed(renamed) if renamed else rows
     types = dict(rows.dtypes)
-    casts = {
-        field.name: F.col(field.name).try_cast(field.data_type)
-        for field in layout.fields
-        if types.get(field.name, field.data_type) != field.data_type
-    }
-    rows = rows.withColumns(casts) if casts else rows
+    for field in layout.fields:
+        value, data_type = F.col(field.name), types.get(field.name, field.data_type)
+        if data_type != field.data_type:
+            cast = parse_leniently(value, field.data_type) if data_type == "string" else value.try_cast(field.data_type)
+            rows = rows.withColumn(field.name, cast)
     return _with_book_seq(rows, layout, [name for name in EDITION_COLUMNS if name in types])
 
 
@@ -138,11 +141,13 @@ def _with_book_seq(rows: DataFrame, layout: Layout, order: Sequence[str]) -> Dat
 def _read_checked_csv(spark: SparkSession, path: str, layout: Layout, needed: Sequence[str]) -> DataFrame:
     """Read files of any mix of layouts, one record per line, leaving out damaged lines."""
     files = CsvLines(read_lines(spark, path))
-    wanted = [field.header for field in layout.csv_fields if field.name in (*layout.essential, *needed)]
-    lacking = files.headers.where(F.size(F.array_except(F.lit(wanted), "columns")) > 0).first()
-    if lacking:
-        layout.check(lacking["columns"], lacking["file_name"], needed)
-    records = materialize(files.parse(layout.csv_fields))
+    fields = _fields_for(files.column_names(), layout)
+    layout.check([field.header for field in fields], path, needed)
+    wanted = [field.header for field in fields if field.name in (*layout.essential, *needed)]
+    absent = F.array_except(F.lit(wanted), "columns")
+    if lacking := files.headers.where(F.size(absent) > 0).select("file_name", absent[0]).first():
+        raise MissingColumnError(f"The file {lacking[0]} in {path} has no column {lacking[1]}.")
+    records = materialize(files.parse(fields, parse_leniently))
     n_damaged = rejected(records).count()
     if n_damaged:
         log.warning(
@@ -156,6 +161,17 @@ def _read_checked_csv(spark: SparkSession, path: str, layout: Layout, needed: Se
     return _with_book_seq(accepted(records), layout, place).drop(*place)
 
 
+def _fields_for(headers: Sequence[str], layout: Layout) -> list[Field]:
+    """A field for each header: the layout's own under either of its names, or else plain text."""
+    known = {name: field for field in layout.fields for name in (field.name, field.header)}
+    fields = {}
+    for header in headers:
+        field = replace(known.get(header, Field(header, "string")), header=header)
+        if header and header not in RECORD_COLUMNS:
+            fields.setdefault(field.name.lower(), field)
+    return list(fields.values())
+
+
 def _read_multiline_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     rows = read_csv(spark, path, types={}, missing=MISSING_VALUES, multiline=True)
     place = {"_file": F.input_file_name(), "_serial": F.monotonically_increasing_id()}

@@ -1,5 +1,6 @@
 """Joins, ranks, graphs and text matching, against plain Python."""
 
+import math
 import random
 from collections import Counter
 from itertools import product
@@ -49,8 +50,10 @@ def test_rows_are_numbered_across_partitions(no_broadcast):
 
 
 def test_quantiles_are_not_interpolated(spark):
-    counts = frame(spark, "n bigint", [(0,), (1,), (2,), (3,), (4,)])
-    assert_rows(ranking.count_quantiles(counts, "n", {"low": 25, "middle": 50, "high": 75}), [(1, 2, 3)])
+    sizes = range(1, 10)
+    counts = frame(spark, "size int, n bigint", [(size, n) for size in sizes for n in (None, *range(1, size + 1))])
+    quartiles = counts.groupBy("size").agg(*(ranking.count_quantile("n", percent) for percent in (25, 50, 75)))
+    assert_rows(quartiles, [(size, *(math.ceil(size * share) for share in (0.25, 0.5, 0.75))) for size in sizes])
 
 
 def test_components_follow_long_chains_across_tasks(spark):

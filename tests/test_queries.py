@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from ratinglens.plans.registry import QUERIES
+from tests.odd_rows import write_empty_tables
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -20,3 +21,24 @@ STATEMENTS = {
 def test_query_matches_its_sql(query, result, data_dir):
     assert result.num_rows > 0
     assert_matches_sql(result, STATEMENTS[query], data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "table_profile",
+        "key_integrity_report",
+        "cleaning_funnel",
+        "title_count_summary",
+        "matrix_shape",
+        "threshold_sweep",
+        "single_title_stats",
+        "exploratory_report",
+        "recommender_hit_rate",
+    ],
+)
+def test_a_report_on_empty_tables_still_has_its_rows(spark, tmp_path, name):
+    write_empty_tables(tmp_path)
+    report = QUERIES[name](spark, str(tmp_path)).toArrow()
+    assert report.num_rows > 0
+    assert_matches_sql(report, STATEMENTS[name], str(tmp_path))

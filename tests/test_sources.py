@@ -1,5 +1,6 @@
 """Reading inputs and writing outputs. All file contents here are made up for the tests."""
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from ratinglens.sources.raw_files import read_lines, write_files
 from ratinglens.sources.schemas import BOOKS, RATINGS, RAW_LINES, MissingColumnError
 from ratinglens.sources.store import Store
 from ratinglens.sources.tables import read_table
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame
 
 
 def test_a_stopped_or_repeated_run_leaves_one_complete_output(spark, tmp_path):
@@ -112,13 +113,21 @@ def test_a_catalogue_with_line_breaks_survives_csv(spark, tmp_path):
 def test_files_of_mixed_layouts_are_read_as_one_table(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("User-ID,ISBN,Book-Rating\n1,01,5\n2,02,five\n")
     (tmp_path / "b.csv").write_text('"Book-Rating",Note,ISBN,User-ID\n7.5,"x, y",03,NULL\n')
-    assert_rows(read_table(spark, str(tmp_path), RATINGS), [(1, "01", 5.0), (None, "03", 7.5)])
+    assert_rows(read_table(spark, str(tmp_path), RATINGS), [(1, "01", 5.0, None), (None, "03", 7.5, "x, y")])
     assert "1 damaged lines" in caplog.text
     (tmp_path / "c.csv").write_text("User-ID,ISBN\n1,01\n")
-    with pytest.raises(MissingColumnError, match=r"c\.csv has no column rating \(Book-Rating\)"):
+    with pytest.raises(MissingColumnError, match=r"c\.csv in .* has no column Book-Rating"):
         read_table(spark, str(tmp_path), RATINGS)
 
 
+@pytest.mark.parametrize("kind", ["csv", "multiline-csv"])
+def test_a_csv_export_may_use_the_column_names_and_spell_numbers_freely(spark, tmp_path, kind):
+    (tmp_path / "export").write_text("user_id,isbn,rating\n34.0,01,1e1\n,02,inf\n")
+    assert_rows(read_table(spark, f"{kind}:{tmp_path}/export", RATINGS), [(34, "01", 10.0), (None, "02", math.inf)])
+    with pytest.raises(MissingColumnError, match=r"no column title \(Book-Title\)"):
+        read_table(spark, f"{kind}:{tmp_path}/export", BOOKS)
+
+
 def test_a_catalog_table_is_read_by_name(spark):
     session = spark.newSession()
     frame(session, "Book-Title string, isbn string", [("B", "2"), ("A", "1")]).createTempView("editions")

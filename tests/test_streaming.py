@@ -1,6 +1,7 @@
 """Streams that are stopped at the worst moment and resumed, while copies and late events arrive."""
 
 from datetime import UTC, date, datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,6 +9,7 @@ from ratinglens import cli
 from ratinglens.models.titles import TitleModel
 from ratinglens.sources.logs import Inbox
 from ratinglens.sources.schemas import BOOKS, RATING_FEED, RATINGS, READERS, TITLE_REQUESTS
+from ratinglens.streaming.job import StreamJob
 from ratinglens.streaming.ratings import BandLeaders, DailyTopTitles, NewlyPopularTitles, RatingIngest, TitleStats
 from ratinglens.streaming.requests import Conversions, MissRate, RequestAnswers, Visits
 from tests.shelf import BOOK_ROWS, RATING_ROWS, READER_ROWS
@@ -151,6 +153,34 @@ def test_a_late_request_joins_two_visits(rig):
     assert_rows(Visits(rig.requests, rig.output).result(), [*expected, (2, at(0), at(30), 2, 2)])
 
 
+def test_the_stream_commands_are_wired_to_their_inputs(rig, monkeypatch):
+    rig.deliver(1, feed=[event(1, 1, BETA, 5)], requests=[(1, "Alpha", 1, at(0))])
+    TitleModel.fit(rig.books, rig.ratings, 2).save(str(rig.folder / "model"))
+    for layout, rows in ((BOOKS, BOOK_ROWS), (READERS, READER_ROWS), (RATINGS, RATING_ROWS)):
+        write_table(rig.folder / layout.name, layout, rows)
+    commands = {
+        "stream-ingest feed books readers": RatingIngest,
+        "stream-title-stats feed books readers": TitleStats,
+        "stream-band-leaders feed books readers": BandLeaders,
+        "stream-daily-top feed books": DailyTopTitles,
+        "stream-newly-popular feed books ratings": NewlyPopularTitles,
+        "stream-answers requests model": RequestAnswers,
+        "stream-miss-rate requests model": MissRate,
+        "stream-conversions requests feed books model": Conversions,
+    }
+    planned = []
+
+    def plan_only(job, every):
+        planned.append((type(job), job.stream().isStreaming, every))
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    monkeypatch.setattr(StreamJob, "start", plan_only)
+    for command, *inputs in map(str.split, commands):
+        options = [f"--{name}={rig.folder / name}" for name in inputs]
+        assert cli.main([command, *options, "--every=1 minute", f"--output={rig.output}"], rig.spark) == 0
+    assert planned == [(job, True, "1 minute") for job in commands.values()]
+
+
 def test_a_conversion_is_found_whichever_side_comes_first(rig):
     lists = [("Alpha", 1, "Beta"), ("Alpha", 2, "Gamma")]
     neighbours = frame(rig.spark, "query_title string, rank int, title string", lists)
