@@ -73,9 +73,9 @@ class TitleModel:
     def save(self, path: str) -> "TitleModel":
         """Store all that is needed to answer requests, and return the stored model."""
         with Store(self.catalogue.sparkSession, path).snapshot() as commit:
-            vectors = commit.write("vectors", self.space.unit_cells)
             norms = self.space.norms.withColumnRenamed("n_features", "n_readers")
             titles = commit.write("titles", self.details.join(norms, "item_id"))
+            vectors = commit.write("vectors", self.space.divided_by(titles.select("item_id", "norm")))
         return self._stored(titles, vectors, self.space.size)
 
     @classmethod

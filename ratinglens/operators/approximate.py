@@ -85,9 +85,8 @@ def search_among_peers(space: VectorSpace, k: int, effort: int, growth: float =
         n_blocks = starts[tier + 1] - starts[tier]
         choices.append(F.when(F.col("level") >= lowest_level, starts[tier] + draw(n_blocks, SEED, "item_id")))
         last_partners += [starts[min(tier + effort + 1, len(tiers))] - 1] * n_blocks
-    cells = space.per_item(space.cells, ranked.select("item_id", "norm", F.coalesce(*choices).alias("block")))
-    matrix = Matrix(cells.withColumn("weight", F.try_divide("value", "norm")), space.size, space.n_cells)
-    return dot_products(matrix, k=k, last_partners=last_partners, tiling=space.tiling)
+    cells = space.divided_by(ranked.select("item_id", "norm", F.coalesce(*choices).alias("block")))
+    return dot_products(Matrix(cells, space.size, space.n_cells), k=k, last_partners=last_partners, tiling=space.tiling)
 
 
 def _tiers(items_per_level: dict[int, int], smallest: int) -> dict[int, int]:

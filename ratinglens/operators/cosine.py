@@ -60,10 +60,11 @@ class VectorSpace:
     @cached_property
     def unit_cells(self) -> DataFrame:
         """The cells with ``weight``, their value in a vector of length 1."""
-        if "weight" in self.cells.columns:
-            return self.cells
-        scaled = self.per_item(self.cells, self.norms.select("item_id", "norm"))
-        return scaled.select(*self.cells.columns, F.try_divide("value", "norm").alias("weight"))
+        return self.cells if "weight" in self.cells.columns else self.divided_by(self.norms.select("item_id", "norm"))
+
+    def divided_by(self, norms: DataFrame) -> DataFrame:
+        """The cells with ``weight``, from a table of ``item_id, norm`` whose other columns come along."""
+        return self.per_item(self.cells, norms).withColumn("weight", F.try_divide("value", "norm")).drop("norm")
 
     def per_item(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join a few numbers per item to rows that have an ``item_id``."""

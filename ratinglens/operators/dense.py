@@ -21,7 +21,7 @@ from ratinglens.operators.skew import skew_join
 from ratinglens.session import limit_numpy_threads
 from ratinglens.sources.scratch import materialize_numeric
 
-BLOCK_ITEMS = 4096
+BLOCK_ITEMS = 1024
 TASK_QUERIES = 16_384
 
 # Every task knows the outline of every block, so beyond this many, blocks grow instead.
@@ -49,8 +49,9 @@ def top_scores(
     blocks_for = _router(items)
 
     def visit(visitors: DataFrame, to_beat: Column) -> DataFrame:
-        visits = visitors.select("query_id", "vector", F.explode(blocks_for("vector", to_beat)).alias("block"))
-        return _score(materialize_numeric(visits), items, excluded, k)
+        blocks = F.explode(blocks_for("vector", to_beat)).alias("block")
+        visits = materialize_numeric(visitors.select("query_id", "vector", blocks))
+        return _score(visits, items, excluded.join(visits, ["query_id", "block"], "left_semi"), k)
 
     first = materialize_numeric(visit(queries, F.lit(math.nan)))
     bars = first.where(F.col("rank") == k).select("query_id", "score")
