@@ -8,6 +8,7 @@ from ratinglens.functions.catalogue import plain_form
 from ratinglens.models.titles import TitleModel, popular_items
 from ratinglens.operators.fuzzy import close_pairs
 from ratinglens.operators.graphs import components, pagerank
+from ratinglens.operators.links import Links
 from ratinglens.operators.popularity import request_counts
 from ratinglens.operators.ranking import top_per_group
 from ratinglens.operators.skew import skew_join
@@ -20,19 +21,19 @@ def reader_recommendations(model: TitleModel, k: int = NEIGHBOURS, n: int = NEIG
 
     A neighbour scores the reader's rating of each title that lists it, times the cosine of the two.
     """
-    lists = model.space.nearest(k).select("query_id", "item_id", (1 - F.col("distance")).alias("cosine"))
+    lists = model.space.nearest(k).select("query_id", "item_id", 1 - F.col("distance"))
     # Each title also lists itself, without a cosine, which marks it as read and saves an anti-join.
-    lists = lists.union(model.titles.select("item_id", "item_id", F.lit(None)))
-    own = model.space.cells.select(F.col("item_id").alias("query_id"), F.col("feature").alias("user_id"), "value")
+    lists = lists.union(model.titles.select("item_id", "item_id", F.lit(None))).toDF("item_id", "offered", "cosine")
+    own = Links(model.space.cells.withColumnRenamed("feature", "user_id"), model.titles)
     candidates = (
-        skew_join(own, lists, "query_id")
-        .groupBy("user_id", "item_id")
+        own.with_item_values(lists)
+        .groupBy("user_id", F.col("offered").alias("item_id"))
         .agg(F.sum(F.col("value") * F.col("cosine")).alias("score"), F.max(F.col("cosine").isNull()).alias("is_read"))
         .where(~F.col("is_read"))
         .drop("is_read")
     )
     best = top_per_group(candidates, ["user_id"], [F.round("score", 9).desc(), "item_id"], n)
-    return model.with_titles(best).select("user_id", "rank", "title", "score")
+    return model.with_titles(materialize(best)).select("user_id", "rank", "title", "score")
 
 
 def hit_rate(model: TitleModel, books: DataFrame, later_ratings: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

@@ -19,8 +19,8 @@ from ratinglens.sources.scratch import materialize
 MAX_EDITS = 2
 PARTS = 5
 
-# A key is crowded if both sides have more texts under it than this.
-CROWD = 64
+# A key is crowded if both sides have more texts under it than this. With fewer, pairing is cheaper than cutting.
+CROWD = 512
 
 # The two parts that may be spoilt.
 _GAPS = list(combinations(range(PARTS), MAX_EDITS))
@@ -44,7 +44,7 @@ def close_pairs(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) -> D
         entries = materialize(_keyed(entries, "target", [(0, 0)]))
         sizes = entries.groupBy("key").agg(F.count("*").alias("n_targets"), F.max(F.length("rest")).alias("length"))
         probes = materialize(skew_join(_keyed(probes, "query", _GROWTHS), sizes, "key").distinct())
-        # A remainder no longer than the allowed edits cannot tell texts apart: all its pairs are close.
+        # A remainder no longer than the allowed edits may be spoilt entirely, so it gives no further key.
         divisible = probes.where((F.col("n_targets") > crowd) & (F.col("length") > MAX_EDITS))
         crowded = divisible.groupBy("key").count().where(F.col("count") > crowd).select("key")
         if crowded.isEmpty():

@@ -11,34 +11,34 @@ from ratinglens.sources.scratch import fresh_folder
 from ratinglens.sources.tables import Tables
 
 
-def merge_book_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_book_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The catalogue with one row per ISBN, after all new, changed and deleted editions."""
     tables = Tables(spark, data_dir)
-    catalogue = Catalogue(spark, fresh_folder(spark, "catalogue"))
+    catalogue = Catalogue(spark, output or fresh_folder(spark, "catalogue"))
     catalogue.start_from(tables.books)
-    for batch, updates in enumerate(in_batches(tables.book_updates, "update_id")):
+    for batch, updates in in_batches(tables.book_updates, "update_id").items():
         catalogue.merge(batch, updates)
     catalogue.table.compact()
     return catalogue.read()
 
 
-def upsert_feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_feed_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's current rating of each edition, after the whole feed."""
     tables = Tables(spark, data_dir)
-    current = CurrentRatings(spark, fresh_folder(spark, "current-ratings"))
+    current = CurrentRatings(spark, output or fresh_folder(spark, "current-ratings"))
     current.start_from(tables.ratings)
-    for batch, events in enumerate(in_batches(tables.rating_feed, "received_at")):
+    for batch, events in in_batches(tables.rating_feed, "received_at").items():
         current.merge(batch, events)
     current.table.compact()
     return current.read()
 
 
-def refresh_title_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_title_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The titles of a saved model after it has taken in the feed, the newly admitted ones marked."""
     tables = Tables(spark, data_dir)
-    model = RefreshableModel(spark, fresh_folder(spark, "refreshed-model"))
+    model = RefreshableModel(spark, output or fresh_folder(spark, "refreshed-model"))
     model.start_from(tables.books, tables.ratings)
-    for batch, events in enumerate(in_batches(tables.rating_feed, "received_at")):
+    for batch, events in in_batches(tables.rating_feed, "received_at").items():
         model.merge(batch, events)
     return model.publish()
 

@@ -1,84 +1,83 @@
-"""The streaming jobs, run to the end over the stored logs."""
+"""The streaming jobs, run to the end over the stored logs. Given the same ``output`` again, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglens.models.titles import TitleModel, popular_items
 from ratinglens.sources.logs import Inbox
 from ratinglens.sources.schemas import RATING_FEED, TITLE_REQUESTS
-from ratinglens.sources.scratch import fresh_folder, scratch_folder
+from ratinglens.sources.scratch import fresh_folder
 from ratinglens.sources.tables import Tables
 from ratinglens.streaming.ratings import BandLeaders, DailyTopTitles, NewlyPopularTitles, RatingIngest, TitleStats
 from ratinglens.streaming.requests import Conversions, MissRate, RequestAnswers, Visits
 
 
 class _Replay(Tables):
-    """The input tables, their two logs as inboxes, and a new folder for one job."""
+    """The input tables, their two logs as inboxes, and the folder of one job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, output: str | None):
         super().__init__(spark, data_dir)
-        self.output = fresh_folder(spark, "stream")
-        self._inboxes = scratch_folder(spark).path
+        self.output = output or fresh_folder(spark, "stream")
 
     def feed(self) -> Inbox:
-        return Inbox.replaying(self.rating_feed, "received_at", f"{self._inboxes}/feed", RATING_FEED)
+        return Inbox.replaying(self.rating_feed, "received_at", f"{self.output}/feed", RATING_FEED)
 
     def requests(self) -> Inbox:
-        return Inbox.replaying(self.title_requests, "requested_at", f"{self._inboxes}/requests", TITLE_REQUESTS)
+        return Inbox.replaying(self.title_requests, "requested_at", f"{self.output}/requests", TITLE_REQUESTS)
 
     def model(self) -> TitleModel:
         return TitleModel.fit(self.books, self.ratings)
 
 
-def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every arriving rating, accepted exactly once or quarantined with the reason."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     return RatingIngest(replay.feed(), replay.output, replay.books, replay.readers).catch_up()
 
 
-def stream_title_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_title_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every title's rating count and mean, kept up to date as ratings arrive."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     return TitleStats(replay.feed(), replay.output, replay.books, replay.readers).catch_up()
 
 
-def stream_top_title_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_title_by_age_band(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The most rated title of each age band, kept up to date as ratings arrive."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     return BandLeaders(replay.feed(), replay.output, replay.books, replay.readers).catch_up()
 
 
-def stream_daily_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_top_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each day's ten most rated titles, allowing ratings to arrive a day late."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     return DailyTopTitles(replay.feed(), replay.output, replay.books).catch_up()
 
 
-def stream_newly_popular_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_newly_popular_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The titles that arriving ratings lift to the popularity threshold, and when."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     return NewlyPopularTitles(replay.feed(), replay.output, replay.books, replay.ratings).catch_up()
 
 
-def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_answer_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The answer to every arriving request, from a model that is built once at the start."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     return RequestAnswers(replay.requests(), replay.output, replay.model).catch_up()
 
 
-def stream_request_miss_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_miss_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hour by hour, the share of requests for a title that the recommender does not know."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     return MissRate(replay.requests(), replay.output, popular_items(replay.books, replay.ratings)).catch_up()
 
 
-def stream_request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each signed-in user's visits, with their requests and distinct titles."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     return Visits(replay.requests(), replay.output).catch_up()
 
 
-def stream_request_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_conversions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recommended titles that the same user rated within a day of asking."""
-    replay = _Replay(spark, data_dir)
+    replay = _Replay(spark, data_dir, output)
     neighbours = replay.model().neighbours()
     return Conversions(replay.requests(), replay.feed(), replay.output, replay.books, neighbours).catch_up()

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,19 @@ from ratinglens.defaults import REPLAY_BATCHES
 from ratinglens.operators.skew import HotKeys
 from ratinglens.sources import filesystem
 from ratinglens.sources.schemas import Layout
+from ratinglens.sources.store import Commit, Store
 
 
-def in_batches(log: DataFrame, by: str, n_batches: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """Cut a log into consecutive batches of similar size along a non-null id or timestamp column."""
+def in_batches(log: DataFrame, by: str, n_batches: int = REPLAY_BATCHES) -> dict[str, DataFrame]:
+    """Cut a log into consecutive batches of similar size along a non-null id or timestamp column.
+
+    A batch's label names its range and the log's size, so it comes again only for the same rows.
+    """
     place = F.col(by).cast("bigint")
-    shares = [index / n_batches for index in range(1, n_batches)]
-    cuts = (log.agg(F.percentile_approx(place, shares, 100)).first()[0] if shares else None) or []
-    batches = []
-    for cut in sorted(set(cuts)):
-        batches.append(log.where(place <= cut))
-        log = log.where(place > cut)
-    return [*batches, log]
+    shares = [index / n_batches for index in range(n_batches)]
+    n_rows, starts = log.agg(F.count("*"), F.percentile_approx(place, shares, 100)).first()
+    cuts = [-math.inf, *sorted(set((starts or [])[1:])), math.inf]
+    return {f"{low}..{high} of {n_rows}": log.where((place > low) & (place <= high)) for low, high in pairwise(cuts)}
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,18 @@ class Inbox:
 
     @classmethod
     def replaying(cls, log: DataFrame, by: str, path: str, layout: Layout, n_batches: int = REPLAY_BATCHES) -> "Inbox":
-        """Fill a new folder from a stored log, oldest first, to run a stream over past events."""
-        for batch in in_batches(log, by, n_batches):
-            batch.write.mode("append").parquet(path)
-        n_files = len(filesystem.names_in(log.sparkSession, path, "*.parquet"))
-        return cls(log.sparkSession, path, layout, min(math.ceil(n_files / n_batches), cls.files_per_batch))
+        """Lay a stored log out under ``path``, oldest first, to run a stream over past events.
+
+        A replay that is there already is kept, so that a stream over it can resume.
+        """
+        store = Store(log.sparkSession, path)
+        if not store.current():
+            with store.snapshot() as commit:
+                for batch in in_batches(log, by, n_batches).values():
+                    batch.write.mode("append").parquet(commit.path("events"))
+        folder = Commit(store, *store.current()).path("events")
+        n_files = len(filesystem.names_in(store.spark, folder, "*.parquet"))
+        return cls(store.spark, folder, layout, min(math.ceil(n_files / n_batches), cls.files_per_batch))
 
     def stream(self) -> DataFrame:
         """The events as a stream, each once.

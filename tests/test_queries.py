@@ -42,3 +42,11 @@ def test_a_report_on_empty_tables_still_has_its_rows(spark, tmp_path, name):
     report = QUERIES[name](spark, str(tmp_path)).toArrow()
     assert report.num_rows > 0
     assert_matches_sql(report, STATEMENTS[name], str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["load_books_csv", "merge_book_updates", "stream_daily_top_titles"])
+def test_a_second_run_on_the_same_output_finds_its_work_done(spark, data_dir, tmp_path, name):
+    QUERIES[name](spark, data_dir, str(tmp_path))
+    commits = sorted(tmp_path.glob("**/_commits/*"))
+    assert_matches_sql(QUERIES[name](spark, data_dir, str(tmp_path)), STATEMENTS[name], data_dir)
+    assert commits and sorted(tmp_path.glob("**/_commits/*")) == commits

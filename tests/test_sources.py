@@ -137,6 +137,8 @@ def test_a_catalog_table_is_read_by_name(spark):
 
 
 def test_batches_hold_every_row_once_and_in_order(spark):
-    batches = [batch.agg(F.min("id"), F.max("id"), F.count("*")).first() for batch in in_batches(spark.range(90), "id")]
+    by_label = in_batches(spark.range(90), "id")
+    assert not by_label.keys() & in_batches(spark.range(91), "id").keys()
+    batches = [batch.agg(F.min("id"), F.max("id"), F.count("*")).first() for batch in by_label.values()]
     assert len(batches) == 3 and sum(size for _, _, size in batches) == 90
     assert all(earlier[1] < later[0] for earlier, later in zip(batches, batches[1:]))
