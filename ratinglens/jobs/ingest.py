@@ -13,6 +13,7 @@ from ratinglens.models.titles import TitleModel
 from ratinglens.sources.csv_lines import CsvLines, accepted, rejected
 from ratinglens.sources.raw_files import list_files, read_lines
 from ratinglens.sources.schemas import BOOKS, NUMBER_FIELDS, RATINGS, Layout
+from ratinglens.sources.scratch import scratch_scope
 from ratinglens.sources.store import Store
 from ratinglens.sources.tables import read_table
 
@@ -25,6 +26,7 @@ class LoadedTable:
         self._store = Store(spark, path)
         self._layout = layout
 
+    @scratch_scope()
     def load(self, delivery: str) -> "LoadedTable":
         """Load the files under ``delivery`` that have not been loaded before.
 
@@ -67,6 +69,7 @@ class LoadedTable:
         return rows.withColumn("year", publication_year(F.col("year_raw"))) if "year_raw" in rows.columns else rows
 
 
+@scratch_scope()
 def quarantine_damaged_lines(spark: SparkSession, delivery: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Check named tables of raw lines, and publish those that cannot be loaded as ``quarantine``."""
     found = (
@@ -76,6 +79,7 @@ def quarantine_damaged_lines(spark: SparkSession, delivery: Mapping[str, DataFra
     return Store(spark, output).publish("quarantine", reduce(DataFrame.union, found))
 
 
+@scratch_scope()
 def csv_to_neighbours(
     spark: SparkSession, books: str, ratings: str, output: str, min_ratings: int = MIN_RATINGS, k: int = NEIGHBOURS
 ) -> DataFrame:

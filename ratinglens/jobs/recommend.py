@@ -12,11 +12,12 @@ from ratinglens.operators.popularity import count_summary
 from ratinglens.operators.tallies import positive_totals
 from ratinglens.sources.json_records import publish_json
 from ratinglens.sources.schemas import BOOKS, DETAIL_COLUMNS, RATINGS, TITLE_REQUESTS
-from ratinglens.sources.scratch import materialize
+from ratinglens.sources.scratch import materialize, scratch_scope
 from ratinglens.sources.store import Store
 from ratinglens.sources.tables import Source, read_table
 
 
+@scratch_scope()
 def build_model(
     spark: SparkSession, books: Source, ratings: Source, output: str, min_ratings: int = MIN_RATINGS
 ) -> TitleModel:
@@ -25,11 +26,13 @@ def build_model(
     return TitleModel.fit(books, read_table(spark, ratings, RATINGS), min_ratings).save(output)
 
 
+@scratch_scope()
 def publish_neighbours(spark: SparkSession, model: TitleModel, output: str, k: int = NEIGHBOURS) -> DataFrame:
     """Write every model title's neighbours to the table ``neighbours`` in ``output``."""
     return Store(spark, output).publish("neighbours", model.neighbours(k))
 
 
+@scratch_scope()
 def answer_requests(
     spark: SparkSession, model: TitleModel, requests: Source, output: str, k: int = NEIGHBOURS, seed: int = SEED
 ) -> DataFrame:
@@ -39,6 +42,7 @@ def answer_requests(
     return publish_json(Store(spark, output), "responses", responses, nested="response")
 
 
+@scratch_scope()
 def recommend_random_title(
     spark: SparkSession,
     books: Source,
@@ -50,13 +54,12 @@ def recommend_random_title(
 ) -> DataFrame:
     """Try the recommender out: build it, draw a title, and write its neighbours as lines of text.
 
-    Beside the text file ``lines``, ``output`` gets the tables ``sizes`` (rows of the inputs, and the
-    matrix's titles, readers and cells) and ``ratings_per_title``. Both are logged too.
+    ``output`` gets the text file ``lines`` and the same as the table ``list``. The tables ``sizes``
+    (rows of the inputs; titles, readers and cells of the matrix) and ``ratings_per_title`` are logged too.
     """
     books, ratings = read_table(spark, books, BOOKS), read_table(spark, ratings, RATINGS)
     totals = materialize(positive_totals(books, ratings))
     model = TitleModel.fit(books, ratings, min_ratings, totals)
-    lines = materialize(printed_list(model, model.random_title(seed), k))
     sizes = model.space.cells.agg(
         F.lit(books.count()).cast("bigint").alias("n_books"),
         F.lit(ratings.count()).cast("bigint").alias("n_ratings"),
@@ -67,6 +70,7 @@ def recommend_random_title(
     with Store(spark, output).snapshot() as commit:
         log_rows("Sizes", commit.write("sizes", sizes))
         log_rows("Ratings per title", commit.write("ratings_per_title", count_summary(totals)))
+        lines = commit.write("list", printed_list(model, model.random_title(seed), k))
         lines.orderBy("rank").limit(k + 1).select("line").write.text(commit.path("lines"))
     return lines
 

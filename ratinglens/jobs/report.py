@@ -1,7 +1,7 @@
 """The whole rating analysis in one run."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from ratinglens.operators import analytics, quality
 from ratinglens.operators.ranking import top_rows
 from ratinglens.operators.tallies import add_up, mean_rating
 from ratinglens.sources.schemas import BOOKS, RATINGS, READERS
-from ratinglens.sources.scratch import materialize
+from ratinglens.sources.scratch import materialize, scratch_scope
 from ratinglens.sources.store import Store
 from ratinglens.sources.tables import Source, read_table
 
@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 REPORT_COLUMNS = ("section", "position", "age_band", "title", "n", "mean_rating")
 
 
+@scratch_scope()
 def exploratory_report(
     spark: SparkSession, books: Source, readers: Source, ratings: Source, output: str, title: str = FOCUS_TITLE
 ) -> DataFrame:
@@ -42,7 +43,7 @@ def exploratory_report(
             commit.write(name, rows).withColumn("section", F.lit(name))
             for name, rows in _sections(books, readers, ratings, title).items()
         ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections).select(*REPORT_COLUMNS)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections).select(*REPORT_COLUMNS)
 
 
 def _sections(books: DataFrame, readers: DataFrame, ratings: DataFrame, title: str) -> dict[str, DataFrame]:

@@ -24,7 +24,7 @@ from ratinglens.operators.tallies import (
 )
 from ratinglens.sources.keyed_table import KeyedTable
 from ratinglens.sources.schemas import DETAIL_COLUMNS, EDITION_COLUMNS
-from ratinglens.sources.scratch import materialize
+from ratinglens.sources.scratch import materialize, scratch_scope
 from ratinglens.sources.store import Commit, Store
 
 
@@ -116,6 +116,7 @@ class RefreshableModel:
         with self._state.batch(batch) as commit:
             self._write_sums(commit, self._initial("catalogue"), self._initial("keys"), commit.write("events", new))
 
+    @scratch_scope()
     def publish(self, min_ratings: int = MIN_RATINGS) -> DataFrame:
         """Save the model as it is now, and list its titles with what the batches added.
 

@@ -55,7 +55,7 @@ def audited_nearest(
         exact = space.nearest(k, materialize(everyone.join(trusted, "query_id", "left_anti").toDF("item_id")))
         if _passes(guesses.where(is_audited), exact, k, quality):
             return guesses.join(trusted, "query_id", "left_semi").unionByName(exact)
-        log.info("The search at effort %d missed %.0f%% of the best cosines.", effort, 100 * quality)
+        log.info("The search at effort %d fell short of %.0f%% of the best cosines.", effort, 100 * quality)
     return space.nearest(k)
 
 
@@ -79,6 +79,7 @@ def search_among_peers(space: VectorSpace, k: int, effort: int, growth: float =
     """
     ranked = materialize(space.norms.withColumn("level", F.floor(F.log(growth, "n_features")).cast("int")))
     tiers = _tiers(dict(ranked.groupBy("level").count().collect()), smallest)
+    # Each tier takes as many blocks as it needs, and its items are drawn into them.
     starts = [0, *accumulate(size // space.tiling.block_items + 1 for size in tiers.values())]
     choices, last_partners = [], []
     for tier, lowest_level in enumerate(tiers):
@@ -117,6 +118,7 @@ def search_sorted_windows(
     )
 
     def ticket(cell: Column) -> Column:
+        # A feature has the same luck in every vector, so the luck also serves as its name.
         luck = draw_fraction(SEED, "order", cell["feature"])
         return F.struct(F.try_divide(-F.log(luck), cell["weight"] ** 2), luck.alias("luck"))
 

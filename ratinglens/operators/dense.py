@@ -21,12 +21,15 @@ from ratinglens.operators.skew import skew_join
 from ratinglens.session import limit_numpy_threads
 from ratinglens.sources.scratch import materialize_numeric
 
+# The items and the queries that meet in one task.
 BLOCK_ITEMS = 1024
 TASK_QUERIES = 16_384
 
 # Every task knows the outline of every block, so beyond this many, blocks grow instead.
 MAX_BLOCKS = 4096
 
+_ROUTED_AT_ONCE = 1024
+
 
 def top_scores(
     queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, block_items: int = BLOCK_ITEMS
@@ -84,11 +87,15 @@ def _router(items: DataFrame) -> Callable[..., Column]:
     @F.arrow_udf("array<int>")
     def blocks_for(vectors: pa.Array, to_beat: pa.Array) -> pa.Array:
         chosen = []
-        for start in range(0, len(vectors), 1024):
-            points, bars = matrix_of(vectors.slice(start, 1024)), to_beat.slice(start, 1024).to_numpy()
-            in_box = np.maximum(points, 0) @ high + np.minimum(points, 0) @ low
-            wanted = np.minimum(in_box, np.outer(np.linalg.norm(points, axis=1), longest)) > bars[:, None]
-            wanted[np.arange(len(points)), np.einsum("qd,db->qb", points, centre).argmax(axis=1)] = np.isnan(bars)
+        for start in range(0, len(vectors), _ROUTED_AT_ONCE):
+            points = matrix_of(vectors.slice(start, _ROUTED_AT_ONCE))
+            bars = to_beat.slice(start, _ROUTED_AT_ONCE).to_numpy()
+            by_box = np.maximum(points, 0) @ high + np.minimum(points, 0) @ low
+            by_length = np.outer(np.linalg.norm(points, axis=1), longest)
+            wanted = np.minimum(by_box, by_length) > bars[:, None]
+            # Both calls must agree on the first block, and einsum sums in the same order in any batch.
+            first_block = np.einsum("qd,db->qb", points, centre).argmax(axis=1)
+            wanted[np.arange(len(points)), first_block] = np.isnan(bars)
             offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))])
             chosen.append(pa.ListArray.from_arrays(offsets, np.nonzero(wanted)[1].astype(np.int32)))
         return pa.concat_arrays(chosen)

@@ -8,7 +8,7 @@ cut up in the same way, until few texts are left on one side.
 """
 
 from functools import reduce
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,29 +60,33 @@ def _unkeyed(texts: DataFrame, name: str) -> DataFrame:
 
 
 def _keyed(texts: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """Extend ``key`` by the three unspoilt parts of ``rest``, in every way, and keep the other two."""
-    ways = ", ".join(f"struct{(*gaps, *growth)}" for gaps in _GAPS for growth in growths)
-    way = ("one", "two", "grow_one", "grow_two")
-    cut = texts.select(name, "key", "rest", F.inline(F.expr(f"array({ways})")).alias(*way))
-    one, two, grow_one, grow_two = map(F.col, way)
-    length = F.length("rest") - grow_one - grow_two
-
-    def edge(part: Column) -> Column:
+    """Extend ``key`` by the three unspoilt parts of ``rest``, and keep the other two as the new ``rest``.
+
+    A text gets a row for each choice of the two spoilt parts and each guess at how much they grew.
+    The parts are laid out by the length that the text would have had before growing.
+    """
+    ways = F.expr(f"array({', '.join(f'struct{gaps + growth}' for gaps in _GAPS for growth in growths)})")
+    way = ("first_gap", "second_gap", "first_growth", "second_growth")
+    first_gap, second_gap, first_growth, second_growth = map(F.col, way)
+    length = F.length("rest") - first_growth - second_growth
+
+    def start_of(part: Column) -> Column:
         return F.floor(part * length / PARTS).cast("int")
 
     edges = [
         F.lit(0),
-        edge(one),
-        edge(one + 1) + grow_one,
-        edge(two) + grow_one,
-        edge(two + 1) + grow_one + grow_two,
+        start_of(first_gap),
+        start_of(first_gap + 1) + first_growth,
+        start_of(second_gap) + first_growth,
+        start_of(second_gap + 1) + first_growth + second_growth,
         F.length("rest"),
     ]
-    pieces = [F.col("rest").substr(start + 1, end - start) for start, end in zip(edges, edges[1:])]
-    return cut.where((length >= 0) & (edges[2] >= edges[1]) & (edges[4] >= edges[3])).select(
-        name,
-        F.xxhash64("key", length, one, two, *pieces[::2]).alias("key"),
-        F.concat(*pieces[1::2]).alias("rest"),
+    head, first, middle, second, tail = (F.col("rest").substr(start + 1, end - start) for start, end in pairwise(edges))
+    key = F.xxhash64("key", length, first_gap, second_gap, head, middle, tail)
+    return (
+        texts.select(name, "key", "rest", F.inline(ways).alias(*way))
+        .where((length >= 0) & (edges[2] >= edges[1]) & (edges[4] >= edges[3]))
+        .select(name, key.alias("key"), F.concat(first, second).alias("rest"))
     )
 
 

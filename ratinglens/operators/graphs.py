@@ -38,7 +38,7 @@ def components(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFrame:
 def _stars(edges: DataFrame) -> DataFrame:
     """Rewire the edges until every node points straight at the lowest node of its component.
 
-    The two star steps (Kiveris et al., SoCC 2014) shorten any chain by a constant factor per pass.
+    The two star steps (Kiveris et al., SoCC 2014) need only logarithmically many passes on a chain.
     Between them, each task resolves the part of the graph that it happens to hold.
     """
     state = LoopState(edges.sparkSession)
@@ -67,9 +67,9 @@ def _local_stars() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node points to two others, and none that is pointed to points on."""
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
-    roles = ends.groupBy("node").agg(F.min("is_target").alias("is_root"), F.count("*").alias("n_edges"))
-    return roles.where((F.col("is_root") == 0) & (F.col("n_edges") > 1)).isEmpty()
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
+    roles = ends.groupBy("node").agg(F.bool_or(F.col("end") == 0).alias("is_source"), F.count("*").alias("n_edges"))
+    return roles.where(F.col("is_source") & (F.col("n_edges") > 1)).isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The popularity threshold: the rows it keeps, and the figures that help to choose it."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ def threshold_sweep(
     as long as their most rated title does.
     """
     kept = positive_totals(books, ratings).where(is_popular(min(thresholds)))
+    # The level of a title, a reader, a cell or a request is the highest threshold that keeps it.
     titles = materialize(kept.select("title", F.col("book_seq").alias("item_id"), F.col("n_ratings").alias("level")))
     cells = reader_tallies(books, positive(ratings), titles, carry=["level"])
     parts = [
@@ -88,6 +90,7 @@ def cleaning_funnel(books: DataFrame, ratings: DataFrame, min_ratings: int = MIN
     """
     listed = books.select("isbn", "title")
     counted = skew_join(listed, title_counts(books, ratings), "title", "left", size_like=listed)
+    # How many rows one positive rating of an ISBN makes in each of the stages after the join.
     copies = materialize(
         counted.groupBy("isbn").agg(
             F.count("*").alias("joined"),
@@ -153,12 +156,11 @@ def resolve_requests(
 
 def _sums_from_level(parts: Sequence[DataFrame], levels: Sequence[int], name: str) -> DataFrame:
     """One row per level, with the sum of every other column over the rows at or above that ``level``."""
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    measures = rows.drop("level").columns
 
     def sums(level: int) -> Column:
-        reached = {measure: F.when(F.col("level") >= level, F.col(measure)) for measure in rows.drop("level").columns}
+        reached = {measure: F.when(F.col("level") >= level, F.col(measure)) for measure in measures}
         totals = (F.coalesce(F.sum(value), F.lit(0)).alias(measure) for measure, value in reached.items())
         return F.struct(F.lit(level).alias(name), *totals)
 

@@ -5,7 +5,9 @@ RDD it also has a known size and separate columns, so later joins and scans are
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from ratinglens.sources.filesystem import TemporaryFolder, literal
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PASSES_PER_PLAN = 5
 
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -37,13 +41,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ratinglens/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a block, or a decorated function, makes as soon as it ends.
+
+    Results that are needed afterwards must be written out within it. Outside any scope, scratch
+    tables last until the application ends.
+    """
+    made: list[TemporaryFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new, empty folder in the shared one, which goes when the application ends."""
-    return TemporaryFolder(spark, fresh_folder(spark, "scratch"))
+    """A new, empty folder in the shared one, which lasts as long as the current :func:`scratch_scope`."""
+    folder = TemporaryFolder(spark, fresh_folder(spark, "scratch"))
+    _SCOPE.get([]).append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, and return them from a table that lasts as long as the application."""
+    """Compute the rows once, and return them from a scratch table."""
     return LoopState(rows.sparkSession).advance(rows)
 
 

@@ -73,6 +73,14 @@ def test_a_loop_keeps_only_its_newest_state_in_the_shared_folder(spark, tmp_path
     assert not Path(old_file.removeprefix("file:")).exists()
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outer = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        inner_file = Path(scratch.materialize(outer).inputFiles()[0].removeprefix("file:"))
+        assert inner_file.exists()
+    assert not inner_file.exists() and outer.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
