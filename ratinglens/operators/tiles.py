@@ -143,7 +143,11 @@ class _Grid:
     def in_shards(self, tiles: DataFrame, overfull: DataFrame) -> DataFrame:
         """Cut the overfull tiles by feature. A shard gets a negative number of its own."""
         shard = -1 - F.col("tile") - self.size * F.pmod(F.xxhash64("feature"), "n_shards")
-        return skew_join(tiles, overfull, "tile", "left").withColumn("tile", F.coalesce(shard, "tile")).drop("n_shards")
+        shards = skew_join(tiles, overfull, "tile", "left").withColumn("tile", F.coalesce(shard, "tile"))
+        # Shards are large, so there must be partitions enough for few of them to share one.
+        spark = tiles.sparkSession
+        n_partitions = max(shuffle_partitions(spark), 8 * spark.sparkContext.defaultParallelism)
+        return shards.drop("n_shards").repartition(n_partitions, "tile")
 
 
 class _Cut(NamedTuple):
@@ -155,8 +159,9 @@ class _Cut(NamedTuple):
 
 
 def _triangle(items: Matrix, tiling: Tiling) -> _Cut:
-    """Blocks of consecutive items: within the bound, and enough to give every core a tile."""
-    for_cores = math.isqrt(2 * items.cells.sparkSession.sparkContext.defaultParallelism)
+    """Blocks of consecutive items: within the bound, and enough for about one tile per core."""
+    cores = items.cells.sparkSession.sparkContext.defaultParallelism
+    for_cores = max(3, math.isqrt(2 * cores) - 1)
     n_blocks = max(1, min(for_cores, items.n_items), math.ceil(items.n_items / tiling.block_items))
     block = F.floor(F.col("item_id") / max(1, math.ceil(items.n_items / n_blocks)))
     return _Cut(_Grid(n_blocks, n_blocks, symmetric=True), _in_blocks(items, block), items.n_cells * n_blocks)
