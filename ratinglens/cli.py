@@ -128,6 +128,12 @@ def try_random_title(spark: SparkSession, args: Namespace) -> None:
         print(row["line"])
 
 
+@_command("delivery")
+def check_csv(spark: SparkSession, args: Namespace) -> None:
+    """List the damaged lines of a delivery and infer each file's column types, without loading it."""
+    log.info("%d lines are damaged.", ingest.check_delivery(spark, args.delivery, args.output).count())
+
+
 @_command("table", "delivery")
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load the new files of a delivery into a typed table, and quarantine damaged lines."""

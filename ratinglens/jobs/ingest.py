@@ -79,6 +79,18 @@ def quarantine_damaged_lines(spark: SparkSession, delivery: Mapping[str, DataFra
     return Store(spark, output).publish("quarantine", reduce(DataFrame.union, found))
 
 
+@scratch_scope()
+def check_delivery(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+    """Look a folder of CSV files over without loading it, and return its damaged lines.
+
+    ``output`` gets these lines as ``quarantine``, and the type of each file's ``columns``.
+    """
+    lines = CsvLines(read_lines(spark, delivery))
+    with Store(spark, output).snapshot() as commit:
+        commit.write("columns", lines.infer_types())
+        return commit.write("quarantine", rejected(lines.parse(NUMBER_FIELDS)))
+
+
 @scratch_scope()
 def csv_to_neighbours(
     spark: SparkSession, books: str, ratings: str, output: str, min_ratings: int = MIN_RATINGS, k: int = NEIGHBOURS

@@ -117,8 +117,7 @@ class TasteModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TasteModel":
         """Read the newest complete model in a folder."""
-        store = Store(spark, path)
-        return cls(store.read("readers"), store.read("titles"), store.read("read"))
+        return cls(*Store(spark, path).read_together("readers", "titles", "read"))
 
     def save(self, path: str) -> "TasteModel":
         """Store the model and return the stored copy."""

@@ -47,7 +47,10 @@ def mean_cells(tallies: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TitleModel:
-    """The popular titles, numbered in code-point order, and the catalogue that describes them."""
+    """The popular titles, numbered in code-point order, and the catalogue that describes them.
+
+    A saved model's ``catalogue`` has one row per title, which also gives its ``n_readers`` and ``norm``.
+    """
 
     space: VectorSpace
     catalogue: DataFrame
@@ -66,9 +69,8 @@ class TitleModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TitleModel":
         """Read the newest complete model in a folder."""
-        store = Store(spark, path)
-        titles = store.read("titles")
-        return cls._stored(titles, store.read("vectors"), titles.count())
+        titles, vectors = Store(spark, path).read_together("titles", "vectors")
+        return cls._stored(titles, vectors, titles.count())
 
     def save(self, path: str) -> "TitleModel":
         """Store all that is needed to answer requests, and return the stored model."""

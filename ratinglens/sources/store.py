@@ -96,6 +96,11 @@ class Store:
         self.schemas[table] = rows.schema
         return rows
 
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        """Several tables from the same commits, even if a writer adds one meanwhile."""
+        commits = self.current()
+        return [self.read(table, commits) for table in tables]
+
     def superseded(self) -> list[str]:
         """The folders from before the current contents, which a retention job may delete."""
         start = min(self.current(), default=0)

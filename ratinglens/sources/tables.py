@@ -151,7 +151,7 @@ def _read_checked_csv(spark: SparkSession, path: str, layout: Layout, needed: Se
     n_damaged = rejected(records).count()
     if n_damaged:
         log.warning(
-            "Left out %d damaged lines of %s. The load-csv job lists them; "
+            "Left out %d damaged lines of %s. The check-csv job lists them; "
             "if records span lines, read the files as multiline-csv:%s.",
             n_damaged,
             path,

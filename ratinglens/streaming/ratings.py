@@ -56,8 +56,8 @@ class RatingIngest(StreamJob):
         self.ratings.append(batch, accepted=rows.where(is_accepted), quarantine=rows.where(~is_accepted))
 
     def result(self) -> DataFrame:
-        both = self.ratings.read("accepted").unionByName(self.ratings.read("quarantine"))
-        return both.select("event_id", "user_id", "isbn", "rating", "status")
+        accepted, quarantined = self.ratings.read_together("accepted", "quarantine")
+        return accepted.unionByName(quarantined).select("event_id", "user_id", "isbn", "rating", "status")
 
 
 def _joined_tallies(tallies: DataFrame, feed: Inbox, **folded: DataFrame) -> DataFrame:

@@ -102,6 +102,15 @@ def test_a_missing_column_is_named(spark, inputs, tmp_path, caplog):
     assert not (tmp_path / "model").exists()
 
 
+def test_a_delivery_can_be_checked_without_loading_it(spark, tmp_path):
+    # The damaged line is made up for the test.
+    delivery = write_csv_file(tmp_path / "in" / "users.csv", READERS, [(1, 34.5), (2,)])
+    assert run(spark, "check-csv", delivery=delivery, output=tmp_path / "out") == 0
+    columns, quarantine = Store(spark, str(tmp_path / "out")).read_together("columns", "quarantine")
+    assert_rows(columns, [("users.csv", 1, "User-ID", "int", 1), ("users.csv", 2, "Age", "double", 1)])
+    assert_rows(quarantine, [("users.csv", 3, "field_count", "2")])
+
+
 def test_a_file_is_loaded_once(spark, tmp_path):
     # The damaged line is made up for the test.
     delivery = write_csv_file(tmp_path / "in" / "monday.csv", READERS, [(1, 34), ("one", 35)])
