@@ -18,6 +18,7 @@ from ratinglens.functions.csv_fields import (
     unquote,
 )
 from ratinglens.operators.skew import skew_join, spread_if_small
+from ratinglens.sources.multiline import rejoin_records
 from ratinglens.sources.schemas import Field
 from ratinglens.sources.scratch import materialize
 
@@ -28,10 +29,12 @@ RECORD_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
 
 class CsvLines:
-    """The lines of some CSV files. ``headers`` has ``file_name, header_no, columns`` for each file."""
+    """The lines of some CSV files. ``headers`` has ``file_name, header_no, columns`` for each file.
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
+    Each line is one record, unless ``multiline`` allows line breaks inside quotes.
+    """
+
+    def __init__(self, lines: DataFrame, multiline: bool = False):
         first_lines = lines.groupBy("file_name").agg(
             F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
         )
@@ -39,6 +42,7 @@ class CsvLines:
         self.headers = materialize(
             first_lines.select("file_name", "header_no", F.coalesce(columns, F.array()).alias("columns"))
         )
+        self._lines = rejoin_records(lines, self.headers) if multiline else lines
 
     def column_names(self) -> list[str]:
         """The names in all headers, in the order in which the files have them."""

@@ -139,8 +139,8 @@ def _with_book_seq(rows: DataFrame, layout: Layout, order: Sequence[str]) -> Dat
 
 
 def _read_checked_csv(spark: SparkSession, path: str, layout: Layout, needed: Sequence[str]) -> DataFrame:
-    """Read files of any mix of layouts, one record per line, leaving out damaged lines."""
-    files = CsvLines(read_lines(spark, path))
+    """Read files of any mix of layouts, leaving out damaged lines."""
+    files = CsvLines(read_lines(spark, path), multiline=True)
     fields = _fields_for(files.column_names(), layout)
     layout.check([field.header for field in fields], path, needed)
     wanted = [field.header for field in fields if field.name in (*layout.essential, *needed)]
@@ -150,13 +150,7 @@ def _read_checked_csv(spark: SparkSession, path: str, layout: Layout, needed: Se
     records = materialize(files.parse(fields, parse_leniently))
     n_damaged = rejected(records).count()
     if n_damaged:
-        log.warning(
-            "Left out %d damaged lines of %s. The check-csv job lists them; "
-            "if records span lines, read the files as multiline-csv:%s.",
-            n_damaged,
-            path,
-            path,
-        )
+        log.warning("Left out %d damaged lines of %s; the check-csv job lists them.", n_damaged, path)
     place = ["file_name", "line_no"]
     return _with_book_seq(accepted(records), layout, place).drop(*place)
 

@@ -112,17 +112,25 @@ def test_csv_columns_are_found_by_name_and_typed_on_request(spark, tmp_path):
         read_csv(spark, str(path), ["Title"])
 
 
-def test_a_catalogue_with_line_breaks_survives_csv(spark, tmp_path):
-    rows = [("09", ' two\n"lines", \\'), ("01", None)]
-    write_csv(frame(spark, "ISBN string, Book-Title string", rows).coalesce(1), str(tmp_path / "books"))
-    assert_rows(read_table(spark, f"multiline-csv:{tmp_path}/books", BOOKS), [(1, *rows[0]), (2, *rows[1])])
+@pytest.mark.parametrize("kind", ["csv", "multiline-csv"])
+def test_a_catalogue_with_line_breaks_survives_csv(spark, tmp_path, kind):
+    rows = [
+        ("09", ' two\n"lines", \\ ', "Ann"),
+        ("08", "ends in a break\n", "Bo"),
+        ("07", None, "Cy"),
+        ("06", ",\n\nthree", "and\none more"),
+    ]
+    books = frame(spark, "ISBN string, Book-Title string, Book-Author string", rows)
+    write_csv(books.coalesce(1), str(tmp_path / "books"))
+    expected = [(book_seq, *row) for book_seq, row in enumerate(rows, 1)]
+    assert_rows(read_table(spark, f"{kind}:{tmp_path}/books", BOOKS), expected)
 
 
 def test_files_of_mixed_layouts_are_read_as_one_table(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("User-ID,ISBN,Book-Rating\n1,01,5\n2,02,five\n")
-    (tmp_path / "b.csv").write_text('"Book-Rating",Note,ISBN,User-ID\n7.5,"x, y",03,NULL\n')
+    (tmp_path / "b.csv").write_text('"Book-Rating",Note,ISBN,User-ID\n1,"cut short\n7.5,"x, y",03,NULL\n')
     assert_rows(read_table(spark, str(tmp_path), RATINGS), [(1, "01", 5.0, None), (None, "03", 7.5, "x, y")])
-    assert "1 damaged lines" in caplog.text
+    assert "2 damaged lines" in caplog.text
     (tmp_path / "c.csv").write_text("User-ID,ISBN\n1,01\n")
     with pytest.raises(MissingColumnError, match=r"c\.csv in .* has no column Book-Rating"):
         read_table(spark, str(tmp_path), RATINGS)

@@ -85,6 +85,21 @@ def test_title_totals_carry_on(rig):
     assert_rows(result, [("Beta", 2, 2.0), ("Gamma", 0, None)])
 
 
+def test_a_running_job_keeps_its_table_current(rig):
+    (rig.folder / "feed").mkdir()
+    job = TitleStats(rig.feed, rig.output, rig.books, rig.readers)
+    running = job.start(every="100 milliseconds")
+    try:
+        for number, (rating, mean) in enumerate([(4, 4.0), (8, 6.0)], 1):
+            frame(rig.spark, RATING_FEED, [event(number, 1, BETA, rating)]).write.mode("append").parquet(rig.feed.path)
+            # Twice, since a look at the folder that began before the file came also ends the wait.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert_rows(job.result(), [("Beta", number, mean)])
+    finally:
+        running.stop()
+
+
 def test_a_leader_stays_until_it_is_overtaken(rig):
     first = [event(1, 1, BETA, 4), event(2, 1, GAMMA, 4), event(3, 3, RARE, 4)]
     result = rig.run_with_a_crash(
