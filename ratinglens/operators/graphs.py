@@ -25,9 +25,9 @@ def components(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of node ids, in either direction.
     """
-    stars = _stars(edges.toDF("source", "target"))
-    sizes = stars.groupBy("target").agg((F.count("*") + 1).alias("component_size"))
-    members = skew_join(stars, sizes, "target").unionByName(sizes.withColumn("source", F.col("target")))
+    rays = stars(edges)
+    sizes = rays.groupBy("target").agg((F.count("*") + 1).alias("component_size"))
+    members = skew_join(rays, sizes, "target").unionByName(sizes.withColumn("source", F.col("target")))
     return nodes.join(members.withColumnRenamed("source", node_id), node_id, "left").select(
         *nodes.columns,
         F.coalesce("target", node_id).alias("component"),
@@ -35,13 +35,13 @@ def components(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFrame:
     )
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire the edges until every node points straight at the lowest node of its component.
+def stars(edges: DataFrame) -> DataFrame:
+    """``source, target``: the edges, rewired until every node points at the lowest node of its component.
 
     The two star steps (Kiveris et al., SoCC 2014) need only logarithmically many passes on a chain.
     Between them, each task resolves the part of the graph that it happens to hold.
     """
-    state = LoopState(edges.sparkSession)
+    state, edges = LoopState(edges.sparkSession), edges.toDF("source", "target")
     while True:
         # A full order, so that a task that runs again sees the same batches.
         near = _downhill(edges).distinct().sortWithinPartitions("target", "source")

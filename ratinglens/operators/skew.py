@@ -56,9 +56,10 @@ class HotKeys:
         """Put each row in one part of its key.
 
         The choice must be the same when a lost task runs again. So it ignores fractions, whose last
-        digits can vary, and spreads identical rows by their partition instead of by chance.
+        digits can vary, and maps, whose order can. It spreads identical rows by their partition instead
+        of by chance.
         """
-        exact = [name for name, data_type in rows.dtypes if not re.search("double|float", data_type)]
+        exact = [name for name, data_type in rows.dtypes if not re.search("double|float|map<|variant", data_type)]
         return self._salted(rows, F.pmod(F.xxhash64(*exact, F.spark_partition_id()), "_parts"))
 
     def repeat(self, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ RDD it also has a known size and separate columns, so later joins and scans are
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,15 +77,19 @@ def materialize_numeric(rows: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """The table that a loop carries from one pass to the next; only the newest one is kept."""
+    """The table that a loop carries from one pass to the next; only the newest one is kept.
+
+    It belongs to the scope in which the state is created, so each pass may have a scope of its own.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
+        self._context = copy_context()
         self._folder: TemporaryFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Write the next state and return it. The one before it can no longer be read."""
-        folder = scratch_folder(self._spark)
+        folder = self._context.run(scratch_folder, self._spark)
         rows.write.mode("append").parquet(folder.path)
         if self._folder:
             self._folder.remove()
