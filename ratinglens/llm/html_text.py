@@ -23,33 +23,32 @@ _DECLARED_WEIGHT = 10.0
 
 
 def extract_articles(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``page_id, url, text`` for every row of ``page_id, url, html``, repeated rows and null ids included."""
-    return pages.select("page_id", "url", article_text("html", threshold).alias("text"))
-
-
-def article_text(html: str | Column, threshold: float = THRESHOLD) -> Column:
-    """The content blocks of a whole page, in page order, one per line.
-
-    Character references are decoded, and white space inside a block becomes one space. A ``<br>`` ends
-    a block. Scripts, styles, forms and hidden text never count, nor does what the page names as a menu,
-    header, footer, sidebar, notice, advert or comment. The text is empty if the page is null or has
-    nothing else. ``threshold`` is the share of the best path's score that content must reach.
+    """``page_id, url, text`` for every row of ``page_id, url, html``, repeated rows and null ids included.
+
+    The text holds the content blocks of the whole page, in page order, one per line. Character
+    references are decoded, and white space inside a block becomes one space. A ``<br>`` ends a block.
+    Scripts, styles, forms and hidden text never count, nor does what the page names as a menu, header,
+    footer, sidebar, notice, advert or comment. The text is empty if the page is null or has nothing
+    else. ``threshold`` is the share of the best path's score that content must reach, so paths that tie
+    stay together.
     """
-    page = per_text(parse_page, PAGE_TYPE, html)
+    parsed = pages.select("page_id", "url", per_text(parse_page, PAGE_TYPE, "html").alias("page"))
+    blocks = bind(F.transform("page.paths", _score), lambda scores: _content(scores, threshold))
+    return parsed.select("page_id", "url", F.array_join(blocks["text"], "\n").alias("text"))
 
-    def content(scores: Column) -> Column:
-        def blocks_from(least: Column) -> Column:
-            return F.filter(page["blocks"], lambda block: (scores[block["path"]] >= least) & (scores[block["path"]] > 0))
 
-        return bind(threshold * F.array_max(scores), blocks_from)
+def _content(scores: Column, threshold: float) -> Column:
+    def blocks_from(least: Column) -> Column:
+        return F.filter("page.blocks", lambda block: (scores[block["path"]] >= least) & (scores[block["path"]] > 0))
 
-    return F.array_join(bind(F.transform(page["paths"], _score), content)["text"], "\n")
+    return bind(threshold * F.array_max(scores), blocks_from)
 
 
 def _score(path: Column) -> Column:
     """The geometric mean of smoothed text, punctuation and their ratios per block; 0 for a path of links."""
     blocks, chars, marks = (
-        _OWN_SHARE * path["own"][total] + (1 - _OWN_SHARE) * path["near"][total] for total in ("blocks", "chars", "marks")
+        _OWN_SHARE * path["own"][total] + (1 - _OWN_SHARE) * path["near"][total]
+        for total in ("blocks", "chars", "marks")
     )
     fused = F.pow(chars * (chars / blocks) * (1 + marks) * (1 + marks / blocks), 0.25)
     weight = F.when(path["link_chars"] > 2 * path["own"]["chars"], 0.0).when(path["in_article"], _DECLARED_WEIGHT)
