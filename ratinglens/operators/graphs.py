@@ -19,13 +19,16 @@ from ratinglens.sources.scratch import LoopState, iterate, materialize
 # The chance that a walk goes on instead of starting afresh.
 DAMPING = 0.85
 
+# The edges that one task connects at once.
+EDGES_AT_ONCE = 1_000_000
 
-def components(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFrame:
+
+def components(nodes: DataFrame, node_id: str, edges: DataFrame, at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """``nodes`` with ``component``, the lowest id connected to each, and ``component_size``.
 
     ``edges`` has two columns of node ids, in either direction.
     """
-    rays = stars(edges)
+    rays = stars(edges, at_once)
     sizes = rays.groupBy("target").agg((F.count("*") + 1).alias("component_size"))
     members = skew_join(rays, sizes, "target").unionByName(sizes.withColumn("source", F.col("target")))
     return nodes.join(members.withColumnRenamed("source", node_id), node_id, "left").select(
@@ -35,20 +38,22 @@ def components(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFrame:
     )
 
 
-def stars(edges: DataFrame) -> DataFrame:
+def stars(edges: DataFrame, at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """``source, target``: the edges, rewired until every node points at the lowest node of its component.
 
     The two star steps (Kiveris et al., SoCC 2014) need only logarithmically many passes on a chain.
-    Between them, each task resolves the part of the graph that it happens to hold.
+    Between them, each task resolves the part of the graph that it happens to hold, of about ``at_once``
+    edges. It reads them from a stored table, so a task that runs again holds the same part.
     """
-    state, edges = LoopState(edges.sparkSession), edges.toDF("source", "target")
+    distinct, resolved, lifted = (LoopState(edges.sparkSession) for _ in range(3))
     while True:
-        # A full order, so that a task that runs again sees the same batches.
-        near = _downhill(edges).distinct().sortWithinPartitions("target", "source")
-        edges = state.advance(near.mapInArrow(_local_stars(), "source bigint, target bigint").distinct())
-        if _are_stars(edges):
+        edges = distinct.advance(_downhill(edges.toDF("source", "target")).distinct())
+        n_parts = edges.count() // at_once + 1
+        local = edges.coalesce(n_parts).mapInArrow(_local_stars(at_once), "source bigint, target bigint")
+        edges = resolved.advance(local)
+        if n_parts == 1 or _are_stars(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        edges = _small_star(lifted.advance(_large_star(edges)))
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
@@ -56,10 +61,13 @@ def _downhill(edges: DataFrame) -> DataFrame:
     return edges.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target"))
 
 
-def _local_stars() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _local_stars(at_once: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def point_at_lowest(batches):
-        for batch in batches:
-            nodes, roots = lowest_connected(*(column.to_numpy() for column in batch.columns))
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < at_once and (batch := next(batches, None)) is not None:
+                held.append(batch)
+            nodes, roots = lowest_connected(*(column.to_numpy() for column in pa.Table.from_batches(held).columns))
             yield pa.record_batch({"source": nodes[nodes != roots], "target": roots[nodes != roots]})
 
     return point_at_lowest

@@ -62,7 +62,7 @@ def test_components_follow_long_chains_across_tasks(spark):
     chain = random.Random(1).sample(range(100, 220), 120)
     edges = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(300, 340)), (7, 7), (300, 500)]
     nodes = frame(session, "node bigint", [(node,) for node in (*chain, *range(300, 340), 500, 7, 8)])
-    found = graphs.components(nodes, "node", frame(session, "one bigint, other bigint", edges))
+    found = graphs.components(nodes, "node", frame(session, "one bigint, other bigint", edges), at_once=16)
     expected = [*((node, 100, 120) for node in chain), *((node, 300, 41) for node in (*range(300, 340), 500))]
     assert_rows(found, [*expected, (7, 7, 1), (8, 8, 1)])
 
