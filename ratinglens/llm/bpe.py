@@ -8,8 +8,9 @@ are the same as if one task had encoded it whole.
 
 import base64
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -46,24 +47,33 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, overlap: int = 256) -> DataFrame:
     """``doc_id, ids`` for every row of ``doc_id, text``, repeated rows and null ids included.
 
     A null or empty text has no ids, and no string is a special token. The sizes of chunks and
-    overlaps never change the result. A text that fits one chunk has no seam, and so is not shuffled.
+    overlaps never change the result. A piece between two seams is encoded where its chunk lies, and
+    what follows the last seam where the ids are gathered. So a text of one chunk is not shuffled.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")
-    one_chunk = F.length(F.coalesce("text", F.lit(""))) <= chunk_chars + overlap
-    short = docs.where(one_chunk).select("doc_id", _piece_ids(whole_text(), vocabulary).alias("ids"))
-
+    one_chunk = F.coalesce(F.octet_length("text"), F.lit(0)) <= chunk_chars + overlap
     chunks = _chunks(docs.where(~one_chunk), chunk_chars, overlap)
-    pieces = _stitched(chunks.withColumn("edges", _edges(vocabulary.pattern, chunk_chars, overlap)), chunk_chars)
-    encoded = pieces.withColumn("ids", _piece_ids(F.col("piece"), vocabulary))
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "ids")))
-    long = encoded.groupBy("doc", "copies").agg(F.flatten(in_order["ids"]).alias("ids"))
-    each_copy = F.explode(F.array_repeat("doc.id", F.col("copies").cast("int")))
-    return short.unionByName(long.select(each_copy.alias("doc_id"), "ids"))
+    edges = chunks.select("doc", "chunk_no", _edges(vocabulary.pattern, chunk_chars, overlap).alias("edges"))
+    stitched = chunks.join(_seams(edges, chunk_chars, overlap).hint("shuffle_hash"), ["doc", "chunk_no"])
+
+    piece, closed, nothing = F.substring("chunk", F.col("start") + 1, F.col("length")), F.col("closed"), F.lit("")
+    ids_of = _encoder(vocabulary)
+    parts = stitched.withColumns(
+        {"ids": ids_of(F.when(closed, piece).otherwise(nothing)), "rest": F.when(closed, nothing).otherwise(piece)}
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "ids", "rest"))).alias("parts")
+    gathered = parts.groupBy("doc", "copies").agg(in_order).select(
+        F.explode(F.array_repeat("doc.id", F.col("copies").cast("int"))).alias("doc_id"),
+        F.flatten("parts.ids").alias("ids"),
+        F.array_join("parts.rest", "").alias("rest"),
+    )
+    seamless = docs.where(one_chunk).select("doc_id", F.array().cast("array<int>"), whole_text())
+    return gathered.union(seamless).select("doc_id", F.concat("ids", ids_of("rest")).alias("ids"))
 
 
 def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
@@ -97,7 +107,7 @@ def _chunks(docs: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
         return [text[start : start + chunk_chars + overlap] for start in starts]
 
     chunks = docs.select(document_key(), F.posexplode(per_text(cut, "array<string>")).alias("chunk_no", "chunk"))
-    return chunks.groupBy("doc", "chunk_no", "chunk").agg(F.count("*").alias("copies"))
+    return chunks.repartition("doc", "chunk_no").groupBy("doc", "chunk_no", "chunk").agg(F.count("*").alias("copies"))
 
 
 def _edges(pattern: str, chunk_chars: int, overlap: int) -> Column:
@@ -123,44 +133,38 @@ def _can_cut(chunk: str, at: int) -> bool:
     return not chunk[at - 1].isspace() and all(unicodedata.category(char) != "Cn" for char in around)
 
 
-def _stitched(chunks: DataFrame, chunk_chars: int) -> DataFrame:
-    """``doc, copies, piece_no, piece``: the text between one seam and the next.
+def _seams(edges: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
+    """The ``start`` and ``length`` of each chunk's own text, and whether a seam has ``closed`` it.
 
     Where one pre-token covers a whole overlap, nothing proves the later chunks to be in step with the
-    first, so they all join the piece before them.
+    first, so the text has no seams from there on.
     """
     in_order = Window.partitionBy("doc").orderBy("chunk_no")
     common = F.array_min(F.array_intersect(F.lag("edges.tail").over(in_order), "edges.head"))
-    seamed = chunks.withColumn("seam", F.when(F.col("chunk_no") == 0, 0).otherwise(common))
+    seamed = edges.withColumn("seam", F.when(F.col("chunk_no") == 0, 0).otherwise(common))
     proven = seamed.withColumn("seam", F.when(F.bool_and(F.col("seam").isNotNull()).over(in_order), F.col("seam")))
     start = F.coalesce("seam", F.lit(0))
-    end = F.coalesce(chunk_chars + F.lead(start).over(in_order), F.length("chunk"))
-    parts = proven.select(
-        "doc",
-        "copies",
-        F.count("seam").over(in_order).alias("piece_no"),
-        F.struct("chunk_no", F.substring("chunk", start + 1, end - start).alias("text")).alias("part"),
-    )
-    pieces = parts.repartition("doc", "piece_no").groupBy("doc", "copies", "piece_no")
-    return pieces.agg(F.array_join(F.sort_array(F.collect_list("part"))["text"], "").alias("piece"))
+    end = chunk_chars + F.lead(start, 1, overlap).over(in_order)
+    closed = F.lead("seam").over(in_order).isNotNull()
+    return proven.select("doc", "chunk_no", start.alias("start"), (end - start).alias("length"), closed.alias("closed"))
 
 
-def _piece_ids(piece: Column, vocabulary: Vocabulary) -> Column:
+def _encoder(vocabulary: Vocabulary) -> Callable[[str | Column], Column]:
+    """A function from a piece of text to its ids."""
     ranks, pattern = vocabulary.ranks, vocabulary.pattern
 
     def merge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitting, unsplit = (
-            tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
-            for split in (pattern, "(?s).+")
-        )
+        @cache
+        def merger(split: str) -> tiktoken.Encoding:
+            return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
         def ids(text: str) -> np.ndarray:
-            if len(text) <= _LONGEST_RUN:
-                return splitting.encode_to_numpy(text).view(np.int32)
-            merged = (unsplit.encode_to_numpy(match[0]).tobytes() for match in regex.finditer(pattern, text))
+            if 0 < len(text) <= _LONGEST_RUN:
+                return merger(pattern).encode_to_numpy(text).view(np.int32)
+            merged = (merger("(?s).+").encode_to_numpy(match[0]).tobytes() for match in regex.finditer(pattern, text))
             return np.frombuffer(b"".join(merged), np.int32)
 
         for pieces in batches:
             yield pa.array([ids(text.as_py()) for text in pieces], pa.list_(pa.int32()))
 
-    return F.arrow_udf(merge, "array<int>")(piece)
+    return F.arrow_udf(merge, "array<int>")

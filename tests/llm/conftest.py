@@ -1,0 +1,18 @@
+"""Fixtures for the tests of the training-data operators."""
+
+import pytest
+
+from ratinglens.sources.scratch import LoopState
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plan of every scratch table that is written during a test."""
+    plans, advance = [], LoopState.advance
+
+    def record(state, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return advance(state, rows)
+
+    monkeypatch.setattr(LoopState, "advance", record)
+    return plans
