@@ -1,32 +1,29 @@
 """Find benchmark items inside documents, with DataFrame functions alone.
 
-Windows about the size of the items slide over every whole text, and each gets a SimHash. Multi-index
-hashing (Norouzi, Punjani and Fleet, CVPR 2012) finds every item window within a Hamming radius of it:
-the bits are cut into blocks so that one block differs in at most one bit, and the items are indexed
-under each block and all its one-bit changes. The text around a hit is then compared with the whole
-item by exact weighted-shingle similarity. Only that passage is ever shuffled.
+Windows about the size of the items slide over every whole text, and each gets a SimHash. Hamming
+blocks find every item window within a radius of it. The passage around a hit is then compared with
+the whole item by exact weighted-shingle similarity. Only that passage is ever shuffled.
 """
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.llm.documents import bind, document_key, with_findings
+from ratinglens.llm.documents import document_key, with_findings
+from ratinglens.llm.hamming_windows import with_simhashes, within_radius
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import materialize
 
-# Window sizes in words. All are even, so the vote among a window's word pairs cannot tie.
-WINDOW_SIZES = (2, 4, 6, 8, 12, 16, 24, 32, 48, 64)
+# Window sizes in words. All are odd, so a window's vote cannot tie. A longer item is covered by many windows.
+WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 17, 23, 31, 41)
 
-# A window moves on by this share of its size.
-_STEPS_PER_WINDOW = 4
+# Items are indexed at every offset, so a document's windows can be this many words apart.
+_LONGEST_STRIDE = 4
 
 # Runs of letters and digits. Kana and Han have no spaces, so there each character is a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
 
@@ -34,23 +31,18 @@ _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 class LeakSearch:
     """What counts as a leak, and how it is searched for.
 
-    The similarity is the share of an item's shingles that a passage holds, where each distinct shingle
-    of ``shingle_words`` words weighs as much as it has characters. ``radius`` is the number of bits in
-    which windows may differ; a lower one is quicker for a large benchmark. The index is broadcast in
-    slices of about ``slice_rows`` rows of four numbers, and the documents are scanned once per slice.
+    The similarity is the weighted share of an item's shingles that a passage holds. A shingle has
+    ``shingle_words`` words and weighs its characters divided by the items that have it, so a prompt that
+    many items share proves little. ``radius`` is the number of bits in which windows may differ; a lower
+    one is quicker for a large benchmark. The index is broadcast in slices of about ``slice_rows`` rows
+    of five numbers, and the documents are scanned once per slice.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    radius: int = 11
+    radius: int = 7
     slice_rows: int = 2_000_000
 
-    @property
-    def blocks(self) -> list[range]:
-        """The bit positions of each Hamming block."""
-        n_blocks = max(self.radius // 2 + 1, 2)
-        return [range(64 * block // n_blocks, 64 * (block + 1) // n_blocks) for block in range(n_blocks)]
-
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """``doc_id, contaminated, n_items, item_id, similarity`` for every row of ``doc_id, text``.
@@ -59,17 +51,17 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSear
     ``item_id`` and ``similarity`` describe the closest, with ties going to the lower id. A clean
     document has no item and a similarity of 0.
 
-    Case, punctuation and spacing are ignored. A word-for-word copy is always found, and an edited one
-    whenever one of its windows stays within the radius. Null and empty texts hold nothing, and an item
-    with fewer words than a shingle is in nothing. Items with the same words count once, under their
-    lowest id. Repeated rows each get their result.
+    Case, punctuation and spacing are ignored. An unbroken stretch with the threshold's share of an
+    item's shingles is always examined, and an edited copy whenever one of its windows stays within the
+    radius. Null and empty texts hold nothing, and an item with fewer words than a shingle is in nothing.
+    Items with the same words count once, under their lowest id. Repeated rows each get their result.
     """
-    closest = F.min(F.struct((-F.col("similarity")).alias("negated"), "item_id"))
-    found = _leaks(docs, benchmark, search).groupBy("doc").agg(F.count("*").alias("n_items"), closest.alias("closest"))
+    closest = F.min(F.struct((-F.col("similarity")).alias("negated"), "item_id")).alias("closest")
+    found = _leaks(docs, benchmark, search).groupBy("doc").agg(F.size(F.collect_set("item")).alias("n_items"), closest)
     return skew_join(docs.select(document_key()), materialize(found), "doc", "left").select(
         F.col("doc.id").alias("doc_id"),
         F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
         "closest.item_id",
         F.coalesce(-F.col("closest.negated"), F.lit(0.0)).alias("similarity"),
     )
@@ -81,125 +73,70 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return with_findings(docs, contaminated, "left_anti").select("row.*")
 
 
-def with_simhash(windows: DataFrame, largest: int) -> DataFrame:
-    """Replace ``hashes``, an odd number of at most ``largest`` of them, by their majority, ``simhash``.
-
-    A tree of full adders counts all 64 bit positions at once. It takes about five operations per hash
-    and stays in generated code, where a loop over the bits would be interpreted.
-    """
-    n_votes = 2 ** largest.bit_length() - 1
-    carried = [name for name in windows.columns if name != "hashes"]
-    # Empty seats are filled in pairs that vote against each other.
-    abstentions = F.lit([0, -1] * (n_votes // 2)).cast("array<bigint>")
-    windows = windows.withColumn("hashes", F.concat("hashes", abstentions))
-    # digits[k] lists the terms whose bits are worth 2 ** k votes.
-    digits = [[f"coalesce(hashes[{seat}], 0)" for seat in range(n_votes)]] + [[] for _ in range(largest.bit_length() - 1)]
-    while not digits[-1]:
-        terms = [[] for _ in digits]
-        for worth, waiting in enumerate(digits[:-1]):
-            for a, b, c in zip(waiting[::3], waiting[1::3], waiting[2::3]):
-                terms[worth].append(f"{a} ^ {b} ^ {c}")
-                terms[worth + 1].append(f"({a} & {b}) | (({a} ^ {b}) & {c})")
-            terms[worth] += waiting[len(waiting) // 3 * 3 :]
-        digits = [[f"digit_{worth}_{index}" for index in range(len(same))] for worth, same in enumerate(terms)]
-        named = [f"{term} AS {name}" for same, names in zip(terms, digits) for term, name in zip(same, names)]
-        windows = windows.selectExpr(*carried, *named)
-    return windows.selectExpr(*carried, f"{digits[-1][0]} AS simhash")
-
-
-def within_radius(probes: DataFrame, indexed: DataFrame, search: LeakSearch) -> list[DataFrame]:
-    """Join each row's ``simhash`` to every row of a stored table whose ``item_simhash`` is within the radius.
-
-    There is one result for each slice of the index, and a pair comes once for each block that finds it.
-    """
-    keys = _block_keys("item_simhash", search.blocks)
-    changed = [key.bitwiseXOR(F.lit(1 << bit)) for key, block in zip(keys, search.blocks) for bit in range(len(block))]
-    n_slices = max(math.ceil(indexed.count() * len(keys + changed) / search.slice_rows), 1)
-    probes = probes.withColumn("block_key", F.explode(F.array(*_block_keys("simhash", search.blocks))))
-    close = F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash"))) <= search.radius
-
-    def hits(slice_no: int) -> DataFrame:
-        part = indexed.where(F.pmod(F.xxhash64(*indexed.columns), F.lit(n_slices)) == slice_no)
-        index = part.withColumn("block_key", F.explode(F.array(*keys, *changed)))
-        return probes.join(F.broadcast(index), "block_key").where(close).drop("block_key")
-
-    return [hits(slice_no) for slice_no in range(n_slices)]
-
-
-def _block_keys(simhash: str, blocks: Sequence[range]) -> list[Column]:
-    """Each block's bits, with its number above them."""
-    width = max(map(len, blocks))
-    return [
-        F.shiftrightunsigned(simhash, block.start).bitwiseAND(F.lit(2 ** len(block) - 1)) + F.lit(number << width)
-        for number, block in enumerate(blocks)
-    ]
+def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """``doc, item, item_id, similarity`` for each passage that holds an item."""
+    worded = benchmark.select("item_id", _words()).where(F.size("words") >= search.shingle_words)
+    distinct = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    items = materialize(distinct.withColumn("item", F.xxhash64("words")))
+    passages = materialize(_candidates(docs, items, search).distinct())
+    held = passages.select("doc", "item", "first_word", _shingle(search.shingle_words))
+    weighed = skew_join(held, materialize(_shares(items, search.shingle_words)), ["item", "shingle"])
+    similarity = F.round(F.sum("share"), 9).alias("similarity")
+    verified = weighed.groupBy("doc", "item", "item_id", "first_word").agg(similarity)
+    return verified.where(F.col("similarity") >= search.threshold).drop("first_word")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """``doc, item_id, similarity`` for each item that a document holds."""
-    items = materialize(_items(benchmark, search.shingle_words))
-    sizes = sorted(items.agg(F.collect_set("size")).first()[0]) or WINDOW_SIZES[:1]
-    indexed = materialize(_item_windows(items, sizes[-1]))
+def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """``doc, item, first_word, words``: the passage around each window that is close to one of an item's."""
+    n_words = F.size("words")
+    # The fewest consecutive words of an item that make a leak. Its windows must fit in them wherever they stand.
+    stretch = F.ceil((n_words - search.shingle_words + 1) * search.threshold - 1e-9) + search.shingle_words - 1
+    stretch = F.least(stretch, F.lit(WINDOW_SIZES[-1] + _LONGEST_STRIDE))
+    stretches = items.agg(F.collect_set(stretch)).first()[0] or [1]
+    stride = min(max(min(stretches) // 3, 1), _LONGEST_STRIDE)
+    sizes = sorted({max(size for size in WINDOW_SIZES if size + stride <= length + 1) for length in stretches})
+
+    own_size = F.array_max(F.filter(F.lit(sizes), lambda size: size + stride <= stretch + 1))
+    hashed = items.select("item", n_words.alias("item_words"), own_size.alias("size"), _hashes())
+    starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("size"))))
+    item_windows = with_simhashes(starts, sizes).where(F.col("size") == F.get(F.lit(sizes), "size_no")).drop("size")
+    indexed = materialize(item_windows.withColumnsRenamed({"start": "offset", "simhash": "item_simhash"}))
+
+    hashed = docs.select(document_key(), _words()).withColumn("hashes", _hashes())
+    starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), n_words, F.lit(stride))))
+    slices = within_radius(with_simhashes(starts, sizes), indexed, search.radius, search.slice_rows)
 
     # The passage is cut where the item would stand, with room for as many new words as it could take.
     room = F.ceil(F.col("item_words") * (1 - search.threshold)).cast("int")
     first = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("item_words") + 2 * room).alias("passage")
-    slices = within_radius(_document_windows(docs, sizes), indexed, search)
-    candidates = reduce(DataFrame.union, (hits.select("doc", "item", passage) for hits in slices))
+    passage = F.slice("words", first + 1, F.col("item_words") + 2 * room).alias("words")
+    # A short item cannot spare the shingles that a gap in its middle would cost, so its window must be unchanged.
+    spare = (F.col("item_words") - search.shingle_words + 1) * (1 - search.threshold + 1e-9)
+    possible = (spare >= search.shingle_words - 1) | (F.col("simhash") == F.col("item_simhash"))
+    passages = (hits.where(possible).select("doc", "item", first.alias("first_word"), passage) for hits in slices)
+    return reduce(DataFrame.union, passages)
+
 
-    wanted = items.select("item", "item_id", _shingles(F.col("words"), search.shingle_words).alias("shingles"))
-    paired = skew_join(materialize(candidates.distinct()), materialize(wanted), "item")
-    held = F.array_intersect("shingles", _shingles(F.col("passage"), search.shingle_words))
-    best = paired.groupBy("doc", "item", "item_id").agg(F.max(_weight(held) / _weight("shingles")).alias("similarity"))
-    return best.where(F.col("similarity") >= search.threshold).drop("item")
+def _shares(items: DataFrame, shingle_words: int) -> DataFrame:
+    """``item, item_id, shingle, share``: each shingle's part of its item's weight."""
+    shingles = items.select("item", "item_id", _shingle(shingle_words))
+    weights = shingles.groupBy("shingle").agg((F.length("shingle") / F.count("*")).alias("weight"))
+    weighed = skew_join(shingles, weights, "shingle").groupBy("item", "item_id")
+    listed = weighed.agg(F.sum("weight").alias("total"), F.collect_list(F.struct("shingle", "weight")).alias("parts"))
+    parts = listed.select("item", "item_id", "total", F.inline("parts"))
+    return parts.select("item", "item_id", "shingle", (F.col("weight") / F.col("total")).alias("share"))
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0).alias("words")
 
 
-def _pair_hashes() -> Column:
-    """The hash of each word with the next. Pairs keep the order of words, yet an edit changes only two."""
-    return F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1))).alias("pairs")
-
-
-def _shingles(words: Column, shingle_words: int) -> Column:
-    starts = F.slice(words, 1, F.greatest(F.size(words) - shingle_words + 1, F.lit(0)))
-    return F.array_distinct(F.transform(starts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, shingle_words))))
-
+def _hashes() -> Column:
+    return F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
 
-def _weight(shingles: str | Column) -> Column:
-    return F.aggregate(shingles, F.lit(0.0), lambda total, shingle: total + F.length(shingle))
 
-
-def _stride(size: int) -> int:
-    return max(size // _STEPS_PER_WINDOW, 1)
-
-
-def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """``item, item_id, words, size``. The size is the largest that has a window inside any copy of the item."""
-    n_words = F.size("words")
-    worded = benchmark.select("item_id", _words()).where(n_words >= max(shingle_words, WINDOW_SIZES[0]))
-    size = F.greatest(*(F.when(n_words >= size + _stride(size) - 1, size) for size in WINDOW_SIZES))
-    distinct = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    return distinct.select(F.xxhash64("words").alias("item"), "item_id", "words", size.alias("size"))
-
-
-def _item_windows(items: DataFrame, largest: int) -> DataFrame:
-    """``item, item_words, offset, item_simhash`` for the window at every offset of every item."""
-    hashed = items.select("item", "size", F.size("words").alias("item_words"), _pair_hashes())
-    windows = hashed.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("size"))))
-    hashes = F.slice("pairs", F.col("offset") + 1, F.col("size") - 1).alias("hashes")
-    printed = with_simhash(windows.select("item", "item_words", "offset", hashes), largest - 1)
-    return printed.withColumnRenamed("simhash", "item_simhash")
-
-
-def _document_windows(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """``doc, words, start, simhash`` for the windows of each size, a stride apart."""
-    ladder = F.array(*(F.struct(F.lit(size).alias("size"), F.lit(_stride(size)).alias("stride")) for size in sizes))
-    hashed = docs.select(document_key(), _words()).withColumn("pairs", _pair_hashes())
-    sized = hashed.select("*", F.inline(ladder)).where(F.col("size") <= F.size("words"))
-    windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"), "stride")))
-    hashes = F.slice("pairs", F.col("start") + 1, F.col("size") - 1).alias("hashes")
-    return with_simhash(windows.select("doc", "words", "start", hashes), sizes[-1] - 1)
+def _shingle(shingle_words: int) -> Column:
+    """A row for each distinct shingle of ``words``."""
+    starts = F.slice("words", 1, F.greatest(F.size("words") - shingle_words + 1, F.lit(0)))
+    shingles = F.transform(starts, lambda _, at: F.concat_ws(" ", F.slice("words", at + 1, shingle_words)))
+    return F.explode(F.array_distinct(shingles)).alias("shingle")
