@@ -9,7 +9,7 @@ from ratinglens.sources.scratch import materialize
 
 
 def lowest_in_class(nodes: DataFrame, node: str, value: str, links: DataFrame) -> DataFrame:
-    """A stored table of each ``node`` id and ``lowest``, the lowest ``value`` that links lead to from it.
+    """Each ``node`` id and ``lowest``, the lowest ``value`` that links lead to from it.
 
     ``nodes`` is a stored table with one row per id, and ``links`` has two columns of ids.
     """
@@ -17,7 +17,7 @@ def lowest_in_class(nodes: DataFrame, node: str, value: str, links: DataFrame) -
     rooted = materialize(nodes.join(roots, node, "left").select(node, value, F.coalesce("root", node).alias("root")))
     classes = rooted.groupBy("root").agg(F.min(value).alias("lowest"), F.count("*").alias("size"))
     shared = materialize(classes.where(F.col("size") > 1))
-    return materialize(skew_join(rooted, shared, "root", "left").select(node, F.coalesce("lowest", value).alias("lowest")))
+    return skew_join(rooted, shared, "root", "left").select(node, F.coalesce("lowest", value).alias("lowest"))
 
 
 def tiles_of(rows: DataFrame, n_parts: Column) -> DataFrame:

@@ -35,6 +35,8 @@ _CLUMP_SHARE = 0.9
 # The search works in single precision, so it lets through pairs this far below the threshold.
 _SLACK = 1e-4
 
+_NODE_COLUMNS = ("node", "draw", "copies", "vector")
+
 
 @dataclass(frozen=True)
 class GraphIndex:
@@ -69,7 +71,8 @@ def search_links(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataF
     tiles = tiles_of(placed.join(united, ["region", "node"]), F.col("n_parts"))
 
     def search(key: tuple, tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by([("part", "ascending"), ("draw", "ascending")]), key[1:], threshold, index.beam)
+        in_order = tile.sort_by([("part", "ascending"), ("draw", "ascending")])
+        return _search_tile(in_order, key[1:], threshold, index.beam)
 
     searched = tiles.groupBy("region", "low_part", "high_part")
     return materialize(searched.applyInArrow(search, "node bigint, n_links bigint, root bigint"))
@@ -77,7 +80,7 @@ def search_links(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataF
 
 def _regions(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     """Each node in each of its regions, with its ``part`` of ``n_parts``, and its ``earlier`` regions."""
-    members = nodes.withColumnRenamed("space", "region").withColumn("parent_size", F.lit(math.inf))
+    members = nodes.select(*_NODE_COLUMNS, F.col("space").alias("region"), F.lit(math.inf).alias("parent_size"))
     divisible = (F.col("size") > index.region_size) & (F.col("size") <= _CLUMP_SHARE * F.col("parent_size"))
     levels = []
     while True:
@@ -90,7 +93,8 @@ def _regions(nodes: DataFrame, threshold: float, index: GraphIndex) -> DataFrame
     n_parts = F.ceil(F.col("size") / index.region_size)
     before = Window.partitionBy("node").orderBy("region").rowsBetween(Window.unboundedPreceding, -1)
     return reduce(DataFrame.unionByName, levels).select(
-        *("region", "node", "draw", "copies", "vector"),
+        "region",
+        *_NODE_COLUMNS,
         n_parts.alias("n_parts"),
         F.pmod("draw", n_parts).alias("part"),
         F.collect_list("region").over(before).alias("earlier"),
@@ -126,7 +130,7 @@ def _divided(members: DataFrame, threshold: float, index: GraphIndex) -> DataFra
     blocks = members.withColumn("block", F.pmod("draw", n_blocks))
     paired = blocks.groupBy("region", "block").cogroup(per_block.groupBy("region", "block"))
     return paired.applyInArrow(assign, f"{blocks.schema.toDDL()}, branch bigint").select(
-        *("node", "draw", "copies", "vector"),
+        *_NODE_COLUMNS,
         F.xxhash64("region", "branch").alias("region"),
         F.col("size").cast("double").alias("parent_size"),
     )
@@ -138,8 +142,10 @@ def _shards(placed: DataFrame, threshold: float, index: GraphIndex) -> DataFrame
     def cluster(members: pa.Table) -> pa.Table:
         members = members.sort_by("draw")
         points = graphs.unit_rows(members["vector"])
-        wanted = 1 if len(points) <= index.shard_size else math.ceil(1.25 * index.overlap * len(points) / index.shard_size)
-        rows, clusters = graphs.memberships(points, graphs.cluster_centres(points, wanted, threshold), index.overlap, 2.0)
+        n_full = len(points) / index.shard_size
+        wanted = 1 if n_full <= 1 else math.ceil(1.25 * index.overlap * n_full)
+        centres = graphs.cluster_centres(points, wanted, threshold)
+        rows, clusters = graphs.memberships(points, centres, index.overlap, reach=2.0)
         order = np.lexsort([np.random.default_rng(len(rows)).random(len(rows)), clusters])
         n_pieces = -(-np.bincount(clusters) // index.shard_size)
         shards = clusters[order] + wanted * (np.arange(len(rows)) % n_pieces[clusters[order]])
@@ -157,7 +163,8 @@ def _adjacency_lists(shards: DataFrame, index: GraphIndex) -> DataFrame:
         ends = np.append(0, (chosen >= 0).sum(axis=1).cumsum())
         neighbours = pa.ListArray.from_arrays(ends, shard["node"].to_numpy()[chosen[chosen >= 0]])
         is_medoid = np.arange(len(points)) == graphs.medoid(points)
-        return pa.table({"region": shard["region"], "node": shard["node"], "neighbours": neighbours, "is_medoid": is_medoid})
+        columns = [shard["region"], shard["node"], neighbours, is_medoid]
+        return pa.table(columns, ["region", "node", "neighbours", "is_medoid"])
 
     schema = "region bigint, node bigint, neighbours array<bigint>, is_medoid boolean"
     return shards.groupBy("region", "part", "shard").applyInArrow(build, schema)
@@ -170,8 +177,8 @@ def _search_tile(tile: pa.Table, parts: tuple, threshold: float, beam: int) -> p
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     if len(indexed):
         graph, medoids = _graph(tile.take(indexed))
-        earlier = _padded(tile["earlier"])
-        for queries, hits in graphs.range_search(points[indexed], graph, medoids, points[asking], threshold - _SLACK, beam):
+        earlier, least = _padded(tile["earlier"]), threshold - _SLACK
+        for queries, hits in graphs.range_search(points[indexed], graph, medoids, points[asking], least, beam):
             left, right = asking[queries], indexed[hits]
             left, right = left[left < right], right[left < right]
             # A pair that shares several regions is counted in the first of them.

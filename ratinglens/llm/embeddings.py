@@ -55,8 +55,8 @@ def embedding_groups(
         raise RuntimeError(f"The index finds only {recall:.1%} of the links; use larger regions or a higher degree.")
 
     lowest = lowest_in_class(nodes, "node", "vec_id", found.select("node", "root"))
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    classes = nodes.join(lowest, "node").join(totals, "node", "left").select("digest", "lowest", n_links.alias("n_links"))
+    n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    classes = nodes.join(lowest, "node").join(totals, "node", "left").select("digest", "lowest", n_links)
     keyed = rows.select("vec_id", F.when(_comparable(), _digest()).alias("digest"))
     return skew_join(keyed, materialize(classes), "digest", "left").select(
         "vec_id",
