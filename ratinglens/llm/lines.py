@@ -36,7 +36,7 @@ def delete_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
     A line goes if it lies in a long enough run that also starts at an earlier place: in a document
     with a lower id, or further up in its own. Null ids come last, and rows with the same id and text
     are one document and fare alike. Lines are compared without the spaces, tabs and carriage returns
-    at their ends. Blank lines neither count nor break a run, and go only from inside one. A null
+    at their ends. Blank lines neither count nor break a run, and go with the line above them. A null
     text stays null, and a text that loses all its lines becomes empty. A column ``n_chars`` follows
     the text where that changes.
     """
@@ -60,7 +60,7 @@ def repeated_line_report(docs: DataFrame, least: RunLength = RunLength()) -> Dat
 
 def _cleaned(docs: DataFrame, least: RunLength) -> DataFrame:
     """``row``, the numbers of its ``deleted`` lines, and the ``text`` that is left."""
-    outlines = materialize(docs.select(document_key(), _outline().alias("lines")))
+    outlines = materialize(docs.select(document_key(), bind(F.split("text", "\n"), _outline).alias("lines")))
     distinct = outlines.distinct()
     runs = materialize(_extended(distinct.join(_matched_positions(outlines, least), "doc"), least))
     deleted = _later_copies(runs).select("doc", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
@@ -70,20 +70,23 @@ def _cleaned(docs: DataFrame, least: RunLength) -> DataFrame:
     return with_findings(docs, by_document, keys=outlines).select("row", "deleted", left.alias("text"))
 
 
-def _outline() -> Column:
-    """For each line that is not blank: its number, two independent hashes and its number of words."""
-    trimmed = F.transform(
-        F.split("text", "\n"), lambda line, no: F.struct(no.alias("no"), F.btrim(line, F.lit(" \t\r")).alias("text"))
-    )
-    return F.transform(
-        F.filter(trimmed, lambda line: line["text"] != ""),
-        lambda line: F.struct(
-            line["no"].alias("no"),
-            F.xxhash64(line["text"]).alias("hash"),
-            F.xxhash64(F.lit(1), line["text"]).alias("second_hash"),
-            F.regexp_count(line["text"], F.lit(r"\S+")).alias("words"),
-        ),
-    )
+def _outline(texts: Column) -> Column:
+    """For each line that is not blank: its number, that of the next, two independent hashes and its words."""
+    trimmed = F.transform(texts, lambda text, no: F.struct(no.alias("no"), F.btrim(text, F.lit(" \t\r")).alias("text")))
+
+    def described(filled: Column) -> Column:
+        return F.transform(
+            filled,
+            lambda line, index: F.struct(
+                line["no"].alias("no"),
+                F.coalesce(F.get(filled, index + 1)["no"], F.size(texts)).alias("next_no"),
+                F.xxhash64(line["text"]).alias("hash"),
+                F.xxhash64(F.lit(1), line["text"]).alias("second_hash"),
+                F.regexp_count(line["text"], F.lit(r"\S+")).alias("words"),
+            ),
+        )
+
+    return bind(F.filter(trimmed, lambda line: line["text"] != ""), described)
 
 
 def _window_minima(least: RunLength) -> Column:
@@ -116,23 +119,23 @@ def _extended(matched: DataFrame, least: RunLength) -> DataFrame:
     A longer match needs no row of its own, because the extensions of its fingerprints cover it.
     """
 
-    def starts(position: Column, index: Column) -> Column:
+    def extensions(position: Column, index: Column) -> Column:
+        def downwards(start: Column) -> Column:
+            ends = F.sequence(position, F.least(start + least.lines, F.size("lines")) - 1)
+            runs = F.transform(ends, lambda end: F.slice("lines", start + 1, end - start + 1))
+            return F.transform(F.filter(runs, least.reached_by), _summary)
+
         # A run that reaches up to the position before this one is an extension of that one.
-        after_previous = F.get("positions", index - 1) + 1
-        above = F.sequence(F.greatest(position - least.lines + 1, after_previous, F.lit(0)), position)
-        return F.transform(above, lambda start: F.struct(start.alias("start"), position.alias("position")))
-
-    start = F.col("start")
-    upwards = matched.select("doc", "lines", F.inline(F.flatten(F.transform("positions", starts))))
-    below = F.sequence("position", F.least(start + least.lines, F.size("lines")) - 1)
-    both_ways = upwards.select("doc", "lines", "start", F.explode(below).alias("end"))
-    runs = both_ways.select("doc", F.slice("lines", start + 1, F.col("end") - start + 1).alias("lines"))
-    return runs.where(least.reached_by(F.col("lines"))).select(
-        "doc",
-        F.element_at("lines", 1)["no"].alias("first_line"),
-        F.element_at("lines", -1)["no"].alias("last_line"),
-        F.struct(F.xxhash64("lines.hash").alias("hash"), F.xxhash64("lines.second_hash").alias("check")).alias("run"),
-    )
+        highest = F.greatest(position - least.lines + 1, F.get("positions", index - 1) + 1, F.lit(0))
+        return F.flatten(F.transform(F.sequence(highest, position), downwards))
+
+    return matched.select("doc", F.inline(F.flatten(F.transform("positions", extensions))))
+
+
+def _summary(run: Column) -> Column:
+    digest = F.struct(F.xxhash64(run["hash"]).alias("hash"), F.xxhash64(run["second_hash"]).alias("check"))
+    last_line = F.element_at(run, -1)["next_no"] - 1
+    return F.struct(run[0]["no"].alias("first_line"), last_line.alias("last_line"), digest.alias("run"))
 
 
 def _later_copies(runs: DataFrame) -> DataFrame:
