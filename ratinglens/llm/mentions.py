@@ -44,7 +44,10 @@ def mentions_in(text: str) -> list[tuple]:
     for start, end in (match.span() for match in _CANDIDATE.finditer(text)):
         if end - start >= _SHORTEST_CANDIDATE and 1 not in taken[start:end]:
             spans.append((None, start, end))
-    return [(kind, start, end, text[start:end], _shape(text[start:end]), *_context(text, start, end)) for kind, start, end in spans]
+    return [
+        (kind, start, end, text[start:end], _shape(text[start:end]), *_context(text, start, end))
+        for kind, start, end in spans
+    ]
 
 
 def _seeds(text: str) -> Iterator[tuple[str, int, int]]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.llm.documents import document_key, per_text
 from ratinglens.llm.mentions import KINDS, MENTIONS_TYPE, mentions_in
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import SkewedTable, skew_join
 from ratinglens.sources.scratch import LoopState, materialize
 
 
@@ -24,7 +24,7 @@ class Bootstrap:
 
     A pattern's confidence in a kind is the mean confidence of its distinct identifiers, where unknown
     ones, and ``doubt`` imagined ones, count as 0. It is trusted from ``confidence`` on. An identifier
-    is accepted if at least ``context_share`` of its distinct contexts show a trusted pattern, so a
+    is accepted if a trusted pattern shows in at least ``context_share`` of its distinct contexts, so a
     common token is not caught for straying into one.
     """
 
@@ -33,7 +33,9 @@ class Bootstrap:
     context_share: float = 0.25
 
 
-def find_personal_data(docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """``doc_id, spans`` for every row of ``doc_id, text``, repeated rows and null ids included.
 
     A span is ``kind, start, end, confidence, discovered``, in code points with the end exclusive.
@@ -60,8 +62,9 @@ def find_personal_data(docs: DataFrame, known: DataFrame | None = None, bootstra
         lambda mention: _span(mention["kind"], mention["start"], mention["end"], F.lit(1.0), discovered=False),
     )
     both = skew_join(found.select("doc", ruled.alias("ruled")), discovered, "doc", "left")
-    spans = F.sort_array(F.concat("ruled", F.coalesce("discovered", F.array())))
-    return both.select(F.col("doc.id").alias("doc_id"), F.transform(spans, lambda span: span.dropFields("rank")).alias("spans"))
+    in_order = F.sort_array(F.concat("ruled", F.coalesce("discovered", F.array())))
+    spans = F.transform(in_order, lambda span: span.dropFields("rank"))
+    return both.select(F.col("doc.id").alias("doc_id"), spans.alias("spans"))
 
 
 def _span(kind: Column, start: Column, end: Column, confidence: Column, discovered: bool) -> Column:
@@ -76,31 +79,39 @@ def _patterns() -> Column:
     return F.array(*(F.xxhash64(F.lit(number), *names) for number, names in enumerate(parts)))
 
 
+def _graph(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """An edge ``pattern, value``, with the pattern's ``n_values`` and whether it is ``typical`` of the value.
+
+    A pattern with too few identifiers to ever outweigh the doubt has no edges.
+    """
+    contexts = materialize(mentions.select("value", _patterns().alias("patterns")).distinct())
+    shown = contexts.select("value", F.explode("patterns").alias("pattern"))
+    edges = materialize(shown.groupBy("pattern", "value").agg(F.count("*").alias("n_shown")))
+    n_values = F.col("n_values")
+    patterns = edges.groupBy("pattern").agg(F.count("*").alias("n_values"))
+    promising = materialize(patterns.where(F.round(n_values / (n_values + bootstrap.doubt), 6) >= bootstrap.confidence))
+    values = contexts.groupBy("value").agg(F.count("*").alias("n_contexts"))
+    sized = skew_join(skew_join(edges, promising, "pattern"), values, "value", keys_like=edges)
+    typical = F.col("n_shown") >= bootstrap.context_share * F.col("n_contexts")
+    return sized.select("pattern", "value", "n_values", typical.alias("typical"))
+
+
 def _bootstrap(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """``value, kind, confidence`` for the seeds and all identifiers that they lead to.
 
     Confidence falls with every generation, which both limits drift and ends the loop.
     """
-    context = F.xxhash64("far_left", "left", "right").alias("context")
-    contexts = materialize(mentions.select("value", context, _patterns().alias("patterns")).distinct())
-    edges = contexts.select("value", "context", F.explode("patterns").alias("pattern"))
-    instances = materialize(edges.select("pattern", "value").distinct())
-    pattern_sizes = materialize(instances.groupBy("pattern").agg(F.count("*").alias("n_values")))
-    value_sizes = contexts.groupBy("value").agg(F.count("*").alias("n_contexts"))
+    graph = materialize(_graph(mentions, bootstrap))
+    by_value, by_pattern = SkewedTable(graph, "value"), SkewedTable(graph.where("typical"), "pattern")
+    confidence = F.round(F.sum("confidence") / (F.col("n_values") + bootstrap.doubt), 6).alias("confidence")
 
     state = LoopState(mentions.sparkSession)
     believed = state.advance(seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")))
     while True:
-        support = skew_join(instances, believed, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
-        confidence = F.round(F.col("support") / (F.col("n_values") + bootstrap.doubt), 6).alias("confidence")
-        scored = support.join(pattern_sizes, "pattern").select("pattern", "kind", confidence)
-        trusted = materialize(scored.where(F.col("confidence") >= bootstrap.confidence))
-
-        votes = skew_join(edges, trusted, "pattern").groupBy("value", "kind")
-        backed = votes.agg(F.max("confidence").alias("confidence"), F.count_distinct("context").alias("n_trusted"))
-        unseen = backed.join(believed, "value", "left_anti").join(value_sizes, "value")
-        accepted = unseen.where(F.col("n_trusted") >= bootstrap.context_share * F.col("n_contexts"))
-        new = materialize(accepted.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best")))
+        scored = by_value.join(believed).groupBy("pattern", "n_values", "kind").agg(confidence).drop("n_values")
+        votes = by_pattern.join(scored.where(F.col("confidence") >= bootstrap.confidence))
+        accepted = votes.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        new = materialize(accepted.join(believed, "value", "left_anti"))
         if new.isEmpty():
             return believed
         believed = state.advance(believed.unionByName(new.select("value", "best.*")))

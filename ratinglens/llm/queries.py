@@ -75,7 +75,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(ruled, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     def listed(spans: str | Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
 
     digest = F.sha2(listed(ruled), 256)
     return found.select("doc_id", *map(count, KINDS), digest.alias("base_sha256"), listed("spans").alias("spans"))
@@ -108,8 +109,8 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the held-out ones."""
-    score = toxicity_model(spark, data_dir).score()
-    scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    score = toxicity_model(spark, data_dir).score().alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
