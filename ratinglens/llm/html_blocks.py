@@ -25,14 +25,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _PUNCTUATION = ".,;:!?。、，！？"
 
 # Elements by what they do to the flow of text. Any other is inline.
-_CONTAINERS = frozenset("article section main div center header footer nav aside form dialog details".split())
+_CONTAINERS = frozenset("article section main div td center header footer nav aside form dialog details".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
-    "p pre blockquote address ul ol menu li dl dt dd table caption thead tbody tfoot tr td th figure figcaption "
+    "p pre blockquote address ul ol menu li dl dt dd table caption thead tbody tfoot tr th figure figcaption "
     "fieldset hgroup summary br hr".split()
 )
 _WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta source track wbr html head body".split())
 
+# Pages are laid out with these, so without a class each one is a step of its own in a path.
+_LAYOUT_TAGS = frozenset(["div", "tr", "td"])
+
 # The open elements that a start tag ends, where HTML lets the end tag be left out.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "a": {"a"}}
 _ENDS["tr"] = {"tr", "td", "th"}
@@ -54,6 +57,9 @@ _DEEPEST = 512
 # The share of a container's totals that reaches into the containers one step inside or outside it.
 _CARRY = 0.3
 
+# A layout element without a class is a container only if it holds this share of the text around it.
+_DOMINANT_SHARE = 0.6
+
 
 @dataclass(eq=False, slots=True)
 class _Path:
@@ -62,20 +68,27 @@ class _Path:
     tag: str = ""
     parent: "_Path | None" = None
     article: "_Path | None" = None
+    anonymous: bool = False
     children: dict = field(default_factory=dict)
     n_elements: int = 0
     link_chars: int = 0
     own: tuple = (0, 0, 0)
+    inside: tuple = (0, 0, 0)
     held: tuple = (0, 0, 0)
     below: tuple = (0, 0, 0)
 
     def container(self) -> "_Path":
         """The article around the path, or else the closest container that the page has only once."""
         path = self.article if self.article and self.article.tag == "article" else self
-        while path.parent and path is not self.article and not (path.tag in _CONTAINERS and path.n_elements == 1):
+        while path.parent and path is not self.article and not path.is_container():
             path = path.parent
         return path
 
+    def is_container(self) -> bool:
+        n_blocks, chars, _ = self.inside
+        dominates = n_blocks > 1 and chars >= _DOMINANT_SHARE * self.parent.inside[1]
+        return self.tag in _CONTAINERS and self.n_elements == 1 and (dominates or not self.anonymous)
+
 
 class _Element(NamedTuple):
     """An open element. ``aside`` names the tag or word that sets it apart from the article."""
@@ -95,6 +108,10 @@ def parse_page(html: str) -> tuple[list, list]:
         path.own = _plus(path.own, (1, len(text) - link_chars, sum(map(text.count, _PUNCTUATION))))
         path.link_chars += link_chars
         blocks.append((numbers.setdefault(path, len(numbers)), text))
+    for path in numbers:
+        outer = path
+        while outer:
+            outer.inside, outer = _plus(outer.inside, path.own), outer.parent
     for path in numbers:
         container, share = path.container(), 1.0
         container.held = _plus(container.held, path.own)
@@ -159,8 +176,9 @@ def _open(stack: list[_Element], tag: str, attribute_text: str) -> None:
     outer = stack[-1]
     path, is_main = outer.path, tag == "main" or attributes.get("role") == "main"
     if tag in _BLOCKS:
-        step = (tag, *_NAME_PART.findall(attributes.get("class") or attributes.get("id", "")))
-        path = path.children.get(step) or path.children.setdefault(step, _Path(tag, path, path.article))
+        anonymous = tag in _LAYOUT_TAGS and not attributes.get("class")
+        step = tag, len(path.children) if anonymous else attributes.get("class")
+        path = path.children.get(step) or path.children.setdefault(step, _Path(tag, path, path.article, anonymous))
         path.n_elements += 1
         path.article = path if is_main or tag == "article" else path.article
     is_headline = tag in _HEADINGS and outer.aside == "header" and path.article
@@ -171,9 +189,11 @@ def _open(stack: list[_Element], tag: str, attribute_text: str) -> None:
 def _aside(tag: str, attributes: dict[str, str]) -> str:
     if tag in _ASIDE_TAGS:
         return tag
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return "hidden"
-    for name in " ".join([attributes.get(key, "") for key in ("class", "id", "role")]).split() if tag not in _HEADINGS else ():
+    names = "" if tag in _HEADINGS else " ".join([attributes.get(key, "") for key in ("class", "id", "role")])
+    for name in names.split():
         for word in map(str.lower, _NAME_PART.findall(name)):
             if word in _DESCRIBING_WORDS:
                 break
