@@ -6,6 +6,7 @@ on texts that have the keyword as a word. ``~`` stands for an optional "version"
 a gap of up to six words. "licence" is read as "license" throughout.
 """
 
+import re
 from typing import NamedTuple
 
 # Phrases that are always reported, whatever else covers them.
@@ -354,7 +355,7 @@ def _rules(table: str, confidence: float, base: bool = False) -> list[Rule]:
     rules = []
     for label, keyword, pattern in (line.split(maxsplit=2) for line in table.strip().splitlines()):
         if not base:
-            pattern = pattern.replace("license", "licen[cs]e").replace("~", "(?:version |ver |v ?)?")
+            pattern = re.sub(r"\blicense", "licen[cs]e", pattern).replace("~", "(?:version |ver |v ?)?")
         rules.append(Rule(label, keyword, pattern.replace("_ ", r"(?:\S+ ){0,6}?"), confidence, base))
     return rules
 

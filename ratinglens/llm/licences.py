@@ -8,11 +8,12 @@ is not also read as version 3 of the plain one. Nothing is shuffled.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ratinglens.llm.documents import bind, whole_text
 from ratinglens.llm.licence_rules import DECOY, RULES, Rule
@@ -21,14 +22,9 @@ from ratinglens.llm.licence_rules import DECOY, RULES, Rule
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TO_WORDS = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
 
-_DETECTION = {
-    "label": pa.string(),
-    "first_word": pa.int64(),
-    "n_words": pa.int64(),
-    "confidence": pa.float64(),
-    "base": pa.bool_(),
-}
-_DETECTIONS_TYPE = "array<struct<label: string, first_word: bigint, n_words: bigint, confidence: double, base: boolean>>"
+_DETECTIONS = pa.list_(
+    pa.struct({"label": "string", "first_word": "int64", "n_words": "int64", "confidence": "float64", "base": "bool"})
+)
 
 
 def scan_licences(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -50,19 +46,19 @@ def scan_licences(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return gated.select("doc_id", F.col("n_words").cast("bigint"), detections.alias("detections"))
 
 
-def _matcher(rules: Sequence[Rule]):
+def _matcher(rules: Sequence[Rule]) -> Callable[..., Column]:
     gated_by = defaultdict(list)
     for priority, rule in enumerate(rules):
         gated_by[rule.keyword].append((priority, rule))
 
+    def detect(text: pa.Scalar, keywords: list[str]) -> list[tuple]:
+        gated = [rule for keyword in keywords for rule in gated_by[keyword]]
+        return list(_resolve(_matches(text.as_py(), gated))) if gated else []
+
     def match(texts: pa.Array, keywords: pa.Array) -> pa.Array:
-        detections = (
-            list(_resolve(_matches(text.as_py(), [gated for word in words for gated in gated_by[word]]))) if words else []
-            for text, words in zip(texts, keywords.to_pylist())
-        )
-        return pa.array(detections, pa.list_(pa.struct(_DETECTION)))
+        return pa.array(map(detect, texts, keywords.to_pylist()), _DETECTIONS)
 
-    return F.arrow_udf(match, _DETECTIONS_TYPE)
+    return F.arrow_udf(match, from_arrow_type(_DETECTIONS))
 
 
 def _matches(text: bytes, rules: Sequence[tuple[int, Rule]]) -> Iterator[tuple[int, int, Rule, int]]:
