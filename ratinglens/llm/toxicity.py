@@ -4,14 +4,15 @@ Abusive texts often name a group of people, so a plain classifier learns to reje
 Here every labelled sentence with an identity term is paired with the same sentence about another
 group, and any gap between their scores is penalised.
 
-The model is a logistic regression on the words and word stems that a text holds. Its weights are
-sparse and never negative, so neither does a long clean text add up to a toxic one, nor can padding
-hide abuse.
+The model is a logistic regression on the words and word stems that a text holds, and on the stems that
+several of its words share. Its weights are sparse and never negative, so neither does a long clean
+text add up to a toxic one, nor can padding hide abuse.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -51,14 +52,17 @@ class Training:
     max_examples: int = 50_000
     max_terms: int = 4_096
     fairness: float = 1.0
-    sparsity: float = 0.2
-    shrinkage: float = 0.01
+    sparsity: float = 0.1
+    shrinkage: float = 0.3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text without known terms, and what each term adds. A whole word ends in a space."""
+    """The log-odds of a text without known terms, and what each term adds.
+
+    A whole word ends in a space, and a stem that several words must share in an asterisk.
+    """
 
     bias: float
     weights: dict[str, float]
@@ -76,7 +80,8 @@ class ToxicityModel:
             numbered = _numbered(examples, terms).toArrow().sort_by("draw")
         sentences = pc.list_flatten(numbered["sentences"])
         swaps = _Matrix.of(pc.struct_field(sentences, "said")).minus(_Matrix.of(pc.struct_field(sentences, "swapped")))
-        *weights, bias = _descend(_Matrix.of(numbered["terms"]), numbered["toxic"].to_numpy(), swaps, len(terms), training)
+        texts, toxic = _Matrix.of(numbered["terms"]), numbered["toxic"].to_numpy()
+        *weights, bias = _descend(texts, toxic, swaps, len(terms), training)
         return cls(bias, {term: weight for term, weight in zip(terms, weights) if weight > 0})
 
     def score(self, text: str | Column = "text") -> Column:
@@ -94,27 +99,33 @@ def _words(text: str) -> set[str]:
     return set(WORD.findall(text.lower()))
 
 
-def _terms(words: Iterable[str]) -> set[str]:
-    whole = {f"{word} " for word in words}
-    return whole | {word[:length] for word in whole for length in _STEM_LENGTHS}
+def _stems(word: str) -> set[str]:
+    whole = f"{word} "
+    return {whole, *[whole[:length] for length in _STEM_LENGTHS]}
+
+
+def _terms(stems_of_words: Iterable[Iterable[str]]) -> list[str]:
+    counts = Counter(chain.from_iterable(stems_of_words))
+    return [*counts, *[f"{stem}*" for stem, n_words in counts.items() if n_words > 1]]
 
 
 class _TermLookup(dict):
-    """Remembers which of a model's terms each word has."""
+    """Remembers which of a model's stems each word has."""
 
     def __init__(self, terms: Sequence[str]):
         self._numbers = {term: number for number, term in enumerate(terms)}
-        self._openings = {term[: _STEM_LENGTHS[0]] for term in terms}
+        self._known = {term.removesuffix("*") for term in terms}
+        self._openings = {stem[: _STEM_LENGTHS[0]] for stem in self._known}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> tuple[str, ...]:
         if len(self) > _HELD_AT_ONCE:
             self.clear()
-        terms = _terms([word]) if f"{word} "[: _STEM_LENGTHS[0]] in self._openings else ()
-        self[word] = tuple([self._numbers[term] for term in terms if term in self._numbers])
+        self[word] = tuple(_stems(word) & self._known) if f"{word} "[: _STEM_LENGTHS[0]] in self._openings else ()
         return self[word]
 
     def numbers(self, words: Iterable[str]) -> list[int]:
-        return sorted(set().union(*filter(None, map(self.__getitem__, words))))
+        terms = _terms(filter(None, map(self.__getitem__, words)))
+        return sorted(self._numbers[term] for term in terms if term in self._numbers)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -133,8 +144,9 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     described = per_text(describe, "struct<words: string, sentences: array<struct<said: string, swapped: string>>>")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "toxic", described.alias("example"))
-    sketch = F.slice(F.sort_array(F.transform(F.split("example.words", " "), lambda word: F.xxhash64(word))), 1, _SKETCH_SIZE)
-    distinct = examples.groupBy("toxic", sketch).agg(F.min("draw").alias("draw"), F.min_by("example", "draw").alias("example"))
+    hashes = F.sort_array(F.transform(F.split("example.words", " "), lambda word: F.xxhash64(word)))
+    alike = examples.groupBy("toxic", F.slice(hashes, 1, _SKETCH_SIZE))
+    distinct = alike.agg(F.min("draw").alias("draw"), F.min_by("example", "draw").alias("example"))
     return distinct.select("draw", "toxic", "example.*")
 
 
@@ -152,7 +164,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
         for batch in batches:
             for words, toxic in zip(batch["words"], batch["toxic"]):
-                terms = _terms(words.as_py().split())
+                terms = _terms(map(_stems, words.as_py().split()))
                 texts.update(terms)
                 toxic_texts.update(terms if toxic.as_py() else ())
                 if len(texts) > _HELD_AT_ONCE:
@@ -190,9 +202,8 @@ def _numbered(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
             swaps = pa.array([changed(sentences.as_py()) for sentences in batch["sentences"]], changes)
             yield pa.record_batch({"draw": batch["draw"], "toxic": batch["toxic"], "terms": held, "sentences": swaps})
 
-    return examples.mapInArrow(
-        number, "draw bigint, toxic int, terms array<int>, sentences array<struct<said: array<int>, swapped: array<int>>>"
-    )
+    sentences_type = "array<struct<said: array<int>, swapped: array<int>>>"
+    return examples.mapInArrow(number, f"draw bigint, toxic int, terms array<int>, sentences {sentences_type}")
 
 
 class _Matrix(NamedTuple):
