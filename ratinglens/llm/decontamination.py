@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.llm.documents import document_key, with_findings
+from ratinglens.llm.documents import document_key, keyed_rows
 from ratinglens.llm.hamming_windows import with_simhashes, within_radius
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import materialize
@@ -70,7 +70,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSear
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows, with all their columns, that :func:`contamination_report` finds clean."""
     contaminated = materialize(_leaks(docs, benchmark, search).select("doc").distinct())
-    return with_findings(docs, contaminated, "left_anti").select("row.*")
+    return skew_join(keyed_rows(docs), contaminated, "doc", "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:

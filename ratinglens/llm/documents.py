@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import SkewedTable
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -29,14 +29,19 @@ def document_key() -> Column:
     ).alias("doc")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
-    """Join a stored table with one row per ``doc`` key to the documents.
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``doc, row``: each document's own columns in one struct, so that their names cannot clash with any other."""
+    return docs.select(document_key(), F.struct("*").alias("row"))
 
-    The documents' own columns are packed into the struct ``row``, so their names cannot clash with
-    any other. ``keys`` is a stored table with the key of every row, which saves a scan of the texts.
+
+def corpus_join(
+    left: DataFrame, right: DataFrame, on: str, how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Join two tables that both grow with the corpus: always by a shuffle, with the hot keys of ``left`` salted.
+
+    ``right`` has few rows per key. ``keys_like`` is a stored table that is cheaper to scan for those keys.
     """
-    rows = docs.select(document_key(), F.struct("*").alias("row"))
-    return skew_join(rows, findings, "doc", how, keys_like=keys)
+    return SkewedTable(left, on, keys_like).join(right, how, strategy="merge")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

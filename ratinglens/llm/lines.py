@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.llm.documents import bind, document_key, with_findings
+from ratinglens.llm.documents import bind, document_key, keyed_rows
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import materialize
 
@@ -67,7 +67,8 @@ def _cleaned(docs: DataFrame, least: RunLength) -> DataFrame:
     by_document = materialize(deleted.groupBy("doc").agg(F.collect_set("line_no").alias("deleted")))
     text = F.col("row.text")
     left = F.when(F.col("deleted").isNull(), text).otherwise(bind(F.split(text, "\n"), _without_deleted))
-    return with_findings(docs, by_document, keys=outlines).select("row", "deleted", left.alias("text"))
+    marked = skew_join(keyed_rows(docs), by_document, "doc", "left", keys_like=outlines)
+    return marked.select("row", "deleted", left.alias("text"))
 
 
 def _outline(texts: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.llm.classes import lowest_in_class, tiles_of
-from ratinglens.llm.documents import document_key, per_text, with_findings
+from ratinglens.llm.documents import document_key, keyed_rows, per_text
 from ratinglens.operators.kernels import lowest_connected
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import materialize
@@ -68,7 +68,7 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, from each of :func:`simhash_groups`: the one with the lowest id."""
     prints = _fingerprints(docs, shingle_words)
     firsts = _first_documents(prints, max_distance).select(F.col("lowest").alias("doc"))
-    kept = with_findings(docs, materialize(firsts.distinct()), "left_semi", keys=prints)
+    kept = skew_join(keyed_rows(docs), materialize(firsts.distinct()), "doc", "left_semi", keys_like=prints)
     # Rows that repeat both id and text are told apart by their other columns.
     one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
     return kept.groupBy("doc").agg(one_row.alias("row")).select("row.*")
