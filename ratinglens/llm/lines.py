@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.llm.documents import bind, document_key, keyed_rows
-from ratinglens.operators.skew import skew_join
+from ratinglens.llm.documents import bind, corpus_join, document_key, keyed_rows
 from ratinglens.sources.scratch import materialize
 
 
@@ -61,13 +60,13 @@ def repeated_line_report(docs: DataFrame, least: RunLength = RunLength()) -> Dat
 def _cleaned(docs: DataFrame, least: RunLength) -> DataFrame:
     """``row``, the numbers of its ``deleted`` lines, and the ``text`` that is left."""
     outlines = materialize(docs.select(document_key(), bind(F.split("text", "\n"), _outline).alias("lines")))
-    distinct = outlines.distinct()
-    runs = materialize(_extended(distinct.join(_matched_positions(outlines, least), "doc"), least))
+    matched = outlines.dropDuplicates(["doc"]).join(_matched_positions(outlines, least).hint("merge"), "doc")
+    runs = materialize(_extended(matched, least))
     deleted = _later_copies(runs).select("doc", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
-    by_document = materialize(deleted.groupBy("doc").agg(F.collect_set("line_no").alias("deleted")))
+    by_document = deleted.groupBy("doc").agg(F.collect_set("line_no").alias("deleted"))
     text = F.col("row.text")
     left = F.when(F.col("deleted").isNull(), text).otherwise(bind(F.split(text, "\n"), _without_deleted))
-    marked = skew_join(keyed_rows(docs), by_document, "doc", "left", keys_like=outlines)
+    marked = corpus_join(keyed_rows(docs), by_document, "doc", "left", keys_like=outlines)
     return marked.select("row", "deleted", left.alias("text"))
 
 
@@ -109,8 +108,8 @@ def _matched_positions(outlines: DataFrame, least: RunLength) -> DataFrame:
         lambda position: F.struct(position.alias("position"), F.col("lines")[position]["hash"].alias("fingerprint")),
     )
     prints = materialize(outlines.select("doc", F.inline(selected)))
-    shared = materialize(prints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-    matched = skew_join(prints, shared, "fingerprint", "left_semi")
+    shared = prints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    matched = corpus_join(prints, shared, "fingerprint", "left_semi")
     return matched.groupBy("doc").agg(F.sort_array(F.collect_set("position")).alias("positions"))
 
 
@@ -142,8 +141,8 @@ def _summary(run: Column) -> Column:
 def _later_copies(runs: DataFrame) -> DataFrame:
     place = F.struct("doc", "first_line")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("n_places"))
-    repeated = materialize(earliest.where(F.col("n_places") > 1).drop("n_places"))
-    return skew_join(runs, repeated, "run").where(place > F.col("earliest"))
+    repeated = earliest.where(F.col("n_places") > 1).drop("n_places")
+    return corpus_join(runs, repeated, "run").where(place > F.col("earliest"))
 
 
 def _without_deleted(lines: Column) -> Column:
