@@ -1,10 +1,12 @@
 """From links between near duplicates to their classes, and from crowded buckets to bounded tiles."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglens.llm.documents import corpus_join
 from ratinglens.operators.graphs import stars
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.kernels import lowest_connected
 from ratinglens.sources.scratch import materialize
 
 
@@ -13,11 +15,19 @@ def lowest_in_class(nodes: DataFrame, node: str, value: str, links: DataFrame) -
 
     ``nodes`` is a stored table with one row per id, and ``links`` has two columns of ids.
     """
-    roots = stars(links).toDF(node, "root")
-    rooted = materialize(nodes.join(roots, node, "left").select(node, value, F.coalesce("root", node).alias("root")))
-    classes = rooted.groupBy("root").agg(F.min(value).alias("lowest"), F.count("*").alias("size"))
-    shared = materialize(classes.where(F.col("size") > 1))
-    return skew_join(rooted, shared, "root", "left").select(node, F.coalesce("lowest", value).alias("lowest"))
+    linked = nodes.join(stars(links).toDF(node, "root").hint("merge"), node, "left")
+    rooted = materialize(linked.select(node, value, F.coalesce("root", node).alias("root")))
+    classes = rooted.groupBy("root").agg(F.min(value).alias("lowest"))
+    return corpus_join(rooted, classes, "root").select(node, "lowest")
+
+
+def joined_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each position's lowest connected position in a tile, after some more links."""
+    apart = roots[left] != roots[right]
+    merged, lowest = lowest_connected(roots[left[apart]], roots[right[apart]])
+    renamed = np.arange(len(roots))
+    renamed[merged] = lowest
+    return renamed[roots]
 
 
 def tiles_of(rows: DataFrame, n_parts: Column) -> DataFrame:

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglens.llm import proximity_graph as graphs
-from ratinglens.llm.classes import tiles_of
-from ratinglens.operators.kernels import lowest_connected
+from ratinglens.llm.classes import joined_roots, tiles_of
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import materialize
 
@@ -188,7 +187,7 @@ def _search_tile(tile: pa.Table, parts: tuple, threshold: float, beam: int) -> p
             left, right = left[counted], right[counted]
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
-            roots = _joined(roots, left, right)
+            roots = joined_roots(roots, left, right)
     linked = n_links > 0
     return pa.table({"node": ids[linked], "n_links": n_links[linked], "root": ids[roots[linked]]})
 
@@ -206,12 +205,3 @@ def _padded(lists: pa.ChunkedArray) -> np.ndarray:
     matrix = np.repeat(-1 - np.arange(len(lists))[:, None], columns.max(initial=-1) + 1, axis=1)
     matrix[rows, columns] = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)[1]
     return matrix
-
-
-def _joined(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each point's lowest connected point, after some more links."""
-    apart = roots[left] != roots[right]
-    merged, lowest = lowest_connected(roots[left[apart]], roots[right[apart]])
-    renamed = np.arange(len(roots))
-    renamed[merged] = lowest
-    return renamed[roots]

@@ -14,10 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.llm.classes import lowest_in_class, tiles_of
-from ratinglens.llm.documents import document_key, keyed_rows, per_text
-from ratinglens.operators.kernels import lowest_connected
-from ratinglens.operators.skew import skew_join
+from ratinglens.llm.classes import joined_roots, lowest_in_class, tiles_of
+from ratinglens.llm.documents import corpus_join, document_key, keyed_rows, per_text
 from ratinglens.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -29,6 +27,9 @@ _HASH_SEED = 42
 # Shingle hashes whose bits are counted at once.
 _HASHES_AT_ONCE = 32_768
 
+# Rows of a tile that are compared with all its columns at once.
+_STRIPE = 32
+
 
 def fingerprint(text: str | Column = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of a text's word shingles.
@@ -58,7 +59,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     has an id. Texts without words are linked like any other.
     """
     prints = _fingerprints(docs, shingle_words)
-    grouped = skew_join(prints, _first_documents(prints, max_distance), "fingerprint")
+    grouped = corpus_join(prints, _first_documents(prints, max_distance), "fingerprint")
     return grouped.select(F.col("doc.id").alias("doc_id"), "fingerprint", F.col("lowest.id").alias("component_id"))
 
 
@@ -68,13 +69,13 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, from each of :func:`simhash_groups`: the one with the lowest id."""
     prints = _fingerprints(docs, shingle_words)
     firsts = _first_documents(prints, max_distance).select(F.col("lowest").alias("doc"))
-    kept = skew_join(keyed_rows(docs), materialize(firsts.distinct()), "doc", "left_semi", keys_like=prints)
+    kept = corpus_join(keyed_rows(docs), firsts.distinct(), "doc", "left_semi", keys_like=prints)
     # Rows that repeat both id and text are told apart by their other columns.
     one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
     return kept.groupBy("doc").agg(one_row.alias("row")).select("row.*")
 
 
-def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32, tile_size: int = 1024) -> DataFrame:
+def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32, tile_size: int = 16_384) -> DataFrame:
     """``source, target`` links that connect all distinct fingerprints within ``max_distance`` bits.
 
     A signature that more than ``crowd`` fingerprints share is not joined to itself. Its members are
@@ -86,12 +87,13 @@ def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32, til
     indexed = fingerprints.select("fingerprint", F.inline(variants))
     signatures = indexed.select(masked.alias("signature"), "fingerprint", "bit")
     shared = signatures.groupBy("signature").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(skew_join(signatures, materialize(shared), "signature"))
+    members = materialize(corpus_join(signatures, shared, "signature"))
 
     few = members.where(F.col("size") <= crowd)
     sources = few.select("signature", "bit", F.col("fingerprint").alias("source"))
     differing = F.col("source").bitwiseXOR(F.col("target"))
-    joined = sources.join(few.select("signature", F.col("fingerprint").alias("target")), "signature").where(
+    targets = few.select("signature", F.col("fingerprint").alias("target"))
+    joined = sources.join(targets.hint("merge"), "signature").where(
         (F.col("source") < F.col("target"))
         & (F.bit_count(differing) <= max_distance)
         & (differing.bitwiseAND(F.col("bit")) == F.col("bit"))
@@ -99,10 +101,14 @@ def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32, til
 
     def spanning_links(key: tuple, tile: pa.Table) -> pa.Table:
         values, parts = tile["fingerprint"].to_numpy(), tile["part"].to_numpy()
-        left, right = (values[parts == part.as_py()] for part in key[1:])
-        rows, columns = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
-        nodes, roots = lowest_connected(left[rows], right[columns])
-        return pa.table({"source": nodes[nodes != roots], "target": roots[nodes != roots]})
+        left, right = (np.flatnonzero(parts == part.as_py()) for part in key[1:])
+        roots = np.arange(len(tile))
+        for stripe in np.array_split(left, len(left) // _STRIPE + 1):
+            distances = np.bitwise_count((values[stripe, None] ^ values[right]).view(np.uint64))
+            rows, columns = np.nonzero(distances <= max_distance)
+            roots = joined_roots(roots, stripe[rows], right[columns])
+        linked = roots != np.arange(len(tile))
+        return pa.table({"source": values[linked], "target": values[roots[linked]]})
 
     n_parts = F.ceil(F.col("size") / tile_size)
     crowded = members.where(F.col("size") > crowd).withColumn("part", F.pmod(F.xxhash64("fingerprint"), n_parts))
