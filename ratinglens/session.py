@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one.
@@ -38,16 +40,25 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, for the time being, those of the settings that the session leaves open."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply some settings for the time being."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Fill in, for the time being, those of the settings that the session leaves open."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
 
 
 def numeric_batches(spark: SparkSession) -> AbstractContextManager[None]:
@@ -55,7 +66,16 @@ def numeric_batches(spark: SparkSession) -> AbstractContextManager[None]:
 
     Weighing a batch after every row would triple the time that such rows take to reach Python.
     """
-    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)})
+    return session_settings(spark, {_BATCH_BYTES: str(2**31 - 1)})
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """From now on send at most 4 MB to Python at once, unless the session says otherwise.
+
+    What Python makes of a batch of texts takes many times their size.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
