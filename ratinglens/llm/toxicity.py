@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.llm.documents import per_text, whole_text
 from ratinglens.llm.identity_terms import IDENTITY_TERMS, WORD, Swapper
+from ratinglens.session import limit_text_batches
 from ratinglens.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
@@ -74,6 +75,7 @@ class ToxicityModel:
         Other labels, and labels without a document, are ignored. A document that has both labels is
         toxic. With no examples at all, every text scores well below the threshold.
         """
+        limit_text_batches(docs.sparkSession)
         with scratch_scope():
             examples = materialize(_examples(docs, labels, training))
             terms = _telling_terms(examples, training.max_terms)
