@@ -79,15 +79,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     distinct = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = materialize(distinct.withColumn("item", F.xxhash64("words")))
     passages = materialize(_candidates(docs, items, search).distinct())
-    held = passages.select("doc", "item", "first_word", _shingle(search.shingle_words))
+    held = passages.select("doc", "item", F.xxhash64("words").alias("passage"), _shingle(search.shingle_words))
     weighed = skew_join(held, materialize(_shares(items, search.shingle_words)), ["item", "shingle"])
     similarity = F.round(F.sum("share"), 9).alias("similarity")
-    verified = weighed.groupBy("doc", "item", "item_id", "first_word").agg(similarity)
-    return verified.where(F.col("similarity") >= search.threshold).drop("first_word")
+    verified = weighed.groupBy("doc", "item", "item_id", "passage").agg(similarity)
+    return verified.where(F.col("similarity") >= search.threshold).drop("passage")
 
 
 def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """``doc, item, first_word, words``: the passage around each window that is close to one of an item's."""
+    """``doc, item, words``: the passage around each window that is close to one of an item's."""
     n_words = F.size("words")
     # The fewest consecutive words of an item that make a leak. Its windows must fit in them wherever they stand.
     stretch = F.ceil((n_words - search.shingle_words + 1) * search.threshold - 1e-9) + search.shingle_words - 1
@@ -113,8 +113,7 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     # A short item cannot spare the shingles that a gap in its middle would cost, so its window must be unchanged.
     spare = (F.col("item_words") - search.shingle_words + 1) * (1 - search.threshold + 1e-9)
     possible = (spare >= search.shingle_words - 1) | (F.col("simhash") == F.col("item_simhash"))
-    passages = (hits.where(possible).select("doc", "item", first.alias("first_word"), passage) for hits in slices)
-    return reduce(DataFrame.union, passages)
+    return reduce(DataFrame.union, (hits.where(possible).select("doc", "item", passage) for hits in slices))
 
 
 def _shares(items: DataFrame, shingle_words: int) -> DataFrame:
