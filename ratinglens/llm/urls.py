@@ -34,16 +34,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     """
     rules = materialize(_digested(rules))
     short = materialize(rules.select(_hash_prefix(prefix_digits)).distinct())
-    addresses = pages.select(
-        "page_id", _ascii_lower(_url_part(1)).alias("host"), _url_part(2).alias("path")
-    )
+    addresses = pages.select("page_id", _ascii_lower(_url_part(1)).alias("host"), _url_part(2).alias("path"))
     expressions = _expressions(addresses, rules).select("*", _hash_prefix(prefix_digits))
-    suspects = materialize(skew_join(expressions, short, "hash_prefix", "left_semi").drop("hash_prefix").distinct())
+    fitting = skew_join(skew_join(expressions, short, "hash_prefix", "left_semi"), rules, "digest")
     precedence = F.struct(F.length("rule").alias("length"), "host_length", F.col("verdict") == BLOCK, "rule", "verdict")
-    fitting = skew_join(suspects, rules, "digest")
-    winners = materialize(fitting.groupBy("host", "path").agg(F.max(precedence).alias("winner")))
-    return skew_join(addresses, winners, ["host", "path"], "left").select(
-        "page_id", "host", "path", "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
+    # Each page takes part once without a rule, which keeps those that no rule fits and counts repeated rows.
+    claims = fitting.select(*addresses.columns, precedence.alias("claim")).unionByName(addresses, True)
+    judged = claims.groupBy(addresses.columns).agg(
+        F.array_repeat(F.max("claim"), F.count_if(F.col("claim").isNull()).cast("int")).alias("winners")
+    )
+    return judged.withColumn("winner", F.explode("winners")).select(
+        *addresses.columns, "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
     )
 
 
@@ -78,7 +79,7 @@ def _digested(rules: DataFrame) -> DataFrame:
 
 
 def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """``host, path, digest`` for each host suffix and path prefix of a size that some rule has.
+    """Add ``digest``, in a row for each host suffix and path prefix of a size that some rule has.
 
     There is at most one size per number of labels and path length, however many rules there are.
     """
@@ -88,8 +89,8 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     def up_to(candidates: Column, most: Column) -> Column:
         return F.explode(bind(most, lambda limit: F.filter(candidates, lambda size: size <= limit)))
 
-    suffixes = addresses.select("host", "path", up_to(label_counts, F.size(F.split("host", r"\."))).alias("n_labels"))
+    suffixes = addresses.select("*", up_to(label_counts, F.size(F.split("host", r"\."))).alias("n_labels"))
     prefixes = suffixes.select("*", up_to(path_lengths, F.length("path")).alias("path_length"))
     return prefixes.select(
-        "host", "path", _digest(F.expr("substring_index(host, '.', -n_labels)"), F.left("path", "path_length"))
+        *addresses.columns, _digest(F.expr("substring_index(host, '.', -n_labels)"), F.left("path", "path_length"))
     )
