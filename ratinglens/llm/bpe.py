@@ -7,6 +7,7 @@ are the same as if one task had encoded it whole.
 """
 
 import base64
+import json
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -15,13 +16,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratinglens.llm.documents import document_key, per_text, whole_text
+from ratinglens.llm.documents import bind, document_key, per_text, whole_text
 from ratinglens.session import limit_text_batches
 
 # The pre-tokens of the public 50k vocabularies: contractions, words, numbers, other marks and white space.
@@ -83,22 +83,16 @@ def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
 
     A token may end inside a character, so only a whole text is sure to decode to valid UTF-8.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    by_id = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
+    listed = json.dumps([by_id.get(rank) for rank in range(max(by_id) + 1)])
+    # Spark's strings hold any bytes unchanged, and only strings can be joined.
+    tokens = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
 
-    def concatenate(lists: pa.Array) -> pa.Array:
-        return pa.array([_bytes_of(ids.values, tokens) if ids.is_valid else None for ids in lists], pa.binary())
+    def concatenated(parts: Column) -> Column:
+        # No token is empty, so this search gives null exactly if a part is null.
+        return F.when(F.array_contains(parts, "").isNotNull(), F.array_join(parts, "").cast("binary"))
 
-    return F.arrow_udf(concatenate, "binary")(ids)
-
-
-def _bytes_of(ids: pa.Array, tokens: pa.Array) -> bytes | None:
-    try:
-        parts = pc.array_take(tokens, ids)
-    except pa.ArrowIndexError:
-        return None
-    # Arrow keeps the values of a binary array end to end in its last buffer.
-    return None if parts.null_count else parts.buffers()[-1].to_pybytes()[: parts.total_values_length]
+    return bind(F.transform(ids, lambda rank: F.get(tokens, rank)), concatenated)
 
 
 def _chunks(docs: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
