@@ -67,12 +67,13 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, with all its columns, from each of :func:`simhash_groups`: the one with the lowest id."""
-    prints = _fingerprints(docs, shingle_words)
-    firsts = _first_documents(prints, max_distance).select(F.col("lowest").alias("doc"))
-    kept = corpus_join(keyed_rows(docs), firsts.distinct(), "doc", "left_semi", keys_like=prints)
+    firsts = _first_documents(_fingerprints(docs, shingle_words), max_distance).select(F.col("lowest").alias("doc"))
+    # A key without a row marks a document that stays, so the texts are shuffled only once.
+    marked = keyed_rows(docs).unionByName(firsts, allowMissingColumns=True)
     # Rows that repeat both id and text are told apart by their other columns.
     one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
-    return kept.groupBy("doc").agg(one_row.alias("row")).select("row.*")
+    judged = marked.groupBy("doc").agg(one_row.alias("row"), F.bool_or(F.col("row").isNull()).alias("stays"))
+    return judged.where("stays").select("row.*")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32, tile_size: int = 16_384) -> DataFrame:
