@@ -37,7 +37,10 @@ _LEAST_EVIDENCE = 10.83
 _SKETCH_SIZE = 8
 
 # Terms or words that a task holds before it passes its counts on, or forgets what it has looked up.
-_HELD_AT_ONCE = 300_000
+_HELD_AT_ONCE = 120_000
+
+# Examples whose slope is worked out at once.
+_FITTED_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -82,8 +85,9 @@ class ToxicityModel:
             numbered = _numbered(examples, terms).toArrow().sort_by("draw")
         sentences = pc.list_flatten(numbered["sentences"])
         swaps = _Matrix.of(pc.struct_field(sentences, "said")).minus(_Matrix.of(pc.struct_field(sentences, "swapped")))
-        texts, toxic = _Matrix.of(numbered["terms"]), numbered["toxic"].to_numpy()
-        *weights, bias = _descend(texts, toxic, swaps, len(terms), training)
+        batches = numbered.to_batches(_FITTED_AT_ONCE)
+        blocks = [(_Matrix.of(batch["terms"]), batch["toxic"].to_numpy()) for batch in batches]
+        *weights, bias = _descend(blocks, swaps, len(terms), training)
         return cls(bias, {term: weight for term, weight in zip(terms, weights) if weight > 0})
 
     def score(self, text: str | Column = "text") -> Column:
@@ -217,9 +221,9 @@ class _Matrix(NamedTuple):
     n_rows: int
 
     @classmethod
-    def of(cls, lists: pa.ChunkedArray) -> "_Matrix":
-        columns = pc.list_flatten(lists).to_numpy()
-        return cls(pc.list_parent_indices(lists).to_numpy(), columns, np.ones(len(columns), np.int8), len(lists))
+    def of(cls, lists: pa.Array | pa.ChunkedArray) -> "_Matrix":
+        rows = np.repeat(np.arange(len(lists), dtype=np.int32), pc.list_value_length(lists).to_numpy())
+        return cls(rows, pc.list_flatten(lists).to_numpy(), np.ones(len(rows), np.int8), len(lists))
 
     def minus(self, other: "_Matrix") -> "_Matrix":
         entries = zip(self[:3], (other.rows, other.columns, -other.values))
@@ -236,19 +240,21 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _descend(texts: _Matrix, toxic: np.ndarray, swaps: _Matrix, n_terms: int, training: Training) -> list[float]:
-    """The weights, then the bias, at the minimum of the penalised loss.
+def _descend(blocks: list[tuple[_Matrix, np.ndarray]], swaps: _Matrix, n_terms: int, training: Training) -> list[float]:
+    """The weights, then the bias, at the minimum of the penalised loss on blocks of texts and labels.
 
     Each weight moves against the sign of its slope, by a step that grows while the sign holds and
     halves when it turns (Rprop, Riedmiller and Braun, 1993), until all have settled.
     """
 
     def slope(weights: np.ndarray, bias: float) -> np.ndarray:
-        errors = _sigmoid(texts.times(weights) + bias) - toxic
         unfairness = 2 * training.fairness * swaps.column_sums(swaps.times(weights), n_terms)
-        by_weight = texts.column_sums(errors, n_terms) + unfairness + training.sparsity + training.shrinkage * weights
         # One imagined example, toxic one time in ten, keeps the bias finite when a class is missing.
-        return np.append(by_weight, errors.sum() + _sigmoid(bias) - 0.1)
+        total = np.append(unfairness + training.sparsity + training.shrinkage * weights, _sigmoid(bias) - 0.1)
+        for texts, toxic in blocks:
+            errors = _sigmoid(texts.times(weights) + bias) - toxic
+            total += np.append(texts.column_sums(errors, n_terms), errors.sum())
+        return total
 
     point, before, steps = np.zeros(n_terms + 1), np.zeros(n_terms + 1), np.full(n_terms + 1, 0.1)
     while True:
