@@ -33,7 +33,7 @@ class _Subspace:
 
     def __init__(self, items: DataFrame, unit_cells: DataFrame, n_factors: int):
         cells = materialize(unit_cells.select("item_id", F.col("feature").alias("user_id"), "weight"))
-        self._items, self._links, self._size = items, Links(cells, items), n_factors
+        self._items, self._links, self._size = items, Links(cells, items, 64 + 8 * n_factors), n_factors
 
     def solve(self, passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
         """``user_id, vector`` and ``item_id, vector``, whose dot products model the matrix."""

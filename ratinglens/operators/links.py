@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.operators.skew import SkewedTable, fits_broadcast
+from ratinglens.operators.skew import SkewedTable, broadcast_limit, fits_broadcast
 from ratinglens.session import shuffle_partitions
 
 
@@ -11,15 +11,16 @@ class Links:
     """A stored table with one row per ``item_id`` and ``user_id``, prepared for the joins of a loop.
 
     Every join asks for the same shuffle of the links, so Spark runs it once per plan and only the
-    values move. ``items`` is any stored table with a row per item. If it passes the broadcast size
-    check, the links stay partitioned by reader throughout and sums per reader need no shuffle; no
-    reader can be hot then, since none has more links than there are items.
+    values move. ``items`` is any stored table with a row per item, and ``value_bytes`` bounds the values
+    that are joined per item. If these pass the broadcast size check, the links stay partitioned by reader
+    throughout and sums per reader need no shuffle; no reader can be hot then, since none has more links
+    than there are items.
     """
 
-    def __init__(self, rows: DataFrame, items: DataFrame):
+    def __init__(self, rows: DataFrame, items: DataFrame, value_bytes: int = 256):
         # Partitions of a checked size are joined by hashing; larger ones by sorting, which can spill.
         self._strategy = "shuffle_hash" if fits_broadcast(rows, shuffle_partitions(rows.sparkSession)) else "merge"
-        self._has_few_items = fits_broadcast(items)
+        self._has_few_items = items.count() * value_bytes <= broadcast_limit(items)
         if self._has_few_items:
             self._rows = rows.repartition("user_id")
         else:

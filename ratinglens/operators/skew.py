@@ -22,10 +22,14 @@ SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 10
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session of some rows lets a join broadcast."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the estimated size, or that of one of its ``parts``, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(rows) * parts
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from threading import get_ident
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratinglens.plans import replays
 from ratinglens.plans.registry import QUERIES
+from ratinglens.sources.scratch import LoopState
 from tests.odd_rows import write_tables_with_odd_rows
-from tests.support import local_session
+from tests.support import ScratchTable, local_session, physical_plan, without_broadcasts
 
 
 @pytest.fixture(scope="session")
@@ -22,10 +24,22 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> SparkSession:
-    """A session in which no table counts as small, so that joins take the route for large data."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return without_broadcasts(spark)
+
+
+@pytest.fixture
+def scratch_tables(monkeypatch: pytest.MonkeyPatch) -> list[ScratchTable]:
+    """The scratch tables that a test's own thread writes."""
+    tables, advance, own_thread = [], LoopState.advance, get_ident()
+
+    def record(state: LoopState, rows: DataFrame) -> DataFrame:
+        stored = advance(state, rows)
+        if get_ident() == own_thread:
+            tables.append(ScratchTable(physical_plan(rows), stored))
+        return stored
+
+    monkeypatch.setattr(LoopState, "advance", record)
+    return tables
 
 
 @pytest.fixture(scope="session")
@@ -46,17 +60,17 @@ def larger_data_dir() -> str:
 def result_of(
     request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
 ) -> Iterator[Callable[[str], pa.Table]]:
-    """The result of a ready-made query on ``data_dir``, computed once.
+    """The result of a ready-made query on ``data_dir``, computed once, by the route for large data.
 
     On small tables most time goes into planning, so the queries of all selected tests run side by side.
     """
     futures: dict[str, Future] = {}
-    with ThreadPoolExecutor(3) as batch_runner, ThreadPoolExecutor(1) as stream_runner:
+    with ThreadPoolExecutor(4) as batch_runner, ThreadPoolExecutor(2) as stream_runner:
 
         def started(name: str) -> Future:
             if name not in futures:
                 runner = stream_runner if hasattr(replays, name) else batch_runner
-                futures[name] = runner.submit(lambda: QUERIES[name](spark.newSession(), data_dir).toArrow())
+                futures[name] = runner.submit(lambda: QUERIES[name](without_broadcasts(spark), data_dir).toArrow())
             return futures[name]
 
         for test in request.session.items:

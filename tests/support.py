@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -38,6 +39,25 @@ def local_session() -> SparkSession:
     return get_session("local[*]", settings)
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small, so that joins take the route for large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+class ScratchTable(NamedTuple):
+    """The plan that wrote a scratch table, and its rows."""
+
+    plan: str
+    rows: DataFrame
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def of_query(name: str) -> pytest.MarkDecorator:
     """Give a test the ``result`` of one ready-made query."""
     return pytest.mark.parametrize("query", [name])

@@ -23,6 +23,11 @@ def test_query_matches_its_sql(query, result, data_dir):
     assert_matches_sql(result, STATEMENTS[query], data_dir)
 
 
+@pytest.mark.parametrize("name", ["recommend_for_requests", "rating_facts", "title_stats", "reader_recommendations"])
+def test_small_tables_give_the_same_rows_by_broadcasts(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
