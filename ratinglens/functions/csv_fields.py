@@ -13,7 +13,7 @@ MISSING_VALUES = ("", "NA", "NaN", "NULL")
 # Possessive quantifiers keep matching linear in time and flat on the stack for lines of any length.
 _ESCAPED_QUOTE = r'\\"|""'
 _FIELD = rf'(?>"(?:[^"\\]++|{_ESCAPED_QUOTE}|\\)*+"|[^",]*+)'
-_SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_STANDARD_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -23,19 +23,33 @@ NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 TYPES_BY_WIDTH = (*NUMBER_PATTERNS, "string")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quote is stray or unclosed."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), quoted)
+def split_fields(line: Column, backslash: bool | Column = True) -> Column:
+    """The fields of a line, still in their quotes; null if a quote is stray or unclosed.
 
+    A doubled quote is always an escaped one. ``backslash`` says whether one after a backslash is too.
+    """
 
-def unquote(field: Column) -> Column:
+    def split_at(field: str) -> Column:
+        fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
+        return F.when(line.rlike(rf"\A{field}(?:,{field})*+\z"), fields)
+
+    quoted = F.when(F.lit(backslash), split_at(_FIELD)).otherwise(split_at(_STANDARD_FIELD))
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(quoted)
+
+
+def unquote(field: Column, *, backslash: bool | Column = True) -> Column:
     """The text of a field from :func:`split_fields`."""
     inside = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.when(inside.contains('"'), F.regexp_replace(inside, _ESCAPED_QUOTE, '"')).otherwise(inside)
+    escaped_quote = F.when(F.lit(backslash), _ESCAPED_QUOTE).otherwise('""')
+    unescaped = F.when(inside.contains('"'), F.regexp_replace(inside, escaped_quote, '"')).otherwise(inside)
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
+def field_texts(line: Column) -> Column:
+    """The texts of all fields of a line."""
+    return F.transform(split_fields(line), lambda field: unquote(field))
+
+
 def missing_to_null(text: Column, spellings: tuple[str, ...] = MISSING_VALUES) -> Column:
     """The text, or null if it spells a missing value."""
     return F.when(~text.isin(*spellings), text)

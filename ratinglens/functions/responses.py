@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Texts shown to readers. The notice is Indonesian for "Book not found in the data, try our
 # recommendations based on the book ...".
 FALLBACK_NOTICE = "Buku tidak ditemukan di dalam data, coba rekomendasi kami berdasarkan buku '%s'"
+BARE_NOTICE = "Buku tidak ditemukan di dalam data"
 HEADING_LINE = "Recommendations for %s:"
 NEIGHBOUR_LINE = "%d: %s, with distance of %.6f:"
 
@@ -13,8 +14,8 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def fallback_notice(seed_title: Column) -> Column:
-    """Tell the reader that their title is unknown, and which one stands in for it."""
-    return F.format_string(FALLBACK_NOTICE, F.coalesce(seed_title, F.lit("")))
+    """Tell the reader that their title is unknown, and which one stands in for it, if any."""
+    return F.when(seed_title.isNull(), BARE_NOTICE).otherwise(F.format_string(FALLBACK_NOTICE, seed_title))
 
 
 def printed_line(rank: Column, title: Column, distance: Column) -> Column:

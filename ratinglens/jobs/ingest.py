@@ -1,13 +1,15 @@
 """Loading deliveries of raw CSV files into typed tables."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglens.defaults import MIN_RATINGS, NEIGHBOURS
+from ratinglens.defaults import MIN_RATINGS, NEIGHBOURS, SEED
 from ratinglens.functions.catalogue import publication_year
+from ratinglens.functions.draws import draw
 from ratinglens.jobs.recommend import publish_neighbours
 from ratinglens.models.titles import TitleModel
 from ratinglens.sources.csv_lines import CsvLines, accepted, rejected
@@ -17,6 +19,8 @@ from ratinglens.sources.scratch import scratch_scope
 from ratinglens.sources.store import Store
 from ratinglens.sources.tables import read_table
 
+FILES_AT_ONCE = 10_000
+
 
 class LoadedTable:
     """The rows that have been loaded from CSV files into one folder, and the lines that were refused."""
@@ -27,48 +31,47 @@ class LoadedTable:
         self._layout = layout
 
     @scratch_scope()
-    def load(self, delivery: str) -> "LoadedTable":
-        """Load the files under ``delivery`` that have not been loaded before.
+    def load(self, delivery: str, files_at_once: int = FILES_AT_ONCE) -> "LoadedTable":
+        """Load the files under ``delivery`` that have not been loaded before, about ``files_at_once`` at a time.
 
-        Their rows, their damaged lines and their names are committed together, so a stopped run
-        loads nothing and a repeated one adds nothing. A file is known by its path below the delivery
+        A file's rows, its damaged lines and its name are committed together, so a stopped run loads only
+        whole files and a repeated one adds nothing. A file is known by its path below the delivery
         folder; one that comes again with another size raises :class:`FileExistsError`.
         """
-        n_loads = len(self._store.current())
+        is_first = not self._store.current()
         files = list_files(self._spark, delivery)
-        sizes = files.groupBy("file_name").agg(F.sum("n_bytes").alias("n_bytes"))
-        if n_loads:
-            known = self._store.read("files").withColumnRenamed("n_bytes", "n_loaded_bytes")
-            if changed := sizes.join(known, "file_name").where("n_bytes != n_loaded_bytes").first():
+        if not is_first:
+            known = self._store.read("files").select("file_name", F.col("n_bytes").alias("n_loaded_bytes"))
+            if changed := _sizes(files).join(known, "file_name").where("n_bytes != n_loaded_bytes").first():
                 raise FileExistsError(f"Another file named {changed['file_name']} was loaded before.")
             files = files.join(known, "file_name", "left_anti")
-        paths = [path for (path,) in files.select("path").collect()]
-        if n_loads and not paths:
-            return self
-
-        lines = CsvLines(read_lines(self._spark, delivery, paths))
-        records = lines.parse(self._layout.csv_fields).persist()
-        try:
-            with self._store.batch(n_loads + 1) as commit:
-                commit.write("accepted", self._with_year(accepted(records)))
-                commit.write("quarantine", rejected(records))
-                commit.write("files", lines.headers.select("file_name", "columns").join(sizes, "file_name"))
-        finally:
-            records.unpersist()
+        n_groups = max(math.ceil(files.count() / files_at_once), int(is_first))
+        for group in range(n_groups):
+            self._load_group(delivery, files.where(draw(n_groups, SEED, "file_name") == group))
         return self
 
     def rows(self) -> DataFrame:
         """The loaded rows, each with its ``file_name`` and ``line_no``."""
-        return self._store.read("accepted")
+        return accepted(self._store.read("records"))
 
     def quarantine(self) -> DataFrame:
         """``file_name, line_no, reason, line_text`` of the refused lines."""
-        return self._store.read("quarantine")
+        return rejected(self._store.read("records"))
+
+    def _load_group(self, delivery: str, files: DataFrame) -> None:
+        lines = CsvLines(read_lines(self._spark, delivery, [path for (path,) in files.select("path").collect()]))
+        with self._store.batch(len(self._store.current()) + 1) as commit:
+            commit.write("records", self._with_year(lines.parse(self._layout.csv_fields)))
+            commit.write("files", lines.headers.select("file_name", "columns").join(_sizes(files), "file_name"))
 
     def _with_year(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("year", publication_year(F.col("year_raw"))) if "year_raw" in rows.columns else rows
 
 
+def _sizes(files: DataFrame) -> DataFrame:
+    return files.groupBy("file_name").agg(F.sum("n_bytes").alias("n_bytes"))
+
+
 @scratch_scope()
 def quarantine_damaged_lines(spark: SparkSession, delivery: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Check named tables of raw lines, and publish those that cannot be loaded as ``quarantine``."""

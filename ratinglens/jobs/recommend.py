@@ -14,7 +14,7 @@ from ratinglens.sources.json_records import publish_json
 from ratinglens.sources.schemas import BOOKS, DETAIL_COLUMNS, RATINGS, TITLE_REQUESTS
 from ratinglens.sources.scratch import materialize, scratch_scope
 from ratinglens.sources.store import Store
-from ratinglens.sources.tables import Source, read_table
+from ratinglens.sources.tables import Inputs, Source, read_table
 
 
 @scratch_scope()
@@ -22,8 +22,9 @@ def build_model(
     spark: SparkSession, books: Source, ratings: Source, output: str, min_ratings: int = MIN_RATINGS
 ) -> TitleModel:
     """Build the model, save it in ``output``, and return the saved copy."""
-    books = read_table(spark, books, BOOKS, DETAIL_COLUMNS)
-    return TitleModel.fit(books, read_table(spark, ratings, RATINGS), min_ratings).save(output)
+    inputs = Inputs(spark)
+    model = TitleModel.fit(inputs.read(books, BOOKS, DETAIL_COLUMNS), inputs.read(ratings, RATINGS), min_ratings)
+    return model.save(output, **inputs.leftovers)
 
 
 @scratch_scope()
@@ -38,8 +39,8 @@ def answer_requests(
 ) -> DataFrame:
     """Write one JSON record per request to ``responses`` in ``output``, and return them read back."""
     asked = distinct_requests(read_table(spark, requests, TITLE_REQUESTS))
-    responses = Recommender.of(model, k, seed).responses(asked)
-    return publish_json(Store(spark, output), "responses", responses, nested="response")
+    responses = Recommender.of(model, k, seed).responses(asked, parsed=True)
+    return publish_json(Store(spark, output), "responses", responses)
 
 
 @scratch_scope()
@@ -57,7 +58,8 @@ def recommend_random_title(
     ``output`` gets the text file ``lines`` and the same as the table ``list``. The tables ``sizes``
     (rows of the inputs; titles, readers and cells of the matrix) and ``ratings_per_title`` are logged too.
     """
-    books, ratings = read_table(spark, books, BOOKS), read_table(spark, ratings, RATINGS)
+    inputs = Inputs(spark)
+    books, ratings = inputs.read(books, BOOKS), inputs.read(ratings, RATINGS)
     totals = materialize(positive_totals(books, ratings))
     model = TitleModel.fit(books, ratings, min_ratings, totals)
     sizes = model.space.cells.agg(
@@ -68,6 +70,7 @@ def recommend_random_title(
         F.count("*").alias("matrix_cells"),
     )
     with Store(spark, output).snapshot() as commit:
+        commit.write_all(**inputs.leftovers)
         log_rows("Sizes", commit.write("sizes", sizes))
         log_rows("Ratings per title", commit.write("ratings_per_title", count_summary(totals)))
         lines = commit.write("list", printed_list(model, model.random_title(seed), k))

@@ -14,7 +14,7 @@ from ratinglens.operators.tallies import add_up, mean_rating
 from ratinglens.sources.schemas import BOOKS, RATINGS, READERS
 from ratinglens.sources.scratch import materialize, scratch_scope
 from ratinglens.sources.store import Store
-from ratinglens.sources.tables import Source, read_table
+from ratinglens.sources.tables import Inputs, Source
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,11 @@ def exploratory_report(
     and ``spot_check``, which looks at ``title``. Two more tables describe the inputs, and are logged
     too: ``profile`` (schemas, sizes and missing values) and ``preview`` (the first catalogue rows).
     """
-    books = read_table(spark, books, BOOKS)
-    readers = read_table(spark, readers, READERS)
-    ratings = read_table(spark, ratings, RATINGS)
+    inputs = Inputs(spark)
+    books, readers, ratings = inputs.read(books, BOOKS), inputs.read(readers, READERS), inputs.read(ratings, RATINGS)
 
     with Store(spark, output).snapshot() as commit:
+        commit.write_all(**inputs.leftovers)
         profile = quality.profile({"books": books, "readers": readers, "ratings": ratings})
         log_rows("Column", commit.write("profile", profile))
         log_rows("Catalogue row", commit.write("preview", quality.preview(books, "book_seq")))

@@ -121,7 +121,7 @@ def suggest_titles(
     misses = request_counts(requests).join(titles, "title", "left_anti")
     misses = materialize(misses.select(F.col("title").alias("query_title"), "n_requests", plain.alias("query")))
     leaders = titles.groupBy("target").agg(F.min(F.struct(-F.col("n_ratings"), "title")).alias("leader"))
-    pairs = skew_join(materialize(close_pairs(misses.select("query"), titles.select("target"))), leaders, "target")
+    pairs = skew_join(close_pairs(misses.select("query"), titles.select("target")), leaders, "target")
     choices = pairs.groupBy("query").agg(F.min(F.struct("n_edits", "leader")).alias("choice"))
     return skew_join(misses, choices, "query").select(
         "query_title", "choice.leader.title", "choice.n_edits", "n_requests"

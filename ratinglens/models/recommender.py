@@ -51,6 +51,35 @@ def recommend(model: TitleModel, requests: DataFrame, k: int = NEIGHBOURS) -> Da
     return answered.select("request_id", "query_title", F.inline("neighbours"))
 
 
+@dataclass(frozen=True)
+class StandIns:
+    """``title, seed_id`` of all ``size`` model titles, from which a request for any other draws one by its id."""
+
+    titles: DataFrame
+    size: int
+    seed: int = SEED
+
+    def fill(self, requests: DataFrame) -> DataFrame:
+        """``request_id, query_title, is_fallback, seed_id`` for requests whose ``seed_id`` is null if unknown."""
+        return requests.select(
+            "request_id",
+            F.col("title").alias("query_title"),
+            F.col("seed_id").isNull().alias("is_fallback"),
+            F.coalesce("seed_id", draw(max(self.size, 1), self.seed, "request_id")).alias("seed_id"),
+        )
+
+    def assign(self, requests: DataFrame) -> DataFrame:
+        """Like :meth:`fill`, for rows of ``request_id, title``."""
+        return self.fill(skew_join(requests, self.titles, "title", "left"))
+
+    def notices(self, requests: DataFrame) -> DataFrame:
+        """``request_id, query_title, seed_title, message`` of the requests that miss."""
+        missed = self.assign(requests).where("is_fallback")
+        named = skew_join(missed, self.titles.withColumnRenamed("title", "seed_title"), "seed_id")
+        message = fallback_notice(F.col("seed_title")).alias("message")
+        return named.select("request_id", "query_title", "seed_title", message)
+
+
 @dataclass(frozen=True)
 class Recommender:
     """The neighbour lists of all ``size`` model titles, ready to answer any request.
@@ -78,21 +107,14 @@ class Recommender:
         """Store the lists, and return a recommender that answers from the stored copy."""
         return Recommender(Store(self.lists.sparkSession, path).publish("lists", self.lists), self.size, self.seed)
 
-    def answer(self, requests: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-        """``request_id, query_title, is_fallback`` and the columns of the list that answers it.
+    @property
+    def stand_ins(self) -> StandIns:
+        """The titles that have a list."""
+        return StandIns(self.lists.select(F.col("seed_title").alias("title"), "seed_id"), self.size, self.seed)
 
-        ``keys_like`` shows which titles are hot when ``requests`` is a stream.
-        """
-        keys_like = requests if keys_like is None else keys_like
-        known = self.lists.select(F.col("seed_title").alias("title"), "seed_id")
-        seeded = skew_join(requests, known, "title", "left", keys_like=keys_like).select(
-            "request_id",
-            F.col("title").alias("query_title"),
-            F.col("seed_id").isNull().alias("is_fallback"),
-            F.coalesce("seed_id", draw(max(self.size, 1), self.seed, "request_id")).alias("seed_id"),
-        )
-        seeds_like = skew_join(keys_like.select("request_id", "title"), known, "title")
-        return skew_join(seeded, self.lists, "seed_id", "left", keys_like=seeds_like).drop("seed_id")
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """``request_id, query_title, is_fallback`` and the columns of the list that answers it."""
+        return skew_join(self.stand_ins.assign(requests), self.lists, "seed_id", "left").drop("seed_id")
 
     def fallbacks(self, requests: DataFrame) -> DataFrame:
         """``request_id, query_title, seed_title, message, neighbours`` of the requests that miss."""
@@ -100,10 +122,11 @@ class Recommender:
         message = fallback_notice(F.col("seed_title")).alias("message")
         return missed.select("request_id", "query_title", "seed_title", message, "neighbours")
 
-    def responses(self, requests: DataFrame) -> DataFrame:
+    def responses(self, requests: DataFrame, parsed: bool = False) -> DataFrame:
         """``request_id, is_fallback, seed_title, n_recommendations`` and the JSON ``response``.
 
-        The two possible responses of a title are rendered once, not once per request.
+        The two possible responses of a title are rendered once, not once per request. They are text,
+        or variants if ``parsed``.
         """
         seed_title, neighbours = F.col("seed_title"), F.col("neighbours")
         rendered = self.lists.select(
@@ -114,10 +137,12 @@ class Recommender:
             fallback_response(seed_title, neighbours).alias("if_unknown"),
         )
         no_list = F.array().cast(self.lists.schema["neighbours"].dataType)
-        if_no_model = fallback_response(F.lit(None).cast("string"), no_list)
+        convert = F.parse_json if parsed else F.lit
+        if_no_model = convert(fallback_response(F.lit(None).cast("string"), no_list))
         response = F.when(F.col("is_fallback"), F.coalesce("if_unknown", if_no_model)).otherwise(F.col("if_known"))
+        stored = materialize(rendered).withColumns({name: convert(F.col(name)) for name in ("if_known", "if_unknown")})
         return (
-            Recommender(materialize(rendered), self.size, self.seed)
+            Recommender(stored, self.size, self.seed)
             .answer(requests)
             .fillna(0, ["n_recommendations"])
             .select("request_id", "is_fallback", "seed_title", "n_recommendations", response.alias("response"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import MIN_RATINGS, NEIGHBOURS, SEED
 from ratinglens.functions.draws import draw
 from ratinglens.operators.cosine import VectorSpace
-from ratinglens.operators.ranking import Order, number_rows
+from ratinglens.operators.ranking import Numbered, Order, number_rows
 from ratinglens.operators.skew import skew_join
 from ratinglens.operators.tallies import is_popular, mean_rating, positive, positive_totals, reader_tallies
 from ratinglens.sources.schemas import BOOKS, DETAIL_COLUMNS
@@ -31,6 +31,16 @@ def _popular(totals: DataFrame, min_ratings: int, label: str = "title") -> DataF
     return totals.where(is_popular(min_ratings)).select(label, "n_ratings", "book_seq")
 
 
+def numbered_titles(books: DataFrame, ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> Numbered:
+    """The titles of a model under their ``item_id``, for work that needs no vectors."""
+    return number_rows(popular_items(books, ratings, min_ratings), ["title"], "item_id")
+
+
+def drawn_title(titles: Numbered, seed: int = SEED) -> DataFrame:
+    """One of some numbered titles, each as likely as any other; none if there are none."""
+    return titles.rows.where(F.col("item_id") == draw(max(titles.size, 1), seed))
+
+
 def reader_vectors(
     books: DataFrame, ratings: DataFrame, items: DataFrame, label: str = "title", order: Order = ()
 ) -> VectorSpace:
@@ -72,9 +82,10 @@ class TitleModel:
         titles, vectors = Store(spark, path).read_together("titles", "vectors")
         return cls._stored(titles, vectors, titles.count())
 
-    def save(self, path: str) -> "TitleModel":
-        """Store all that is needed to answer requests, and return the stored model."""
+    def save(self, path: str, **beside: DataFrame) -> "TitleModel":
+        """Store all that is needed to answer requests, and any tables ``beside`` it. Returns the stored model."""
         with Store(self.catalogue.sparkSession, path).snapshot() as commit:
+            commit.write_all(**beside)
             norms = self.space.norms.withColumnRenamed("n_features", "n_readers")
             titles = commit.write("titles", self.details.join(norms, "item_id"))
             vectors = commit.write("vectors", self.space.divided_by(titles.select("item_id", "norm")))
@@ -102,7 +113,7 @@ class TitleModel:
 
     def random_title(self, seed: int = SEED) -> DataFrame:
         """One row of :attr:`titles`, each as likely as any other; none if the model is empty."""
-        return self.titles.where(F.col("item_id") == draw(max(self.space.size, 1), seed))
+        return drawn_title(Numbered(self.titles, self.space.size), seed)
 
     def with_titles(self, rows: DataFrame) -> DataFrame:
         """Add ``title`` to rows that have an ``item_id``."""

@@ -10,12 +10,15 @@ from ratinglens.models.titles import TitleModel, popular_items, reader_vectors
 from ratinglens.operators.analytics import banded_readers
 from ratinglens.operators.approximate import audited_nearest, search_among_peers, search_sorted_windows
 from ratinglens.operators.cosine import VectorSpace, cosine_distance, keep_nearest
-from ratinglens.operators.ranking import number_rows
+from ratinglens.operators.ranking import number_rows, top_per_group
 from ratinglens.operators.skew import many_to_many_join, skew_join
 from ratinglens.operators.tallies import reader_tallies, title_keys
 from ratinglens.operators.tiles import Matrix, dot_products
 from ratinglens.sources.scratch import materialize, materialize_numeric
 
+# Up to this many titles under one ISBN are paired by a plain join; with more, the search is tiled.
+_FEW_TITLES = 32
+
 
 def similar_authors(
     books: DataFrame, ratings: DataFrame, min_ratings: int = MIN_RATINGS, k: int = NEIGHBOURS
@@ -141,7 +144,25 @@ def recommend_by_year(books: DataFrame, requests: DataFrame, k: int = NEIGHBOURS
     A title's vector holds its year under each of its ISBNs. Titles overlap only where the catalogue
     lists an ISBN twice, so most lists are filled by ties at distance 1 and say little about taste.
     """
-    space = VectorSpace.from_cells(year_cells(books), ["title"], F.col("isbn"), F.col("mean_year"))
-    asked = materialize(space.items.join(requests.select("title").distinct(), "title", "left_semi"))
-    lists = materialize(space.labelled(space.nearest(k, asked), "title"))
+    cells, wanted = materialize(year_cells(books)), requests.select("title").distinct()
+    if cells.groupBy("isbn").count().where(F.col("count") > _FEW_TITLES).isEmpty():
+        lists = materialize(_nearest_by_join(cells, wanted, k))
+    else:
+        space = VectorSpace.from_cells(cells, ["title"], F.col("isbn"), F.col("mean_year"))
+        asked = materialize(space.items.join(wanted, "title", "left_semi"))
+        lists = materialize(space.labelled(space.nearest(k, asked), "title"))
     return many_to_many_join(lists, books, "title").select("query_title", "rank", "distance", *books.columns)
+
+
+def _nearest_by_join(cells: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
+    """``query_title, title, distance, rank``. The first ``k + 1`` titles are enough to fill any short list."""
+    norms = cells.groupBy("title").agg(F.sqrt(F.sum(F.col("mean_year") ** 2)).alias("norm"))
+    titles = materialize(norms.join(wanted.withColumn("is_wanted", F.lit(True)), "title", "left"))
+    unit = skew_join(cells.where("mean_year > 0"), titles, "title").withColumn("weight", F.expr("mean_year / norm"))
+    asked = unit.where("is_wanted").select("isbn", "title", "weight").toDF("isbn", "query_title", "query_weight")
+    products = asked.join(unit, "isbn").selectExpr("query_title", "title", "query_weight * weight AS product")
+    first = [title for (title,) in titles.select("title").orderBy("title").take(k + 1)]
+    fillers = titles.where("is_wanted").select("title", F.explode(F.lit(first).cast("array<string>")), F.lit(0.0))
+    pairs = products.union(fillers).where("query_title != title").groupBy("query_title", "title")
+    distances = pairs.agg(cosine_distance(F.sum("product")).alias("distance"))
+    return top_per_group(distances, ["query_title"], ["distance", "title"], k)

@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.functions.ages import is_plausible_age
@@ -19,6 +20,24 @@ def preview(rows: DataFrame, *order: str, n: int = 5) -> DataFrame:
     return rows.orderBy(*(F.asc_nulls_last(name) for name in order or rows.columns)).limit(n)
 
 
+def schemas(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table, with its type. No data is read."""
+    names = ["table_name", "column_name", "position", "data_type", "is_nullable"]
+    entries = [
+        (name, field.name, position, field.dataType.simpleString(), field.nullable)
+        for name, rows in tables.items()
+        for position, field in enumerate(rows.schema, 1)
+    ]
+    listed = spark.createDataFrame(pa.table(list(map(list, zip(*entries))), names))
+    return listed.withColumn("position", F.col("position").cast("int"))
+
+
+def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, n_rows, n_columns`` of each table. No column is read."""
+    counted = (rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns))) for name, rows in tables.items())
+    return reduce(DataFrame.union, counted).toDF("table_name", "n_rows", "n_columns")
+
+
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table, with its type, the table's size and its nulls and NaNs."""
     return reduce(DataFrame.union, (_profile(name, rows) for name, rows in tables.items()))

@@ -27,7 +27,7 @@ class Numbered(NamedTuple):
 def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows, led by their ``rank`` from 1. Each task passes on only its own best ``n``."""
     best = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
-    return best.select((_position(F.monotonically_increasing_id()) + 1).cast("int").alias("rank"), "*")
+    return best.select((position_in_partition() + 1).cast("int").alias("rank"), "*")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -70,5 +70,10 @@ def count_quantile(column: str, percent: int) -> Column:
     return F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY {column})").cast("bigint")
 
 
+def position_in_partition() -> Column:
+    """A row's number in its partition, from 0."""
+    return _position(F.monotonically_increasing_id())
+
+
 def _position(slot: Column) -> Column:
     return slot.bitwiseAND((1 << _POSITION_BITS) - 1)

@@ -8,6 +8,11 @@ from ratinglens.sources.store import Store
 from ratinglens.sources.tables import Tables
 
 
+def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tables = Tables(spark, data_dir)
+    return {"books": tables.books, "readers": tables.readers, "ratings": tables.ratings}
+
+
 def preview_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five catalogue rows."""
     return quality.preview(Tables(spark, data_dir).books, "book_seq")
@@ -20,18 +25,17 @@ def preview_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema, size and missing values of the catalogue, the readers and the ratings."""
-    tables = Tables(spark, data_dir)
-    return quality.profile({"books": tables.books, "readers": tables.readers, "ratings": tables.ratings})
+    return quality.profile(_sources(spark, data_dir))
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, type and nullability of every input column."""
-    return table_profile(spark, data_dir).select("table_name", "column_name", "position", "data_type", "is_nullable")
+    return quality.schemas(spark, _sources(spark, data_dir))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows and columns of each input table."""
-    return table_profile(spark, data_dir).where("position = 1").select("table_name", "n_rows", "n_columns")
+    return quality.shapes(_sources(spark, data_dir))
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

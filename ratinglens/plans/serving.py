@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import FOCUS_TITLE, MIN_RATINGS, NEIGHBOURS, SEED
 from ratinglens.jobs import recommend as jobs
 from ratinglens.models import insights, newcomers, variants
-from ratinglens.models.recommender import Recommender, distinct_requests, recommend
-from ratinglens.models.titles import TitleModel
+from ratinglens.models.recommender import Recommender, StandIns, distinct_requests, recommend
+from ratinglens.models.titles import TitleModel, drawn_title, numbered_titles
 from ratinglens.operators import facts, popularity
 from ratinglens.sources.json_records import publish_json
 from ratinglens.sources.scratch import fresh_folder
@@ -33,20 +33,19 @@ def recommend_for_requests(
     return recommend(_model(tables, min_ratings), tables.title_requests, k)
 
 
-def _fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return Recommender.of(_model(tables)).fallbacks(distinct_requests(tables.title_requests))
-
-
 def fallback_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title that stands in for every unknown one, and the notice that says so."""
-    return _fallbacks(spark, data_dir).drop("neighbours")
+    tables = Tables(spark, data_dir)
+    titles, size = numbered_titles(tables.books, tables.ratings)
+    stand_ins = StandIns(titles.select("title", F.col("item_id").alias("seed_id")), size)
+    return stand_ins.notices(distinct_requests(tables.title_requests))
 
 
 def recommend_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice and the neighbours of a random model title, for every request that misses."""
-    answers = _fallbacks(spark, data_dir).select("*", F.inline("neighbours"))
-    return answers.drop("neighbours", "publisher", "distance")
+    tables = Tables(spark, data_dir)
+    answers = Recommender.of(_model(tables)).fallbacks(distinct_requests(tables.title_requests))
+    return answers.select("*", F.inline("neighbours")).drop("neighbours", "publisher", "distance")
 
 
 def answer_requests_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,7 +70,8 @@ def recommend_random_title(spark: SparkSession, data_dir: str, output: str | Non
 
 def random_title(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """One model title, drawn uniformly; the same seed draws it again."""
-    return _model(Tables(spark, data_dir)).random_title(seed).select("title", "n_ratings")
+    tables = Tables(spark, data_dir)
+    return drawn_title(numbered_titles(tables.books, tables.ratings), seed).select("title", "n_ratings")
 
 
 def recommendation_lines(spark: SparkSession, data_dir: str, title: str = FOCUS_TITLE) -> DataFrame:

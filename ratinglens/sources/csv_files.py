@@ -1,11 +1,14 @@
-"""Header CSV files of one layout, through Spark's own reader."""
+"""Sound header CSV files of one layout."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratinglens.functions.csv_fields import missing_to_null
-from ratinglens.sources.schemas import MissingColumnError
+from ratinglens.functions.csv_fields import missing_to_null, parse_leniently
+from ratinglens.sources.csv_lines import RECORD_COLUMNS, CsvLines
+from ratinglens.sources.raw_files import read_lines
+from ratinglens.sources.schemas import Field, MissingColumnError
 
 
 def read_csv(
@@ -22,12 +25,15 @@ def read_csv(
 
     Without ``types`` every column's type is inferred, which takes a second scan and strips leading
     zeros from ISBNs. With ``types``, the ``missing`` spellings and values that do not fit become
-    null, and undeclared columns stay text. ``multiline`` allows line breaks inside quotes, at the
-    price of one task per file. Files whose headers differ are refused rather than mixed up.
+    null, and undeclared columns stay text. Files whose headers differ are refused rather than mixed up.
+
+    ``multiline`` allows line breaks inside quotes. Many tasks still read each file, but no type is
+    inferred, columns are found by name in each file, and a damaged line raises an error.
     """
-    rows = spark.read.csv(
-        path, header=True, inferSchema=types is None, enforceSchema=False, escape=escape, multiLine=multiline
-    )
+    if multiline:
+        rows = _read_long_records(spark, path, backslash=escape == "\\")
+    else:
+        rows = spark.read.csv(path, header=True, inferSchema=types is None, enforceSchema=False, escape=escape)
     columns = rows.columns if columns is None else columns
     absent = [name for name in (*columns, *(types or ())) if name not in rows.columns]
     if absent:
@@ -35,7 +41,7 @@ def read_csv(
     chosen = {name: rows[f"`{name}`"] for name in columns}
     if types is not None:
         chosen = {
-            name: missing_to_null(text, missing).try_cast(types.get(name, "string"))
+            name: parse_leniently(missing_to_null(text, missing), types.get(name, "string"))
             for name, text in chosen.items()
         }
     return rows.select(*(column.alias(name) for name, column in chosen.items()))
@@ -44,3 +50,10 @@ def read_csv(
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write header CSV files with doubled quotes, keeping white space around values."""
     rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def _read_long_records(spark: SparkSession, path: str, backslash: bool) -> DataFrame:
+    files = CsvLines(read_lines(spark, path), multiline=True, backslash=backslash)
+    records = files.parse([Field(name, "string", name) for name in files.column_names()], missing=("",))
+    damaged = F.raise_error(F.format_string("Line %d of %s is damaged: %s.", "line_no", "file_name", "reason"))
+    return records.where(F.when(F.col("reason").isNull(), True).otherwise(damaged)).drop(*RECORD_COLUMNS)

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.functions.csv_fields import (
+    MISSING_VALUES,
     TYPES_BY_WIDTH,
+    field_texts,
     missing_to_null,
     parse_as,
     split_fields,
@@ -18,7 +20,7 @@ from ratinglens.functions.csv_fields import (
     unquote,
 )
 from ratinglens.operators.skew import skew_join, spread_if_small
-from ratinglens.sources.multiline import rejoin_records
+from ratinglens.sources.multiline import needs_backslash, rejoin_records
 from ratinglens.sources.schemas import Field
 from ratinglens.sources.scratch import materialize
 
@@ -29,20 +31,24 @@ RECORD_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
 
 class CsvLines:
-    """The lines of some CSV files. ``headers`` has ``file_name, header_no, columns`` for each file.
+    """The lines of some CSV files. ``headers`` has ``file_name, header_no, columns, backslash`` for each file.
 
-    Each line is one record, unless ``multiline`` allows line breaks inside quotes.
+    Each line is one record, unless ``multiline`` allows line breaks inside quotes. ``backslash`` says
+    whether that character escapes a quote; with None it does in the files that cannot be read otherwise.
     """
 
-    def __init__(self, lines: DataFrame, multiline: bool = False):
-        first_lines = lines.groupBy("file_name").agg(
-            F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
+    def __init__(self, lines: DataFrame, multiline: bool = False, backslash: bool | None = True):
+        escapes = F.bool_or(needs_backslash(F.col("line_text"))) if backslash is None else F.lit(backslash)
+        telling = lines.where("opens_split") if "opens_split" in lines.columns and backslash is not None else lines
+        columns = F.coalesce(field_texts(F.col("header")), F.array()).alias("columns")
+        first_lines = telling.groupBy("file_name").agg(
+            F.min("line_no").alias("header_no"),
+            F.min_by("line_text", "line_no").alias("header"),
+            escapes.alias("backslash"),
         )
-        columns = F.transform(split_fields(F.col("header")), unquote)
-        self.headers = materialize(
-            first_lines.select("file_name", "header_no", F.coalesce(columns, F.array()).alias("columns"))
-        )
-        self._lines = rejoin_records(lines, self.headers) if multiline else lines
+        self.headers = materialize(first_lines.select("file_name", "header_no", columns, "backslash"))
+        self._backslash = F.col("backslash") if backslash is None else backslash
+        self._lines = rejoin_records(lines, self.headers) if multiline else lines.drop("ending", "opens_split")
 
     def column_names(self) -> list[str]:
         """The names in all headers, in the order in which the files have them."""
@@ -53,7 +59,12 @@ class CsvLines:
             raise ValueError(f"The files name more than {MAX_COLUMNS} columns; do they all begin with a header?")
         return found
 
-    def parse(self, fields: Sequence[Field], convert: Callable[[Column, str], Column] = parse_as) -> DataFrame:
+    def parse(
+        self,
+        fields: Sequence[Field],
+        convert: Callable[[Column, str], Column] = parse_as,
+        missing: tuple[str, ...] = MISSING_VALUES,
+    ) -> DataFrame:
         """Every record with its typed fields and, if it is damaged, the ``reason`` and its ``line_text``.
 
         The reason is 'quoting', 'field_count', 'number', or null for a sound record. A column that
@@ -62,8 +73,9 @@ class CsvLines:
         slots = {f"_{index}": field for index, field in enumerate(fields)}
         places = {slot: F.array_position("columns", field.header).cast("int") - 1 for slot, field in slots.items()}
         records = self._records(self.headers.withColumns(places))
-        records = _computed_once(records, {slot: unquote(F.get("fields", slot)) for slot in slots})
-        texts = {slot: missing_to_null(F.col(slot)) for slot in slots}
+        unquoted = {slot: unquote(F.get("fields", slot), backslash=self._backslash) for slot in slots}
+        records = _computed_once(records, unquoted)
+        texts = {slot: missing_to_null(F.col(slot), missing) for slot in slots}
         values = {f"value{slot}": convert(texts[slot], field.data_type) for slot, field in slots.items()}
 
         reason = F.when(F.col("fields").isNull(), "quoting").when(~F.col("is_complete"), "field_count")
@@ -87,7 +99,7 @@ class CsvLines:
             .where("is_complete")
             .select("file_name", F.posexplode("fields").alias("place", "field"))
             .where(~F.col("field").isin("", '""'))
-            .select("file_name", "place", unquote(F.col("field")).alias("text"))
+            .select("file_name", "place", unquote(F.col("field"), backslash=self._backslash).alias("text"))
             .groupBy("file_name", "place")
             .agg(F.max(type_width(F.col("text"))).alias("width"), F.count("*").alias("n_values"))
         )
@@ -104,7 +116,7 @@ class CsvLines:
         layouts = layouts.withColumn("n_columns", F.size("columns")).drop("columns")
         lines = skew_join(spread_if_small(self._lines), layouts, "file_name")
         records = lines.where((F.col("line_no") > F.col("header_no")) & (F.col("line_text") != ""))
-        records = _computed_once(records, {"fields": split_fields(F.col("line_text"))})
+        records = _computed_once(records, {"fields": split_fields(F.col("line_text"), self._backslash)})
         return records.withColumn("is_complete", F.size("fields") == F.col("n_columns"))
 
 

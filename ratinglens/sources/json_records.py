@@ -1,17 +1,16 @@
 """Results as JSON records, one per line."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratinglens.sources.store import Store
 
 
-def publish_json(store: Store, table: str, rows: DataFrame, nested: str | None = None) -> DataFrame:
+def publish_json(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Replace the store's contents by the rows, nulls spelt out, and return them as read back.
 
-    ``nested`` names a column that holds JSON text. It is written as an object, not as a string.
+    A variant column is written as the object that it holds, and read back as JSON text.
     """
-    records = rows.withColumn(nested, F.parse_json(nested)) if nested else rows
     with store.snapshot() as commit:
-        records.write.json(commit.path(table), ignoreNullFields=False)
-    return store.spark.read.json(store.locations(table), rows.schema, mode="FAILFAST")
+        rows.write.json(commit.path(table), ignoreNullFields=False)
+    as_text = rows.withColumns({name: rows[name].cast("string") for name, kind in rows.dtypes if kind == "variant"})
+    return store.spark.read.json(store.locations(table), as_text.schema, mode="FAILFAST")

@@ -1,61 +1,101 @@
-"""CSV records with line breaks inside quotes, found without reading a file from its start."""
+"""CSV records of any number of lines, found without reading a file from its start.
 
-from pyspark.sql import Column, DataFrame
+Whether a line ends inside quotes depends on whether it starts inside them. Each block of lines works
+out its end state for both start states, and the blocks of a file are then chained. Only lines that
+hold a quote take part, since no other can change the state.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratinglens.functions.csv_fields import split_fields
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import materialize
 
-MAX_RECORD_LINES = 50
+BLOCK_LINES = 4096
 
 _PLACE = ["file_name", "line_no"]
+_BLOCK = ["file_name", "block"]
+
+# What makes whole fields of a line that starts, or ends, inside quotes.
+_COMPLETIONS = {"whole": ("", ""), "opening": ("", ' "'), "closing": ('" ', ""), "inner": ('" ', ' "')}
+
+
+def needs_backslash(line: Column) -> Column:
+    """Whether a line can be read only if a backslash escapes a quote. No line of a standard file does."""
+    is_standard = F.coalesce(*_field_counts(line, False).values()).isNotNull()
+    return line.contains('\\"') & ~is_standard & split_fields(line).isNotNull()
 
 
-def rejoin_records(lines: DataFrame, headers: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFrame:
-    """Make one line of each record that spans several. ``headers`` gives each file's ``columns``.
+def rejoin_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Make one line of each record that spans several, with the lines' own endings inside it.
 
-    A line that ends inside quotes fetches the lines after it, and takes as many as make a sound
-    record. If ``max_lines`` are not enough, it stays as it is and later counts as damaged.
+    ``lines`` has the ``ending`` of each, and ``headers`` each file's ``columns`` and whether it uses the
+    ``backslash``. Lines whose quote never closes, or that give the wrong number of fields, stay apart,
+    so a line that was cut short takes no sound one with it.
     """
-    text = F.col("line_text")
-    ends_open = split_fields(text).isNull() & split_fields(F.concat(text, F.lit(' "'))).isNotNull()
-    openers = materialize(lines.where(ends_open).select(*_PLACE, F.lit(max_lines).alias("n_lines")))
-    if openers.isEmpty():
-        return lines
-
-    def joined(n_lines: Column) -> Column:
-        return F.array_join(F.slice("texts", 1, n_lines), "\n")
-
-    def is_record(n_lines: Column) -> Column:
-        return F.size(split_fields(joined(n_lines))) == F.size("columns")
-
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"].alias("texts")
-    runs = lines.join(_lines_of(openers), _PLACE).groupBy("file_name", F.col("first_no").alias("line_no")).agg(texts)
-    records = _without_false_starts(
-        skew_join(runs, headers, "file_name", keys_like=openers)
-        .withColumn("n_lines", F.array_min(F.filter(F.sequence(F.lit(1), F.size("texts")), is_record)))
-        .dropna()
-        .select(*_PLACE, joined(F.col("n_lines")).alias("line_text"), "n_lines")
-    )
-    return lines.join(_lines_of(records), _PLACE, "left_anti").unionByName(records.drop("n_lines"))
-
-
-def _without_false_starts(records: DataFrame) -> DataFrame:
-    """Drop the records that begin inside a true one, whose later lines can look like a first."""
-    while True:
-        records = materialize(records)
-        certain = _starting_inside(records, records, "left_anti")
-        if _starting_inside(records, certain, "left_semi").isEmpty():
-            return records
-        records = _starting_inside(records, certain, "left_anti")
-
-
-def _starting_inside(records: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    return records.join(_lines_of(others).where(F.col("line_no") > F.col("first_no")), _PLACE, how)
-
-
-def _lines_of(records: DataFrame) -> DataFrame:
-    """``file_name, first_no, line_no`` for each of the ``n_lines`` of each record."""
-    numbers = F.sequence("line_no", F.col("line_no") + F.col("n_lines") - 1)
-    return records.select("file_name", F.col("line_no").alias("first_no"), F.explode(numbers).alias("line_no"))
+    text, single = F.col("line_text"), lines.select(*_PLACE, "line_text")
+    quoted = skew_join(single.where(text.contains('"')), headers.select("file_name", "backslash"), "file_name")
+    counted = materialize(quoted.withColumns(_field_counts(text, F.col("backslash"))).drop("line_text", "backslash"))
+    if counted.where(F.col("opening").isNotNull()).isEmpty():
+        return single
+
+    spans = skew_join(_spans(counted), headers, "file_name", keys_like=counted)
+    sound = materialize(spans.where(F.col("n_commas") + 1 == F.size("columns")).drop("columns"))
+    members = sound.withColumn("line_no", F.explode(F.sequence("first_no", "last_no")))
+    part = F.when(F.col("line_no") < F.col("last_no"), F.concat(text, "ending")).otherwise(text).alias("part")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", part)))["part"], "")
+    records = lines.join(members, _PLACE).groupBy("file_name", "first_no").agg(joined)
+    return single.join(members, _PLACE, "left_anti").union(records)
+
+
+def _field_counts(line: Column, backslash: bool | Column) -> dict[str, Column]:
+    """The line's number of fields in each role; null where it cannot have that role."""
+    return {
+        role: F.array_size(split_fields(F.concat(F.lit(before), line, F.lit(after)), backslash))
+        for role, (before, after) in _COMPLETIONS.items()
+    }
+
+
+def _spans(counted: DataFrame) -> DataFrame:
+    """``file_name, first_no, last_no, n_commas`` of each run of lines from an opening quote to its end."""
+    opens, can_continue = F.col("opening").isNotNull(), F.coalesce("closing", "inner").isNotNull()
+    # A line that cannot continue an open record starts a new one.
+    stays_inside = F.when(can_continue, F.col("inner").isNotNull()).otherwise(opens)
+    block = F.floor(F.col("line_no") / BLOCK_LINES)
+    steps = counted.withColumns({"block": block, "from_outside": opens, "from_inside": stays_inside})
+    in_block, in_file = Window.partitionBy(_BLOCK).orderBy("line_no"), Window.partitionBy("file_name").orderBy("block")
+    chained = _chained(steps, in_block)
+    blocks = chained.groupBy(_BLOCK).agg(*(_at_end(name, "line_no") for name in ("from_outside", "from_inside")))
+    entries = _chained(blocks, in_file).select(*_BLOCK, F.lag("from_outside", 1, False).over(in_file).alias("entered"))
+
+    is_open = F.when(F.col("entered"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    continues = F.coalesce(F.lag(is_open).over(in_block), "entered") & can_continue
+    marked = chained.join(entries, _BLOCK).withColumns({"is_open": is_open, "continues": continues})
+    n_fields = F.when(F.col("continues"), F.coalesce("closing", "inner")).otherwise(F.coalesce("whole", "opening"))
+    first_no = F.max(F.when(~F.col("continues"), F.col("line_no"))).over(in_block)
+    numbered = marked.withColumns({"first_no": first_no, "last_no": F.col("line_no"), "n_commas": n_fields - 1})
+
+    totals = F.max("last_no").alias("last_no"), F.sum("n_commas").alias("n_commas"), _at_end("is_open", "last_no")
+    pieces = numbered.where("is_open OR continues").groupBy(*_BLOCK, "first_no").agg(*totals)
+    # Only the pieces that a block leaves open, or takes over, meet those of other blocks.
+    across = Window.partitionBy("file_name", F.when(~F.col("is_open"), F.col("first_no"))).orderBy("last_no")
+    runs = pieces.withColumn("first_no", F.max("first_no").over(across)).groupBy("file_name", "first_no").agg(*totals)
+    return runs.where(~F.col("is_open")).drop("is_open")
+
+
+def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Replace each step's two end states by those of all steps up to it.
+
+    A step keeps the state, flips it, or sets it whatever it was. So the state is the last one set,
+    flipped as often as has happened since.
+    """
+    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    flips = steps.withColumn("flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
+    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_order)
+    starts = {"from_outside": F.lit(False), "from_inside": F.lit(True)}
+    return flips.withColumns({name: F.coalesce(last_set, start) != flipped for name, start in starts.items()})
+
+
+def _at_end(column: str, order: str) -> Column:
+    return F.max_by(column, order).alias(column)

@@ -8,74 +8,89 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratinglens.operators.ranking import position_in_partition
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources import filesystem
 from ratinglens.sources.scratch import materialize
 
 LINES_PER_PIECE = 250_000
 
-_PIECE_PATH = r"/file=_([^/]*)/first_line=(-?[0-9]+)/[^/]*\z"
+_PIECE_PATH = r"/file=([0-9a-f]{32})/first_line=(-?[0-9]+)/[^/]*\z"
+
+# The table that names the unpacked files. Listings skip it because of the underscore.
+_NAMES = "_names/table"
+
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Unpack a table of lines into text files under ``folder``.
 
-    A long file is written in pieces, whose folders name the file and the first line. Gaps in the
-    line numbers become empty lines, so :func:`read_lines` finds every line under its own number.
+    A long file is written in pieces, whose folders give a hash of its name and the first line. Gaps in
+    the line numbers become empty lines, so :func:`read_lines` finds every line under its own number.
     """
     line_no, text = F.col("line_no"), F.col("line_text")
     piece = Window.partitionBy("file_name", line_no - F.pmod(line_no, F.lit(lines_per_piece))).orderBy(line_no)
     gap = F.coalesce(line_no - F.lag(line_no).over(piece) - 1, F.lit(0)).cast("int")
     broken = F.raise_error(F.format_string("Line %d of %s holds a line break.", line_no, "file_name"))
     pieces = lines.select(
-        # The prefix keeps an empty name from becoming a null partition.
-        F.concat(F.lit("_"), F.url_encode("file_name")).alias("file"),
+        F.md5("file_name").alias("file"),
         F.first(line_no).over(piece).alias("first_line"),
         F.concat(F.repeat(F.lit("\r\n"), gap), F.when(text.contains("\n"), broken).otherwise(text)).alias("value"),
         line_no,
     )
     ordered = pieces.sortWithinPartitions("file", "first_line", "line_no").drop("line_no")
     ordered.write.partitionBy("file", "first_line").option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
+    lines.select("file_name").distinct().write.parquet(f"{folder}/{_NAMES}")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path, file_name, n_bytes`` of the non-empty files or pieces under a folder, without reading them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    file_name = _file_name(F.col("_metadata.file_path"), filesystem.qualified(spark, folder))
-    return files.select("path", file_name.alias("file_name"), F.col("length").alias("n_bytes"))
+    named = _with_file_names(files.withColumn("uri", F.col("_metadata.file_path")), folder)
+    return named.select("path", "file_name", F.col("length").alias("n_bytes"))
 
 
 def read_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Number from 1 the lines of all text files under ``folder``, or of those in ``paths``.
 
-    A file's name is its path below the folder. Each split of a file counts its own lines, and adds
-    the sizes of the splits before it.
+    Returns ``file_name, line_no, line_text``, the line's ``ending``, and whether it ``opens_split``.
+    A file's name is its path below the folder. A first scan counts the lines of each split, so that
+    later ones can number their own without a shuffle or a copy of the text.
     """
+    # All scans must cut the files alike, also after the cluster has grown or shrunk.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
     paths = [folder] if paths is None else [filesystem.literal(path) for path in paths]
-    scanned = materialize(
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
-        )
+    scanned = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        position_in_partition().alias("serial"),
+        "value",
     )
-    splits = scanned.groupBy("path", "split").agg(F.min("serial").alias("start"), F.count("*").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy("path").orderBy("split")) - F.col("size")
-    first_line = F.coalesce(F.regexp_extract("path", _PIECE_PATH, 2).try_cast("bigint"), F.lit(1))
-    file_name = _file_name(F.col("path"), filesystem.qualified(spark, folder))
-    starts = splits.select("path", "split", "start", file_name.alias("file_name"), (first_line + earlier).alias("base"))
-    value = F.col("value")
-    return skew_join(scanned, materialize(starts), ["path", "split"]).select(
-        "file_name",
-        (F.col("serial") - F.col("start") + F.col("base")).alias("line_no"),
+    splits = scanned.groupBy("uri", "split").agg(F.min("serial").alias("start"), F.count("*").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("uri").orderBy("split")) - F.col("size")
+    first_line = F.coalesce(F.regexp_extract("uri", _PIECE_PATH, 2).try_cast("bigint"), F.lit(1))
+    starts = materialize(_with_file_names(splits.withColumn("base", first_line + earlier), folder))
+
+    value, offset = F.col("value"), F.col("serial") - F.col("start")
+    changed = F.raise_error(F.format_string("%s changed while it was being read.", "uri"))
+    return skew_join(scanned, starts, ["uri", "split"], "left", keys_like=starts).select(
+        F.coalesce("file_name", changed).alias("file_name"),
+        F.when(offset.between(0, F.col("size") - 1), offset + F.col("base")).otherwise(changed).alias("line_no"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
+        F.when(value.endswith("\r"), "\r\n").otherwise("\n").alias("ending"),
+        (offset == 0).alias("opens_split"),
     )
 
 
-def _file_name(uri: Column, folder: str) -> Column:
-    """The original name for a piece from :func:`write_files`, else the path below ``folder``."""
-    # The name in a piece's URI is escaped three times: by us, as a partition value, and as a URI.
-    unpacked = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(uri, _PIECE_PATH, 1))))
-    plain = F.replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), F.lit(f"{folder}/"))
-    return F.when(uri.rlike(_PIECE_PATH), unpacked).otherwise(plain)
+def _with_file_names(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``file_name``: the original one for a piece from :func:`write_files`, else the ``uri`` below ``folder``."""
+    spark = files.sparkSession
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    plain = F.replace(path, F.lit(f"{filesystem.qualified(spark, folder)}/"))
+    if not filesystem.exists(spark, f"{folder}/{_NAMES}"):
+        return files.withColumn("file_name", plain)
+    names = spark.read.schema("file_name string").parquet(filesystem.literal(f"{folder}/{_NAMES}"))
+    named = files.join(names, F.regexp_extract("uri", _PIECE_PATH, 1) == F.md5("file_name"), "left")
+    return named.withColumn("file_name", F.coalesce("file_name", plain))

@@ -40,6 +40,11 @@ class Commit:
         self.store.schemas[table] = rows.schema
         return self.store.spark.read.schema(rows.schema).parquet(filesystem.literal(self.path(table)))
 
+    def write_all(self, **tables: DataFrame) -> None:
+        """Write Parquet tables by name."""
+        for table, rows in tables.items():
+            self.write(table, rows)
+
 
 class Store:
     """A folder of named tables that change only by whole commits."""
@@ -69,8 +74,7 @@ class Store:
         """Add rows to the named tables in one commit, unless that batch is in already."""
         if not self.has_batch(label):
             with self.batch(label) as commit:
-                for table, rows in tables.items():
-                    commit.write(table, rows)
+                commit.write_all(**tables)
 
     def has_batch(self, label: str | int) -> bool:
         """Whether a batch with this label was ever completed."""

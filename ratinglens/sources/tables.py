@@ -3,16 +3,15 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglens.functions.csv_fields import MISSING_VALUES, parse_leniently
+from ratinglens.functions.csv_fields import parse_leniently
 from ratinglens.operators.ranking import number_rows
 from ratinglens.sources import filesystem
-from ratinglens.sources.csv_files import read_csv
 from ratinglens.sources.csv_lines import RECORD_COLUMNS, CsvLines, accepted, rejected
 from ratinglens.sources.raw_files import read_lines
 from ratinglens.sources.schemas import (
@@ -36,26 +35,48 @@ log = logging.getLogger(__name__)
 # A DataFrame, a path, or a location led by its kind, such as "table:shop.books" or "csv:/in/books".
 Source = DataFrame | str
 
-_KINDS = ("parquet", "table", "csv", "multiline-csv")
+_KINDS = ("parquet", "table", "csv")
 _PARQUET_SIGNATURE = b"PAR1"
 
 
+class Inputs:
+    """Reads the inputs of one job, and keeps the damaged lines of those that are CSV files."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._damaged: list[DataFrame] = []
+
+    def read(self, source: Source, layout: Layout, needed: Sequence[str] = ()) -> DataFrame:
+        """Read an input under the layout's column names and types.
+
+        Raises :class:`MissingColumnError` if an essential or ``needed`` column is absent. A catalogue
+        without ``book_seq`` gets one: the order of its CSV lines, or else the order of its ISBNs.
+        """
+        if isinstance(source, DataFrame):
+            return _conform(source, layout, "given", needed)
+        kind, location = _kind_of(self._spark, source)
+        if kind == "csv":
+            rows = self._sound_rows(_csv_records(self._spark, location, layout, needed), layout, location)
+        else:
+            rows = self._spark.table(location) if kind == "table" else self._spark.read.parquet(location)
+        return _conform(rows, layout, location, needed)
+
+    @property
+    def leftovers(self) -> dict[str, DataFrame]:
+        """The tables to store with the job's output: ``quarantine``, if any line was damaged."""
+        return {"quarantine": reduce(DataFrame.union, self._damaged)} if self._damaged else {}
+
+    def _sound_rows(self, records: DataFrame, layout: Layout, path: str) -> DataFrame:
+        if n_damaged := rejected(records).count():
+            log.warning("Set aside %d damaged lines of %s.", n_damaged, path)
+            self._damaged.append(rejected(records).select(F.lit(layout.name).alias("table_name"), "*"))
+        place = ["file_name", "line_no"]
+        return _with_book_seq(accepted(records), layout, place).drop(*place)
+
+
 def read_table(spark: SparkSession, source: Source, layout: Layout, needed: Sequence[str] = ()) -> DataFrame:
-    """Read an input under the layout's column names and types.
-
-    Raises :class:`MissingColumnError` if an essential or ``needed`` column is absent. A catalogue
-    without ``book_seq`` gets one: the order of its CSV lines, or else the order of its ISBNs.
-    """
-    if isinstance(source, DataFrame):
-        return _conform(source, layout, "given", needed)
-    kind, location = _kind_of(spark, source)
-    if kind == "csv":
-        rows = _read_checked_csv(spark, location, layout, needed)
-    elif kind == "multiline-csv":
-        rows = _read_multiline_csv(spark, location, layout)
-    else:
-        rows = spark.table(location) if kind == "table" else spark.read.parquet(location)
-    return _conform(rows, layout, location, needed)
+    """Like :meth:`Inputs.read`, for a caller to whom a warning about damaged lines is enough."""
+    return Inputs(spark).read(source, layout, needed)
 
 
 def with_csv_headers(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -138,21 +159,16 @@ def _with_book_seq(rows: DataFrame, layout: Layout, order: Sequence[str]) -> Dat
     return numbered.select("book_seq", *(f"`{name}`" for name in rows.columns))
 
 
-def _read_checked_csv(spark: SparkSession, path: str, layout: Layout, needed: Sequence[str]) -> DataFrame:
-    """Read files of any mix of layouts, leaving out damaged lines."""
-    files = CsvLines(read_lines(spark, path), multiline=True)
+def _csv_records(spark: SparkSession, path: str, layout: Layout, needed: Sequence[str]) -> DataFrame:
+    """The sound and the damaged records of files of any mix of layouts, as a stored table."""
+    files = CsvLines(read_lines(spark, path), multiline=True, backslash=None)
     fields = _fields_for(files.column_names(), layout)
     layout.check([field.header for field in fields], path, needed)
     wanted = [field.header for field in fields if field.name in (*layout.essential, *needed)]
     absent = F.array_except(F.lit(wanted), "columns")
     if lacking := files.headers.where(F.size(absent) > 0).select("file_name", absent[0]).first():
         raise MissingColumnError(f"The file {lacking[0]} in {path} has no column {lacking[1]}.")
-    records = materialize(files.parse(fields, parse_leniently))
-    n_damaged = rejected(records).count()
-    if n_damaged:
-        log.warning("Left out %d damaged lines of %s; the check-csv job lists them.", n_damaged, path)
-    place = ["file_name", "line_no"]
-    return _with_book_seq(accepted(records), layout, place).drop(*place)
+    return materialize(files.parse(fields, parse_leniently))
 
 
 def _fields_for(headers: Sequence[str], layout: Layout) -> list[Field]:
@@ -164,9 +180,3 @@ def _fields_for(headers: Sequence[str], layout: Layout) -> list[Field]:
         if header and header not in RECORD_COLUMNS:
             fields.setdefault(field.name.lower(), field)
     return list(fields.values())
-
-
-def _read_multiline_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    rows = read_csv(spark, path, types={}, missing=MISSING_VALUES, multiline=True)
-    place = {"_file": F.input_file_name(), "_serial": F.monotonically_increasing_id()}
-    return _with_book_seq(materialize(rows.withColumns(place)), layout, list(place)).drop(*place)

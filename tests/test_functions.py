@@ -59,7 +59,7 @@ def test_lines_split_under_both_escapes(spark):
         ('"a\\\\"b"', ['a\\"b']),
     ]
     damaged = [(line, None) for line in ('"open', 'a"b', '"a"b', '"a" ,b', ' "a"', '"""', '"a\\",b')]
-    check(spark, "string", lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquote), sound + damaged)
+    check(spark, "string", csv_fields.field_texts, sound + damaged)
 
 
 def test_text_takes_the_narrowest_type(spark):

@@ -117,8 +117,9 @@ def test_a_file_is_loaded_once(spark, tmp_path):
     for _ in range(2):
         assert run(spark, "load-csv", table="readers", delivery=delivery, output=tmp_path / "out") == 0
     write_csv_file(delivery / "tuesday.csv", READERS, [(2, "NA")])
-    table = ingest.LoadedTable(spark, str(tmp_path / "out"), READERS).load(str(delivery))
-    assert_rows(table.rows().drop("file_name"), [(2, 1, 34.0), (2, 2, None)])
+    write_csv_file(delivery / "wednesday.csv", READERS, [(3, 50)])
+    table = ingest.LoadedTable(spark, str(tmp_path / "out"), READERS).load(str(delivery), files_at_once=1)
+    assert_rows(table.rows().drop("file_name"), [(2, 1, 34.0), (2, 2, None), (2, 3, 50.0)])
     assert_rows(table.quarantine(), [("monday.csv", 3, "number", "one,35")])
     with pytest.raises(FileExistsError, match="monday.csv"):
         table.load(str(write_csv_file(tmp_path / "next week" / "monday.csv", READERS, [(3, 50)])))

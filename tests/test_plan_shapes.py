@@ -38,3 +38,14 @@ def test_a_bestseller_is_salted_once_the_catalogue_is_too_large_to_broadcast(pla
 @pytest.mark.parametrize("build", [analysis.author_stats, profiling.cleaning_funnel, serving.resolve_requests])
 def test_every_join_has_a_key(plan_of, build):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(build))
+
+
+def test_schemas_need_no_scan_and_shapes_no_column(plan_of):
+    assert "Scan parquet" not in plan_of(profiling.schema_report)
+    assert set(re.findall(r"ReadSchema: (.*)", plan_of(profiling.table_shape))) == {"struct<>"}
+
+
+@pytest.mark.parametrize("build", [serving.random_title, serving.fallback_notices, serving.recommend_by_year])
+def test_light_queries_build_no_reader_vectors_and_stay_in_the_jvm(plan_of, scratch_tables, build):
+    plans = [plan_of(build), *(table.plan for table in scratch_tables)]
+    assert not re.search("feature#|InArrow", "".join(plans))

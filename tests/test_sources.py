@@ -1,5 +1,6 @@
 """Reading inputs and writing outputs. All file contents here are made up for the tests."""
 
+import csv
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from ratinglens.sources.logs import in_batches
 from ratinglens.sources.raw_files import read_lines, write_files
 from ratinglens.sources.schemas import BOOKS, RATINGS, RAW_LINES, MissingColumnError
 from ratinglens.sources.store import Store
-from ratinglens.sources.tables import read_table
+from ratinglens.sources.tables import Inputs, read_table
 from tests.support import assert_rows, frame
 
 
@@ -93,18 +94,19 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     texts = ["" if number % 50 == 7 else f"line {number}" for number in range(1, 1001)]
     (tmp_path / "a b+c.csv").write_bytes("\r\n".join(texts).encode())
     expected = [("a b+c.csv", number, text) for number, text in enumerate(texts, 1)]
-    assert_rows(read_lines(session, str(tmp_path)), expected)
+    assert_rows(read_lines(session, str(tmp_path)).select(*RAW_LINES.essential), expected)
 
 
 def test_lines_survive_being_written_in_pieces(spark, tmp_path):
-    lines = [(name, number, f" text {number}\r") for name in ("a.csv", "_x/=%") for number in (-1, 2, 3, 7, 10, 10**12)]
+    names = "a.csv", "_x/=%", "", "ж" * 300
+    lines = [(name, number, f" text {number}\r") for name in names for number in (-1, 2, 3, 7, 10, 10**12)]
     write_files(frame(spark, RAW_LINES, lines[::-1]), str(tmp_path / "files"), lines_per_piece=8)
-    assert_rows(read_lines(spark, str(tmp_path / "files")).where("line_text != ''"), lines)
+    assert_rows(read_lines(spark, str(tmp_path / "files")).where("line_text != ''").select(*RAW_LINES.essential), lines)
 
 
 def test_csv_columns_are_found_by_name_and_typed_on_request(spark, tmp_path):
     path = tmp_path / "books.csv"
-    path.write_text('Note,Year,ISBN\n"a \\"b\\", c",n.d.,0000000001\nNA,34,0000000003\n')
+    path.write_text('Note,Year,ISBN\n"a \\"b\\", c",n.d.,0000000001\nNA,34.0,0000000003\n')
     assert read_csv(spark, str(path), ["ISBN"], escape="\\").dtypes == [("ISBN", "int")]
     typed = read_csv(spark, str(path), ["ISBN", "Year", "Note"], {"Year": "int"}, missing=MISSING_VALUES, escape="\\")
     assert_rows(typed, [("0000000001", None, 'a "b", c'), ("0000000003", 34, None)])
@@ -112,8 +114,7 @@ def test_csv_columns_are_found_by_name_and_typed_on_request(spark, tmp_path):
         read_csv(spark, str(path), ["Title"])
 
 
-@pytest.mark.parametrize("kind", ["csv", "multiline-csv"])
-def test_a_catalogue_with_line_breaks_survives_csv(spark, tmp_path, kind):
+def test_a_catalogue_with_line_breaks_survives_csv(spark, tmp_path):
     rows = [
         ("09", ' two\n"lines", \\ ', "Ann"),
         ("08", "ends in a break\n", "Bo"),
@@ -123,25 +124,41 @@ def test_a_catalogue_with_line_breaks_survives_csv(spark, tmp_path, kind):
     books = frame(spark, "ISBN string, Book-Title string, Book-Author string", rows)
     write_csv(books.coalesce(1), str(tmp_path / "books"))
     expected = [(book_seq, *row) for book_seq, row in enumerate(rows, 1)]
-    assert_rows(read_table(spark, f"{kind}:{tmp_path}/books", BOOKS), expected)
+    assert_rows(read_table(spark, f"csv:{tmp_path}/books", BOOKS), expected)
+    assert_rows(read_csv(spark, str(tmp_path / "books"), multiline=True), rows)
+
+
+def test_records_of_any_length_survive_the_borders_of_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    titles = ["\n".join(["looks,like,a record"] * n_lines) for n_lines in (51, 5000)]
+    titles += ['"quoted",\n' * 9000, "Hi, there\\", 'a \\"\nb', "one\r\ntwo\n", "\n"]
+    rows = [(f"0{number}", title, f"\nAuthor {number}") for number, title in enumerate(titles)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("ISBN", "Book-Title", "Book-Author"), *rows])
+    (tmp_path / "b.csv").write_text('ISBN,Book-Title,Book-Author\n09,"a \\"b\\", c",Ann\n')
+    expected = [(book_seq, *row) for book_seq, row in enumerate([*rows, ("09", 'a "b", c', "Ann")], 1)]
+    assert_rows(read_table(session, str(tmp_path), BOOKS), expected)
 
 
 def test_files_of_mixed_layouts_are_read_as_one_table(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("User-ID,ISBN,Book-Rating\n1,01,5\n2,02,five\n")
-    (tmp_path / "b.csv").write_text('"Book-Rating",Note,ISBN,User-ID\n1,"cut short\n7.5,"x, y",03,NULL\n')
-    assert_rows(read_table(spark, str(tmp_path), RATINGS), [(1, "01", 5.0, None), (None, "03", 7.5, "x, y")])
+    (tmp_path / "b.csv").write_text('"Book-Rating",Note,ISBN,User-ID\n1,"cut short\n2,z,04,4\n7.5,"x, y",03,NULL\n')
+    inputs, sound = Inputs(spark), [(1, "01", 5.0, None), (4, "04", 2.0, "z"), (None, "03", 7.5, "x, y")]
+    assert_rows(inputs.read(str(tmp_path), RATINGS), sound)
+    damaged = [("a.csv", 3, "number", "2,02,five"), ("b.csv", 2, "quoting", '1,"cut short')]
+    assert_rows(inputs.leftovers["quarantine"].drop("table_name"), damaged)
     assert "2 damaged lines" in caplog.text
     (tmp_path / "c.csv").write_text("User-ID,ISBN\n1,01\n")
     with pytest.raises(MissingColumnError, match=r"c\.csv in .* has no column Book-Rating"):
         read_table(spark, str(tmp_path), RATINGS)
 
 
-@pytest.mark.parametrize("kind", ["csv", "multiline-csv"])
-def test_a_csv_export_may_use_the_column_names_and_spell_numbers_freely(spark, tmp_path, kind):
+def test_a_csv_export_may_use_the_column_names_and_spell_numbers_freely(spark, tmp_path):
     (tmp_path / "export").write_text("user_id,isbn,rating\n34.0,01,1e1\n,02,inf\n")
-    assert_rows(read_table(spark, f"{kind}:{tmp_path}/export", RATINGS), [(34, "01", 10.0), (None, "02", math.inf)])
+    assert_rows(read_table(spark, f"csv:{tmp_path}/export", RATINGS), [(34, "01", 10.0), (None, "02", math.inf)])
     with pytest.raises(MissingColumnError, match=r"no column title \(Book-Title\)"):
-        read_table(spark, f"{kind}:{tmp_path}/export", BOOKS)
+        read_table(spark, f"csv:{tmp_path}/export", BOOKS)
 
 
 def test_a_catalog_table_is_read_by_name(spark):
