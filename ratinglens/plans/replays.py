@@ -19,10 +19,10 @@ class _Replay(Tables):
         self.output = output or fresh_folder(spark, "stream")
 
     def feed(self) -> Inbox:
-        return Inbox.replaying(self.rating_feed, "received_at", f"{self.output}/feed", RATING_FEED)
+        return Inbox.replaying(self.rating_feed, f"{self.output}/feed", RATING_FEED)
 
     def requests(self) -> Inbox:
-        return Inbox.replaying(self.title_requests, "requested_at", f"{self.output}/requests", TITLE_REQUESTS)
+        return Inbox.replaying(self.title_requests, f"{self.output}/requests", TITLE_REQUESTS)
 
     def model(self) -> TitleModel:
         return TitleModel.fit(self.books, self.ratings)

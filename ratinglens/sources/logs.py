@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import REPLAY_BATCHES
-from ratinglens.operators.skew import HotKeys
 from ratinglens.sources import filesystem
 from ratinglens.sources.schemas import Layout
+from ratinglens.sources.scratch import materialize, scratch_scope
 from ratinglens.sources.store import Commit, Store
 
 
@@ -37,16 +37,18 @@ class Inbox:
     files_per_batch: int = 1000
 
     @classmethod
-    def replaying(cls, log: DataFrame, by: str, path: str, layout: Layout, n_batches: int = REPLAY_BATCHES) -> "Inbox":
-        """Lay a stored log out under ``path``, oldest first, to run a stream over past events.
+    def replaying(cls, log: DataFrame, path: str, layout: Layout, n_batches: int = REPLAY_BATCHES) -> "Inbox":
+        """Lay a stored log out under ``path``, to run a stream over past events.
 
+        The log is cut in its stored order, so late rows and copies come in later batches as they did.
         A replay that is there already is kept, so that a stream over it can resume.
         """
         store = Store(log.sparkSession, path)
         if not store.current():
-            with store.snapshot() as commit:
-                for batch in in_batches(log, by, n_batches).values():
-                    batch.write.mode("append").parquet(commit.path("events"))
+            with store.snapshot() as commit, scratch_scope():
+                numbered = materialize(log.withColumn("_arrival", F.monotonically_increasing_id()))
+                for batch in in_batches(numbered, "_arrival", n_batches).values():
+                    batch.drop("_arrival").write.mode("append").parquet(commit.path("events"))
         folder = Commit(store, *store.current()).path("events")
         n_files = len(filesystem.names_in(store.spark, folder, "*.parquet"))
         return cls(store.spark, folder, layout, min(math.ceil(n_files / n_batches), cls.files_per_batch))
@@ -59,14 +61,7 @@ class Inbox:
         """
         event_id = self.layout.fields[0].name
         reader = self.spark.readStream.schema(self.layout.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        events = reader.parquet(self.path)
-        if HotKeys(self.backlog(), [event_id]).salt_columns:
-            events = _thinned(events, event_id)
-        return events.dropDuplicates([event_id])
-
-    def backlog(self) -> DataFrame:
-        """The events that are there now, which show a starting stream what its hot keys are."""
-        return self.spark.read.schema(self.layout.schema).parquet(self.path)
+        return _thinned(reader.parquet(self.path), event_id).dropDuplicates([event_id])
 
 
 def _thinned(events: DataFrame, event_id: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratinglens.session import session_defaults
-from ratinglens.sources.keyed_table import KeyedTable
-from ratinglens.sources.scratch import LoopState
+from ratinglens.sources.scratch import materialize, scratch_scope
 from ratinglens.sources.store import Store
+from ratinglens.streaming.tables import Lookup
 
 # The ids that a stream has seen outgrow the heap, so its state is kept on disk.
 STATE_SETTINGS = {
@@ -25,22 +24,23 @@ class StreamJob(ABC):
 
     A job that is started on the folder of an earlier one resumes where that one stopped. Spark may
     then deliver the last batch again, so :meth:`write` must be safe to repeat.
-    """
 
-    output_mode = "append"
+    Joins belong in :meth:`write`, where each batch shows its own hot keys. A streaming plan is fixed
+    at the start, when the inbox may still be empty.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._newest_batch = LoopState(spark)
+        self._lookups: list[Lookup] = []
 
     @abstractmethod
     def stream(self) -> DataFrame:
-        """The streaming query."""
+        """Prepare the static tables, and return the stream of distinct events."""
 
     @abstractmethod
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store what the query gives for one batch."""
+        """Process and store one batch of events."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -50,8 +50,7 @@ class StreamJob(ABC):
         """Run at an interval such as "1 minute", or else until all that has arrived is done."""
         writer = (
             self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._take_batch)
+            .writeStream.foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -62,9 +61,18 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, and return the result."""
-        self.start().awaitTermination()
+        try:
+            self.start().awaitTermination()
+        finally:
+            while self._lookups:
+                self._lookups.pop().release()
         return self.result()
 
+    def lookup(self, table: DataFrame, key: str) -> Lookup:
+        """A static table for the batches of this job."""
+        self._lookups.append(Lookup(table, key))
+        return self._lookups[-1]
+
     def store(self, name: str) -> Store:
         """An output of this job."""
         return Store(self.spark, f"{self.folder}/{name}")
@@ -72,21 +80,5 @@ class StreamJob(ABC):
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
         # Computing a batch advances the stream's state, so it must happen in full and only once,
         # however often it is then read and even if its write is skipped.
-        self.write(self._newest_batch.advance(rows), batch)
-
-
-class RunningTotals(StreamJob):
-    """A streaming aggregation by ``key``, whose changed rows are upserted into the table ``totals``."""
-
-    output_mode = "update"
-    key: tuple[str, ...]
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.totals = KeyedTable(spark, f"{folder}/totals", self.key, ["batch"])
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        self.totals.upsert(batch, rows.withColumn("batch", F.lit(batch).cast("bigint")))
-
-    def result(self) -> DataFrame:
-        return self.totals.read().drop("batch")
+        with scratch_scope():
+            self.write(materialize(rows), batch)

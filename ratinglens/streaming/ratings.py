@@ -13,19 +13,12 @@ from ratinglens.operators.analytics import band_leaders, banded_readers, descend
 from ratinglens.operators.popularity import title_counts
 from ratinglens.operators.ranking import top_per_group
 from ratinglens.operators.skew import skew_join
-from ratinglens.operators.tallies import (
-    add_up,
-    as_tallies,
-    fold_copies,
-    join_tallies,
-    mean_rating,
-    positive,
-    titled,
-)
+from ratinglens.operators.tallies import add_up, as_tallies, fold_copies, mean_rating, positive, times_copies, titled
 from ratinglens.sources.keyed_table import KeyedTable
 from ratinglens.sources.logs import Inbox
 from ratinglens.sources.scratch import materialize
-from ratinglens.streaming.job import RunningTotals, StreamJob
+from ratinglens.streaming.job import StreamJob
+from ratinglens.streaming.tables import Sums
 
 
 class RatingIngest(StreamJob):
@@ -37,11 +30,14 @@ class RatingIngest(StreamJob):
         self._feed, self._books, self._readers = feed, books, readers
 
     def stream(self) -> DataFrame:
-        events = self._feed.stream().withColumn("rating", nan_to_null(F.col("rating")))
-        checked = events
-        for table, key, flag in ((self._books, "isbn", "is_listed"), (self._readers, "user_id", "is_registered")):
-            known = materialize(table.select(key).distinct().withColumn(flag, F.lit(True)))
-            checked = skew_join(checked, known, key, "left", keys_like=self._feed.backlog())
+        tables = (self._books, "isbn", "is_listed"), (self._readers, "user_id", "is_registered")
+        self._known = [
+            self.lookup(table.select(key).distinct().withColumn(flag, F.lit(True)), key) for table, key, flag in tables
+        ]
+        return self._feed.stream().withColumn("rating", nan_to_null(F.col("rating")))
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        listed, registered = self._known
         status = (
             F.when(F.col("user_id").isNull() | F.col("isbn").isNull(), "missing_key")
             .when(~is_on_scale(F.col("rating")).eqNullSafe(True), "bad_rating")
@@ -49,9 +45,7 @@ class RatingIngest(StreamJob):
             .when(F.col("is_registered").isNull(), "unknown_user")
             .otherwise("accepted")
         )
-        return checked.select(*events.columns, status.alias("status"))
-
-    def write(self, rows: DataFrame, batch: int) -> None:
+        rows = registered.join(listed.join(rows, "left"), "left").select(*rows.columns, status.alias("status"))
         is_accepted = F.col("status") == "accepted"
         self.ratings.append(batch, accepted=rows.where(is_accepted), quarantine=rows.where(~is_accepted))
 
@@ -60,56 +54,63 @@ class RatingIngest(StreamJob):
         return accepted.unionByName(quarantined).select("event_id", "user_id", "isbn", "rating", "status")
 
 
-def _joined_tallies(tallies: DataFrame, feed: Inbox, **folded: DataFrame) -> DataFrame:
-    """Join a stream of tallies to static tables, given by the name of their key."""
-    for key, table in folded.items():
-        tallies = join_tallies(tallies, materialize(table), key, keys_like=feed.backlog())
-    return tallies
-
-
-class TitleStats(RunningTotals):
+class TitleStats(StreamJob):
     """Keep every title's number of ratings and mean rating among registered readers."""
 
-    key = ("title",)
-
     def __init__(self, feed: Inbox, folder: str, books: DataFrame, readers: DataFrame):
         super().__init__(feed.spark, folder)
+        self._totals = Sums(self.store("totals"), ["title"])
         self._feed, self._books, self._readers = feed, books, readers
 
     def stream(self) -> DataFrame:
-        tallies = _joined_tallies(
-            as_tallies(self._feed.stream(), "user_id", "isbn"),
-            self._feed,
-            user_id=fold_copies(self._readers, "user_id"),
-            isbn=fold_copies(self._books, "isbn", "title"),
-        )
-        return add_up(tallies, "title").select("title", "n_ratings", mean_rating())
+        self._registered = self.lookup(fold_copies(self._readers, "user_id"), "user_id")
+        self._editions = self.lookup(fold_copies(self._books, "isbn", "title"), "isbn")
+        return as_tallies(self._feed.stream(), "user_id", "isbn")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        per_isbn = add_up(times_copies(self._registered.join(rows)), "isbn")
+        self._totals.add(batch, times_copies(self._editions.join(per_isbn)).drop("isbn"))
+
+    def result(self) -> DataFrame:
+        return self._totals.read().select("title", "n_ratings", mean_rating())
 
 
 class Leaderboard(StreamJob):
-    """A streaming count per ``group`` and title, whose leading rows are published after each batch.
+    """A running count per ``group`` and title, whose leading rows are published after each batch.
 
     A row changes only by gaining ratings, which can only lift it. So the new leaders are among the
-    old leaders and the changed rows, and no batch has to look at the others.
+    old leaders and the changed rows, and no batch has to add up or rank the others.
     """
 
-    output_mode = "update"
     group: str
 
-    def __init__(self, feed: Inbox, folder: str):
+    def __init__(self, feed: Inbox, folder: str, books: DataFrame):
         super().__init__(feed.spark, folder)
         self.board = self.store("leaders")
-        self._feed = feed
+        self._totals = Sums(self.store("totals"), [self.group, "title"])
+        self._feed, self._books = feed, books
+
+    @abstractmethod
+    def tallies(self, events: DataFrame) -> DataFrame:
+        """The tallies of a batch, with their ``isbn`` and group."""
 
     @abstractmethod
     def leaders(self, counts: DataFrame) -> DataFrame:
         """The leading rows of each group, with their ``rank``."""
 
+    def stream(self) -> DataFrame:
+        self._editions = self.lookup(fold_copies(self._books, "isbn", "title"), "isbn")
+        return self._feed.stream()
+
     def write(self, rows: DataFrame, batch: int) -> None:
+        per_isbn = add_up(self.tallies(rows), self.group, "isbn")
+        gains = materialize(add_up(times_copies(self._editions.join(per_isbn)), self.group, "title"))
+        self._totals.add(batch, gains)
+        counts = self._totals.read(gains).select(self.group, "title", "n_ratings", mean_rating())
         if self.board.current():
-            both = rows.unionByName(self.board.read("leaders").drop("rank"))
-            rows = top_per_group(both, [self.group, "title"], [F.desc("n_ratings")], 1).drop("rank")
-        self.board.publish("leaders", self.leaders(rows))
+            both = counts.unionByName(self.board.read("leaders").drop("rank"), allowMissingColumns=True)
+            counts = top_per_group(both, [self.group, "title"], [F.desc("n_ratings")], 1).drop("rank")
+        self.board.publish("leaders", self.leaders(counts))
 
 
 class BandLeaders(Leaderboard):
@@ -118,23 +119,21 @@ class BandLeaders(Leaderboard):
     group = "age_band"
 
     def __init__(self, feed: Inbox, folder: str, books: DataFrame, readers: DataFrame):
-        super().__init__(feed, folder)
-        self._books, self._readers = books, readers
+        super().__init__(feed, folder, books)
+        self._readers = readers
 
     def stream(self) -> DataFrame:
-        tallies = _joined_tallies(
-            as_tallies(self._feed.stream(), "user_id", "isbn"),
-            self._feed,
-            user_id=banded_readers(self._readers),
-            isbn=fold_copies(self._books, "isbn", "title"),
-        )
-        return add_up(tallies, "age_band", "title").drop("rating_sum")
+        self._bands = self.lookup(banded_readers(self._readers), "user_id")
+        return super().stream()
+
+    def tallies(self, events: DataFrame) -> DataFrame:
+        return times_copies(self._bands.join(as_tallies(events, "user_id", "isbn")))
 
     def leaders(self, counts: DataFrame) -> DataFrame:
         return band_leaders(counts)
 
     def result(self) -> DataFrame:
-        return self.board.read("leaders").drop("rank")
+        return self.board.read("leaders").select("age_band", "title", "n_ratings")
 
 
 class DailyTopTitles(Leaderboard):
@@ -149,18 +148,13 @@ class DailyTopTitles(Leaderboard):
     def __init__(
         self, feed: Inbox, folder: str, books: DataFrame, n: int = 10, lateness: timedelta = timedelta(days=1)
     ):
-        super().__init__(feed, folder)
-        self._books, self._n, self._lateness = books, n, lateness
+        super().__init__(feed, folder, books)
+        self._n, self._lateness = n, lateness
 
-    def stream(self) -> DataFrame:
+    def tallies(self, events: DataFrame) -> DataFrame:
         in_time = micros_between(F.col("rated_at"), F.col("received_at")) <= micros(self._lateness)
-        events = self._feed.stream().where(in_time & is_finite(F.col("rating")))
-        tallies = _joined_tallies(
-            as_tallies(events, "isbn", utc_date(F.col("rated_at")).alias("rated_on")),
-            self._feed,
-            isbn=fold_copies(self._books, "isbn", "title"),
-        )
-        return add_up(tallies, "rated_on", "title").select("rated_on", "title", "n_ratings", mean_rating())
+        counted = events.where(in_time & is_finite(F.col("rating")))
+        return as_tallies(counted, "isbn", utc_date(F.col("rated_at")).alias("rated_on"))
 
     def leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["rated_on"], descending("n_ratings", "mean_rating"), self._n)
@@ -188,15 +182,13 @@ class NewlyPopularTitles(StreamJob):
         editions = fold_copies(titled(self._books), "isbn", "title")
         counted = skew_join(editions, title_counts(self._books, self._ratings), "title", "left", keys_like=self._books)
         waiting = counted.fillna(0, ["n_ratings"]).where(F.col("n_ratings") < self._min_ratings)
-        waiting = materialize(waiting.withColumnRenamed("n_ratings", "n_before"))
-        events = positive(self._feed.stream()).select("isbn", "received_at")
-        once_per_copy = F.explode(F.array_repeat("received_at", F.least("copies", self._n_needed).cast("int")))
-        return skew_join(events, waiting, "isbn", keys_like=self._feed.backlog()).select(
-            "title", "n_before", once_per_copy.alias("received_at")
-        )
+        self._waiting = self.lookup(waiting.withColumnRenamed("n_ratings", "n_before"), "isbn")
+        return positive(self._feed.stream()).select("isbn", "received_at")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        earliest = top_per_group(rows, ["title", "n_before"], ["received_at"], self._min_ratings)
+        once_per_copy = F.explode(F.array_repeat("received_at", F.least("copies", self._n_needed).cast("int")))
+        arrived = self._waiting.join(rows).select("title", "n_before", once_per_copy.alias("received_at"))
+        earliest = top_per_group(arrived, ["title", "n_before"], ["received_at"], self._min_ratings)
         titles = earliest.groupBy("title", "n_before").agg(F.collect_list("received_at").alias("new"))
         if self.progress.exists():
             titles = titles.join(self.progress.read().drop("n_before", "batch"), "title", "left")

@@ -14,8 +14,11 @@ from ratinglens.operators.skew import skew_join
 from ratinglens.operators.visits import VISIT_GAP, add_spans, merge_spans, request_spans, summarise_visits
 from ratinglens.sources.keyed_table import COMPACT_AFTER
 from ratinglens.sources.logs import Inbox
-from ratinglens.sources.scratch import materialize
-from ratinglens.streaming.job import RunningTotals, StreamJob
+from ratinglens.streaming.job import StreamJob
+from ratinglens.streaming.tables import Sums
+
+# The columns on which a recommendation meets a rating.
+_MEETING = ["user_id", "shown", "slot"]
 
 
 class RequestAnswers(StreamJob):
@@ -38,40 +41,46 @@ class RequestAnswers(StreamJob):
             recommender = Recommender.load(self.spark, lists.path, self._seed)
         else:
             recommender = Recommender.of(self._get_model(), self._k, self._seed).save(lists.path)
-        answers = recommender.answer(self._requests.stream().select("request_id", "title"), self._requests.backlog())
+        self._stand_ins = recommender.stand_ins
+        self._known = self.lookup(self._stand_ins.titles, "title")
+        self._lists = self.lookup(recommender.lists, "seed_id")
+        return self._requests.stream().select("request_id", "title")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        seeded = self._stand_ins.fill(self._known.join(rows, "left"))
         titles, is_fallback = F.coalesce("neighbours.title", F.array()), F.col("is_fallback")
-        return answers.select(
+        answers = self._lists.join(seeded, "left").select(
             "request_id",
             is_fallback,
             F.when(is_fallback, F.array()).otherwise(titles).alias("recommended"),
             F.when(is_fallback, titles).otherwise(F.array()).alias("substitutes"),
         )
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        self.answers.append(batch, answers=rows)
+        self.answers.append(batch, answers=answers)
 
     def result(self) -> DataFrame:
         return self.answers.read("answers")
 
 
-class MissRate(RunningTotals):
+class MissRate(StreamJob):
     """Keep, for each UTC hour, the share of requests that name none of the ``known_titles``."""
 
-    key = ("hour_start",)
-
     def __init__(self, requests: Inbox, folder: str, known_titles: DataFrame):
         super().__init__(requests.spark, folder)
+        self._totals = Sums(self.store("totals"), ["hour_start"])
         self._requests, self._known_titles = requests, known_titles
 
     def stream(self) -> DataFrame:
-        known = materialize(self._known_titles.select("title", F.lit(True).alias("is_known")))
-        return (
-            skew_join(self._requests.stream(), known, "title", "left", keys_like=self._requests.backlog())
-            .groupBy(F.window("requested_at", "1 hour"))
-            .agg(F.count("*").alias("n_requests"), F.count_if(F.col("is_known").isNull()).alias("n_missed"))
-            .select(F.col("window.start").alias("hour_start"), "n_requests", "n_missed")
-            .withColumn("miss_rate", F.col("n_missed") / F.col("n_requests"))
-        )
+        self._known = self.lookup(self._known_titles.select("title", F.lit(True).alias("is_known")), "title")
+        return self._requests.stream()
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        asked = rows.groupBy(F.window("requested_at", "1 hour"), "title").agg(F.count("*").alias("n_requests"))
+        missed = F.when(F.col("is_known"), 0).otherwise(F.col("n_requests")).alias("n_missed")
+        hour = F.col("window.start").alias("hour_start")
+        self._totals.add(batch, self._known.join(asked, "left").select(hour, "n_requests", missed))
+
+    def result(self) -> DataFrame:
+        return self._totals.read().withColumn("miss_rate", F.col("n_missed") / F.col("n_requests"))
 
 
 class Visits(StreamJob):
@@ -114,7 +123,8 @@ class Conversions(StreamJob):
     """Find ratings of a recommended title that the same user gave within ``window`` of asking.
 
     ``neighbours`` is a table of ``query_title, rank, title``. Both streams are joined on user, title
-    and a slot of time, so a busy user's requests meet only the ratings that could match them.
+    and a slot of time, so a busy user's requests meet only the ratings that could match them. Either side may
+    come however late, so both are stored, and a batch reads the slots within its own range of time.
     """
 
     def __init__(
@@ -132,26 +142,34 @@ class Conversions(StreamJob):
         self._books, self._neighbours, self._window = books, neighbours, window
 
     def stream(self) -> DataFrame:
-        lists = materialize(self._neighbours.select("query_title", "title", "rank").toDF("title", "shown", "rank"))
+        lists = self._neighbours.select("query_title", "title", "rank").toDF("title", "shown", "rank")
         editions = self._books.select("isbn", F.col("title").alias("shown"))
-        editions = materialize(skew_join(editions, lists.select("shown").distinct(), "shown", "left_semi").distinct())
+        editions = skew_join(editions, lists.select("shown").distinct(), "shown", "left_semi").distinct()
+        self._lists, self._editions = self.lookup(lists, "title"), self.lookup(editions, "isbn")
+        both = self._requests.stream().unionByName(self._feed.stream(), allowMissingColumns=True)
+        return both.dropna(subset=["user_id"])
 
-        requests = self._requests.stream().dropna(subset=["user_id"])
-        slot = time_slot(F.col("requested_at"), self._window)
-        offers = skew_join(requests, lists, "title", keys_like=self._requests.backlog()).select(
+    def write(self, rows: DataFrame, batch: int) -> None:
+        if self.conversions.has_batch(batch):
+            return
+        slot = F.col("slot")
+        rows = rows.withColumn("slot", time_slot(F.coalesce("requested_at", "rated_at"), self._window))
+        offers = self._lists.join(rows.dropna(subset=["request_id"])).select(
             "user_id", "shown", F.explode(F.array(slot, slot + 1)).alias("slot"), "request_id", "requested_at", "rank"
         )
-        events = self._feed.stream().dropna(subset=["user_id", "rated_at"])
-        ratings = skew_join(events, editions, "isbn", keys_like=self._feed.backlog()).select(
-            "user_id", "shown", time_slot(F.col("rated_at"), self._window).alias("slot"), "event_id", "rated_at"
-        )
-        delay = micros_between(F.col("requested_at"), F.col("rated_at"))
-        return offers.join(ratings, ["user_id", "shown", "slot"]).where(delay.between(1, micros(self._window)))
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        # All matches of one request and one event appear in the batch that brings the later of the two.
-        best = rows.groupBy("request_id", "event_id", "user_id").agg(F.min("rank").alias("best_rank"))
-        self.conversions.append(batch, conversions=best)
+        ratings = self._editions.join(rows.dropna(subset=["rated_at"])).select(*_MEETING, "event_id", "rated_at")
+        first, last = rows.agg(F.min(slot), F.max(slot) + 1).first()
+        with self.conversions.batch(batch) as commit:
+            offers, ratings = commit.write("offers", offers), commit.write("ratings", ratings)
+            pairs = offers.join(ratings, _MEETING)
+            if self.conversions.current():
+                stored = self.conversions.read_together("offers", "ratings")
+                old_offers, old_ratings = (side.where(slot.between(F.lit(first), F.lit(last))) for side in stored)
+                pairs = pairs.union(offers.join(old_ratings, _MEETING)).union(old_offers.join(ratings, _MEETING))
+            in_time = micros_between(F.col("requested_at"), F.col("rated_at")).between(1, micros(self._window))
+            # All matches of one request and one event appear in the batch that brings the later of the two.
+            matches = pairs.where(in_time).groupBy("request_id", "event_id", "user_id")
+            commit.write("conversions", matches.agg(F.min("rank").alias("best_rank")))
 
     def result(self) -> DataFrame:
         return self.conversions.read("conversions")

@@ -1,8 +1,10 @@
 """Streams that are stopped at the worst moment and resumed, while copies and late events arrive."""
 
+import re
 from datetime import UTC, date, datetime, timedelta
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from ratinglens import cli
@@ -12,8 +14,9 @@ from ratinglens.sources.schemas import BOOKS, RATING_FEED, RATINGS, READERS, TIT
 from ratinglens.streaming.job import StreamJob
 from ratinglens.streaming.ratings import BandLeaders, DailyTopTitles, NewlyPopularTitles, RatingIngest, TitleStats
 from ratinglens.streaming.requests import Conversions, MissRate, RequestAnswers, Visits
+from ratinglens.streaming.tables import Lookup
 from tests.shelf import BOOK_ROWS, RATING_ROWS, READER_ROWS
-from tests.support import assert_rows, frame, rows_of, write_table
+from tests.support import assert_rows, frame, physical_plan, rows_of, write_table
 
 BETA, GAMMA, RARE = "0000000004", "0000000005", "0000000009"
 
@@ -75,6 +78,24 @@ def test_a_flood_of_copies_counts_once_when_nothing_can_be_broadcast(rig):
     assert_rows(result, [(1, 1, BETA, 5.0, "accepted"), (2, 99, BETA, 5.0, "unknown_user")])
 
 
+def test_a_key_that_turns_hot_later_is_salted_and_the_static_table_stays_put(no_broadcast, scratch_tables):
+    editions = Lookup(no_broadcast.range(9000).selectExpr("id AS isbn", "-id AS title"), "isbn")
+    calm = editions.join(no_broadcast.range(9000).toDF("isbn"))
+    hot = editions.join(no_broadcast.range(9000).selectExpr("IF(id % 3 = 0, 7, id) AS isbn", "id"))
+    assert "_salt" not in physical_plan(calm) and "_salt" in physical_plan(hot)
+    assert hot.where("title = -isbn").count() == 9000
+    assert "Exchange" not in re.search("(?s)LeftSemi(.*?)InMemoryTableScan", scratch_tables[-1].plan)[1]
+    editions.release()
+
+
+def test_a_replay_brings_copies_and_late_events_in_later_batches(rig):
+    log = [*(event(number, 1, BETA, 5, number) for number in range(7)), event(0, 1, BETA, 5), event(9, 1, BETA, 5, -9)]
+    inbox = Inbox.replaying(frame(rig.spark, RATING_FEED, log).coalesce(1), str(rig.folder / "replay"), RATING_FEED)
+    files = rig.folder.glob("replay/*/events/*.parquet")
+    batches = sorted(pq.read_table(file)["event_id"].to_pylist() for file in files)
+    assert inbox.files_per_batch == 1 and batches == [[0, 1, 2], [3, 4, 5], [6, 0, 9]]
+
+
 def test_title_totals_carry_on(rig):
     first = [event(1, 1, BETA, 4), event(2, 1, GAMMA, None)]
     result = rig.run_with_a_crash(
