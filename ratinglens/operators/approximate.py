@@ -1,13 +1,13 @@
 """Nearly the nearest neighbours, for a fraction of the work of the exact search.
 
 The distances that are returned are true ones; only the choice of neighbours is approximate. Every
-search is audited against the exact one on a sample of the items. If it falls short it is repeated
-with more effort, and in the end replaced by the exact search. Items for which it finds too few
-neighbours are searched exactly as well.
+search is audited against the exact one on a sample of the items. If it falls short, the sample also
+shows how weak a list must be to need more work, and only the items with such lists, or with too few
+neighbours, are searched exactly.
 """
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -19,16 +19,13 @@ from ratinglens.defaults import SEED
 from ratinglens.functions.draws import draw, draw_fraction
 from ratinglens.operators.cosine import VectorSpace, cosine_distance, keep_nearest
 from ratinglens.operators.kernels import cells_of, codes_of, multiply, nearest_in_rows
-from ratinglens.operators.tiles import Matrix, dot_products
+from ratinglens.operators.tiles import Matrix, Tiling, dot_products
 from ratinglens.session import limit_numpy_threads
 from ratinglens.sources.scratch import materialize, materialize_numeric
 
-log = logging.getLogger(__name__)
+# A search takes a space and a list length, and returns distinct ``query_id, item_id, dot``.
+Search = Callable[[VectorSpace, int], DataFrame]
 
-# A search takes a space, a list length and an effort, and returns distinct ``query_id, item_id, dot``.
-Search = Callable[[VectorSpace, int, int], DataFrame]
-
-EFFORTS = (1, 4, 16)
 AUDITED_ITEMS = 300
 
 # The audit must clear its target by this many standard errors.
@@ -36,83 +33,93 @@ AUDIT_MARGIN = 3
 
 
 def audited_nearest(
-    space: VectorSpace,
-    k: int,
-    search: Search,
-    quality: float,
-    n_audited: int = AUDITED_ITEMS,
-    efforts: Sequence[int] = EFFORTS,
+    space: VectorSpace, k: int, search: Search, quality: float, n_audited: int = AUDITED_ITEMS
 ) -> DataFrame:
     """Lists like :meth:`VectorSpace.nearest`, whose cosines sum to ``quality`` of the best possible."""
-    if space.size <= n_audited:
-        return space.nearest(k)
-    is_audited = draw(space.size, SEED + 1, "query_id") < n_audited
-    everyone = space.items.select(F.col("item_id").alias("query_id"))
-    for effort in efforts:
-        pairs = search(space, k, effort).select("query_id", "item_id", cosine_distance(F.col("dot")).alias("distance"))
-        guesses = materialize_numeric(keep_nearest(pairs, k))
-        trusted = guesses.where((F.col("rank") == k) & ~is_audited).select("query_id")
-        exact = space.nearest(k, materialize(everyone.join(trusted, "query_id", "left_anti").toDF("item_id")))
-        if _passes(guesses.where(is_audited), exact, k, quality):
-            return guesses.join(trusted, "query_id", "left_semi").unionByName(exact)
-        log.info("The search at effort %d fell short of %.0f%% of the best cosines.", effort, 100 * quality)
-    return space.nearest(k)
-
-
-def _passes(guesses: DataFrame, exact: DataFrame, k: int, quality: float) -> bool:
-    """Whether the full guessed lists clearly reach ``quality`` of the exact ones."""
-    cosines = F.sum(1 - F.col("distance"))
-    guessed = guesses.groupBy("query_id").agg(cosines.alias("guessed"), F.count("*").alias("length"))
-    both = guessed.where(F.col("length") == k).join(exact.groupBy("query_id").agg(cosines.alias("best")), "query_id")
-    surplus = F.col("guessed") - quality * F.col("best")
-    doubt = F.coalesce(F.try_divide(F.stddev(surplus), F.sqrt(F.count("*"))), F.lit(0.0))
-    return (both.agg(F.avg(surplus) - AUDIT_MARGIN * doubt).first()[0] or 0.0) >= 0
-
-
-def search_among_peers(space: VectorSpace, k: int, effort: int, growth: float = 2.5, smallest: int = 256) -> DataFrame:
+    pairs = search(space, k).select("query_id", "item_id", cosine_distance(F.col("dot")).alias("distance"))
+    guesses = materialize_numeric(keep_nearest(pairs, k))
+    cosines = F.round(F.sum(1 - F.col("distance")), 6)
+    sums = guesses.groupBy("query_id").agg(cosines.alias("guessed"), F.count("*").alias("length"))
+    full = materialize(sums.where(F.col("length") == k).drop("length"))
+
+    audited = materialize(full.orderBy(draw_fraction(SEED + 1, "query_id"), "query_id").limit(n_audited))
+    best = space.nearest(k, audited.select(F.col("query_id").alias("item_id"))).groupBy("query_id").agg(cosines)
+    bar = _weakest_to_redo(audited.join(best, "query_id").drop("query_id").collect(), quality)
+
+    trusted = full.where(F.col("guessed") > bar).select("query_id")
+    weak = materialize(space.items.select("item_id").join(trusted.toDF("item_id"), "item_id", "left_anti"))
+    lists = guesses.join(trusted, "query_id", "left_semi")
+    return lists if weak.isEmpty() else lists.unionByName(space.nearest(k, weak))
+
+
+def _weakest_to_redo(audit: list[tuple[float, float]], quality: float) -> float:
+    """The sum of cosines up to which lists must be made exact, so that the audit clearly reaches ``quality``.
+
+    ``audit`` has the guessed and the best sum of each audited item. An empty audit proves nothing.
+    """
+    if not audit:
+        return math.inf
+    guessed, best = np.array(audit).T
+    for bar in (-math.inf, *np.unique(guessed).tolist()):
+        surplus = np.where(guessed > bar, guessed, best) - quality * best
+        if surplus.mean() >= AUDIT_MARGIN * surplus.std() / math.sqrt(len(surplus)):
+            return bar
+    return math.inf
+
+
+def search_among_peers(
+    space: VectorSpace, k: int, reach: int = 1, growth: float = 2.5, smallest: int = 256
+) -> DataFrame:
     """For vectors of very unequal length: compare each only with those of a similar length.
 
     Two vectors with ``m`` and ``n`` even entries have a cosine of at most ``sqrt(m / n)``, so a rare
     item's neighbours are seldom bestsellers. Items are put into tiers whose lengths rise by the
-    factor ``growth``, and tiers further apart than ``effort`` never meet. The many cells of the
+    factor ``growth``, and tiers further apart than ``reach`` never meet. The many cells of the
     bestsellers then stay out of the many tiles of the long tail.
     """
     ranked = materialize(space.norms.withColumn("level", F.floor(F.log(growth, "n_features")).cast("int")))
-    tiers = _tiers(dict(ranked.groupBy("level").count().collect()), smallest)
-    # Each tier takes as many blocks as it needs, and its items are drawn into them.
-    starts = [0, *accumulate(size // space.tiling.block_items + 1 for size in tiers.values())]
+    levels = ranked.groupBy("level").agg(F.count("*"), F.sum("n_features")).collect()
+    tiers = _tiers({level: sizes for level, *sizes in levels}, smallest, space.tiling)
+    # A tier's items are drawn into its blocks.
+    starts = [0, *accumulate(tiers.values())]
     choices, last_partners = [], []
     for tier, lowest_level in enumerate(tiers):
         n_blocks = starts[tier + 1] - starts[tier]
         choices.append(F.when(F.col("level") >= lowest_level, starts[tier] + draw(n_blocks, SEED, "item_id")))
-        last_partners += [starts[min(tier + effort + 1, len(tiers))] - 1] * n_blocks
+        last_partners += [starts[min(tier + reach + 1, len(tiers))] - 1] * n_blocks
     cells = space.divided_by(ranked.select("item_id", "norm", F.coalesce(*choices).alias("block")))
     return dot_products(Matrix(cells, space.size, space.n_cells), k=k, last_partners=last_partners, tiling=space.tiling)
 
 
-def _tiers(items_per_level: dict[int, int], smallest: int) -> dict[int, int]:
-    """Merge levels from the top into tiers of at least ``smallest`` items; their sizes by lowest level."""
-    tiers, size = {}, 0
-    for level in range(max(items_per_level, default=0), -1, -1):
-        size += items_per_level.get(level, 0)
-        if size >= smallest or level == 0:
-            tiers[level], size = size, 0
+def _tiers(levels: dict[int, list[int]], smallest: int, tiling: Tiling) -> dict[int, int]:
+    """Merge levels, given with their items and cells, from the top into tiers of at least ``smallest`` items.
+
+    Returns the blocks that each tier needs, by its lowest level.
+    """
+    tiers, n_items, n_cells = {}, 0, 0
+    for level in range(max(levels, default=0), -1, -1):
+        items, cells = levels.get(level, (0, 0))
+        n_items, n_cells = n_items + items, n_cells + cells
+        if n_items >= smallest or level == 0:
+            tiers[level] = max(n_items // tiling.block_items, min(3 * n_cells // tiling.tile_cells, n_items)) + 1
+            n_items = n_cells = 0
     return tiers
 
 
 def search_sorted_windows(
-    space: VectorSpace, k: int, effort: int, orders: int = 6, window: int = 512, longest: int = 2048
+    space: VectorSpace, k: int, orders: int = 6, window: int = 512, window_cells: int = 1_000_000
 ) -> DataFrame:
     """For short vectors: sort them by random signatures, and compare those that end up close.
 
     A signature lists an item's features in an order drawn by weighted min-hashing, so similar items
-    tend to share its beginning. Sorted ranges stay even however many items are alike. Vectors with
-    more than ``longest`` cells take no part, which leaves them to the exact search.
+    tend to share its beginning. Sorted ranges stay even however many items are alike. A vector that is
+    longer than its share of ``window_cells`` is multiplied exactly with all others instead, in both
+    directions, so it is a candidate for every list.
     """
     limit_numpy_threads(space.items.sparkSession)
-    short = space.norms.where(F.col("n_features") <= longest).select("item_id")
+    long = materialize(space.norms.where(F.col("n_features") * window > window_cells).select("item_id", "n_features"))
     vectors = materialize(
-        space.per_item(space.unit_cells, short, "left_semi")
+        space.per_item(space.unit_cells, long, "left_anti")
         .groupBy("item_id")
         .agg(F.collect_list(F.struct("feature", "weight")).alias("cells"))
     )
@@ -123,9 +130,14 @@ def search_sorted_windows(
         return F.struct(F.try_divide(-F.log(luck), cell["weight"] ** 2), luck.alias("luck"))
 
     signature = F.slice(F.sort_array(F.transform("cells", ticket))["luck"], 1, 4)
-    signed = vectors.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders * effort))))
+    signed = vectors.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
     ordered = signed.withColumn("signature", signature).orderBy("order", "signature", "item_id").drop("signature")
     found = ordered.mapInArrow(_window_task(k, window), "query_id bigint, item_id bigint, dot double")
+    n_long, n_cells = long.agg(F.count("*"), F.sum("n_features")).first()
+    if n_long:
+        sides = Matrix(space.cells_of(long), n_long, n_cells), Matrix(space.unit_cells, space.size, space.n_cells)
+        for items, queries in (sides, sides[::-1]):
+            found = found.union(dot_products(items, queries, k=k, tiling=space.tiling))
     return found.groupBy("query_id", "item_id").agg(F.max("dot").alias("dot"))
 
 

@@ -1,6 +1,6 @@
 """The exact best scores between two tables of short dense vectors.
 
-The items are sorted into blocks of similar length and direction. A query first visits the block
+The items are clustered by direction and cut into blocks by length. A query first visits the block
 that promises most. After that it visits only blocks whose bound can still beat its ``k``-th score
 (after Teflioudi et al., LEMP, SIGMOD 2015). A task scores a few thousand queries against one block
 and passes on ``k`` rows for each.
@@ -8,28 +8,35 @@ and passes on ``k`` rows for each.
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglens.defaults import SEED
+from ratinglens.functions.draws import draw_fraction
 from ratinglens.functions.vectors import dot, look_up
-from ratinglens.operators.kernels import best_in_rows, matrix_of
-from ratinglens.operators.ranking import number_rows, top_per_group
+from ratinglens.operators.kernels import best_in_rows, closest_rows, matrix_of
+from ratinglens.operators.ranking import rank_all, top_per_group
 from ratinglens.operators.skew import skew_join
 from ratinglens.session import limit_numpy_threads
-from ratinglens.sources.scratch import materialize_numeric
+from ratinglens.sources.scratch import materialize, materialize_numeric
 
 # The items and the queries that meet in one task.
 BLOCK_ITEMS = 1024
 TASK_QUERIES = 16_384
 
-# Every task knows the outline of every block, so beyond this many, blocks grow instead.
+# Every task knows the outline of every block, so beyond about this many, blocks grow instead.
 MAX_BLOCKS = 4096
 
 _ROUTED_AT_ONCE = 1024
 
+# The directions are fitted on this many items for each, in this many passes. They only place the items.
+_SAMPLE_PER_DIRECTION = 32
+_DIRECTION_PASSES = 5
+
 
 def top_scores(
     queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, block_items: int = BLOCK_ITEMS
@@ -45,15 +52,14 @@ def top_scores(
         in_one_block = (rows.withColumn("block", F.lit(0)) for rows in (queries, items, excluded))
         return materialize_numeric(_score(*in_one_block, k))
 
-    numbered = number_rows(items.withColumn("kind", _kind(F.col("vector"))), ["kind", "item_id"], "place").rows
-    width = max(block_items, math.ceil(n_items / MAX_BLOCKS))
-    items = numbered.select("item_id", "vector", F.floor(F.col("place") / width).cast("int").alias("block"))
+    items = _in_blocks(items, n_items, max(block_items, math.ceil(n_items / MAX_BLOCKS)))
     excluded = skew_join(excluded, items.select("item_id", "block"), "item_id")
     blocks_for = _router(items)
 
     def visit(visitors: DataFrame, to_beat: Column) -> DataFrame:
-        blocks = F.explode(blocks_for("vector", to_beat)).alias("block")
-        visits = materialize_numeric(visitors.select("query_id", "vector", blocks))
+        blocks = blocks_for("vector", to_beat).alias("blocks")
+        routes = materialize_numeric(visitors.select("query_id", "vector", blocks))
+        visits = routes.select("query_id", "vector", F.explode("blocks").alias("block"))
         return _score(visits, items, excluded.join(visits, ["query_id", "block"], "left_semi"), k)
 
     first = materialize_numeric(visit(queries, F.lit(math.nan)))
@@ -62,27 +68,63 @@ def top_scores(
     return materialize_numeric(top_per_group(first.union(rest), ["query_id"], [F.desc("score"), "item_id"], k))
 
 
-def _kind(vector: Column) -> Column:
-    """A sort key that keeps vectors together whose length and signed leading axes agree."""
+def _in_blocks(items: DataFrame, n_items: int, width: int) -> DataFrame:
+    """Add ``length`` and ``block``: up to ``width`` items of one direction and similar length."""
+    n_directions = math.ceil(n_items / width)
+    sample = items.orderBy(draw_fraction(SEED, "item_id")).limit(n_directions * _SAMPLE_PER_DIRECTION)
+    directions = _directions(matrix_of(sample.toArrow()["vector"]), n_directions)
+
+    @F.arrow_udf("bigint")
+    def nearest_direction(vectors: pa.Array) -> pa.Array:
+        return pa.array(closest_rows(matrix_of(vectors), directions))
+
+    length = F.sqrt(dot(F.col("vector"), F.col("vector")))
+    placed = materialize(items.withColumns({"direction": nearest_direction("vector"), "length": length}))
+    sizes = dict(placed.groupBy("direction").count().collect())
+    starts = accumulate((math.ceil(sizes.get(number, 0) / width) for number in range(n_directions)), initial=0)
+    block = look_up(starts, F.col("direction")) + F.floor((F.col("rank") - 1) / width)
+    ranked = rank_all(placed, "direction", ["length", "item_id"])
+    return ranked.select("item_id", "vector", "length", block.cast("int").alias("block"))
+
+
+def _directions(points: np.ndarray, n_directions: int) -> np.ndarray:
+    """Spherical k-means, started from points that lie far apart."""
+    points = _unit(points)
+    chosen, closeness = [], np.full(len(points), -np.inf)
+    for _ in range(n_directions):
+        chosen.append(closeness.argmin())
+        closeness = np.maximum(closeness, points @ points[chosen[-1]])
+        closeness[chosen[-1]] = np.inf
+    centres = points[chosen]
+    for _ in range(_DIRECTION_PASSES):
+        np.add.at(centres, closest_rows(points, centres), points)
+        centres = _unit(centres)
+    return centres
 
-    def by_strength(value: Column, axis: Column) -> Column:
-        return F.struct(-F.abs(value), (F.signum(value) * (axis + 1)).alias("axis"))
 
-    return F.struct(-F.round(F.log2(dot(vector, vector))), F.sort_array(F.transform(vector, by_strength))["axis"])
+def _unit(points: np.ndarray) -> np.ndarray:
+    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
 
 
 def _router(items: DataFrame) -> Callable[..., Column]:
     """A function from a vector and a score to beat to the blocks worth a visit.
 
     NaN asks for the most promising block. Any other score asks for the remaining blocks that might
-    hold something better, going by their longest vector and the box around their vectors.
+    hold something better, going by the box around their vectors, and by their longest vector and
+    the cone around their mean.
     """
     values = items.select("block", "item_id", F.posexplode("vector").alias("axis", "value"))
     boxes = values.groupBy("block", "axis").agg(F.min("value"), F.avg("value"), F.max("value"))
-    lengths = values.groupBy("block", "item_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    longest = lengths.groupBy("block").max("length").toArrow().sort_by("block")[1].to_numpy()
     boxes = boxes.toArrow().sort_by([("block", "ascending"), ("axis", "ascending")])
-    low, centre, high = (column.to_numpy().reshape(len(longest), -1).T for column in boxes.columns[2:])
+    n_blocks = boxes["block"][-1].as_py() + 1
+    low, centre, high = (column.to_numpy().reshape(n_blocks, -1).T for column in boxes.columns[2:])
+    axes = _unit(centre.T)
+    means = items.sparkSession.createDataFrame(pa.table({"block": np.arange(n_blocks), "mean": axes.tolist()}))
+    cosine = F.coalesce(F.try_divide(dot(F.col("vector"), F.col("mean")), "length"), F.lit(-1.0))
+    cones = items.join(F.broadcast(means), "block").groupBy("block").agg(F.max("length"), F.min(cosine))
+    longest, widest = (column.to_numpy() for column in cones.toArrow().sort_by("block").columns[1:])
+    # The margin covers the rounding of angles near 0.
+    spread = np.arccos(np.clip(widest, -1, 1)) + 1e-6
 
     @F.arrow_udf("array<int>")
     def blocks_for(vectors: pa.Array, to_beat: pa.Array) -> pa.Array:
@@ -91,8 +133,10 @@ def _router(items: DataFrame) -> Callable[..., Column]:
             points = matrix_of(vectors.slice(start, _ROUTED_AT_ONCE))
             bars = to_beat.slice(start, _ROUTED_AT_ONCE).to_numpy()
             by_box = np.maximum(points, 0) @ high + np.minimum(points, 0) @ low
-            by_length = np.outer(np.linalg.norm(points, axis=1), longest)
-            wanted = np.minimum(by_box, by_length) > bars[:, None]
+            lengths = np.linalg.norm(points, axis=1, keepdims=True)
+            angles = np.arccos(np.clip(points @ axes.T / np.maximum(lengths, 1e-300), -1, 1))
+            by_cone = lengths * longest * np.cos(np.clip(angles - spread, 0, np.pi / 2))
+            wanted = np.minimum(by_box, by_cone) > bars[:, None]
             # Both calls must agree on the first block, and einsum sums in the same order in any batch.
             first_block = np.einsum("qd,db->qb", points, centre).argmax(axis=1)
             wanted[np.arange(len(points)), first_block] = np.isnan(bars)
@@ -105,7 +149,7 @@ def _router(items: DataFrame) -> Callable[..., Column]:
 
 def _score(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     """The best ``k`` items of each visited block, ranked within it."""
-    # One count for each of at most MAX_BLOCKS blocks.
+    # One count for each of at most twice MAX_BLOCKS blocks.
     n_visits = dict(visits.groupBy("block").count().collect())
     sizes = (n_visits.get(block, 0) // TASK_QUERIES + 1 for block in range(max(n_visits, default=0) + 1))
     n_parts = F.coalesce(look_up(sizes, F.col("block")), F.lit(1)).cast("int")

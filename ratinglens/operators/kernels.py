@@ -142,6 +142,12 @@ def best_in_rows(
     return rows, columns[rows, places], values[rows, places], places + 1
 
 
+def closest_rows(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point, the row of ``centres`` with which it has the highest dot product."""
+    stripes = np.array_split(points, len(points) * len(centres) // (16 * _CHUNK) + 1)
+    return np.concatenate([(stripe @ centres.T).argmax(axis=1) for stripe in stripes])
+
+
 def lowest_connected(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of some edges, and for each the lowest node that these edges connect it to."""
     nodes, ends = np.unique(np.stack([sources, targets]), return_inverse=True)

@@ -5,34 +5,44 @@ Instead the items are cut into blocks, and the cells of two blocks meet in a *ti
 tile's products in NumPy and passes on only the few results that were asked for.
 
 * A feature that touches very many items is spread over the tiles, one block at a time.
-* An item with very many features overfills its tiles, which are then cut into shards by feature.
-  Their partial sums are added up before anything is discarded.
-* Once there are more than a few blocks, a cell travels only to the tiles in which its feature has a
-  partner, so blocks that share no feature never meet.
+* Blocks are sized by their cells, so a task holds a whole tile and can discard most of its sums.
+* An item with more cells than a block may have is a block of its own. Only its tiles, which have a
+  single row of sums, are cut into shards by feature and added up afterwards.
+* Once there are more than a few blocks, a feature sends one packed row to each tile in which it has
+  something to multiply, which is never more rows than it has pairs of items.
 
-Cells have the columns ``item_id`` (numbered from 0), ``feature`` and a positive ``weight``.
+Cells have the columns ``item_id`` (from 0 up), ``feature`` and a positive ``weight``.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import SEED
 from ratinglens.functions.draws import draw
 from ratinglens.functions.vectors import look_up
 from ratinglens.operators.kernels import cells_of, codes_of, multiply, nearest, non_zero, values_at
+from ratinglens.operators.ranking import number_rows
 from ratinglens.operators.skew import skew_join
 from ratinglens.session import limit_numpy_threads, shuffle_partitions
 from ratinglens.sources.scratch import materialize
 
 _PRODUCT_SCHEMA = "query_id bigint, item_id bigint, dot double, n_shared bigint"
 
+# The blocks of one feature that a task pairs with all its others.
+_PAIRED_AT_ONCE = 64
+
+# A sampled load must exceed a tile's bound by this factor, so that chance cuts no ordinary tile.
+_SAMPLING_MARGIN = 1.25
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -40,7 +50,7 @@ class Tiling:
 
     # Items in a block, so a tile has at most the square of this many sums.
     block_items: int = 2048
-    # Cells in a tile, above which it is cut into shards.
+    # Cells in a tile, so a block has at most half as many.
     tile_cells: int = 4_000_000
     # Up to this many copies per cell, sending it to all its tiles is cheaper than asking which need it.
     few_copies: int = 4
@@ -83,7 +93,7 @@ def dot_products(
     if n_copies <= tiling.few_copies * n_cells:
         tiles = grid.in_tiles(blocked.withColumn("partners", grid.all_partners()))
     else:
-        tiles = grid.in_tiles(_with_needed_partners(blocked, grid.symmetric))
+        tiles = grid.packed_in_tiles(blocked)
 
     task = _tile_task(grid.symmetric, k, at_least, count_shared)
     overfull = _overfull(tiles, tiling) if n_cells > tiling.tile_cells else None
@@ -125,13 +135,36 @@ class _Grid:
 
     def in_tiles(self, cells: DataFrame) -> DataFrame:
         """A copy of each cell per partner block. ``side`` is -1 for rows, 1 for columns and 0 for both."""
+        side = F.signum(F.col("block") - F.col("partner")).cast("tinyint")
+        copies = self._numbered(cells.withColumn("partner", F.explode("partners")))
+        return copies.select("tile", side.alias("side"), "item_id", "feature", "weight")
+
+    def packed_in_tiles(self, cells: DataFrame) -> DataFrame:
+        """One row per feature and tile that needs it, with arrays for ``side``, ``item_id`` and ``weight``."""
+        n_parts = F.ceil(F.count("*").over(Window.partitionBy("feature")) / _PAIRED_AT_ONCE)
+        packs = cells.groupBy("feature", "block").agg(F.collect_list(F.struct("item_id", "weight")).alias("cells"))
+        packs = materialize(packs.withColumn("n_parts", n_parts))
+        rows = packs.withColumn("part", F.pmod(F.xxhash64("block"), "n_parts"))
+        parts = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+        columns = packs.select("feature", F.col("block").alias("partner"), F.col("cells").alias("others"), parts)
+
+        block, partner, n_cells = F.col("block"), F.col("partner"), F.size("cells")
+        in_triangle = (block < partner) | (block == partner) & (n_cells > 1)
+        needed = in_triangle if self.symmetric else (block < 0) & (partner >= 0)
+        both = F.when(block == partner, F.col("cells")).otherwise(F.concat("cells", "others"))
+        two_sides = F.concat(F.array_repeat(F.lit(-1), n_cells), F.array_repeat(F.lit(1), F.size("others")))
+        sides = F.when(block == partner, F.array_repeat(F.lit(0), n_cells)).otherwise(two_sides)
+        paired = self._numbered(rows.join(columns.hint("merge"), ["feature", "part"]).where(needed))
+        packed = paired.select("tile", sides.cast("array<tinyint>").alias("side"), both.alias("both"), "feature")
+        return packed.select("tile", "side", "both.item_id", "feature", "both.weight")
+
+    def _numbered(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``tile`` of each ``block`` and ``partner``, and drop the rows outside a band."""
         low, high = (end("block", "partner").cast("bigint") for end in (F.least, F.greatest))
         tile = F.shiftright(high * (high + 1), 1) + low if self.symmetric else (-1 - low) * self.n_item_blocks + high
-        side = F.signum(F.col("block") - F.col("partner")).cast("tinyint")
-        copies = cells.withColumn("partner", F.explode("partners"))
         if self.last_partners:
-            copies = copies.where(high <= look_up(self.last_partners, low))
-        return copies.select(tile.alias("tile"), side.alias("side"), "item_id", "feature", "weight")
+            pairs = pairs.where(high <= look_up(self.last_partners, low))
+        return pairs.withColumn("tile", tile)
 
     def dealt_out(self, tiles: DataFrame) -> DataFrame:
         """Deal a few tiles to the partitions in turn, since hashing spreads only many evenly."""
@@ -159,18 +192,26 @@ class _Cut(NamedTuple):
 
 
 def _triangle(items: Matrix, tiling: Tiling) -> _Cut:
-    """Blocks of consecutive items: within the bound, and enough for about one tile per core."""
+    """Blocks within the bounds. A small matrix is cut by id, into about one tile per core."""
+    if 2 * items.n_cells > tiling.tile_cells:
+        cells, n_blocks = _in_blocks_by_size(items, tiling)
+        return _Cut(_Grid(n_blocks, n_blocks, symmetric=True), cells, items.n_cells * n_blocks)
     cores = items.cells.sparkSession.sparkContext.defaultParallelism
     for_cores = max(3, math.isqrt(2 * cores) - 1)
     n_blocks = max(1, min(for_cores, items.n_items), math.ceil(items.n_items / tiling.block_items))
-    block = F.floor(F.col("item_id") / max(1, math.ceil(items.n_items / n_blocks)))
+    block = F.col("item_id") % n_blocks
     return _Cut(_Grid(n_blocks, n_blocks, symmetric=True), _in_blocks(items, block), items.n_cells * n_blocks)
 
 
 def _rectangle(items: Matrix, queries: Matrix, tiling: Tiling) -> _Cut:
     square, item_cells, _ = _triangle(items, tiling)
-    grid = _Grid(queries.n_items // tiling.block_items + 1, square.n_item_blocks, symmetric=False)
-    query_cells = _in_blocks(queries, -1 - draw(grid.n_query_blocks, SEED, "item_id"))
+    if 2 * queries.n_cells > tiling.tile_cells:
+        query_cells, n_blocks = _in_blocks_by_size(queries, tiling)
+    else:
+        n_blocks = queries.n_items // tiling.block_items + 1
+        query_cells = _in_blocks(queries, draw(n_blocks, SEED, "item_id"))
+    grid = _Grid(n_blocks, square.n_item_blocks, symmetric=False)
+    query_cells = query_cells.withColumn("block", -1 - F.col("block"))
     n_copies = items.n_cells * grid.n_query_blocks + queries.n_cells * grid.n_item_blocks
     return _Cut(grid, item_cells.union(query_cells), n_copies)
 
@@ -185,21 +226,26 @@ def _in_blocks(matrix: Matrix, block: Column) -> DataFrame:
     return matrix.cells.select("item_id", "feature", "weight", block.cast("int").alias("block"))
 
 
-def _with_needed_partners(blocked: DataFrame, symmetric: bool) -> DataFrame:
-    """Add ``partners``, the blocks in which a cell's feature has something to be multiplied with.
+def _in_blocks_by_size(matrix: Matrix, tiling: Tiling) -> tuple[DataFrame, int]:
+    """The cells with their ``block``, and the number of blocks.
 
-    The join is on feature and block, so no key has more rows than a block has items.
+    Items are sorted into classes by their cells. A block of class ``c`` holds ``2 ** c`` times fewer
+    items than the most, so two blocks fit a tile unless one is a single, overlong item.
     """
-    reach = (
-        blocked.groupBy("feature")
-        .agg(F.collect_set("block").alias("partners"), F.count("*").alias("n_cells"))
-        .where(F.col("n_cells") > 1)
-        .select("feature", "partners", F.explode("partners").alias("block"))
+    capacities = [tiling.block_items >> halvings for halvings in range(tiling.block_items.bit_length())]
+    too_many = F.filter(F.lit(capacities[:-1] or [0]), lambda n_items: 2 * n_items * F.col("count") > tiling.tile_cells)
+    classed = materialize(matrix.cells.groupBy("item_id").count().select("item_id", F.size(too_many).alias("class")))
+    counts = dict(classed.groupBy("class").count().collect())
+    sizes = [counts.get(number, 0) for number in range(len(capacities))]
+    n_blocks = [math.ceil(size / capacity) for size, capacity in zip(sizes, capacities)]
+    first_place, first_block, capacity = (
+        look_up(numbers, F.col("class"))
+        for numbers in (accumulate(sizes, initial=0), accumulate(n_blocks, initial=0), capacities)
     )
-    if not symmetric:
-        opposite = F.filter("partners", lambda partner: (partner < 0) != (F.col("block") < 0))
-        reach = reach.withColumn("partners", opposite)
-    return blocked.join(reach.hint("merge"), ["feature", "block"])
+    block = first_block + F.floor((F.col("place") - first_place) / capacity)
+    blocks = number_rows(classed, ["class", "item_id"], "place").rows.select("item_id", block.alias("block"))
+    cells = skew_join(matrix.cells, blocks, "item_id")
+    return _in_blocks(replace(matrix, cells=cells), F.col("block")), max(sum(n_blocks), 1)
 
 
 def _overfull(tiles: DataFrame, tiling: Tiling) -> DataFrame | None:
@@ -209,8 +255,10 @@ def _overfull(tiles: DataFrame, tiling: Tiling) -> DataFrame | None:
     """
     one_in = tiling.tile_cells // (50 * tiling.block_items) + 1
     sample = tiles.where(draw(one_in, SEED, "feature") == 0)
-    loads = sample.groupBy("tile").agg(F.ceil(F.count("*") * one_in / tiling.tile_cells).alias("n_shards"))
-    overfull = materialize(loads.where(F.col("n_shards") > 1))
+    n_cells = F.size("side") if dict(tiles.dtypes)["side"].startswith("array") else F.lit(1)
+    loads = sample.groupBy("tile").agg((F.sum(n_cells) * one_in / tiling.tile_cells).alias("load"))
+    overloaded = loads.where(F.col("load") > _SAMPLING_MARGIN)
+    overfull = materialize(overloaded.select("tile", F.ceil("load").alias("n_shards")))
     return None if overfull.isEmpty() else overfull
 
 
@@ -223,8 +271,12 @@ def _tile_task(
     def multiply_tile(key, tile):
         is_whole = key[0].as_py() >= 0
         least = at_least if is_whole else 0.0
-        side, item_id, weight = (tile[name].to_numpy() for name in ("side", "item_id", "weight"))
+        columns = [tile[name] for name in ("side", "item_id", "weight")]
         feature = codes_of(tile["feature"].combine_chunks())
+        if pa.types.is_list(tile["side"].type):
+            feature = np.repeat(feature, pc.list_value_length(tile["side"]).to_numpy())
+            columns = map(pc.list_flatten, columns)
+        side, item_id, weight = (column.to_numpy() for column in columns)
         if side.min() > 0 or side.max() < 0:
             return schema.empty_table()
         left, right = (cells_of(item_id[part], feature[part], weight[part]) for part in (side <= 0, side >= 0))

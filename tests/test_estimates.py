@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from ratinglens.plans.learning import learned_reader_recommendations
+from ratinglens.plans.learning import learned_reader_recommendations, learned_title_neighbours
+from ratinglens.plans.profiling import approx_title_readers
 from ratinglens.plans.shared_sql import JOINED, POSITIVE, SEARCH, model
 from ratinglens.plans.similarity import approx_title_neighbours
 from ratinglens.plans.similarity_sql import LONG_TAIL_NEIGHBOURS
@@ -34,8 +35,10 @@ def test_no_heavy_isbn_is_missed(result, data_dir):
     assert all(count == exact[isbn] >= 0.0005 * total for isbn, count in reported.items())
 
 
-@of_query("approx_title_readers")
-def test_estimated_audiences_are_close(result, data_dir):
+@pytest.mark.parametrize("tables", ["data_dir", "larger_data_dir"])
+def test_estimated_audiences_are_close(request, no_broadcast, tables):
+    data_dir = request.getfixturevalue(tables)
+    result = approx_title_readers(no_broadcast, data_dir)
     statement = """SELECT title, count(DISTINCT user_id)
         FROM (SELECT user_id, isbn FROM ratings UNION SELECT user_id, isbn FROM rating_feed) JOIN books USING (isbn)
         WHERE title IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL"""
@@ -62,8 +65,8 @@ def assert_nearly_best(result, search: str, quality: float, data_dir: str):
 
 
 @of_query("approx_title_neighbours")
-def test_too_few_titles_to_audit_are_searched_exactly(result, data_dir):
-    assert_matches_sql(result, LONG_TAIL_NEIGHBOURS, data_dir)
+def test_a_small_catalogue_is_held_to_the_same_bound(result, data_dir):
+    assert_nearly_best(result, f"{model(10)}, {SEARCH}", 0.9, data_dir)
 
 
 def test_approximate_title_neighbours_are_nearly_the_best(spark, larger_data_dir):
@@ -140,6 +143,15 @@ def test_learned_neighbours_are_the_closest_embeddings(result, data_dir):
         assert [row[titles.index(title)] for title in neighbours] == pytest.approx(sorted(row, reverse=True)[:5])
 
 
+def test_learned_neighbours_share_more_readers_than_titles_do_on_average(spark, larger_data_dir):
+    statement = f"""WITH {model()}, {SEARCH},
+        listed (query_title, title) AS (SELECT title, unnest(neighbours) FROM lists)
+        SELECT (SELECT avg(1 - distance) FROM listed JOIN distances USING (query_title, title)) / avg(1 - distance)
+        FROM distances WHERE title <> query_title"""
+    lists = learned_title_neighbours(spark, larger_data_dir).toArrow()
+    assert lists.num_rows >= 40 and sql_row(statement, larger_data_dir, lists=lists)[0] >= 1.5
+
+
 @of_query("learned_reader_recommendations")
 def test_learned_lists_hold_only_unread_titles(result, data_dir):
     lengths = f"""WITH {model()} SELECT feature AS user_id, unnest(range(1, 1 + length))::INT AS rank

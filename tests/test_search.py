@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglens.operators import approximate
+from ratinglens.operators import approximate, tiles
 from ratinglens.operators.cosine import VectorSpace
 from ratinglens.operators.dense import top_scores
 from ratinglens.operators.tiles import Matrix, Tiling, dot_products
@@ -79,7 +79,7 @@ def test_a_threshold_applies_to_whole_sums_not_to_shards(spark, matrix):
     "search",
     [
         partial(approximate.search_among_peers, growth=1.3, smallest=12),
-        partial(approximate.search_sorted_windows, window=16, longest=100),
+        partial(approximate.search_sorted_windows, window=16, window_cells=1600),
     ],
     ids=["among peers", "sorted windows"],
 )
@@ -91,15 +91,51 @@ def test_approximate_lists_are_full_and_their_distances_true(spark, matrix, sear
     assert sum(1 - row[2] for row in lists) >= 0.8 * sum(1 - row[2] for row in exact_lists(matrix, 5))
 
 
-def test_a_search_that_fails_its_audit_gives_way_to_the_exact_one(spark, matrix):
-    cosines = cosines_of(matrix)
-    poor = [(query, (query + 1) % 60, cosines[query, (query + 1) % 60]) for query in range(60)]
+def test_a_very_long_vector_is_offered_as_a_neighbour(spark, matrix):
+    values = matrix.copy()
+    values[5, 101:], values[6] = 0, 0
+    values[6, :100] = values[5, :100]
+    found = rows_of(approximate.search_sorted_windows(space_of(spark, values), 5, window=16, window_cells=16 * 99))
+    assert {(query, item) for query, item, dot in found if dot > 0.95} >= {(5, 6), (6, 5)}
+
+
+def test_a_search_that_fails_its_audit_is_redone_for_the_weak_lists_only(spark, matrix):
+    cosines = cosines_of(matrix) - 9 * np.eye(60)
+    second_best = np.argsort(-cosines, axis=1)[:, 1]
+    guessed = [second_best[query] if query % 2 else query + 1 for query in range(60)]
+
+    def search(space, k):
+        rows = [(query, item, cosines[query, item]) for query, item in enumerate(guessed)]
+        return frame(spark, "query_id bigint, item_id bigint, dot double", rows)
+
+    found = sum(1 - row[2] for row in rows_of(approximate.audited_nearest(space_of(spark, matrix), 1, search, 0.8)))
+    assert 0.8 <= found / sum(1 - row[2] for row in exact_lists(matrix, 1)) < 0.99
+
+
+def test_full_tiles_pass_on_only_their_best_pairs(spark):
+    # Every two of the 120 items overlap, and the cells fill four blocks.
+    cells = space_of(spark, np.random.default_rng(1).uniform(1, 10, (120, 20))).unit_cells
+    found = dot_products(Matrix(cells, 120, 2400), k=2, tiling=Tiling(tile_cells=2 * 32 * 20))
+    assert found.count() <= 120 * 4 * 3
+
+
+def test_many_blocks_take_no_more_rows_than_joining_half_the_pairs(spark):
+    values = (np.random.default_rng(2).random((600, 100)) < 0.03).astype(float)
+    cut = tiles._triangle(Matrix(space_of(spark, values).unit_cells, 600, 2000), Tiling(block_items=2))
+    sizes = values.sum(axis=0)
+    assert cut.grid.n_item_blocks == 300
+    assert cut.grid.packed_in_tiles(cut.cells).count() <= (sizes * (sizes - 1) / 2).sum()
 
-    def search(space, k, effort):
-        return frame(spark, "query_id bigint, item_id bigint, dot double", poor)
 
-    lists = approximate.audited_nearest(space_of(spark, matrix), 1, search, 0.8, n_audited=12, efforts=[1])
-    assert_rows(lists, exact_lists(matrix, 1))
+def test_dense_scoring_visits_few_blocks_where_directions_cluster(spark, scratch_tables):
+    random = np.random.default_rng(4)
+    points = np.repeat(random.normal(size=(20, 16)), 30, axis=0) + random.normal(scale=0.2, size=(600, 16))
+    items = frame(spark, "item_id bigint, vector array<double>", enumerate(points))
+    nothing = frame(spark, "query_id bigint, item_id bigint", [])
+    found = top_scores(items.toDF("query_id", "vector"), items, nothing, k=1, block_items=30)
+    assert_rows(found.select("query_id", "item_id"), enumerate((points @ points.T).argmax(axis=1).tolist()))
+    routes = [row[-1] for table in scratch_tables if "blocks" in table.rows.columns for row in rows_of(table.rows)]
+    assert len(routes) == 2 * 600 and sum(map(len, routes)) <= 0.2 * 600 * 20
 
 
 def test_dense_scores_are_exact_across_pruned_blocks(spark):
