@@ -1,7 +1,7 @@
 """Rating analytics and title-to-title recommendation on Spark.
 
 An input is a path to Parquet or header CSV files, or a location led by its kind: table:NAME,
-parquet:PATH, csv:PATH or multiline-csv:PATH. An output is a shared folder, in which every run adds a
+parquet:PATH or csv:PATH. An output is a shared folder, in which every run adds a
 numbered version that becomes visible only when it is complete.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratinglens import defaults
 from ratinglens.jobs import ingest, recommend, report, upkeep
 from ratinglens.models import recommender
+from ratinglens.models.predictions import RatingModel
 from ratinglens.models.titles import TitleModel
 from ratinglens.plans.registry import QUERIES
 from ratinglens.session import get_session
@@ -128,6 +129,12 @@ def try_random_title(spark: SparkSession, args: Namespace) -> None:
         print(row["line"])
 
 
+@_command("ratings")
+def fit_scores(spark: SparkSession, args: Namespace) -> None:
+    """Choose the score model's size and damping by cross-validation, then fit and save it."""
+    RatingModel.tuned(_input(spark, args, "ratings")).save(args.output)
+
+
 @_command("delivery")
 def check_csv(spark: SparkSession, args: Namespace) -> None:
     """List the damaged lines of a delivery and infer each file's column types, without loading it."""
@@ -272,12 +279,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or get_session()
     try:
-        stream = args.handler(spark or get_session(), args)
+        stream = args.handler(spark, args)
         if stream is not None:
             stream.start(args.every).awaitTermination()
     except (schemas.MissingColumnError, FileNotFoundError, FileExistsError) as problem:
         log.error("%s", problem)
         return 1
-    log.info("The output is in %s.", args.output)
+    store = Store(spark, args.output)
+    log.info("The output is in %s.", ", ".join(map(store.folder, store.current())) or args.output)
     return 0

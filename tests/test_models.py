@@ -49,9 +49,11 @@ def test_cross_validation_prefers_factors_when_tastes_conflict(spark):
         for user in range(120)
         for book in range(30)
     ]
-    report = predictions.cross_validate(frame(spark, RATINGS, ratings), (0, 1), [1.0], folds=2, passes=4)
-    errors = dict(rows_of(report.select("n_factors", "rmse")))
-    assert errors[1] < 1.5 and errors[0] > 3
+    rows = frame(spark, RATINGS, ratings)
+    errors = dict(rows_of(predictions.cross_validate(rows, (0, 2), [2.0], folds=2).select("n_factors", "rmse")))
+    assert errors[2] < 1 and errors[0] > 3
+    longer = predictions.cross_validate(rows, [2], [2.0], folds=2, tolerance=predictions.TOLERANCE / 3)
+    assert longer.first()["rmse"] == pytest.approx(errors[2], rel=0.01)
 
 
 def test_held_out_ages_do_not_affect_the_estimates(spark):
@@ -76,4 +78,5 @@ def test_an_empty_model_still_answers(spark):
     requests = frame(spark, "request_id bigint, title string", [(1, "Any")])
     ((*answer, response),) = rows_of(recommender.responses(requests))
     assert answer == [1, True, None, 0] and json.loads(response)["recommendations"] == []
+    assert json.loads(response)["message"] == "Buku tidak ditemukan di dalam data"
     assert recommender.fallbacks(requests).isEmpty()
