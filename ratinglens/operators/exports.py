@@ -10,8 +10,6 @@ from ratinglens.operators.cosine import VectorSpace
 from ratinglens.operators.ranking import number_rows
 from ratinglens.operators.skew import skew_join
 
-PANEL_READERS = 32
-
 
 class NumberedMatrix(NamedTuple):
     """``row_index, column_index, value`` entries, and the tables that name the rows and columns."""
@@ -30,23 +28,17 @@ def numbered_matrix(space: VectorSpace) -> NumberedMatrix:
     return NumberedMatrix(entries, space.items.select(F.col("item_id").alias("row_index"), "title"), readers)
 
 
-def wide_panels(matrix: NumberedMatrix, width: int = PANEL_READERS) -> tuple[DataFrame, DataFrame]:
-    """The whole matrix with one column per reader, cut into panels of ``width`` readers.
+def busiest_readers(space: VectorSpace, n: int) -> list[int]:
+    """The ``n`` readers with the most titles; of equal ones, those with the lower ids."""
+    ranked = space.cells.groupBy("feature").count().orderBy(F.desc("count"), "feature")
+    return [user_id for user_id, _ in ranked.take(n)]
+
+
+def pivot_readers(space: VectorSpace, user_ids: Sequence[int]) -> DataFrame:
+    """Every ``title``, with a column for each chosen reader that is named by their id and holds 0 if unrated.
 
-    No table can have millions of columns, so the panels are stacked: ``panel, title, reader_0, ...``
-    with 0 where a reader gave no rating. A title that nobody in a panel rated would be all zeros
-    there and has no row. The second table, ``panel, column_name, user_id``, names every column.
+    No table can have a column for each of millions of readers; :func:`numbered_matrix` exports them all.
     """
-    panel = F.floor(F.col("column_index") / width).alias("panel")
-    place = F.col("column_index") % width
-    columns = [
-        F.sum(F.when(place == index, F.col("value")).otherwise(0.0)).alias(f"reader_{index}") for index in range(width)
-    ]
-    entries = skew_join(matrix.entries, matrix.titles, "row_index")
-    headings = matrix.readers.select(panel, F.concat(F.lit("reader_"), place).alias("column_name"), "user_id")
-    return entries.groupBy(panel, "title").agg(*columns), headings
-
-
-def pivot_readers(cells: DataFrame, user_ids: Sequence[int]) -> DataFrame:
-    """One row per title and one column for each of a few chosen readers, named by their id."""
-    return cells.groupBy("title").pivot("user_id", list(user_ids)).sum("mean_rating").fillna(0.0)
+    user_ids = list(dict.fromkeys(user_ids))
+    cells = space.items.join(space.cells.where(F.col("feature").isin(user_ids)), "item_id", "left")
+    return cells.groupBy("title").pivot("feature", user_ids).sum("value").fillna(0.0)

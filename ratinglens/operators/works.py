@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.functions.catalogue import is_filled, is_valid_isbn, repair_isbn
+from ratinglens.operators.fuzzy import close_pairs
 from ratinglens.operators.graphs import components
 from ratinglens.operators.skew import skew_join, spread_if_small
 from ratinglens.operators.tallies import positive, rated_editions
@@ -16,8 +17,8 @@ from ratinglens.sources.scratch import materialize
 # Endings that name an edition rather than a book. Others are learned from the catalogue.
 EDITION_NOTES = r"a novel|revised|(un)?abridged|illustrated|paperback|hardcover|large print|(\w+ )*edition"
 
-# An ending also names an edition if this many authors have a title both with and without it.
-MIN_AUTHORS_OF_NOTE = 3
+# An ending also names an edition if this share of its titles exist without it too, unless it marks sequels.
+NOTE_SHARE = 0.5
 
 # A subtitled book is a sequel if this share of its readers, and this many, rated the bare title too.
 SEQUEL_SHARE = 0.5
@@ -34,6 +35,9 @@ _SILENT_MARKS = r"[\p{InCombiningDiacriticalMarks}'\x{2019}]"
 # Endings like these tell the books of a series apart, however many authors use them.
 _VOLUME = r"\d|\b(book|part|vol|volume)\b"
 
+# Words that any edit turns into another: short ones, numbers and Roman numerals.
+_EXACT_WORD = r"\A(?:.{0,3}|[ivxlcdm]+)\z|\d"
+
 
 def edition_groups(books: DataFrame) -> DataFrame:
     """``book_seq, group_seq, group_size``: rows tied by an equal ISBN or title, through any chain.
@@ -57,14 +61,15 @@ def match_works(books: DataFrame, ratings: DataFrame) -> DataFrame:
     punctuation, the order of names and edition notes such as "(Pocket Edition)" are set aside. So
     namesakes by different authors stay apart. A row without an author takes the one that its title
     has under the same ISBN, or else the title's only author. A title with a subtitle joins the same
-    author's bare title, unless it is numbered or read as a sequel. A row without a title stays alone.
+    author's bare title, unless it is numbered or read as a sequel. An author's titles that sound alike
+    and differ by at most two edits are spellings of one. A row without a title stays alone.
 
     Returns ``book_seq, isbn, title, author`` with ``work_seq`` (the work's lowest ``book_seq``),
     ``work_title`` and ``work_author`` (from its most rated row), its ``n_entries``, and its
     ``n_ratings`` above 0, in which an ISBN that is listed twice counts once.
     """
     rows = _without_subtitles(_credited(_without_notes(_normalised(books, ratings))), ratings)
-    members = materialize(_with_first(rows, ["name", "writer"], "book_seq").withColumnRenamed("first", "work_seq"))
+    members = _with_spellings_united(materialize(_with_first(rows, ["name", "writer"], "book_seq")))
     leader = F.struct(F.col("author").isNull(), -F.col("n_ratings"), "book_seq", "title", "author")
     works = (
         members.groupBy("work_seq", "isbn")
@@ -103,11 +108,9 @@ def _normalised(books: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _without_notes(rows: DataFrame) -> DataFrame:
-    """Take edition notes off the names: the known ones, and those that several authors add to a bare title."""
-    authors = _extensions(rows).groupBy("ending").agg(F.count_distinct("writer").alias("n_authors"))
-    is_note = (F.col("n_authors") >= MIN_AUTHORS_OF_NOTE) | F.col("ending").rlike(rf"\A(?:{EDITION_NOTES})\z")
-    noted = skew_join(rows, authors, "ending", "left", size_like=rows)
-    return materialize(noted.withColumn("name", F.when(is_note, F.col("stem")).otherwise(F.col("name"))))
+    """Take the known edition notes off the names."""
+    is_note = F.col("ending").rlike(rf"\A(?:{EDITION_NOTES})\z")
+    return rows.withColumn("name", F.when(is_note, F.col("stem")).otherwise(F.col("name")))
 
 
 def _credited(rows: DataFrame) -> DataFrame:
@@ -121,12 +124,16 @@ def _credited(rows: DataFrame) -> DataFrame:
 
 
 def _without_subtitles(rows: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Take a subtitle off if the writer has the bare title too, unless many readers rated both.
+    """Take an ending off if the writer has the bare title too, or most writers who use that ending do.
 
-    People read a book in one edition, but they read its sequel as well.
+    People read a book in one edition, but they read its sequel as well. So an ending stays if many
+    of its readers rated the bare title too, whether for this book or over all books that have it.
     """
-    subtitled = materialize(_extensions(rows))
     variant, bare = ["stem", "writer", "ending"], ["stem", "writer"]
+    extended = rows.where(F.col("name") != F.col("stem")).select(variant).dropna().distinct()
+    whole = rows.select(F.col("name").alias("stem"), "writer", F.lit(True).alias("has_bare")).distinct()
+    variants = materialize(skew_join(extended, whole, bare, "left", size_like=rows))
+    subtitled = variants.where("has_bare")
     raters = positive(ratings).where(F.col("user_id").isNotNull()).select("isbn", "user_id")
 
     def readers(entries: DataFrame, keys: list[str]) -> DataFrame:
@@ -134,12 +141,21 @@ def _without_subtitles(rows: DataFrame, ratings: DataFrame) -> DataFrame:
         return skew_join(raters, editions.distinct(), "isbn").select(*keys, "user_id").distinct()
 
     of_bare = readers(rows.withColumn("stem", F.col("name")), bare).withColumn("read_both", F.lit(True))
-    n_both = F.count("read_both")
-    is_sequel = (n_both >= MIN_SEQUEL_READERS) & (n_both >= SEQUEL_SHARE * F.count("*"))
     overlap = readers(rows, variant).join(of_bare, [*bare, "user_id"], "left").groupBy(variant)
-    sequels = overlap.agg(is_sequel.alias("is_sequel")).where("is_sequel")
+    counts = overlap.agg(F.count("read_both").alias("n_both"), F.count("*").alias("n_readers"))
+    judged = materialize(variants.join(counts, variant, "left").fillna(0, ["n_both", "n_readers"]))
+
+    def is_sequel(n_both: Column, n_readers: Column) -> Column:
+        return (n_both >= MIN_SEQUEL_READERS) & (n_both >= SEQUEL_SHARE * n_readers)
+
+    endings = judged.groupBy("ending").agg(
+        is_sequel(F.sum("n_both"), F.sum("n_readers")).alias("marks_sequels"),
+        (F.count("has_bare") >= NOTE_SHARE * F.count("*")).alias("is_note"),
+    )
+    is_separate = F.col("marks_sequels") | is_sequel(F.col("n_both"), F.col("n_readers"))
     bare_names = (
-        subtitled.join(sequels, variant, "left_anti")
+        skew_join(judged, endings, "ending", size_like=judged)
+        .where((F.col("has_bare") | F.col("is_note")) & ~is_separate)
         .groupBy(F.concat_ws(" ", "stem", "ending").alias("name"), "writer")
         .agg(F.min("stem").alias("bare_name"))
     )
@@ -147,11 +163,21 @@ def _without_subtitles(rows: DataFrame, ratings: DataFrame) -> DataFrame:
     return materialize(renamed.withColumn("name", F.coalesce("bare_name", "name")))
 
 
-def _extensions(rows: DataFrame) -> DataFrame:
-    """The distinct ``stem, writer, ending`` of the rows whose writer also has the stem as a whole name."""
-    bare = rows.select(F.col("name").alias("stem"), "writer").distinct()
-    extended = rows.where(F.col("ending").isNotNull() & (F.col("name") != F.col("stem")))
-    return skew_join(extended.select("stem", "writer", "ending"), bare, ["stem", "writer"], "left_semi").distinct()
+def _with_spellings_united(rows: DataFrame) -> DataFrame:
+    """Add ``work_seq``: the lowest ``first`` among the close spellings of one writer's name for a book."""
+    words = F.split("name", " ")
+    sounds = F.transform(words, lambda word: F.when(word.rlike(_EXACT_WORD), word).otherwise(F.soundex(word)))
+    names = rows.where((F.col("book_seq") == F.col("first")) & is_filled(F.col("name")) & is_filled(F.col("writer")))
+    names = names.select("first", "name", F.md5(F.concat_ws("/", "writer", sounds)).alias("sound"))
+    shared = names.groupBy("sound").count().where(F.col("count") > 1)
+    # Led by the digest of its writer and sound, a name can be close only to those that share both.
+    alike = skew_join(names, shared, "sound", "left_semi").select("first", F.concat("sound", "name").alias("text"))
+    alike = materialize(alike)
+    pairs = close_pairs(alike.select("text"), alike.select("text")).where(F.col("query") < F.col("target"))
+    edges = pairs.join(alike.toDF("one", "query"), "query").join(alike.toDF("other", "target"), "target")
+    united = components(alike.select("first"), "first", edges.select("one", "other")).select("first", "component")
+    joined = skew_join(rows, united, "first", "left", size_like=alike)
+    return materialize(joined.withColumn("work_seq", F.coalesce("component", "first")))
 
 
 def _with_first(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The title-by-reader matrix and the searches over it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglens.defaults import FOCUS_TITLE, LONG_TAIL_MIN_RATINGS, MIN_RATINGS
@@ -52,12 +54,10 @@ def sparse_matrix_export(spark: SparkSession, data_dir: str, output: str | None
         return commit.write("entries", matrix.entries)
 
 
-def rating_matrix_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the matrix as ``panels`` with a column per reader, and the reader of each of the ``columns``."""
-    panels, columns = exports.wide_panels(exports.numbered_matrix(_model(spark, data_dir).space))
-    with Store(spark, output or fresh_folder(spark, "wide-matrix")).snapshot() as commit:
-        commit.write("columns", columns)
-        return commit.write("panels", panels)
+def reader_pivot(spark: SparkSession, data_dir: str, user_ids: Sequence[int] = (), n: int = 20) -> DataFrame:
+    """The matrix with a column for each of the named readers, or else for the ``n`` busiest."""
+    space = _model(spark, data_dir).space
+    return exports.pivot_readers(space, user_ids or exports.busiest_readers(space, n))
 
 
 def year_cells(spark: SparkSession, data_dir: str) -> DataFrame:

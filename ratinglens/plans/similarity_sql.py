@@ -1,7 +1,6 @@
 """The results of the exact similarity queries, in DuckDB SQL."""
 
 from ratinglens.defaults import FOCUS_TITLE, LONG_TAIL_MIN_RATINGS, MIN_RATINGS, NEIGHBOURS
-from ratinglens.operators.exports import PANEL_READERS
 from ratinglens.plans.shared_sql import BROAD_BAND, MODEL_AND_NEIGHBOURS, NORMS, POSITIVE, SEARCH, YEAR, model
 
 BUILD_TITLE_MODEL = f"""
@@ -27,15 +26,6 @@ FROM cells
 
 SPARSE_MATRIX_EXPORT = f"SELECT row_index, column_index, value FROM ({_NUMBERED_CELLS})"
 
-_PANEL_COLUMNS = ", ".join(
-    f"coalesce(max(value) FILTER (column_index % {PANEL_READERS} = {place}), 0) AS reader_{place}"
-    for place in range(PANEL_READERS)
-)
-
-RATING_MATRIX_WIDE = f"""
-SELECT column_index // {PANEL_READERS} AS panel, title, {_PANEL_COLUMNS} FROM ({_NUMBERED_CELLS}) GROUP BY panel, title
-"""
-
 YEAR_CELLS = f"""
 SELECT title, isbn, avg({YEAR}) AS mean_year FROM books WHERE title <> '' AND isbn <> '' AND {YEAR} IS NOT NULL
 GROUP BY ALL

@@ -71,6 +71,11 @@ def test_streamed_answers_hold_the_same_lists(result, lists, requests):
         assert substitutes in (titles.values() if is_fallback else [[]])
 
 
+@of_query("reader_pivot")
+def test_the_pivot_has_every_model_title(result, lists):
+    assert sorted(result["title"].to_pylist()) == sorted(lists) and result.num_columns == 21
+
+
 @of_query("random_title")
 def test_a_random_title_is_a_model_title(result, lists):
     (title,) = result["title"].to_pylist()

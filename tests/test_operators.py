@@ -2,16 +2,18 @@
 
 import math
 import random
-from collections import Counter
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglens.models.titles import TitleModel
+from ratinglens.models.variants import recommend_by_year
 from ratinglens.operators import exports, graphs, ranking, works
 from ratinglens.operators.fuzzy import close_pairs
 from ratinglens.operators.skew import HotKeys, many_to_many_join, skew_join
 from ratinglens.sources.schemas import BOOKS, RATINGS
+from tests.shelf import BOOK_ROWS, RATING_ROWS
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -118,6 +120,10 @@ def test_works_unite_variants_and_part_namesakes(spark):
         [("8", "Salt & Stone, Volume 2", "Ann Vale")],
         [("9", "Moss", "Cy Lund"), ("10", "Moss, Deluxe", "Cy Lund"), ("11", "moss", None)],
         [("12", "Fern", "Di Orr"), ("12", "Fern, Deluxe", "Di Orr")],
+        [("17", "The Colour of Salt", "Di Orr"), ("18", "The Color of Salt", "Di Orr")],
+        [("19", "The Color of Salt", "Cy Lund")],
+        *([("20", title, "Di Orr")] for title in ("Henry VII", "Henry VIII", "Tides 1998", "Tides 1999")),
+        *([("21", title, "Di Orr")] for title in ("The Long Night", "The Long Light")),
         [("13", None, "Di Orr")],
         [("14", None, "Di Orr")],
     ]
@@ -133,8 +139,23 @@ def test_works_unite_variants_and_part_namesakes(spark):
     assert {("SALT &amp; STONE: A Novel", "VALE, ANN", 7, 4), ("Fern", "Di Orr", 2, 1)} <= summaries
 
 
-def test_chosen_readers_become_columns(spark):
-    cells = frame(spark, "title string, user_id bigint, mean_rating double", [("A", 1, 3), ("A", 2, 4), ("B", 3, 5)])
-    wide = exports.pivot_readers(cells, [2, 3])
-    assert wide.columns == ["title", "2", "3"]
-    assert Counter(rows_of(wide)) == Counter([("A", 4.0, 0.0), ("B", 0.0, 5.0)])
+@pytest.mark.parametrize("n_authors", [3, 300])
+def test_sequels_stay_apart_however_many_authors_share_their_subtitle(spark, n_authors):
+    entries = list(enumerate(product(("Saga", "Saga: The Return"), range(n_authors))))
+    books = frame(spark, BOOKS, [(seq, str(seq), title, f"Author {number}") for seq, (title, number) in entries])
+    ratings = frame(spark, RATINGS, [(user, str(seq), 5) for seq, _ in entries for user in range(4)])
+    assert_rows(works.match_works(books, ratings).select("work_seq"), [(seq,) for seq, _ in entries])
+
+
+def test_chosen_readers_become_columns_of_all_model_titles(spark):
+    model = TitleModel.fit(frame(spark, BOOKS, BOOK_ROWS), frame(spark, RATINGS, RATING_ROWS), 2)
+    wide = exports.pivot_readers(model.space, [3, 1, 77, 3])
+    assert wide.columns == ["title", "3", "1", "77"]
+    rated = {"Alpha": (0.0, 3.0), "Beta": (0.0, 6.0), "Gamma": (4.0, 0.0), "Delta": (3.0, 4.0), "Epsilon": (0.0, 0.0)}
+    assert_rows(wide, [(title, *scores, 0.0) for title, scores in rated.items()])
+
+
+def test_an_isbn_under_many_titles_still_gives_year_lists(spark):
+    books = frame(spark, BOOKS, [(seq, "1", f"Title {seq:02d}", None, "1999") for seq in range(40)])
+    lists = recommend_by_year(books, frame(spark, "title string", [("Title 01",)]), k=2)
+    assert_rows(lists.select("rank", "title", "distance"), [(1, "Title 00", 0.0), (2, "Title 02", 0.0)])
