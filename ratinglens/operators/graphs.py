@@ -137,11 +137,19 @@ def dense_core(links: DataFrame, min_items: int = 5, min_readers: int = 10) -> D
     """The most links in which each reader has ``min_items`` items and each item ``min_readers`` readers.
 
     ``links`` is a stored table of distinct ``item_id, user_id``. Readers and items that fall short
-    are removed in turn until one side loses nobody.
+    are removed in turn until one side loses nobody. A turn only subtracts the links of those removed
+    from the other side's counts; the links themselves are filtered once, at the end.
     """
-    state = LoopState(links.sparkSession)
-    for turn, (key, least) in enumerate(cycle([("user_id", min_items), ("item_id", min_readers)])):
-        short = materialize(links.groupBy(key).count().where(F.col("count") < least).select(key))
+    least = {"user_id": min_items, "item_id": min_readers}
+    states = {key: LoopState(links.sparkSession) for key in least}
+    degrees = {key: states[key].advance(links.groupBy(key).count()) for key in least}
+    for turn, (key, other) in enumerate(cycle([("user_id", "item_id"), ("item_id", "user_id")])):
+        short = materialize(degrees[key].where(F.col("count") < least[key]).select(key))
+        degrees[key] = degrees[key].where(F.col("count") >= least[key])
         if turn and short.isEmpty():
-            return links
-        links = state.advance(skew_join(links, short, key, "left_anti"))
+            break
+        lost = skew_join(links, short, key, "left_semi").groupBy(other).agg(F.count("*").alias("lost"))
+        left = (F.col("count") - F.coalesce("lost", F.lit(0))).alias("count")
+        degrees[other] = states[other].advance(degrees[other].join(lost, other, "left").select(other, left))
+    of_readers = skew_join(links, degrees["user_id"], "user_id", "left_semi")
+    return materialize(skew_join(of_readers, degrees["item_id"], "item_id", "left_semi", keys_like=links))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglens.operators.skew import fits_broadcast
 from ratinglens.sources.store import Store
 
 # Batches that may pile up before they are folded into a new snapshot.
@@ -13,6 +12,9 @@ COMPACT_AFTER = 32
 
 _ROWS = "rows"
 
+# Changed keys are marked in a bitmap of at most this many 64-bit words, which bounds its broadcast.
+_BITMAP_WORDS = 2**21
+
 
 class KeyedTable:
     """Of the rows ever given for a key, the table holds the one with the highest ``version``.
@@ -51,19 +53,24 @@ class KeyedTable:
             self.compact()
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key.
+
+        Only the rows whose key's bit is set by a change are shuffled. Ten million changed keys draw in
+        about 7% of the others by chance.
+        """
         commits = self.store.current()
         base = self.store.read(_ROWS, commits[:1])
         if len(commits) == 1:
             return base
         changes = self.store.read(_ROWS, commits[1:])
-        if not fits_broadcast(changes.select(self.key)):
-            return self._latest(base.unionByName(changes))
-        # Few changes: the rows that they do not touch need no shuffle.
-        changed = F.broadcast(changes.select(*(F.col(name).alias(f"_{name}") for name in self.key)))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
-        contested = base.join(changed, same_key, "left_semi").unionByName(changes)
-        return base.join(changed, same_key, "left_anti").unionByName(self._latest(contested))
+        key_hash = F.xxhash64(*self.key)
+        word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS)).alias("_word")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key_hash, F.lit(64)).cast("int"))
+        bitmap = changes.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+        marked = base.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+        is_touched = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+        contested = marked.where(is_touched).select(base.columns).unionByName(changes)
+        return marked.where(~is_touched).select(base.columns).unionByName(self._latest(contested))
 
     def compact(self) -> None:
         """Fold the batches into a snapshot, so that reading is a plain scan again."""
