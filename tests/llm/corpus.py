@@ -1,12 +1,13 @@
 """Made-up documents, and plain versions of what several operators compute."""
 
 import random
+import re
 from collections.abc import Hashable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import ScratchTable, frame, physical_plan
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -44,6 +45,12 @@ def prose(seed: Hashable, n_words: int) -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(2, 3))) for _ in range(n_words))
 
 
+def assert_native(result: DataFrame, scratch_tables: list[ScratchTable]) -> None:
+    """Check that no step on the way to a result runs Python or joins without a key."""
+    plans = [physical_plan(result), *(table.plan for table in scratch_tables)]
+    assert scratch_tables and not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(plans))
+
+
 def classes_of(size: int, links: Iterable[tuple[int, int]]) -> list[int]:
     """For each of some numbered nodes, the lowest that links lead to."""
     parents = list(range(size))

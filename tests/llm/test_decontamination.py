@@ -1,7 +1,5 @@
 """The search for benchmark items, against planted leaks and comparing every pair."""
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.llm.decontamination import contamination_report, drop_contaminated
 from ratinglens.llm.hamming_windows import with_simhashes, within_radius
-from tests.llm.corpus import CLASHING, ODD_DOCUMENTS, documents, prose
+from tests.llm.corpus import CLASHING, ODD_DOCUMENTS, assert_native, documents, prose
 from tests.support import assert_rows, frame, rows_of
 
 BENCHMARK = "item_id bigint, text string"
@@ -58,7 +56,7 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     assert found == {(a, b) for a in probes for b in indexed if ((a ^ b) % 2**64).bit_count() <= radius}
 
 
-def test_leaks_are_found_wherever_they_stand_and_without_python(no_broadcast, stored_plans):
+def test_leaks_are_found_wherever_they_stand_and_without_python(no_broadcast, scratch_tables):
     leaks = [(100 * item_id + shift, item_id, text) for item_id, text in ITEMS for shift in range(6)]
     rows = [(doc_id, around(doc_id, text)) for doc_id, _, text in leaks]
     expected = [(doc_id, True, 1, item_id, 1.0) for doc_id, item_id, _ in leaks]
@@ -70,7 +68,7 @@ def test_leaks_are_found_wherever_they_stand_and_without_python(no_broadcast, st
     benchmark = frame(no_broadcast, BENCHMARK, [*ITEMS, (900, ITEMS[0][1]), (901, None), (None, ""), (902, "a text")])
     report = contamination_report(documents(no_broadcast, rows + clean), benchmark)
     assert_rows(report, expected + [(doc_id, False, 0, None, 0.0) for doc_id, _ in clean])
-    assert stored_plans and not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(stored_plans))
+    assert_native(report, scratch_tables)
 
 
 def test_edited_copies_get_their_exact_similarity_and_few_are_missed(spark):

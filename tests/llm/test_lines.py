@@ -1,13 +1,12 @@
 """The deletion of repeated runs of lines, against remembering every run."""
 
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratinglens.llm.lines import RunLength, delete_repeated_lines, repeated_line_report
-from tests.llm.corpus import CLASHING, ODD_DOCUMENTS, documents, prose
+from tests.llm.corpus import CLASHING, ODD_DOCUMENTS, assert_native, documents, prose
 from tests.support import assert_rows
 
 
@@ -29,14 +28,14 @@ def plain_report(texts, least):
 @pytest.mark.parametrize(
     "session, least", [("no_broadcast", RunLength()), ("spark", RunLength(5, 70)), ("spark", RunLength(1))]
 )
-def test_exactly_the_later_copies_of_long_runs_go_without_python(request, stored_plans, session, least):
+def test_exactly_the_later_copies_of_long_runs_go_without_python(request, scratch_tables, session, least):
     draw = random.Random(2)
     lines = ["", " ", "a", " a\r", "b", "c d", "e", prose(1, 26), prose(2, 24), prose(3, 49), prose(4, 50)]
     texts = ["\n".join(draw.choices(lines, k=draw.randrange(1, 14))) for _ in range(300)]
     texts += [f"{number}\nhot\nrun\nof lines\n{number}" for number in range(1500)]
     report = repeated_line_report(documents(request.getfixturevalue(session), enumerate(texts)), least)
     assert_rows(report, plain_report(texts, least))
-    assert stored_plans and not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(stored_plans))
+    assert_native(report, scratch_tables)
 
 
 def test_odd_rows_keep_their_columns_and_their_lengths_follow(spark):
