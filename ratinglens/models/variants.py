@@ -144,20 +144,21 @@ def recommend_by_year(books: DataFrame, requests: DataFrame, k: int = NEIGHBOURS
     A title's vector holds its year under each of its ISBNs. Titles overlap only where the catalogue
     lists an ISBN twice, so most lists are filled by ties at distance 1 and say little about taste.
     """
-    cells, wanted = materialize(year_cells(books)), requests.select("title").distinct()
+    cells, wanted = materialize(year_cells(books)), requests.select("title")
     if cells.groupBy("isbn").count().where(F.col("count") > _FEW_TITLES).isEmpty():
         lists = materialize(_nearest_by_join(cells, wanted, k))
     else:
         space = VectorSpace.from_cells(cells, ["title"], F.col("isbn"), F.col("mean_year"))
-        asked = materialize(space.items.join(wanted, "title", "left_semi"))
+        asked = materialize(space.items.join(wanted.distinct(), "title", "left_semi"))
         lists = materialize(space.labelled(space.nearest(k, asked), "title"))
     return many_to_many_join(lists, books, "title").select("query_title", "rank", "distance", *books.columns)
 
 
 def _nearest_by_join(cells: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
     """``query_title, title, distance, rank``. The first ``k + 1`` titles are enough to fill any short list."""
-    norms = cells.groupBy("title").agg(F.sqrt(F.sum(F.col("mean_year") ** 2)).alias("norm"))
-    titles = materialize(norms.join(wanted.withColumn("is_wanted", F.lit(True)), "title", "left"))
+    mentions = cells.unionByName(wanted, allowMissingColumns=True).groupBy("title")
+    norm, is_wanted = F.sqrt(F.sum(F.col("mean_year") ** 2)), F.bool_or(F.col("isbn").isNull())
+    titles = materialize(mentions.agg(norm.alias("norm"), is_wanted.alias("is_wanted")).dropna())
     unit = skew_join(cells.where("mean_year > 0"), titles, "title").withColumn("weight", F.expr("mean_year / norm"))
     asked = unit.where("is_wanted").select("isbn", "title", "weight").toDF("isbn", "query_title", "query_weight")
     products = asked.join(unit, "isbn").selectExpr("query_title", "title", "query_weight * weight AS product")
