@@ -5,7 +5,7 @@ Files of any size are read and written by many tasks at once.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratinglens.operators.ranking import position_in_partition
