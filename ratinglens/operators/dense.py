@@ -2,8 +2,9 @@
 
 The items are clustered by direction and cut into blocks by length. A query first visits the block
 that promises most. After that it visits only blocks whose bound can still beat its ``k``-th score
-(after Teflioudi et al., LEMP, SIGMOD 2015). A task scores a few thousand queries against one block
-and passes on ``k`` rows for each.
+(after Teflioudi et al., LEMP, SIGMOD 2015). Blocks are large, so a query is shuffled to few tasks.
+A task cuts its block into narrow cones, prunes those in the same way with a bar that rises after
+each, and passes on at most ``k`` rows per query.
 """
 
 import math
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import SEED
 from ratinglens.functions.draws import draw_fraction
 from ratinglens.functions.vectors import dot, look_up
-from ratinglens.operators.kernels import best_in_rows, closest_rows, matrix_of
+from ratinglens.operators.cones import Cones, best_by_cones, directions, unit
+from ratinglens.operators.kernels import closest_rows, matrix_of
 from ratinglens.operators.ranking import rank_all, top_per_group
 from ratinglens.operators.skew import skew_join
 from ratinglens.session import limit_numpy_threads
 from ratinglens.sources.scratch import materialize, materialize_numeric
 
 # The items and the queries that meet in one task.
-BLOCK_ITEMS = 1024
+BLOCK_ITEMS = 16_384
 TASK_QUERIES = 16_384
 
 # Every task knows the outline of every block, so beyond about this many, blocks grow instead.
@@ -33,9 +35,8 @@ MAX_BLOCKS = 4096
 
 _ROUTED_AT_ONCE = 1024
 
-# The directions are fitted on this many items for each, in this many passes. They only place the items.
+# The directions are fitted on this many items for each. They only place the items.
 _SAMPLE_PER_DIRECTION = 32
-_DIRECTION_PASSES = 5
 
 
 def top_scores(
@@ -49,7 +50,8 @@ def top_scores(
     limit_numpy_threads(items.sparkSession)
     n_items = items.count()
     if n_items <= block_items:
-        in_one_block = (rows.withColumn("block", F.lit(0)) for rows in (queries, items, excluded))
+        visits = queries.withColumn("to_beat", F.lit(math.nan))
+        in_one_block = (rows.withColumn("block", F.lit(0)) for rows in (visits, items, excluded))
         return materialize_numeric(_score(*in_one_block, k))
 
     items = _in_blocks(items, n_items, max(block_items, math.ceil(n_items / MAX_BLOCKS)))
@@ -58,8 +60,8 @@ def top_scores(
 
     def visit(visitors: DataFrame, to_beat: Column) -> DataFrame:
         blocks = blocks_for("vector", to_beat).alias("blocks")
-        routes = materialize_numeric(visitors.select("query_id", "vector", blocks))
-        visits = routes.select("query_id", "vector", F.explode("blocks").alias("block"))
+        routes = materialize_numeric(visitors.select("query_id", "vector", to_beat.alias("to_beat"), blocks))
+        visits = routes.select("query_id", "vector", "to_beat", F.explode("blocks").alias("block"))
         return _score(visits, items, excluded.join(visits, ["query_id", "block"], "left_semi"), k)
 
     first = materialize_numeric(visit(queries, F.lit(math.nan)))
@@ -72,11 +74,11 @@ def _in_blocks(items: DataFrame, n_items: int, width: int) -> DataFrame:
     """Add ``length`` and ``block``: up to ``width`` items of one direction and similar length."""
     n_directions = math.ceil(n_items / width)
     sample = items.orderBy(draw_fraction(SEED, "item_id")).limit(n_directions * _SAMPLE_PER_DIRECTION)
-    directions = _directions(matrix_of(sample.toArrow()["vector"]), n_directions)
+    centres = directions(matrix_of(sample.toArrow()["vector"]), n_directions)
 
     @F.arrow_udf("bigint")
     def nearest_direction(vectors: pa.Array) -> pa.Array:
-        return pa.array(closest_rows(matrix_of(vectors), directions))
+        return pa.array(closest_rows(matrix_of(vectors), centres))
 
     length = F.sqrt(dot(F.col("vector"), F.col("vector")))
     placed = materialize(items.withColumns({"direction": nearest_direction("vector"), "length": length}))
@@ -87,25 +89,6 @@ def _in_blocks(items: DataFrame, n_items: int, width: int) -> DataFrame:
     return ranked.select("item_id", "vector", "length", block.cast("int").alias("block"))
 
 
-def _directions(points: np.ndarray, n_directions: int) -> np.ndarray:
-    """Spherical k-means, started from points that lie far apart."""
-    points = _unit(points)
-    chosen, closeness = [], np.full(len(points), -np.inf)
-    for _ in range(n_directions):
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, points @ points[chosen[-1]])
-        closeness[chosen[-1]] = np.inf
-    centres = points[chosen]
-    for _ in range(_DIRECTION_PASSES):
-        np.add.at(centres, closest_rows(points, centres), points)
-        centres = _unit(centres)
-    return centres
-
-
-def _unit(points: np.ndarray) -> np.ndarray:
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
-
-
 def _router(items: DataFrame) -> Callable[..., Column]:
     """A function from a vector and a score to beat to the blocks worth a visit.
 
@@ -118,13 +101,11 @@ def _router(items: DataFrame) -> Callable[..., Column]:
     boxes = boxes.toArrow().sort_by([("block", "ascending"), ("axis", "ascending")])
     n_blocks = boxes["block"][-1].as_py() + 1
     low, centre, high = (column.to_numpy().reshape(n_blocks, -1).T for column in boxes.columns[2:])
-    axes = _unit(centre.T)
+    axes = unit(centre.T)
     means = items.sparkSession.createDataFrame(pa.table({"block": np.arange(n_blocks), "mean": axes.tolist()}))
     cosine = F.coalesce(F.try_divide(dot(F.col("vector"), F.col("mean")), "length"), F.lit(-1.0))
-    cones = items.join(F.broadcast(means), "block").groupBy("block").agg(F.max("length"), F.min(cosine))
-    longest, widest = (column.to_numpy() for column in cones.toArrow().sort_by("block").columns[1:])
-    # The margin covers the rounding of angles near 0.
-    spread = np.arccos(np.clip(widest, -1, 1)) + 1e-6
+    extents = items.join(F.broadcast(means), "block").groupBy("block").agg(F.max("length"), F.min(cosine))
+    cones = Cones(axes, *(column.to_numpy() for column in extents.toArrow().sort_by("block").columns[1:]))
 
     @F.arrow_udf("array<int>")
     def blocks_for(vectors: pa.Array, to_beat: pa.Array) -> pa.Array:
@@ -133,10 +114,7 @@ def _router(items: DataFrame) -> Callable[..., Column]:
             points = matrix_of(vectors.slice(start, _ROUTED_AT_ONCE))
             bars = to_beat.slice(start, _ROUTED_AT_ONCE).to_numpy()
             by_box = np.maximum(points, 0) @ high + np.minimum(points, 0) @ low
-            lengths = np.linalg.norm(points, axis=1, keepdims=True)
-            angles = np.arccos(np.clip(points @ axes.T / np.maximum(lengths, 1e-300), -1, 1))
-            by_cone = lengths * longest * np.cos(np.clip(angles - spread, 0, np.pi / 2))
-            wanted = np.minimum(by_box, by_cone) > bars[:, None]
+            wanted = np.minimum(by_box, cones.bounds(points)) > bars[:, None]
             # Both calls must agree on the first block, and einsum sums in the same order in any batch.
             first_block = np.einsum("qd,db->qb", points, centre).argmax(axis=1)
             wanted[np.arange(len(points)), first_block] = np.isnan(bars)
@@ -148,7 +126,7 @@ def _router(items: DataFrame) -> Callable[..., Column]:
 
 
 def _score(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` items of each visited block, ranked within it."""
+    """The best ``k`` items of each visited block that reach the visit's ``to_beat``, ranked within the block."""
     # One count for each of at most twice MAX_BLOCKS blocks.
     n_visits = dict(visits.groupBy("block").count().collect())
     sizes = (n_visits.get(block, 0) // TASK_QUERIES + 1 for block in range(max(n_visits, default=0) + 1))
@@ -167,11 +145,12 @@ def _score(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) ->
         offered_rows = offered_rows.sort_by("item_id")
         query_ids, item_ids = visitors["query_id"].to_numpy(), offered_rows["item_id"].to_numpy()
         barred = barred.filter(np.isin(barred["query_id"].to_numpy(), query_ids))
-        rows, columns, scores, ranks = best_in_rows(
+        barred_rows = np.searchsorted(query_ids, barred["query_id"].to_numpy())
+        rows, columns, scores, ranks = best_by_cones(
             matrix_of(visitors["vector"]),
             matrix_of(offered_rows["vector"]),
-            np.searchsorted(query_ids, barred["query_id"].to_numpy()),
-            np.searchsorted(item_ids, barred["item_id"].to_numpy()),
+            (barred_rows, np.searchsorted(item_ids, barred["item_id"].to_numpy())),
+            np.fmax(visitors["to_beat"].to_numpy(), -np.inf),
             k,
         )
         return pa.table([query_ids[rows], item_ids[columns], scores, ranks], schema=schema)
