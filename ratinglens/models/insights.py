@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import MIN_RATINGS, NEIGHBOURS
 from ratinglens.functions.catalogue import plain_form
 from ratinglens.models.titles import TitleModel, popular_items
-from ratinglens.operators.fuzzy import close_pairs
+from ratinglens.operators.fuzzy import closest_targets
 from ratinglens.operators.graphs import components, pagerank
 from ratinglens.operators.links import Links
 from ratinglens.operators.popularity import request_counts
@@ -121,8 +121,5 @@ def suggest_titles(
     misses = request_counts(requests).join(titles, "title", "left_anti")
     misses = materialize(misses.select(F.col("title").alias("query_title"), "n_requests", plain.alias("query")))
     leaders = titles.groupBy("target").agg(F.min(F.struct(-F.col("n_ratings"), "title")).alias("leader"))
-    pairs = skew_join(close_pairs(misses.select("query"), titles.select("target")), leaders, "target")
-    choices = pairs.groupBy("query").agg(F.min(F.struct("n_edits", "leader")).alias("choice"))
-    return skew_join(misses, choices, "query").select(
-        "query_title", "choice.leader.title", "choice.n_edits", "n_requests"
-    )
+    choices = closest_targets(misses.select("query"), leaders)
+    return skew_join(misses, choices, "query").select("query_title", "precedence.title", "n_edits", "n_requests")

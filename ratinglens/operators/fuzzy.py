@@ -38,28 +38,44 @@ def close_pairs(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) -> D
 
     An edit inserts, deletes or replaces one code point.
     """
+    return _matches(queries.toDF("query"), targets.toDF("target"), crowd).distinct()
+
+
+def closest_targets(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """``query, n_edits, precedence, target`` for the closest of each query's :func:`close_pairs`.
+
+    ``targets`` has a text and its precedence, the lowest of which wins a tie. Every task picks its
+    best as it verifies, so the pairs are neither stored nor shuffled.
+    """
+    matches = _matches(queries.toDF("query"), targets.toDF("target", "precedence"), crowd)
+    best = F.min(F.struct("n_edits", "precedence", "target")).alias("best")
+    return matches.groupBy("query").agg(best).select("query", "best.*")
+
+
+def _matches(queries: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
+    """The columns of both sides and ``n_edits``, once for each key that a close pair shares."""
     probes, entries = _unkeyed(queries, "query"), _unkeyed(targets, "target")
     pairs = []
     while True:
-        entries = materialize(_keyed(entries, "target", [(0, 0)]))
+        entries = materialize(_keyed(entries, targets.columns, [(0, 0)]))
         sizes = entries.groupBy("key").agg(F.count("*").alias("n_targets"), F.max(F.length("rest")).alias("length"))
-        probes = materialize(skew_join(_keyed(probes, "query", _GROWTHS), sizes, "key").distinct())
+        probes = materialize(skew_join(_keyed(probes, queries.columns, _GROWTHS), sizes, "key").distinct())
         # A remainder no longer than the allowed edits may be spoilt entirely, so it gives no further key.
         divisible = probes.where((F.col("n_targets") > crowd) & (F.col("length") > MAX_EDITS))
         crowded = divisible.groupBy("key").count().where(F.col("count") > crowd).select("key")
         if crowded.isEmpty():
             pairs.append(_verified(probes, entries))
-            return reduce(DataFrame.union, pairs).distinct()
+            return reduce(DataFrame.union, pairs)
         pairs.append(_verified(*(skew_join(side, crowded, "key", "left_anti") for side in (probes, entries))))
         probes, entries = (skew_join(side, crowded, "key", "left_semi") for side in (probes, entries))
 
 
 def _unkeyed(texts: DataFrame, name: str) -> DataFrame:
-    distinct = spread_if_small(texts.toDF(name).dropna()).distinct()
-    return distinct.select(name, F.lit(0).alias("key"), F.col(name).alias("rest"))
+    distinct = spread_if_small(texts.dropna(subset=name)).distinct()
+    return distinct.select("*", F.lit(0).alias("key"), F.col(name).alias("rest"))
 
 
-def _keyed(texts: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataFrame:
+def _keyed(texts: DataFrame, carried: list[str], growths: list[tuple[int, int]]) -> DataFrame:
     """Extend ``key`` by the three unspoilt parts of ``rest``, and keep the other two as the new ``rest``.
 
     A text gets a row for each choice of the two spoilt parts and each guess at how much they grew.
@@ -84,13 +100,13 @@ def _keyed(texts: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataF
     head, first, middle, second, tail = (F.col("rest").substr(start + 1, end - start) for start, end in pairwise(edges))
     key = F.xxhash64("key", length, first_gap, second_gap, head, middle, tail)
     return (
-        texts.select(name, "key", "rest", F.inline(ways).alias(*way))
+        texts.select(*carried, "key", "rest", F.inline(ways).alias(*way))
         .where((length >= 0) & (edges[2] >= edges[1]) & (edges[4] >= edges[3]))
-        .select(name, key.alias("key"), F.concat(first, second).alias("rest"))
+        .select(*carried, key.alias("key"), F.concat(first, second).alias("rest"))
     )
 
 
 def _verified(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    candidates = many_to_many_join(probes.select("key", "query"), entries.select("key", "target"), "key")
-    measured = candidates.select("query", "target", F.levenshtein("query", "target", MAX_EDITS).alias("n_edits"))
+    candidates = many_to_many_join(probes.select("key", "query"), entries.drop("rest"), "key").drop("key")
+    measured = candidates.withColumn("n_edits", F.levenshtein("query", "target", MAX_EDITS))
     return measured.where(F.col("n_edits") >= 0)

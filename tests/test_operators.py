@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratinglens.models.titles import TitleModel
 from ratinglens.models.variants import recommend_by_year
 from ratinglens.operators import exports, graphs, ranking, works
-from ratinglens.operators.fuzzy import close_pairs
+from ratinglens.operators.fuzzy import close_pairs, closest_targets
 from ratinglens.operators.skew import HotKeys, many_to_many_join, skew_join
 from ratinglens.sources.schemas import BOOKS, RATINGS
 from tests.shelf import BOOK_ROWS, RATING_ROWS
@@ -103,6 +103,12 @@ def test_close_pairs_are_all_found(spark, crowd):
     assert_rows(found, [(*pair, count) for pair in product(queries, targets) if (count := edits(*pair)) <= 2])
 
 
+def test_fewer_edits_beat_precedence_and_precedence_beats_spelling(no_broadcast):
+    queries = frame(no_broadcast, "text string", zip(["salt", "malt", "malt", "pepper", None]))
+    targets = frame(no_broadcast, "text string, place int", [("salt", 2), ("halt", 3), ("silts", 1), (None, 0)])
+    assert_rows(closest_targets(queries, targets), [("salt", 0, 2, "salt"), ("malt", 1, 2, "salt")])
+
+
 def test_works_unite_variants_and_part_namesakes(spark):
     shelves = [
         [
