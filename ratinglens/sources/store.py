@@ -57,13 +57,14 @@ class Store:
 
     def snapshot(self) -> AbstractContextManager[Commit]:
         """Begin a commit that replaces the contents."""
-        return self._commit(_SNAPSHOT)
+        return self._commit(_SNAPSHOT, self._markers())
 
     def batch(self, label: str | int) -> AbstractContextManager[Commit]:
         """Begin a commit that adds to the contents. A label can be used once."""
-        if self.has_batch(label):
+        markers = self._markers()
+        if _batch_marker(label) in markers.values():
             raise FileExistsError(f"{self.path} already holds the batch {label}.")
-        return self._commit(_batch_marker(label))
+        return self._commit(_batch_marker(label), markers)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the contents by one table, and return it as stored."""
@@ -72,8 +73,9 @@ class Store:
 
     def append(self, label: str | int, **tables: DataFrame) -> None:
         """Add rows to the named tables in one commit, unless that batch is in already."""
-        if not self.has_batch(label):
-            with self.batch(label) as commit:
+        markers = self._markers()
+        if _batch_marker(label) not in markers.values():
+            with self._commit(_batch_marker(label), markers) as commit:
                 commit.write_all(**tables)
 
     def has_batch(self, label: str | int) -> bool:
@@ -116,8 +118,8 @@ class Store:
         return f"{self.path}/{number:06d}"
 
     @contextmanager
-    def _commit(self, marker: str) -> Iterator[Commit]:
-        number = max(self._markers(), default=0) + 1
+    def _commit(self, marker: str, markers: dict[int, str]) -> Iterator[Commit]:
+        number = max(markers, default=0) + 1
         while filesystem.exists(self.spark, self.folder(number)):
             number += 1
         filesystem.make_folder(self.spark, self.folder(number))
