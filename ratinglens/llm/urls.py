@@ -9,7 +9,7 @@ before anything is shuffled. The rest are confirmed by their full digest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglens.llm.documents import bind
+from ratinglens.llm.documents import bind, corpus_join
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import materialize
 
@@ -38,14 +38,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     expressions = _expressions(addresses, rules).select("*", _hash_prefix(prefix_digits))
     fitting = skew_join(skew_join(expressions, short, "hash_prefix", "left_semi"), rules, "digest")
     precedence = F.struct(F.length("rule").alias("length"), "host_length", F.col("verdict") == BLOCK, "rule", "verdict")
-    # Each page takes part once without a rule, which keeps those that no rule fits and counts repeated rows.
-    claims = fitting.select(*addresses.columns, precedence.alias("claim")).unionByName(addresses, True)
-    judged = claims.groupBy(addresses.columns).agg(
-        F.array_repeat(F.max("claim"), F.count_if(F.col("claim").isNull()).cast("int")).alias("winners")
-    )
-    return judged.withColumn("winner", F.explode("winners")).select(
-        *addresses.columns, "winner.rule", F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    )
+    # The pages are counted in no group, so an address that a third of them have is salted like any hot key.
+    address = F.struct("host", "path").alias("address")
+    winners = fitting.groupBy(address).agg(F.max(precedence).alias("winner"))
+    judged = corpus_join(addresses.select("page_id", address), winners, "address", "left")
+    verdict = F.coalesce("winner.verdict", F.lit(default))
+    return judged.select("page_id", "address.*", "winner.rule", verdict.alias("verdict"))
 
 
 def _url_part(group: int) -> Column:
