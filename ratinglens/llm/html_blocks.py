@@ -1,10 +1,11 @@
 """Cut one page into blocks of text, and add up each tag path's text and punctuation."""
 
 import re
-from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+from ratinglens.llm.html_paths import CONTAINERS, HEADINGS, TagPath, candidate_paths
+
 TOTALS_TYPE = "struct<blocks: double, chars: double, marks: double>"
 PAGE_TYPE = f"""struct<
     blocks: array<struct<path: int, text: string>>,
@@ -22,12 +23,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_PUNCTUATION = ".,;:!?。、，！？"
 
 # Elements by what they do to the flow of text. Any other is inline.
-_CONTAINERS = frozenset("article section main div td center header footer nav aside form dialog details".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
+_BLOCKS = CONTAINERS | HEADINGS | frozenset(
     "p pre blockquote address ul ol menu li dl dt dd table caption thead tbody tfoot tr th figure figcaption "
     "fieldset hgroup summary br hr".split()
 )
@@ -50,91 +48,38 @@ _ASIDE_WORDS = frozenset(
 )
 # In a class such as "has-sidebar" or "tag-cookies", what follows describes the article.
 _DESCRIBING_WORDS = frozenset("has with without no tag category".split())
+# In a class such as "post-header", the header is the article's own and holds its headline.
+_STORY_WORDS = frozenset("article post entry story content".split())
+_STORY_HEADER = "story header"
+
+# These never wrap an article, so their text is not even collected.
+_NEVER_WRAPPERS = frozenset([_STORY_HEADER, *"hidden header masthead footer aside dialog".split()])
 
 # Browsers stop nesting elements at about this depth too; deeper text is kept.
 _DEEPEST = 512
 
-# The share of a container's totals that reaches into the containers one step inside or outside it.
-_CARRY = 0.3
-
-# A layout element without a class is a container only if it holds this share of the text around it.
-_DOMINANT_SHARE = 0.6
-
-
-@dataclass(eq=False, slots=True)
-class _Path:
-    """A path of tags and classes from the root. Totals are blocks, characters outside links, and marks."""
-
-    tag: str = ""
-    parent: "_Path | None" = None
-    article: "_Path | None" = None
-    anonymous: bool = False
-    children: dict = field(default_factory=dict)
-    n_elements: int = 0
-    link_chars: int = 0
-    own: tuple = (0, 0, 0)
-    inside: tuple = (0, 0, 0)
-    held: tuple = (0, 0, 0)
-    below: tuple = (0, 0, 0)
-
-    def container(self) -> "_Path":
-        """The article around the path, or else the closest container that the page has only once."""
-        path = self.article if self.article and self.article.tag == "article" else self
-        while path.parent and path is not self.article and not path.is_container():
-            path = path.parent
-        return path
-
-    def is_container(self) -> bool:
-        n_blocks, chars, _ = self.inside
-        dominates = n_blocks > 1 and chars >= _DOMINANT_SHARE * self.parent.inside[1]
-        return self.tag in _CONTAINERS and self.n_elements == 1 and (dominates or not self.anonymous)
-
 
 class _Element(NamedTuple):
-    """An open element. ``aside`` names the tag or word that sets it apart from the article."""
+    """An open element. ``aside`` names the tag or word that rules out its text."""
 
     tag: str
-    path: _Path
+    path: TagPath
     aside: str = ""
     in_link: bool = False
 
 
 def parse_page(html: str) -> tuple[list, list]:
     """A page as ``PAGE_TYPE``: its blocks in order, and the totals on and near each of their paths."""
-    numbers: dict[_Path, int] = {}
-    blocks = []
-    for path, text, link_chars in _blocks(html):
-        link_chars = 0 if path.tag in _HEADINGS else min(link_chars, len(text))
-        path.own = _plus(path.own, (1, len(text) - link_chars, sum(map(text.count, _PUNCTUATION))))
-        path.link_chars += link_chars
-        blocks.append((numbers.setdefault(path, len(numbers)), text))
-    for path in numbers:
-        outer = path
-        while outer:
-            outer.inside, outer = _plus(outer.inside, path.own), outer.parent
-    for path in numbers:
-        container, share = path.container(), 1.0
-        container.held = _plus(container.held, path.own)
-        while container.parent:
-            container, share = container.parent.container(), share * _CARRY
-            container.below = _plus(container.below, path.own, share)
-    return blocks, [(path.article is not None, path.link_chars, path.own, _near(path)) for path in numbers]
-
-
-def _plus(totals: tuple, more: tuple, share: float = 1) -> tuple:
-    return tuple([total + share * added for total, added in zip(totals, more)])
-
-
-def _near(path: _Path) -> tuple:
-    """The totals of a path's container and the one around it; for a heading, also of those that it heads."""
-    container = path.container()
-    near = _plus(container.held, container.parent.container().held, _CARRY) if container.parent else container.held
-    return _plus(near, container.below) if path.tag in _HEADINGS else near
-
-
-def _blocks(html: str) -> list[tuple[_Path, str, int]]:
-    """Each block's path, text and characters inside links. Any markup parses, however broken."""
-    stack, blocks, pieces, link_chars, position = [_Element("div", _Path())], [], [], 0, 0
+    root = TagPath()
+    blocks = _blocks(html, root)
+    numbers = {path: number for number, path in enumerate(candidate_paths(root))}
+    totals = [(path.article is not None, path.link_chars, path.own, path.near()) for path in numbers]
+    return [(numbers[path], text) for path, text in blocks if path in numbers], totals
+
+
+def _blocks(html: str, root: TagPath) -> list[tuple[TagPath, str]]:
+    """Each block's text and its path, which grows from ``root``. Any markup parses, however broken."""
+    stack, blocks, pieces, link_chars, position = [_Element("div", root)], [], [], 0, 0
     for markup in (*_MARKUP.finditer(html), None):
         top, piece = stack[-1], html[position : markup.start() if markup else None]
         if piece and not top.aside:
@@ -143,7 +88,8 @@ def _blocks(html: str) -> list[tuple[_Path, str, int]]:
         tag = (markup["name"] or "").lower() if markup else "br"
         if tag in _BLOCKS and pieces:
             if text := " ".join("".join(pieces).split()):
-                blocks.append((top.path, text, link_chars))
+                top.path.add_block(text, link_chars)
+                blocks.append((top.path, text))
             pieces, link_chars = [], 0
         if markup and tag and tag not in _WITHOUT_CONTENT:
             if markup["closing"]:
@@ -167,23 +113,33 @@ def _close(stack: list[_Element], tags: set[str], past_blocks: bool = False) ->
 
 def _open(stack: list[_Element], tag: str, attribute_text: str) -> None:
     if tag in _BLOCKS:
-        _close(stack, {"p", *_HEADINGS})
+        _close(stack, {"p", *HEADINGS})
     while tag in _ENDS and _close(stack, _ENDS[tag]):
         continue
     if len(stack) >= _DEEPEST or (tag not in _BLOCKS and tag != "a" and attribute_text.endswith("/")):
         return
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     outer = stack[-1]
-    path, is_main = outer.path, tag == "main" or attributes.get("role") == "main"
-    if tag in _BLOCKS:
-        anonymous = tag in _LAYOUT_TAGS and not attributes.get("class")
-        step = tag, len(path.children) if anonymous else attributes.get("class")
-        path = path.children.get(step) or path.children.setdefault(step, _Path(tag, path, path.article, anonymous))
-        path.n_elements += 1
+    is_main = tag == "main" or attributes.get("role") == "main"
+    heads_story = outer.aside == _STORY_HEADER or (outer.aside == "header" and outer.path.article)
+    inherited = "" if is_main or (tag in HEADINGS and heads_story) else outer.aside
+    path, aside = outer.path, inherited or _aside(tag, attributes)
+    if tag in _BLOCKS and not inherited and aside not in _NEVER_WRAPPERS:
+        path, aside = _step(path, tag, attributes.get("class"), apart=bool(aside)), ""
         path.article = path if is_main or tag == "article" else path.article
-    is_headline = tag in _HEADINGS and outer.aside == "header" and path.article
-    inherited = "" if is_main or is_headline else outer.aside
-    stack.append(_Element(tag, path, inherited or _aside(tag, attributes), outer.in_link or "href" in attributes))
+        for wrapper in path.outwards() if is_main else ():
+            wrapper.apart = False
+    stack.append(_Element(tag, path, aside, outer.in_link or "href" in attributes))
+
+
+def _step(outer: TagPath, tag: str, classes: str | None, apart: bool) -> TagPath:
+    """The path of one more element. No two articles share one."""
+    anonymous = tag in _LAYOUT_TAGS and not classes
+    step = tag, len(outer.children) if anonymous or tag == "article" else classes, apart
+    if step not in outer.children:
+        outer.children[step] = TagPath(tag, outer, outer.article, anonymous, apart)
+    outer.children[step].n_elements += 1
+    return outer.children[step]
 
 
 def _aside(tag: str, attributes: dict[str, str]) -> str:
@@ -192,11 +148,12 @@ def _aside(tag: str, attributes: dict[str, str]) -> str:
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return "hidden"
-    names = "" if tag in _HEADINGS else " ".join([attributes.get(key, "") for key in ("class", "id", "role")])
+    names = "" if tag in HEADINGS else " ".join([attributes.get(key, "") for key in ("class", "id", "role")])
     for name in names.split():
-        for word in map(str.lower, _NAME_PART.findall(name)):
+        words = [word.lower() for word in _NAME_PART.findall(name)]
+        for word in words:
             if word in _DESCRIBING_WORDS:
                 break
             if word in _ASIDE_WORDS:
-                return word
+                return _STORY_HEADER if word == "header" and words[0] in _STORY_WORDS else word
     return ""

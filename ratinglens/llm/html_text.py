@@ -18,7 +18,7 @@ THRESHOLD = 0.5
 # What smoothing leaves of a path's own totals; the rest comes from its surroundings.
 _OWN_SHARE = 0.1
 
-# How much more a path counts if the page itself marks it as its article or main part.
+# How much more a path counts if it lies in the headline's story, or the page marks it as its main part.
 _DECLARED_WEIGHT = 10.0
 
 
@@ -28,9 +28,10 @@ def extract_articles(pages: DataFrame, threshold: float = THRESHOLD) -> DataFram
     The text holds the content blocks of the whole page, in page order, one per line. Character
     references are decoded, and white space inside a block becomes one space. A ``<br>`` ends a block.
     Scripts, styles, forms and hidden text never count, nor does what the page names as a menu, header,
-    footer, sidebar, notice, advert or comment. The text is empty if the page is null or has nothing
-    else. ``threshold`` is the share of the best path's score that content must reach, so paths that tie
-    stay together.
+    footer, sidebar, notice, advert or comment, nor do lists of comments or teasers beside the headline's
+    story. A form or named box that holds the headline and most prose is only a wrapper. The text is empty
+    if the page is null or has nothing else. ``threshold`` is the share of the best path's score that
+    content must reach, so paths that tie stay together.
     """
     parsed = pages.select("page_id", "url", per_text(parse_page, PAGE_TYPE, "html").alias("page"))
     blocks = bind(F.transform("page.paths", _score), lambda scores: _content(scores, threshold))

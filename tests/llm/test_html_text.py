@@ -18,6 +18,9 @@ ARTICLE = "\n".join(["Headline", *STORY])
 BODY = "<h1>Headline</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in STORY)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 4)}</a>' for number in range(30)) + "</ul>"
 CHATTER = f"<p>{prose('chatter', 60)}, {prose('more', 40)}.</p>" * 8
+PARAGRAPHS = [f"<p>{paragraph}</p>" for paragraph in STORY]
+SIGNED = "".join(f'<div class="e"><b>Reader {number}</b>{CHATTER}</div>' for number in range(20))
+LISTED = f"<article>{CHATTER}</article>" * 3
 
 LAYOUTS = {
     "semantic tags": (
@@ -48,6 +51,37 @@ LAYOUTS = {
         "<div><h1>Headline</h1>" + "".join(f'<div class="t"><p>{text}</p></div>' for text in [*STORY, "Yes."]),
         f"{ARTICLE}\nYes.",
     ),
+    "a form around the page": (f"<form>{LINKS}<div>{BODY}</div><div>Small print.</div></form>", ARTICLE),
+    "only a form": ("<form><h1>Sign in</h1><p>Enter your name, please.</p></form>", ""),
+    "a wrapper named after its sidebar": (
+        f'<div class="content-sidebar-wrap"><div>{BODY}</div><div class="sidebar">{CHATTER}</div></div><p>Imprint',
+        ARTICLE,
+    ),
+    "an article that invites comments": (f'<article class="comments-open">{BODY}</article><p>Imprint', ARTICLE),
+    "a menu that is never closed": (f"<nav>{LINKS}<article>{BODY}</article>", ARTICLE),
+    "comments under a headline of their own": (f'{BODY}<div id="comments"><h1>Yours</h1>{CHATTER}</div>', ARTICLE),
+    "long unnamed comments": (f'<div class="a">{BODY}</div><div class="b"><h3>Yours</h3>{SIGNED}</div>', ARTICLE),
+    "unnamed comments in the main part": (f"<main><div>{BODY}</div><div>{SIGNED}</div></main>", ARTICLE),
+    "comments as further articles": (f"<article>{BODY}</article>{LISTED}", ARTICLE),
+    "comments as inner articles": (f"<article>{BODY}<section>{LISTED}</section></article>", ARTICLE),
+    "only the teasers are articles": (f'<div class="a">{BODY}</div><div class="b">{LISTED}</div>', ARTICLE),
+    "the site's name as first heading": (
+        f"<div><h1>Site</h1>{CHATTER}</div><article>{BODY.replace('h1', 'h2')}</article>",
+        ARTICLE,
+    ),
+    "a header of the article's own": (
+        f'<div class="post"><div class="post-header"><h1>Headline</h1>By Ann</div><div>{"".join(PARAGRAPHS)}</div>',
+        ARTICLE,
+    ),
+    "an advert between two parts": (
+        f'<div><h1>Headline</h1><div class="a">{"".join(PARAGRAPHS[:2])}</div><div class="ad">Buy this, now.</div>'
+        f'<div class="b">{"".join(PARAGRAPHS[2:])}</div></div>',
+        ARTICLE,
+    ),
+    "a lead beside rows of paragraphs": (
+        f'<div class="a"><h1>Headline</h1>{PARAGRAPHS[0]}</div>' + f'<div class="r">{PARAGRAPHS[1] * 2}</div>' * 2,
+        "\n".join(["Headline", STORY[0], *[STORY[1]] * 4]),
+    ),
     "mixed blocks": (
         f"<article><header><h1>Headline</h1>By Ann</header><p>{STORY[0]}<h2>Part</h2><ul><li>one<li>two</ul>"
         f"<blockquote>Quoted.</blockquote><p>See <a href='/x'>this</a> <b>no</b>w.</article>",
@@ -62,6 +96,7 @@ LAYOUTS = {
     "plain text": ("just  words", "just words"),
     "deeply nested": ("<div>" * 5000 + "Deep.", "Deep."),
     "very long": ("<p>Again, again.</p>" * 30_000, "\n".join(["Again, again."] * 30_000)),
+    "very many articles": ("<article><h1>Again</h1></article>" * 30_000, "\n".join(["Again"] * 30_000)),
     "only a menu": (LINKS, ""),
     "empty": ("", ""),
     "null": (None, ""),
