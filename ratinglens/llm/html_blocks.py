@@ -22,6 +22,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements by what they do to the flow of text. Any other is inline.
@@ -83,7 +84,7 @@ def _blocks(html: str, root: TagPath) -> list[tuple[TagPath, str]]:
     for markup in (*_MARKUP.finditer(html), None):
         top, piece = stack[-1], html[position : markup.start() if markup else None]
         if piece and not top.aside:
-            pieces.append(unescape(piece))
+            pieces.append(_decoded(piece))
             link_chars += top.in_link and len(pieces[-1].strip())
         tag = (markup["name"] or "").lower() if markup else "br"
         if tag in _BLOCKS and pieces:
@@ -100,6 +101,11 @@ def _blocks(html: str, root: TagPath) -> list[tuple[TagPath, str]]:
     return blocks
 
 
+def _decoded(text: str) -> str:
+    """Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _close(stack: list[_Element], tags: set[str], past_blocks: bool = False) -> bool:
     """End the innermost open element with one of the tags, and all inside it."""
     for depth in range(len(stack) - 1, 0, -1):

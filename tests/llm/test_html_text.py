@@ -92,6 +92,7 @@ LAYOUTS = {
         '<p title="a > b"> &lt;b&gt; &amp;amp;\n\t caf&eacute; &#128218; 1 < 2 <span hidden>no</span></p>',
         "<b> &amp; café \U0001f4da 1 < 2",
     ),
+    "endless references": (f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#0;", "A \ufffd \ufffd"),
     "cut short": ("<article><p>First.<p>Second <a href=", "First.\nSecond"),
     "plain text": ("just  words", "just words"),
     "deeply nested": ("<div>" * 5000 + "Deep.", "Deep."),
