@@ -32,6 +32,7 @@ _REACH = 4
 
 # The encoder's own pattern matcher runs out of stack on a longer run of white space.
 _LONGEST_RUN = 500_000
+_WHITE_SPACE = regex.compile(r"\s\s+")
 
 
 @dataclass(frozen=True)
@@ -145,6 +146,10 @@ def _seams(edges: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     return proven.select("doc", "chunk_no", start.alias("start"), (end - start).alias("length"), closed.alias("closed"))
 
 
+def _has_overlong_run(text: str) -> bool:
+    return len(text) > _LONGEST_RUN and any(len(run[0]) > _LONGEST_RUN for run in _WHITE_SPACE.finditer(text))
+
+
 def _encoder(vocabulary: Vocabulary) -> Callable[[str | Column], Column]:
     """A function from a piece of text to its ids."""
     ranks, pattern = vocabulary.ranks, vocabulary.pattern
@@ -155,7 +160,7 @@ def _encoder(vocabulary: Vocabulary) -> Callable[[str | Column], Column]:
             return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
         def ids(text: str) -> np.ndarray:
-            if 0 < len(text) <= _LONGEST_RUN:
+            if text and not _has_overlong_run(text):
                 return merger(pattern).encode_to_numpy(text).view(np.int32)
             merged = (merger("(?s).+").encode_to_numpy(match[0]).tobytes() for match in regex.finditer(pattern, text))
             return np.frombuffer(b"".join(merged), np.int32)

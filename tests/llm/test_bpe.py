@@ -53,6 +53,11 @@ def test_a_text_without_any_seam_survives_the_round_trip(spark, vocabulary):
     assert encoded.select(bpe.decode("ids", vocabulary) == text.encode()).first()[0]
 
 
+def test_a_long_text_that_loses_its_seams_early_keeps_its_ids(spark, vocabulary, whole):
+    text = f"{'-' * 20_000} {prose(4, 100_000)}"
+    assert_rows(bpe.encode(documents(spark, [(1, text)]), vocabulary), [(1, whole(text))])
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, vocabulary):
     lists = [[vocabulary.ranks[b"\xf0"]], [], None, [10**6], [-1], [None]]
     decoded = (bpe.decode(F.lit(ids).cast("array<int>"), vocabulary) for ids in lists)
