@@ -27,6 +27,7 @@ _CANDIDATE = regex.compile(
 )
 _SHORTEST_CANDIDATE = 6
 
+_RUN = regex.compile(r"\w+")
 _TOKEN = regex.compile(r"\w+|[^\w\s]+")
 _CONTEXT_CHARS = 48
 _DIGITS = "0123456789"
@@ -72,7 +73,7 @@ def _is_phone(value: str) -> bool:
 
 def _shape(value: str) -> str:
     """The value's punctuation, with one sign for each run of digits, letters or both, and its rough length."""
-    signs = regex.sub(r"\w+", lambda run: "0" if run[0].isdigit() else "a" if run[0].isalpha() else "x", value)
+    signs = _RUN.sub(lambda run: "0" if run[0].isdigit() else "a" if run[0].isalpha() else "x", value)
     return f"{signs} {len(value) // 4}"
 
 
