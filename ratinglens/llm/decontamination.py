@@ -110,10 +110,7 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     room = F.ceil(F.col("item_words") * (1 - search.threshold)).cast("int")
     first = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0))
     passage = F.slice("words", first + 1, F.col("item_words") + 2 * room).alias("words")
-    # A short item cannot spare the shingles that a gap in its middle would cost, so its window must be unchanged.
-    spare = (F.col("item_words") - search.shingle_words + 1) * (1 - search.threshold + 1e-9)
-    possible = (spare >= search.shingle_words - 1) | (F.col("simhash") == F.col("item_simhash"))
-    return reduce(DataFrame.union, (hits.where(possible).select("doc", "item", passage) for hits in slices))
+    return reduce(DataFrame.union, (hits.select("doc", "item", passage) for hits in slices))
 
 
 def _shares(items: DataFrame, shingle_words: int) -> DataFrame:

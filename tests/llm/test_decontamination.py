@@ -85,6 +85,20 @@ def test_edited_copies_get_their_exact_similarity_and_few_are_missed(spark):
     assert len(found) >= 0.9 * sum(value >= 0.8 for value in exact.values())
 
 
+def test_a_short_item_is_found_with_a_gap_among_its_lightest_shingles(spark):
+    # Made-up items, whose one-letter words weigh so little that a word put between them leaves a leak.
+    items, rows = [], []
+    for n_words in range(15, 24):
+        words = [word * 4 for word in prose(("short", n_words), n_words).split()]
+        at = n_words // 2
+        words[at - 4 : at + 4] = [chr(0x4E00 + 8 * n_words + place // 4) for place in range(8)]
+        items.append((n_words, " ".join(words)))
+        copy = " ".join([*words[:at], "the", *words[at:]])
+        rows += [(10 * n_words + shift, f"{prose(shift, shift)} {copy}") for shift in range(4)]
+    expected = [(doc_id, True, 1, doc_id // 10, similarity(dict(items)[doc_id // 10], text)) for doc_id, text in rows]
+    assert_rows(contamination_report(documents(spark, rows), frame(spark, BENCHMARK, items)), expected)
+
+
 def test_dropping_spares_a_shared_prompt_and_keeps_all_columns(spark):
     prompt = prose("prompt", 50)
     items = [(number, f"{prompt} {prose(number, 6)}") for number in range(20)]
