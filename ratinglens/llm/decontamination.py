@@ -1,19 +1,22 @@
 """Find benchmark items inside documents, with DataFrame functions alone.
 
 Windows about the size of the items slide over every whole text, and each gets a SimHash. Hamming
-blocks find every item window within a radius of it. The passage around a hit is then compared with
-the whole item by exact weighted-shingle similarity. Only that passage is ever shuffled.
+blocks find every item window within a radius of it. An edit can push all windows of a copy beyond any
+useful radius, so an item is also looked up by its anchors: shingles of which every leak must hold one.
+Each candidate is then compared with the whole item by exact weighted-shingle similarity. Of a text,
+only the shingles that it shares with the benchmark are shuffled for that.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglens.llm.documents import document_key, keyed_rows
 from ratinglens.llm.hamming_windows import with_simhashes, within_radius
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import many_to_many_join, skew_join
 from ratinglens.sources.scratch import materialize
 
 # Window sizes in words. All are odd, so a window's vote cannot tie. A longer item is covered by many windows.
@@ -31,11 +34,11 @@ _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 class LeakSearch:
     """What counts as a leak, and how it is searched for.
 
-    The similarity is the weighted share of an item's shingles that a passage holds. A shingle has
+    The similarity is the weighted share of an item's shingles that a document holds. A shingle has
     ``shingle_words`` words and weighs its characters divided by the items that have it, so a prompt that
-    many items share proves little. ``radius`` is the number of bits in which windows may differ; a lower
-    one is quicker for a large benchmark. The index is broadcast in slices of about ``slice_rows`` rows
-    of five numbers, and the documents are scanned once per slice.
+    many items share proves little. ``radius`` is the number of bits in which windows may differ; it changes
+    the work but not the result. Windows and shingles are broadcast in slices of about ``slice_rows`` rows
+    of a few numbers, and the documents are scanned once per slice.
     """
 
     threshold: float = 0.8
@@ -51,9 +54,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSear
     ``item_id`` and ``similarity`` describe the closest, with ties going to the lower id. A clean
     document has no item and a similarity of 0.
 
-    Case, punctuation and spacing are ignored. An unbroken stretch with the threshold's share of an
-    item's shingles is always examined, and an edited copy whenever one of its windows stays within the
-    radius. Null and empty texts hold nothing, and an item with fewer words than a shingle is in nothing.
+    Case, punctuation and spacing are ignored. Every document that reaches the threshold is found,
+    however the copy was edited and however much stands between its pieces. Null and empty texts hold
+    nothing, and an item with fewer words than a shingle is in nothing.
     Items with the same words count once, under their lowest id. Repeated rows each get their result.
     """
     closest = F.min(F.struct((-F.col("similarity")).alias("negated"), "item_id")).alias("closest")
@@ -74,20 +77,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """``doc, item, item_id, similarity`` for each passage that holds an item."""
+    """``doc, item, item_id, similarity`` for each item that a document holds."""
     worded = benchmark.select("item_id", _words()).where(F.size("words") >= search.shingle_words)
     distinct = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = materialize(distinct.withColumn("item", F.xxhash64("words")))
-    passages = materialize(_candidates(docs, items, search).distinct())
-    held = passages.select("doc", "item", F.xxhash64("words").alias("passage"), _shingle(search.shingle_words))
-    weighed = skew_join(held, materialize(_shares(items, search.shingle_words)), ["item", "shingle"])
-    similarity = F.round(F.sum("share"), 9).alias("similarity")
-    verified = weighed.groupBy("doc", "item", "item_id", "passage").agg(similarity)
-    return verified.where(F.col("similarity") >= search.threshold).drop("passage")
-
-
-def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """``doc, item, words``: the passage around each window that is close to one of an item's."""
+    shares = materialize(_shares(items, search))
+    held = materialize(_held_shingles(docs, shares, search))
+    anchored = many_to_many_join(held, shares.where("is_anchor"), "shingle").select("doc", "item")
+    close = materialize(_close_windows(docs, items, search).distinct())
+    candidates = materialize(close.join(held.select("doc").distinct(), "doc", "left_semi").union(anchored).distinct())
+    weighed = many_to_many_join(candidates, shares, "item").join(held, ["doc", "shingle"])
+    verified = weighed.groupBy("doc", "item", "item_id").agg(F.round(F.sum("share"), 9).alias("similarity"))
+    return verified.where(F.col("similarity") >= search.threshold)
+
+
+def _close_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """``doc, item`` for each window that is close to one of an item's."""
     n_words = F.size("words")
     # The fewest consecutive words of an item that make a leak. Its windows must fit in them wherever they stand.
     stretch = F.ceil((n_words - search.shingle_words + 1) * search.threshold - 1e-9) + search.shingle_words - 1
@@ -100,27 +105,41 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
     hashed = items.select("item", n_words.alias("item_words"), own_size.alias("size"), _hashes())
     starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("size"))))
     item_windows = with_simhashes(starts, sizes).where(F.col("size") == F.get(F.lit(sizes), "size_no")).drop("size")
-    indexed = materialize(item_windows.withColumnsRenamed({"start": "offset", "simhash": "item_simhash"}))
+    indexed = materialize(item_windows.select("item", "size_no", F.col("simhash").alias("item_simhash")))
 
     hashed = docs.select(document_key(), _words()).withColumn("hashes", _hashes())
     starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), n_words, F.lit(stride))))
     slices = within_radius(with_simhashes(starts, sizes), indexed, search.radius, search.slice_rows)
+    return reduce(DataFrame.union, (hits.select("doc", "item") for hits in slices))
+
+
+def _held_shingles(docs: DataFrame, shares: DataFrame, search: LeakSearch) -> DataFrame:
+    """``doc, shingle``: each document's distinct shingles that have the hash of one in the stored ``shares``."""
+    starts = docs.select(document_key(), _words()).withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words"))))
+    words = (F.get("words", F.col("start") + place) for place in range(search.shingle_words))
+    shingles = starts.select("doc", F.concat_ws(" ", *words).alias("shingle"))
+    hashes = shares.select(F.xxhash64("shingle").alias("hash"))
+    n_slices = max(math.ceil(shares.count() / search.slice_rows), 1)
 
-    # The passage is cut where the item would stand, with room for as many new words as it could take.
-    room = F.ceil(F.col("item_words") * (1 - search.threshold)).cast("int")
-    first = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("item_words") + 2 * room).alias("words")
-    return reduce(DataFrame.union, (hits.select("doc", "item", passage) for hits in slices))
+    def held(slice_no: int) -> DataFrame:
+        index = hashes.where(F.pmod("hash", F.lit(n_slices)) == slice_no).distinct()
+        return shingles.join(F.broadcast(index), F.xxhash64("shingle") == F.col("hash"), "left_semi")
 
+    return reduce(DataFrame.union, map(held, range(n_slices))).distinct()
 
-def _shares(items: DataFrame, shingle_words: int) -> DataFrame:
-    """``item, item_id, shingle, share``: each shingle's part of its item's weight."""
-    shingles = items.select("item", "item_id", _shingle(shingle_words))
+
+def _shares(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """``item, item_id, shingle, share, is_anchor``: each shingle's part of its item's weight.
+
+    All shingles are anchors but the lightest, which together stay below the threshold.
+    """
+    shingles = items.select("item", "item_id", _shingle(search.shingle_words))
     weights = shingles.groupBy("shingle").agg((F.length("shingle") / F.count("*")).alias("weight"))
-    weighed = skew_join(shingles, weights, "shingle").groupBy("item", "item_id")
-    listed = weighed.agg(F.sum("weight").alias("total"), F.collect_list(F.struct("shingle", "weight")).alias("parts"))
-    parts = listed.select("item", "item_id", "total", F.inline("parts"))
-    return parts.select("item", "item_id", "shingle", (F.col("weight") / F.col("total")).alias("share"))
+    of_item = Window.partitionBy("item")
+    share = (F.col("weight") / F.sum("weight").over(of_item)).alias("share")
+    shares = skew_join(shingles, weights, "shingle").select("item", "item_id", "shingle", share)
+    with_lighter = F.sum("share").over(of_item.orderBy("share", "shingle"))
+    return shares.withColumn("is_anchor", with_lighter >= search.threshold - 1e-9)
 
 
 def _words() -> Column:

@@ -1,11 +1,14 @@
 """The search for benchmark items, against planted leaks and comparing every pair."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratinglens.llm.decontamination import contamination_report, drop_contaminated
+from ratinglens.llm import decontamination
+from ratinglens.llm.decontamination import LeakSearch, contamination_report, drop_contaminated
 from ratinglens.llm.hamming_windows import with_simhashes, within_radius
 from tests.llm.corpus import CLASHING, ODD_DOCUMENTS, assert_native, documents, prose
 from tests.support import assert_rows, frame, rows_of
@@ -99,6 +102,33 @@ def test_a_short_item_is_found_with_a_gap_among_its_lightest_shingles(spark):
     assert_rows(contamination_report(documents(spark, rows), frame(spark, BENCHMARK, items)), expected)
 
 
+def test_no_copy_is_missed_however_many_words_are_inserted(spark):
+    # Made-up items, each copied with a made-up clause in its middle.
+    items, rows = {n_words: prose(("parted", n_words), n_words) for n_words in range(28, 60, 4)}, []
+    for n_words, n_inserted, shift in product(items, (5, 8, 200), range(4)):
+        words = items[n_words].split()
+        words.insert(n_words // 2, prose(("clause", n_words), n_inserted))
+        rows.append((n_words, f"{prose(shift, shift)} {' '.join(words)}"))
+    report = contamination_report(documents(spark, rows), frame(spark, BENCHMARK, items.items()))
+    assert_rows(report, [(number, True, 1, number, similarity(items[number], text)) for number, text in rows])
+
+
+def test_a_question_is_found_without_the_prompt_that_all_items_share(spark):
+    questions = [(number, prose(("question", number), 22 + number % 14)) for number in range(56)]
+    benchmark = frame(spark, BENCHMARK, [(number, f"{prose(0, 16)} a b c d {text}") for number, text in questions])
+    docs = documents(spark, [(number, around(number, text)) for number, text in questions])
+    report = contamination_report(docs, benchmark)
+    assert_rows(report.select("doc_id", "item_id"), [(number, number) for number, _ in questions])
+
+
+def test_every_slice_of_the_index_is_searched(spark):
+    item_id, text = ITEMS[-1]
+    search = LeakSearch(shingle_words=2, slice_rows=100)
+    items = spark.createDataFrame(pa.table({"item": [0], "item_id": [item_id], "words": [text.split()]}))
+    shares = decontamination._shares(items, search)
+    assert decontamination._held_shingles(documents(spark, [(1, around(1, text))]), shares, search).count() == 299
+
+
 def test_dropping_spares_a_shared_prompt_and_keeps_all_columns(spark):
     prompt = prose("prompt", 50)
     items = [(number, f"{prompt} {prose(number, 6)}") for number in range(20)]
