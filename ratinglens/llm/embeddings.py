@@ -22,6 +22,9 @@ _ATTEMPTS = 4
 # Vectors that are compared with the audit's sample at once.
 _AUDITED_AT_ONCE = 2_048
 
+# The audit's sample grows until so many of its vectors have links.
+_ENOUGH_LINKED = 100
+
 
 def embedding_groups(
     embeddings: DataFrame,
@@ -38,13 +41,16 @@ def embedding_groups(
     or if its vector is null, zero or holds a null or non-finite number; nor do vectors of different
     lengths link. A null id is never the lowest.
 
-    ``recall`` is the share of links found for ``audit_size`` vectors, which are chosen by hash and compared
+    ``recall`` is the share of links found for a sample of vectors, which are chosen by hash and compared
     with all rows. Below ``min_recall`` the search is repeated with more effort, and in the end refused.
+    The sample grows by ``audit_size`` until it holds 100 linked vectors or all vectors, so the rarer links
+    are, the nearer its cost comes to comparing every pair. So a sample without links proves that there
+    are none to miss, and ``recall`` is then 1.
     """
     limit_numpy_threads(embeddings.sparkSession)
     rows = embeddings.select("vec_id", "label", F.col("embedding").alias("vector"))
     nodes = materialize(_distinct_vectors(rows))
-    exact = materialize(_exact_links(nodes, threshold, audit_size))
+    exact = _audit(nodes, threshold, audit_size)
     for _ in range(_ATTEMPTS):
         found = search_links(nodes, threshold, index)
         totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -86,10 +92,22 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _exact_links(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+def _audit(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+    """The exact links of one block of nodes after another, until there are enough or no node is left."""
+    nodes = nodes.select("node", "space", "copies", "vector", F.xxhash64("draw").alias("turn"))
+    waiting, blocks = nodes, []
+    while sum(map(len, blocks)) < _ENOUGH_LINKED:
+        sample = waiting.orderBy("turn", "node").limit(audit_size).toArrow()
+        blocks.append(_exact_links(nodes, sample, threshold))
+        if len(sample) < max(audit_size, 1):
+            break
+        last = (F.lit(sample[name][-1].as_py()).cast("bigint").alias(name) for name in ("turn", "node"))
+        waiting = nodes.where(F.struct("turn", "node") > F.struct(*last))
+    return nodes.sparkSession.createDataFrame(pa.concat_tables(blocks).combine_chunks())
+
+
+def _exact_links(nodes: DataFrame, sample: pa.Table, threshold: float) -> pa.Table:
     """``node, n_exact`` for the sampled nodes that have links to other vectors."""
-    nodes = nodes.select("node", "space", "draw", "copies", "vector")
-    sample = nodes.orderBy(F.xxhash64("draw")).limit(audit_size).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(dict(_by_space(sample)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +124,9 @@ def _exact_links(nodes: DataFrame, threshold: float, audit_size: int) -> DataFra
             yield pa.record_batch({"node": audited[space][0][n_exact > 0], "n_exact": n_exact[n_exact > 0]})
 
     partial = nodes.mapInArrow(compare, "node bigint, n_exact bigint")
-    return partial.groupBy("node").agg(F.sum("n_exact").alias("n_exact"))
+    links = partial.groupBy("node").agg(F.sum("n_exact").alias("n_exact")).toArrow()
+    shared.destroy()
+    return links
 
 
 def _by_space(nodes: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:

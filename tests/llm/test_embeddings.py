@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from ratinglens.llm import queries
+from ratinglens.llm import embeddings, queries
 from ratinglens.llm.embedding_index import GraphIndex
 from ratinglens.llm.embeddings import THRESHOLD, embedding_groups
 from ratinglens.llm.proximity_graph import robust_prune
@@ -59,5 +60,19 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     assert_rows(embedding_groups(with_clashes(frame(spark, EMBEDDINGS, rows))).drop("recall"), expected)
 
 
+def test_a_search_that_loses_the_only_link_is_refused(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(40, 24))
+    rows = frame(spark, EMBEDDINGS, [(at, vector, 1) for at, vector in enumerate([*vectors, vectors[0] + 0.01])])
+    nothing = frame(spark, "node bigint, n_links bigint, root bigint", [])
+    monkeypatch.setattr(embeddings, "search_links", lambda *_: nothing)
+    with pytest.raises(RuntimeError, match="only 0.0%"):
+        embedding_groups(rows, audit_size=4)
+
+
+def test_the_audit_ends_when_no_vector_has_a_link(spark):
+    rows = frame(spark, EMBEDDINGS, [(at, vector, 1) for at, vector in enumerate(np.eye(4))])
+    assert_rows(embedding_groups(rows, audit_size=2), [(at, 0, at, 1.0) for at in range(4)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(frame(spark, EMBEDDINGS, [])).isEmpty()
