@@ -3,7 +3,8 @@
 Every pattern takes linear time, also on a very long run of letters or digits.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import regex
 
@@ -12,6 +13,7 @@ KINDS = ("email", "ip", "card", "phone")
 MENTIONS_TYPE = """array<struct<
     kind: string, start: int, end: int, value: string, shape: string, far_left: string, left: string, right: string
 >>"""
+PLACES_TYPE = "array<struct<start: int, end: int, value: string>>"
 
 _EMAIL = regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -29,6 +31,8 @@ _SHORTEST_CANDIDATE = 6
 
 _RUN = regex.compile(r"\w+")
 _TOKEN = regex.compile(r"\w+|[^\w\s]+")
+_PIECE = regex.compile(r"\w+|\W")
+_INSIDE_WORD = regex.compile(r"(?<=\w)\w")
 _CONTEXT_CHARS = 48
 _DIGITS = "0123456789"
 _ZEROS = str.maketrans(_DIGITS, "0" * len(_DIGITS))
@@ -51,6 +55,31 @@ def mentions_in(text: str) -> list[tuple]:
     ]
 
 
+def value_finder(values: Iterable[str]) -> Callable[[str], list[tuple]]:
+    """A search for values of any form, which gives rows of ``PLACES_TYPE``. None is part of a word or a seed."""
+    wanted, lengths = set(values) - {""}, defaultdict(set)
+    for value in wanted:
+        lengths[_PIECE.match(value)[0]].add(len(value))
+
+    def find(text: str) -> list[tuple]:
+        places = [
+            (piece.start(), end, value)
+            for piece in _PIECE.finditer(text)
+            for length in lengths.get(piece[0], ())
+            if (end := piece.start() + length) <= len(text)
+            and (value := text[piece.start() : end]) in wanted
+            and not _INSIDE_WORD.match(text, end)
+        ]
+        if not places:
+            return []
+        taken = bytearray(len(text))
+        for _, start, end in _seeds(text):
+            taken[start:end] = b"\1" * (end - start)
+        return [(start, end, value) for start, end, value in places if 0 in taken[start:end]]
+
+    return find
+
+
 def _seeds(text: str) -> Iterator[tuple[str, int, int]]:
     """The leftmost matches of each kind that do not overlap. One that fails its check is not retried."""
     for kind, pattern, holds in zip(KINDS, (_EMAIL, _IP, _CARD, _PHONE), (bool, _is_ip, _is_card, _is_phone)):

@@ -7,16 +7,21 @@ until nothing new is found, which discovers identifiers that no rule describes,
 without a country code after "call me on".
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.llm.documents import document_key, per_text
-from ratinglens.llm.mentions import KINDS, MENTIONS_TYPE, mentions_in
+from ratinglens.llm.mentions import KINDS, MENTIONS_TYPE, PLACES_TYPE, mentions_in, value_finder
 from ratinglens.operators.skew import SkewedTable, skew_join
 from ratinglens.sources.scratch import LoopState, materialize
 
+# The texts are scanned once for every so many known values.
+_KNOWN_AT_ONCE = 200_000
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -43,7 +48,13 @@ def find_personal_data(
     always stay, and are not ``discovered``. An accepted identifier is marked wherever it stands. A null
     or empty text has no spans.
 
-    ``known`` adds seeds of any kind as a table of ``kind, value``, such as a few customer numbers.
+    ``known`` adds seeds of any kind as a table of ``kind, value``, such as a few customer numbers or names.
+    Whatever its form, a known value is marked wherever it stands in that spelling, except as part of a
+    word or of a span that a rule finds.
+
+    Patterns are learnt from, and discover, only the rules' spans and tokens or groups of digits of at
+    least 6 characters that hold a digit or an at sign. So a name, a plain handle or a shorter number is
+    marked only if it is ``known``, and leads to no others.
     """
     found = materialize(docs.select(document_key(), per_text(mentions_in, MENTIONS_TYPE).alias("mentions")))
     mentions = found.select("doc", F.inline("mentions"))
@@ -53,6 +64,9 @@ def find_personal_data(
     believed = _bootstrap(mentions, seeds.dropna(), bootstrap)
 
     unruled = mentions.where(F.col("kind").isNull()).select("doc", "start", "end", "value")
+    if known is not None:
+        for places in _known_places(docs, known):
+            unruled = unruled.unionByName(places)
     marked = skew_join(unruled, believed, "value")
     span = _span(F.col("kind"), F.col("start"), F.col("end"), F.col("confidence"), discovered=True)
     discovered = materialize(marked.groupBy("doc").agg(F.collect_set(span).alias("discovered")))
@@ -67,6 +81,14 @@ def find_personal_data(
     return both.select(F.col("doc.id").alias("doc_id"), spans.alias("spans"))
 
 
+def _known_places(docs: DataFrame, known: DataFrame) -> Iterator[DataFrame]:
+    """Stored tables of ``doc, start, end, value``, one for each block of the known values."""
+    values = known.dropna(subset=["kind", "value"]).select(F.col("value").cast("string")).distinct()
+    for block in batched(values.toLocalIterator(), _KNOWN_AT_ONCE):
+        places = per_text(value_finder(row.value for row in block), PLACES_TYPE).alias("places")
+        yield materialize(docs.select(document_key(), places)).select("doc", F.inline("places"))
+
+
 def _span(kind: Column, start: Column, end: Column, confidence: Column, discovered: bool) -> Column:
     rank = F.coalesce(F.nullif(F.array_position(F.lit(list(KINDS)), kind), F.lit(0)), F.lit(len(KINDS) + 1))
     fields = {"rank": rank, "kind": kind, "start": start, "end": end, "confidence": confidence}

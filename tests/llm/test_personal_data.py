@@ -83,5 +83,14 @@ def test_patterns_lead_to_identifiers_and_those_to_further_patterns(no_broadcast
     assert discovered(found, rows) == phones | {("customer", f"K-{number}") for number in range(1000, 1012)}
 
 
+def test_known_values_of_any_form_are_marked_but_not_inside_words_or_ruled_spans(spark):
+    values = [("name", "Ann Example"), ("handle", "ann"), ("pin", "4711"), ("pin", ""), ("pin", None), (None, "to")]
+    rows = [(1, "\U0001f4da Ann Example, or ann"), (2, "4711 or 47110 to ann@example.org"), (3, "Ann Examples, joann")]
+    known = frame(spark, "kind string, value string", values)
+    found = find_personal_data(documents(spark, rows + ODD_DOCUMENTS), known)
+    spans = found.selectExpr("doc_id", "inline(spans)").select("doc_id", "kind", "start", "end")
+    assert_rows(spans, [(1, "name", 2, 13), (1, "handle", 18, 21), (2, "pin", 0, 4), (2, "email", 17, 32)])
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
