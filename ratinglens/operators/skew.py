@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.defaults import SEED
 from ratinglens.session import shuffle_partitions
+from ratinglens.sources.scratch import materialize
 
 # Hot keys are looked for in a sample. It only decides which task a row goes to, never the result.
 SAMPLE_FRACTION = 0.02
@@ -123,6 +124,19 @@ def skew_join(
     return SkewedTable(left, on, keys_like).join(right, how)
 
 
+def lookup_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Like an inner :func:`skew_join`, for a ``right`` that is derived from tables far larger than itself.
+
+    It is stored first, so that its true size decides how it is joined. If it is too large to broadcast
+    but its partitions are not, they are hashed, which saves sorting and spilling ``left``.
+    """
+    right = materialize(right)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on)
+    can_hash = fits_broadcast(right, shuffle_partitions(right.sparkSession))
+    return SkewedTable(left, on).join(right, strategy="shuffle_hash" if can_hash else None)
+
+
 def many_to_many_join(
     left: DataFrame,
     right: DataFrame,

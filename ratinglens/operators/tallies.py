@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.functions.ratings import is_finite, is_positive
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import lookup_join, skew_join
 
 
 def positive(ratings: DataFrame) -> DataFrame:
@@ -110,10 +110,17 @@ def reader_tallies(
     ``items`` gives the id of each wanted value of the catalogue column ``label``, and the columns
     to ``carry`` along.
     """
+    return add_up(item_tallies(books, ratings, items, label, carry), "item_id", *carry, "user_id")
+
+
+def item_tallies(
+    books: DataFrame, ratings: DataFrame, items: DataFrame, label: str = "title", carry: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`reader_tallies`, but with a tally for each rating of an item."""
     listed = books.select("isbn", label)
     editions = fold_copies(skew_join(listed, items.select(label, "item_id", *carry), label), "isbn", "item_id", *carry)
-    tallies = as_tallies(ratings.where(F.col("user_id").isNotNull()), "user_id", "isbn")
-    return add_up(join_tallies(tallies, editions, "isbn", size_like=listed), "item_id", *carry, "user_id")
+    signed = ratings.where(F.col("user_id").isNotNull()).select("user_id", "isbn", "rating")
+    return times_copies(as_tallies(lookup_join(signed, editions, "isbn"), "item_id", *carry, "user_id", "copies"))
 
 
 def title_keys(books: DataFrame) -> DataFrame:
