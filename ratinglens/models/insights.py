@@ -8,10 +8,9 @@ from ratinglens.functions.catalogue import plain_form
 from ratinglens.models.titles import TitleModel, popular_items
 from ratinglens.operators.fuzzy import closest_targets
 from ratinglens.operators.graphs import components, pagerank
-from ratinglens.operators.links import Links
 from ratinglens.operators.popularity import request_counts
 from ratinglens.operators.ranking import top_per_group
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import fits_broadcast, partitioned_by, skew_join
 from ratinglens.operators.tallies import positive, reader_tallies
 from ratinglens.sources.scratch import materialize
 
@@ -21,14 +20,21 @@ def reader_recommendations(model: TitleModel, k: int = NEIGHBOURS, n: int = NEIG
 
     A neighbour scores the reader's rating of each title that lists it, times the cosine of the two.
     """
-    lists = model.space.nearest(k).select("query_id", "item_id", 1 - F.col("distance"))
-    # Each title also lists itself, without a cosine, which marks it as read and saves an anti-join.
-    lists = lists.union(model.titles.select("item_id", "item_id", F.lit(None))).toDF("item_id", "offered", "cosine")
-    own = Links(model.space.cells.withColumnRenamed("feature", "user_id"), model.titles)
+    nearest = model.space.nearest(k).select("query_id", "item_id", "distance")
+    # Each title also lists itself, without a distance, which marks it as read and saves an anti-join.
+    pairs = nearest.union(model.titles.select("item_id", "item_id", F.lit(None))).toDF("item_id", "offered", "distance")
+    lists = pairs.groupBy("item_id").agg(F.collect_list(F.struct("offered", "distance")).alias("list"))
+    own, n_offers = model.space.cells.withColumnRenamed("feature", "user_id"), (k + 1) * model.space.n_cells
+    # The lists are unfolded only where their reader's best are chosen, so no candidate is shuffled.
+    if fits_broadcast(nearest):
+        listed = partitioned_by(own, "user_id", n_offers).join(F.broadcast(lists), "item_id")
+    else:
+        listed = partitioned_by(skew_join(own, lists, "item_id").drop("item_id"), "user_id", n_offers)
+    cosine = 1 - F.col("distance")
     candidates = (
-        own.with_item_values(lists)
+        listed.select("user_id", "value", F.inline("list"))
         .groupBy("user_id", F.col("offered").alias("item_id"))
-        .agg(F.sum(F.col("value") * F.col("cosine")).alias("score"), F.max(F.col("cosine").isNull()).alias("is_read"))
+        .agg(F.sum(F.col("value") * cosine).alias("score"), F.max(cosine.isNull()).alias("is_read"))
         .where(~F.col("is_read"))
         .drop("is_read")
     )

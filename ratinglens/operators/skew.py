@@ -22,6 +22,9 @@ from ratinglens.sources.scratch import materialize
 SAMPLE_FRACTION = 0.02
 MIN_SAMPLED_ROWS = 10
 
+# The short rows that one task groups or sorts in memory.
+TASK_ROWS = 1_000_000
+
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that the session of some rows lets a join broadcast."""
@@ -40,6 +43,15 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
 
 
+def partitioned_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Partition by a key before work on ``n_rows`` rows, so that tasks grow in number instead of in size.
+
+    Adaptive execution goes by compressed bytes, and cannot know how many rows a task will make of them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(n_rows / TASK_ROWS)), key)
+
+
 class HotKeys:
     """The keys of a table that would overload a shuffle partition, and how many parts each needs.
 

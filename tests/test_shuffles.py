@@ -1,8 +1,11 @@
 """What the joins and aggregations over all ratings or readers shuffle, and into how many tasks."""
 
+import re
+
 import pytest
 
 from ratinglens.operators.tallies import reader_tallies
+from ratinglens.plans import serving
 from ratinglens.sources.scratch import materialize
 from tests.support import assert_rows, frame, physical_plan
 
@@ -19,3 +22,7 @@ def test_a_few_wanted_titles_of_a_large_catalogue_need_no_shuffle_by_isbn(no_bro
     tallies = reader_tallies(books, ratings, frame(no_broadcast, "title string, item_id bigint", [("7", 0)]))
     assert "hashpartitioning(isbn" not in physical_plan(tallies)
     assert_rows(tallies, [(0, 1, 2, 8.0)])
+
+
+def test_candidates_for_personal_lists_are_never_shuffled(plans_of):
+    assert not re.search(r"hashpartitioning\(user_id#\w+, offered", plans_of(serving.reader_recommendations))
