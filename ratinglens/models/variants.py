@@ -75,10 +75,12 @@ def neighbours_for_unpopular_titles(
     n_popular, popular_cells, other_cells = space.items.agg(
         F.count_if(in_model), *(F.sum(F.when(side, F.col("n_ratings"))) for side in (in_model, ~in_model))
     ).first()
-    is_popular = F.col("item_id") < n_popular
+    is_popular, whole = F.col("item_id") < n_popular, space.matrix()
+    # The few model titles have most of the cells, which need no shuffle to meet their own lengths.
+    popular_lengths = materialize(whole.lengths.where(is_popular))
     found = dot_products(
-        Matrix(space.unit_cells.where(is_popular), n_popular, popular_cells or 0),
-        Matrix(space.unit_cells.where(~is_popular), space.size - n_popular, other_cells or 0),
+        Matrix(whole.cells.where(is_popular), n_popular, popular_cells or 0, popular_lengths),
+        Matrix(whole.cells.where(~is_popular), space.size - n_popular, other_cells or 0, whole.lengths),
         k=k,
         count_shared=True,
     )

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ratinglens.models import variants
 from ratinglens.operators.cosine import cosine_distance, keep_nearest
 from ratinglens.operators.packs import pack, unpack
 from ratinglens.operators.tiles import Matrix, Tiling, dot_products
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 from tests.test_search import exact_lists, space_of
 
 BOOKS, RATINGS = "book_seq bigint, isbn string, title string", "user_id bigint, isbn string, rating double"
@@ -43,3 +44,12 @@ def test_a_feature_too_wide_for_one_task_is_still_multiplied_exactly(spark, valu
     space = replace(space_of(spark, values[::4]), tiling=Tiling(block_items=8, tile_cells=40, few_copies=1))
     assert_rows(space.nearest(3), exact_lists(values[::4], 3))
     assert "multiply_tile" in scratch_tables[-1].plan
+
+
+def test_a_long_tail_meets_the_model_titles_without_tiles(spark, scratch_tables):
+    books = frame(spark, BOOKS, [(number, str(number), f"title {number}") for number in range(2102)])
+    ratings = [(user, str(number), 4.0) for user in range(2, 2102) for number in (user, user % 2)]
+    found = variants.neighbours_for_unpopular_titles(books, frame(spark, RATINGS, ratings))
+    distance = round(1 - 1050**-0.5, 6)
+    assert_rows(found, [(f"title {user}", 1, f"title {user % 2}", distance, 1) for user in range(2, 2102)])
+    assert not any("multiply_tile" in table.plan for table in scratch_tables)
