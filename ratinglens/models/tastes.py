@@ -1,10 +1,12 @@
 """Hidden taste factors: a truncated singular value decomposition of the title-by-reader matrix.
 
 The factors come from subspace iteration (Halko, Martinsson and Tropp, 2011). A pass is
-two joins and two sums that are combined before they are shuffled, so unlike in alternating least
-squares, no task has to hold all ratings of a bestseller. Only a small square matrix is collected.
+two sums, of which only that per title is shuffled, and that in combined form. So unlike in
+alternating least squares, no task has to hold all ratings of a bestseller. Only a small square matrix
+is collected.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +18,8 @@ from ratinglens.functions.draws import draw_fraction
 from ratinglens.functions.vectors import dot, scaled
 from ratinglens.models.titles import TitleModel
 from ratinglens.operators.dense import top_scores
-from ratinglens.operators.links import Links
+from ratinglens.operators.packs import Columns
+from ratinglens.operators.parts import Links, Part
 from ratinglens.operators.skew import skew_join
 from ratinglens.sources.scratch import LoopState, materialize
 from ratinglens.sources.store import Store
@@ -29,26 +32,40 @@ _SHIFT = 0.5
 
 
 class _Subspace:
-    """Iterates towards the leading eigenvectors of the cosine matrix of some unit vectors."""
+    """Iterates towards the leading eigenvectors of the cosine matrix of some stored cells.
 
-    def __init__(self, items: DataFrame, unit_cells: DataFrame, n_factors: int):
-        cells = materialize(unit_cells.select("item_id", F.col("feature").alias("user_id"), "weight"))
-        self._items, self._links, self._size = items, Links(cells, items, 64 + 8 * n_factors), n_factors
+    The stored ``item_id, norm`` are applied to the items' vectors, which keeps the links short.
+    """
+
+    def __init__(self, norms: DataFrame, cells: DataFrame, n_factors: int):
+        links = Links(cells.select("item_id", F.col("feature").alias("user_id"), "value"))
+        self._items, self._links, self._size = norms, links, n_factors
 
     def solve(self, passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
         """``user_id, vector`` and ``item_id, vector``, whose dot products model the matrix."""
         axes = F.sequence(F.lit(1), F.lit(self._size))
         start = F.transform(axes, lambda axis: draw_fraction(seed, "item_id", axis) - 0.5)
         basis, state = self._items.select("item_id", start.alias("vector")), LoopState(self._items.sparkSession)
+        links = self._links
+
+        def to_readers(part: Part, of_items: Columns) -> Iterator[np.ndarray]:
+            return (part.per_reader(part.columns[0] * axis[part.item]) for axis in of_items)
+
+        def and_back(part: Part, of_items: Columns) -> Iterator[np.ndarray]:
+            return (part.per_item(part.columns[0] * axis[part.reader]) for axis in to_readers(part, of_items))
+
         for _ in range(passes - 1):
+            sums = links.sums(links.of_items(self._by_norm(basis)), and_back)
+            spread = self._by_norm(links.item_rows(sums)).withColumn("weight", F.lit(1.0))
             shift = basis.withColumn("weight", F.lit(-_SHIFT))
-            spread = self._links.with_reader_values(self._to_readers(basis)).select(shift.columns)
             basis = self._orthonormal(state.advance(self._sum(spread.union(shift), "item_id")))
-        readers = self._to_readers(basis)
-        return readers, self._sum(self._links.with_reader_values(readers), "item_id")
+        values = links.of_items(self._by_norm(basis))
+        items = self._by_norm(links.item_rows(links.sums(values, and_back)))
+        return links.reader_rows(values, to_readers), materialize(items)
 
-    def _to_readers(self, basis: DataFrame) -> DataFrame:
-        return self._sum(self._links.with_item_values(basis), "user_id")
+    def _by_norm(self, vectors: DataFrame) -> DataFrame:
+        divided = scaled(F.col("vector"), F.coalesce(F.try_divide(F.lit(1), "norm"), F.lit(0.0)))
+        return vectors.join(self._items, "item_id").select("item_id", divided.alias("vector"))
 
     def _sum(self, rows: DataFrame, key: str) -> DataFrame:
         sums = (F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(self._size))
@@ -69,7 +86,8 @@ class _Subspace:
 
 def title_embeddings(model: TitleModel, n_factors: int = FACTORS, passes: int = 3, seed: int = SEED) -> DataFrame:
     """``item_id, vector``: a short unit vector per title; titles with similar readers point alike."""
-    _, vectors = _Subspace(model.titles, model.space.unit_cells, n_factors).solve(passes, seed)
+    norms = model.space.lengths.select("item_id", F.sqrt("squares").alias("norm"))
+    _, vectors = _Subspace(norms, model.space.cells, n_factors).solve(passes, seed)
     vector = F.col("vector")
     inverse_length = F.try_divide(F.lit(1), F.sqrt(dot(vector, vector)))
     return materialize(vectors.withColumn("vector", scaled(vector, inverse_length)))
@@ -105,8 +123,7 @@ class TasteModel:
         """Learn from who rated what. Which books a reader picks says more than the scores they give."""
         cells = model.space.cells
         audiences = materialize(cells.groupBy("item_id").agg(F.sqrt(F.count("*")).alias("norm")))
-        unit_cells = skew_join(cells, audiences, "item_id").withColumn("weight", 1 / F.col("norm"))
-        readers, titles = _Subspace(model.titles, unit_cells, n_factors).solve(passes, seed)
+        readers, titles = _Subspace(audiences, cells.withColumn("value", F.lit(1)), n_factors).solve(passes, seed)
         titles = titles.join(audiences, "item_id").join(model.titles, "item_id")
         return cls(
             readers,
@@ -124,13 +141,20 @@ class TasteModel:
         with Store(self.titles.sparkSession, path).snapshot() as commit:
             return TasteModel(**{name: commit.write(name, rows) for name, rows in vars(self).items()})
 
-    def recommend(self, n: int = NEIGHBOURS) -> DataFrame:
-        """``user_id, rank, title, score`` for every reader's ``n`` best unread titles."""
+    def recommend(self, n: int = NEIGHBOURS, **marks: DataFrame) -> DataFrame:
+        """``user_id, rank, title, score`` for every reader's ``n`` best unread titles.
+
+        Each of ``marks`` is a table of distinct ``user_id, item_id``, and adds a column that tells if it has the pair.
+        """
         best = top_scores(
             self.readers.withColumnRenamed("user_id", "query_id"),
             self.titles.select("item_id", "vector"),
             self.read.withColumnRenamed("user_id", "query_id"),
             n,
         )
-        named = skew_join(best, self.titles.select("item_id", "title"), "item_id")
-        return named.select(F.col("query_id").alias("user_id"), "rank", "title", "score")
+        marked, pair = best.withColumnRenamed("query_id", "user_id"), ["user_id", "item_id"]
+        for name, pairs in marks.items():
+            found = materialize(pairs.select(*pair)).withColumn(name, F.lit(True))
+            marked = marked.join(found, pair, "left").fillna(False, [name])
+        named = skew_join(marked, materialize(self.titles.select("item_id", "title")), "item_id", keys_like=best)
+        return named.select("user_id", "rank", "title", "score", *marks)

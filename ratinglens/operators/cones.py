@@ -15,6 +15,9 @@ CONE_ITEMS = 256
 
 _DIRECTION_PASSES = 5
 
+# The pairs of a query and a cone whose bounds are held at once.
+_BOUNDS_AT_ONCE = 4_000_000
+
 # Covers the rounding of angles near 0.
 _MARGIN = 1e-6
 
@@ -72,6 +75,26 @@ def best_by_cones(
     nearest = closest_rows(items, directions(items, math.ceil(len(items) / CONE_ITEMS)))
     members = [np.flatnonzero(nearest == cone) for cone in np.unique(nearest)]
     cones = Cones.around([items[held] for held in members])
+    height, found = max(1, _BOUNDS_AT_ONCE // len(members)), []
+    for first in range(0, len(queries), height):
+        some, own = slice(first, first + height), (barred[0] >= first) & (barred[0] < first + height)
+        places = barred[0][own] - first, barred[1][own]
+        rows, *results = _best_in_cones(queries[some], items, places, to_beat[some], k, nearest, members, cones)
+        found.append((rows + first, *results))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _best_in_cones(
+    queries: np.ndarray,
+    items: np.ndarray,
+    barred: tuple[np.ndarray, np.ndarray],
+    to_beat: np.ndarray,
+    k: int,
+    nearest: np.ndarray,
+    members: list[np.ndarray],
+    cones: Cones,
+) -> tuple[np.ndarray, ...]:
+    """:func:`best_by_cones`, given each item's ``nearest`` direction and each cone's ``members``."""
     bounds, start = cones.bounds(queries), closest_rows(queries, cones.axes * cones.longest[:, None])
     barred_rows, barred_columns = barred
     barred_cones = nearest[barred_columns]

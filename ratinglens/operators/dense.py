@@ -26,9 +26,14 @@ from ratinglens.operators.skew import skew_join
 from ratinglens.session import limit_numpy_threads
 from ratinglens.sources.scratch import materialize, materialize_numeric
 
-# The items and the queries that meet in one task.
-BLOCK_ITEMS = 16_384
-TASK_QUERIES = 16_384
+# The most items and queries that meet in one task. Each task gets its own copy of a block, and each
+# block its own copy of a query, so both are as large as a task's memory comfortably allows.
+BLOCK_ITEMS = 262_144
+TASK_QUERIES = 262_144
+
+# A task takes this many queries for each item of its block, and no fewer than the least.
+_QUERIES_PER_ITEM = 8
+_LEAST_QUERIES = 16_384
 
 # Every task knows the outline of every block, so beyond about this many, blocks grow instead.
 MAX_BLOCKS = 4096
@@ -129,7 +134,9 @@ def _score(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) ->
     """The best ``k`` items of each visited block that reach the visit's ``to_beat``, ranked within the block."""
     # One count for each of at most twice MAX_BLOCKS blocks.
     n_visits = dict(visits.groupBy("block").count().collect())
-    sizes = (n_visits.get(block, 0) // TASK_QUERIES + 1 for block in range(max(n_visits, default=0) + 1))
+    width = items.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    per_task = min(max(_QUERIES_PER_ITEM * width, _LEAST_QUERIES), TASK_QUERIES)
+    sizes = (n_visits.get(block, 0) // per_task + 1 for block in range(max(n_visits, default=0) + 1))
     n_parts = F.coalesce(look_up(sizes, F.col("block")), F.lit(1)).cast("int")
     # Exclusions travel beside the visits, as rows without a vector.
     asking = visits.unionByName(excluded, allowMissingColumns=True)

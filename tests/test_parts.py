@@ -5,8 +5,12 @@ import pyarrow as pa
 import pytest
 
 from ratinglens.models.predictions import RatingModel
+from ratinglens.models.tastes import TasteModel
+from ratinglens.models.titles import TitleModel
+from ratinglens.operators import cones
+from ratinglens.operators.dense import top_scores
 from ratinglens.sources.scratch import materialize
-from tests.support import frame, physical_plan, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of
 
 N_ITEMS, N_READERS, N_RATINGS = 50, 2000, 60_000
 
@@ -44,3 +48,32 @@ def test_readers_are_fitted_where_their_ratings_lie(ratings, drawn, scratch_tabl
         target, other[:, 0] = rating[user == reader] - rating.mean() - other[:, 0], 1
         assert readers[reader] == pytest.approx(np.linalg.solve(other.T @ other + 2 * np.eye(3), other.T @ target))
     assert not joins_readers(scratch_tables, model.readers)
+
+
+def test_taste_factors_project_the_matrix_without_joining_readers(books, ratings, drawn, scratch_tables):
+    model, read = TasteModel.fit(TitleModel.fit(books, ratings), 3, passes=2), np.zeros((N_READERS, N_ITEMS))
+    read[drawn[:2]] = 1
+    readers = np.array([vector for _, vector in sorted(rows_of(model.readers))])
+    titles = sorted((int(title), vector) for _, title, vector in rows_of(model.titles))
+    np.testing.assert_allclose([vector for _, vector in titles], read.T @ readers)
+    assert not joins_readers(scratch_tables, model.titles)
+
+
+def test_tens_of_thousands_of_items_are_scored_in_one_visit(spark, scratch_tables):
+    queries, items = np.split(np.random.default_rng(8).normal(size=(20_030, 3)), [30])
+    found = top_scores(
+        frame(spark, "query_id bigint, vector array<double>", enumerate(queries)),
+        materialize(frame(spark, "item_id bigint, vector array<double>", enumerate(items))),
+        frame(spark, "query_id bigint, item_id bigint", []),
+        k=1,
+    )
+    assert_rows(found.select("query_id", "item_id"), enumerate((queries @ items.T).argmax(axis=1).tolist()))
+    assert not any("blocks" in table.rows.columns for table in scratch_tables)
+
+
+def test_a_task_scores_its_queries_in_bounded_steps(monkeypatch):
+    monkeypatch.setattr(cones, "_BOUNDS_AT_ONCE", 20)
+    queries, items = np.split(np.random.default_rng(9).normal(size=(640, 3)), [40])
+    order = np.argsort(-queries @ items.T, axis=1)
+    rows, columns, *_ = cones.best_by_cones(queries, items, (np.arange(40), order[:, 0]), np.full(40, -np.inf), 1)
+    assert (rows.tolist(), columns.tolist()) == (list(range(40)), order[:, 1].tolist())
