@@ -75,9 +75,9 @@ def search_among_peers(
     Two vectors with ``m`` and ``n`` even entries have a cosine of at most ``sqrt(m / n)``, so a rare
     item's neighbours are seldom bestsellers. Items are put into tiers whose lengths rise by the
     factor ``growth``, and tiers further apart than ``reach`` never meet. The many cells of the
-    bestsellers then stay out of the many tiles of the long tail.
+    bestsellers then stay out of the many products of the long tail.
     """
-    ranked = materialize(space.norms.withColumn("level", F.floor(F.log(growth, "n_features")).cast("int")))
+    ranked = space.lengths.withColumn("level", F.floor(F.log(growth, "n_features")).cast("int"))
     levels = ranked.groupBy("level").agg(F.count("*"), F.sum("n_features")).collect()
     tiers = _tiers({level: sizes for level, *sizes in levels}, smallest, space.tiling)
     # A tier's items are drawn into its blocks.
@@ -87,8 +87,8 @@ def search_among_peers(
         n_blocks = starts[tier + 1] - starts[tier]
         choices.append(F.when(F.col("level") >= lowest_level, starts[tier] + draw(n_blocks, SEED, "item_id")))
         last_partners += [starts[min(tier + reach + 1, len(tiers))] - 1] * n_blocks
-    cells = space.divided_by(ranked.select("item_id", "norm", F.coalesce(*choices).alias("block")))
-    return dot_products(Matrix(cells, space.size, space.n_cells), k=k, last_partners=last_partners, tiling=space.tiling)
+    blocks = ranked.select("item_id", "squares", F.coalesce(*choices).cast("int").alias("block"))
+    return dot_products(space.matrix(blocks), k=k, last_partners=last_partners, tiling=space.tiling)
 
 
 def _tiers(levels: dict[int, list[int]], smallest: int, tiling: Tiling) -> dict[int, int]:

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglens.models import variants
+from ratinglens.operators.approximate import search_among_peers
 from ratinglens.operators.cosine import cosine_distance, keep_nearest
 from ratinglens.operators.packs import pack, unpack
 from ratinglens.operators.tiles import Matrix, Tiling, dot_products
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 from tests.test_search import exact_lists, space_of
 
 BOOKS, RATINGS = "book_seq bigint, isbn string, title string", "user_id bigint, isbn string, rating double"
@@ -53,3 +54,11 @@ def test_a_long_tail_meets_the_model_titles_without_tiles(spark, scratch_tables)
     distance = round(1 - 1050**-0.5, 6)
     assert_rows(found, [(f"title {user}", 1, f"title {user % 2}", distance, 1) for user in range(2, 2102)])
     assert not any("multiply_tile" in table.plan for table in scratch_tables)
+
+
+def test_peers_give_the_same_lists_from_one_row_per_neighbour(spark, values):
+    space = replace(space_of(spark, values), tiling=Tiling(block_items=8))
+    named = replace(space, cells=space.cells.withColumn("feature", F.col("feature").cast("string")))
+    striped, tiled = (search_among_peers(each, 2, growth=1.3, smallest=12) for each in (space, named))
+    assert striped.count() == 120 * 2
+    assert rows_of(ranked(striped, 2)) == rows_of(ranked(tiled, 2)) != rows_of(space.nearest(2))
