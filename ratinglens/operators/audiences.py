@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.functions.catalogue import publication_decade
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import lookup_join, partitioned_by
 from ratinglens.operators.tallies import add_up, mean_rating, positive, rated_editions, totals
 
 
@@ -27,7 +27,8 @@ def publisher_decade_totals(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Positive ratings, editions and readers at the levels 'decade', 'publisher' and 'all'.
 
     Ratings and editions are counted on the catalogue's side. Only the distinct readers, which do
-    not add up from level to level, need the rating rows.
+    not add up from level to level, need the rating rows. These are shuffled by reader, so that a task
+    of bounded size counts its own readers at all levels.
     """
     group = ["publisher", "decade"]
     editions = books.select("isbn", "publisher", publication_decade(F.col("year_raw")).alias("decade"))
@@ -39,7 +40,17 @@ def publisher_decade_totals(books: DataFrame, ratings: DataFrame) -> DataFrame:
         .rollup(*group)
         .agg(level, *totals(), F.count_distinct("isbn").alias("n_isbns"))
     )
-    audience = _readers_of(editions, ratings, *group).rollup(*group).agg(level, _n_readers())
+    levels, name = ["decade", "publisher", "all"], F.col("level")
+    raters = _readers_of(editions, ratings, *group).drop("isbn")
+    audience = (
+        partitioned_by(raters, "user_id", len(levels) * ratings.count())
+        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumn("publisher", F.when(name != "all", F.col("publisher")))
+        .withColumn("decade", F.when(name == "decade", F.col("decade")))
+        .distinct()
+        .groupBy("level", *group)
+        .agg(F.count("*").alias("n_readers"))
+    )
     return (
         counts.unionByName(audience, allowMissingColumns=True)
         .groupBy("level", *group)
@@ -52,7 +63,7 @@ def publisher_decade_totals(books: DataFrame, ratings: DataFrame) -> DataFrame:
 def _readers_of(editions: DataFrame, ratings: DataFrame, *labels: str) -> DataFrame:
     """The labels of an edition beside each reader who rated it above 0."""
     raters = positive(ratings).where(F.col("user_id").isNotNull()).select("isbn", "user_id")
-    return skew_join(raters, editions.select("isbn", *labels).distinct(), "isbn")
+    return lookup_join(raters, editions.select("isbn", *labels).distinct(), "isbn")
 
 
 def _n_readers() -> Column:

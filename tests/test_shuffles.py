@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ratinglens.operators import audiences, skew
 from ratinglens.operators.tallies import reader_tallies
 from ratinglens.plans import serving
 from ratinglens.sources.scratch import materialize
@@ -26,3 +27,13 @@ def test_a_few_wanted_titles_of_a_large_catalogue_need_no_shuffle_by_isbn(no_bro
 
 def test_candidates_for_personal_lists_are_never_shuffled(plans_of):
     assert not re.search(r"hashpartitioning\(user_id#\w+, offered", plans_of(serving.reader_recommendations))
+
+
+def test_distinct_readers_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    books = frame(spark, "isbn string, publisher string, year_raw string", [("0", None, "1994"), ("1", None, None)])
+    ratings = spark.range(500).selectExpr("id % 25 AS user_id", "string(id % 2) AS isbn", "4D AS rating")
+    totals = audiences.publisher_decade_totals(books, ratings)
+    assert re.findall(r"hashpartitioning\([^)]*user_id[^)]*, (\d+)\)", physical_plan(totals)) == ["150"]
+    decades = [("decade", None, decade, 250, 1, 25, 4.0) for decade in (1990, None)]
+    assert_rows(totals, decades + [(level, None, None, 500, 2, 25, 4.0) for level in ("publisher", "all")])
