@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import NEIGHBOURS
 from ratinglens.functions.ages import broad_band, is_plausible_age
 from ratinglens.models.titles import TitleModel
-from ratinglens.operators.ranking import rank_all, top_per_group
+from ratinglens.operators.ranking import rank_all
 from ratinglens.operators.skew import skew_join
-from ratinglens.operators.tallies import reader_tallies
+from ratinglens.operators.tallies import item_tallies
 from ratinglens.sources.scratch import materialize
 
 
@@ -29,13 +29,15 @@ def cold_start_lists(
     charts = materialize(charts.select("age_band", F.col("rank").alias("place"), "item_id"))
 
     newcomers = materialize(bands.join(cells.select("user_id").distinct(), "user_id", "left_anti"))
-    their_ratings = skew_join(ratings, newcomers.select("user_id"), "user_id", "left_semi")
-    marked = materialize(reader_tallies(books, their_ratings, model.titles).select("user_id", "item_id"))
+    rated = materialize(item_tallies(books, ratings, model.titles).select("user_id", "item_id"))
+    marked = skew_join(materialize(skew_join(rated, newcomers, "user_id")), charts, ["age_band", "item_id"])
+    taken = materialize(marked.groupBy("user_id").agg(F.collect_set("place").alias("taken")))
     # Going one place deeper for each marked title is always enough to fill the list.
-    depth = n + F.coalesce("count", F.lit(0))
-    places = newcomers.join(marked.groupBy("user_id").count(), "user_id", "left").select(
-        "user_id", "age_band", F.explode(F.sequence(F.lit(1), depth)).alias("place")
-    )
-    offers = skew_join(places, charts, ["age_band", "place"]).join(marked, marked.columns, "left_anti")
-    best = materialize(top_per_group(offers, ["user_id"], ["place"], n))
-    return model.with_titles(best).select("user_id", "age_band", "rank", "title")
+    depth = n + F.size(skipped := F.coalesce("taken", F.array()))
+    deepest = taken.agg(F.max(depth)).first()[0] or n
+    free = F.slice(F.array_except(F.sequence(F.lit(1).cast("bigint"), depth), skipped), 1, n)
+    places = newcomers.join(taken, "user_id", "left").select("user_id", "age_band", free.alias("free"))
+    offers = materialize(places).select("user_id", "age_band", F.posexplode("free").alias("index", "place"))
+    tops = materialize(model.with_titles(charts.where(F.col("place") <= deepest)))
+    rank = (F.col("index") + 1).alias("rank")
+    return skew_join(offers, tops, ["age_band", "place"]).select("user_id", "age_band", rank, "title")

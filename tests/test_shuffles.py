@@ -37,3 +37,7 @@ def test_distinct_readers_are_counted_in_tasks_of_bounded_size(spark, monkeypatc
     assert re.findall(r"hashpartitioning\([^)]*user_id[^)]*, (\d+)\)", physical_plan(totals)) == ["150"]
     decades = [("decade", None, decade, 250, 1, 25, 4.0) for decade in (1990, None)]
     assert_rows(totals, decades + [(level, None, None, 500, 2, 25, 4.0) for level in ("publisher", "all")])
+
+
+def test_newcomers_lists_are_ranked_without_shuffling_their_entries_by_reader(plans_of):
+    assert "windowspecdefinition(user_id" not in plans_of(serving.cold_start_recommendations)
