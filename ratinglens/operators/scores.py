@@ -6,18 +6,11 @@ from pyspark.sql import functions as F
 from ratinglens.defaults import MIN_RATINGS
 from ratinglens.functions.ratings import UNSCORED, is_on_scale
 from ratinglens.operators.analytics import descending
-from ratinglens.operators.links import Links
+from ratinglens.operators.packs import Columns
+from ratinglens.operators.parts import Links, Part
 from ratinglens.operators.ranking import top_rows
 from ratinglens.operators.skew import skew_join
-from ratinglens.operators.tallies import (
-    add_up,
-    mean_rating,
-    positive,
-    positive_totals,
-    reader_tallies,
-    title_keys,
-    totals,
-)
+from ratinglens.operators.tallies import add_up, item_tallies, mean_rating, positive, positive_totals, title_keys
 from ratinglens.sources.scratch import iterate, materialize
 
 HIGHEST_LOW_SCORE = 5
@@ -70,22 +63,30 @@ def bias_adjusted_ratings(
     the reverse. Damping pulls a bias with few ratings behind it towards 0.
     """
     titles = materialize(title_keys(books))
-    pairs = materialize(reader_tallies(books, positive(ratings), titles))
-    mean = _overall_mean(pairs)
-    links = Links(pairs, titles)
+    tallies = materialize(item_tallies(books, positive(ratings), titles))
+    mean, links = _overall_mean(tallies), Links(tallies)
 
-    def biases(with_other_bias: DataFrame, key: str, damping: float) -> DataFrame:
-        unexplained = F.col("rating_sum") - F.col("n_ratings") * (mean + F.col("bias"))
-        bias = F.sum(unexplained) / (damping + F.sum("n_ratings"))
-        return with_other_bias.groupBy(key).agg(bias.alias("bias"), *totals())
+    def unexplained(part: Part, of_titles: Columns) -> Columns:
+        n_ratings, rating_sum = part.columns
+        excess = rating_sum - n_ratings * mean
+        if of_titles:
+            left_over = part.per_reader(excess - n_ratings * of_titles[0][part.item])
+            excess -= n_ratings * (left_over / (reader_damping + part.per_reader(n_ratings)))[part.reader]
+        return part.per_item(excess), part.per_item(n_ratings)
 
-    def refine(of_titles: DataFrame) -> DataFrame:
-        of_readers = biases(links.with_item_values(of_titles.select("item_id", "bias")), "user_id", reader_damping)
-        return biases(links.with_reader_values(of_readers.select("user_id", "bias")), "item_id", title_damping)
+    def refine(of_titles: DataFrame | None) -> DataFrame:
+        sums = links.sums(of_titles, unexplained)
+        return links.values(sums, lambda lane, ids, totals: [totals[0] / (title_damping + totals[1])])
 
-    of_titles = iterate(biases(pairs.withColumn("bias", F.lit(0.0)), "item_id", title_damping), refine, passes - 1)
-    adjusted = (mean + F.col("bias")).alias("adjusted_rating")
-    return of_titles.join(titles, "item_id").select("title", "n_ratings", mean_rating(), adjusted)
+    of_titles = iterate(refine(None), refine, passes - 2) if passes > 1 else None
+    last = links.sums(of_titles, lambda part, biases: [*unexplained(part, biases), part.per_item(part.columns[1])])
+    excess, n_ratings, rating_sum = (F.col("vector")[index] for index in range(3))
+    return titles.join(materialize(links.item_rows(last)), "item_id").select(
+        "title",
+        n_ratings.cast("bigint").alias("n_ratings"),
+        (rating_sum / n_ratings).alias("mean_rating"),
+        (mean + excess / (title_damping + n_ratings)).alias("adjusted_rating"),
+    )
 
 
 def _overall_mean(tallies: DataFrame) -> float:

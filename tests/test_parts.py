@@ -9,6 +9,7 @@ from ratinglens.models.tastes import TasteModel
 from ratinglens.models.titles import TitleModel
 from ratinglens.operators import cones
 from ratinglens.operators.dense import top_scores
+from ratinglens.operators.scores import bias_adjusted_ratings
 from ratinglens.sources.scratch import materialize
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
@@ -77,3 +78,13 @@ def test_a_task_scores_its_queries_in_bounded_steps(monkeypatch):
     order = np.argsort(-queries @ items.T, axis=1)
     rows, columns, *_ = cones.best_by_cones(queries, items, (np.arange(40), order[:, 0]), np.full(40, -np.inf), 1)
     assert (rows.tolist(), columns.tolist()) == (list(range(40)), order[:, 1].tolist())
+
+
+def test_biases_need_no_join_by_reader(books, ratings, drawn, scratch_tables):
+    (user, item, rating), of_readers = drawn, np.zeros(N_READERS)
+    for _ in range(3):
+        of_titles = np.bincount(item, rating - rating.mean() - of_readers[user]) / (10 + np.bincount(item))
+        of_readers = np.bincount(user, rating - rating.mean() - of_titles[item]) / (15 + np.bincount(user))
+    found = bias_adjusted_ratings(books, ratings, passes=3)
+    assert_rows(found.select("title", "adjusted_rating"), zip(map(str, range(N_ITEMS)), rating.mean() + of_titles))
+    assert not joins_readers(scratch_tables, found)
