@@ -11,8 +11,8 @@ from ratinglens.operators.analytics import banded_readers
 from ratinglens.operators.approximate import audited_nearest, search_among_peers, search_sorted_windows
 from ratinglens.operators.cosine import VectorSpace, cosine_distance, keep_nearest
 from ratinglens.operators.ranking import number_rows, top_per_group
-from ratinglens.operators.skew import many_to_many_join, skew_join
-from ratinglens.operators.tallies import reader_tallies, title_keys
+from ratinglens.operators.skew import lookup_join, many_to_many_join, partitioned_by, skew_join
+from ratinglens.operators.tallies import item_tallies, title_keys
 from ratinglens.operators.tiles import Matrix, dot_products
 from ratinglens.sources.scratch import materialize, materialize_numeric
 
@@ -111,13 +111,15 @@ def also_read(books: DataFrame, ratings: DataFrame, min_readers: int = 50) -> Da
     """
     titles = materialize(title_keys(books))
     read = ratings.where(is_finite(F.col("rating")) & (F.col("rating") >= UNSCORED))
-    links = materialize(reader_tallies(books, read, titles).select(F.col("item_id").alias("key"), "user_id"))
-    n_links, n_everyone = links.agg(F.count("*"), F.count_distinct("user_id")).first()
+    marks = item_tallies(books, read, titles).select(F.col("item_id").alias("key"), "user_id")
+    # A reader's links are stored together, so counts per reader are nearly complete before they are shuffled.
+    links = materialize(partitioned_by(marks, "user_id", ratings.count()).distinct().sortWithinPartitions("user_id"))
+    n_links, n_everyone = links.count(), links.select("user_id").distinct().count()
     # A title with fewer readers than a rule needs cannot be in any rule.
     audiences = links.groupBy("key").agg(F.count("*").alias("n_readers")).where(F.col("n_readers") >= min_readers)
     items, size = number_rows(audiences.join(titles.toDF("title", "key"), "key"), ["key"], "item_id")
-    cells = skew_join(links, items.select("key", "item_id"), "key")
-    cells = cells.select("item_id", F.col("user_id").alias("feature"), F.lit(1.0).alias("weight"))
+    cells = lookup_join(links, items.select("key", "item_id"), "key")
+    cells = materialize(cells.select("item_id", F.col("user_id").alias("feature"))).withColumn("weight", F.lit(1))
     pairs = materialize_numeric(dot_products(Matrix(cells, size, n_links), at_least=min_readers))
 
     labels = items.select("item_id", "title", "n_readers")

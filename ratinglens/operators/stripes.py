@@ -74,12 +74,19 @@ class Overlap(NamedTuple):
 
 
 def striped_products(
-    cells: DataFrame, overlap: Overlap, k: int | None, at_least: float, last_partners: Sequence[int], at_once: int
+    cells: DataFrame,
+    overlap: Overlap,
+    k: int | None,
+    at_least: float,
+    last_partners: Sequence[int],
+    at_once: int,
+    mirrored: bool,
 ) -> DataFrame:
     """The rows of :data:`PRODUCT_SCHEMA`, from tasks of about ``at_once`` products each.
 
     ``cells`` has the rows of ``overlap``, with ``block``, ``weight``, and the ``squares`` by whose root
-    the weight is divided. Features are whole numbers.
+    the weight is divided. Features are whole numbers. If the result is ``mirrored`` on its diagonal, a query
+    is sent only the partners with higher ids, and each pair is then returned in both directions.
     """
     cores = cells.sparkSession.sparkContext.defaultParallelism
     for_cores = max(overlap.n_products / (_STRIPES_PER_CORE * cores), _LEAST_PER_TASK)
@@ -90,12 +97,16 @@ def striped_products(
         in_packs(columns, draw(n_parts, SEED, "feature"))
         .repartitionById(n_parts, "part")
         .groupBy("part")
-        .applyInArrow(_spreading_task(stripes, last), "stripe int, pack binary")
+        .applyInArrow(_spreading_task(stripes, last, mirrored), "stripe int, pack binary")
         .repartitionById(min(len(stripes.is_whole), int(overlap.n_products // _LEAST_PER_TASK) + 1), "stripe")
         .groupBy("stripe")
-        .applyInArrow(_stripe_task(stripes.is_whole, last, k, at_least), PRODUCT_SCHEMA)
+        .applyInArrow(_stripe_task(stripes.is_whole, last, k, at_least, mirrored), PRODUCT_SCHEMA)
     )
-    return products if stripes.is_whole.all() else add_shards(products, at_least)
+    products = products if stripes.is_whole.all() else add_shards(products, at_least)
+    if not mirrored:
+        return products
+    turned = F.struct(F.col("item_id").alias("query_id"), F.col("query_id").alias("item_id"))
+    return products.select(F.inline(F.array(F.struct("query_id", "item_id"), turned)), "dot", "n_shared")
 
 
 def add_shards(products: DataFrame, at_least: float) -> DataFrame:
@@ -117,7 +128,7 @@ def _stripes_for(overlap: Overlap, size: float) -> _Stripes:
     return _Stripes(n_common, np.array(list(busy), np.int64), np.ceil(list(busy.values())).astype(np.int64))
 
 
-def _spreading_task(stripes: _Stripes, last: np.ndarray) -> Callable[..., Iterator[pa.RecordBatch]]:
+def _spreading_task(stripes: _Stripes, last: np.ndarray, mirrored: bool) -> Callable[..., Iterator[pa.RecordBatch]]:
     """The function that packs, for each stripe, its queries' cells and the cells that share a feature with them."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +147,12 @@ def _spreading_task(stripes: _Stripes, last: np.ndarray) -> Callable[..., Iterat
 
         asking = np.flatnonzero((is_query > 0) & (sizes[feature] > is_item))
         for stripe, own in groups_of(stripes.of(item_id[asking], feature[asking]), asking):
-            shared, own_features = np.unique(feature[own], return_inverse=True)
+            shared, firsts, own_features = np.unique(feature[own], return_index=True, return_inverse=True)
             others = offered[ranges(starts[shared], sizes[shared])]
             features = np.repeat(np.arange(len(shared)), sizes[shared])
+            if mirrored:
+                is_higher = others > own[firsts][features]
+                others, features = others[is_higher], features[is_higher]
             if len(last) > 1:
                 lowest, highest = np.full(len(shared), len(last)), np.zeros(len(shared), np.int64)
                 np.minimum.at(lowest, own_features, block[own])
@@ -170,7 +184,7 @@ def _sides(packs: pa.ChunkedArray) -> Iterator[tuple[Cells, np.ndarray]]:
 
 
 def _stripe_task(
-    is_whole: np.ndarray, last: np.ndarray, k: int | None, at_least: float
+    is_whole: np.ndarray, last: np.ndarray, k: int | None, at_least: float, mirrored: bool
 ) -> Callable[[tuple, pa.Table], pa.Table]:
     """The function that multiplies one stripe, or one shard of a query."""
     schema = pa.schema({"query_id": "int64", "item_id": "int64", "dot": "float64", "n_shared": "int64"})
@@ -179,7 +193,7 @@ def _stripe_task(
         (left, left_blocks), (right, right_blocks) = _sides(stripe["pack"])
         results = [schema.empty_table()]
         for rows, columns, dots, shared in row_sums(left, right):
-            wanted = left.ids[rows] != right.ids[columns]
+            wanted = (np.less if mirrored else np.not_equal)(left.ids[rows], right.ids[columns])
             if len(last) > 1:
                 own, other = left_blocks[rows], right_blocks[columns]
                 wanted &= (other <= last[own]) & (own <= last[other])

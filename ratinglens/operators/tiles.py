@@ -114,7 +114,8 @@ def dot_products(
         if 2 * overlap.widest <= tiling.tile_cells:
             cells = _with_roles(items.with_lengths(), queries and queries.with_lengths())
             cells = cells if last_partners else cells.withColumn("block", F.lit(0))
-            products = striped_products(cells, overlap, k, at_least, last_partners, 2 * tiling.tile_cells)
+            mirrored = queries is None and not k
+            products = striped_products(cells, overlap, k, at_least, last_partners, 2 * tiling.tile_cells, mirrored)
             return products if count_shared else products.drop("n_shared")
 
     items, queries = items.scaled(), queries and queries.scaled()

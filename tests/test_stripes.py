@@ -12,7 +12,7 @@ from ratinglens.operators.approximate import search_among_peers
 from ratinglens.operators.cosine import cosine_distance, keep_nearest
 from ratinglens.operators.packs import pack, unpack
 from ratinglens.operators.tiles import Matrix, Tiling, dot_products
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of
 from tests.test_search import exact_lists, space_of
 
 BOOKS, RATINGS = "book_seq bigint, isbn string, title string", "user_id bigint, isbn string, rating double"
@@ -62,3 +62,10 @@ def test_peers_give_the_same_lists_from_one_row_per_neighbour(spark, values):
     striped, tiled = (search_among_peers(each, 2, growth=1.3, smallest=12) for each in (space, named))
     assert striped.count() == 120 * 2
     assert rows_of(ranked(striped, 2)) == rows_of(ranked(tiled, 2)) != rows_of(space.nearest(2))
+
+
+def test_pairs_above_a_threshold_are_multiplied_once_and_returned_both_ways(spark, values):
+    cells, dots = space_of(spark, values).cells.withColumnRenamed("value", "weight"), values @ values.T
+    found = dot_products(Matrix(cells, 120, 4800), at_least=400, tiling=Tiling(block_items=8, tile_cells=8000))
+    assert_rows(found, [(*pair, dots[*pair]) for pair in np.argwhere(dots >= 400).tolist() if pair[0] != pair[1]])
+    assert "Generate inline" in physical_plan(found)
