@@ -7,12 +7,14 @@ state in the shared checkpoint folder, and a lost executor repeats only the pass
 from collections.abc import Callable, Iterator
 from itertools import cycle
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.operators.kernels import lowest_connected
-from ratinglens.operators.links import Links
+from ratinglens.operators.packs import Columns
+from ratinglens.operators.parts import Links, Part
 from ratinglens.operators.skew import SkewedTable, skew_join
 from ratinglens.sources.scratch import LoopState, iterate, materialize
 
@@ -115,22 +117,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, n_nodes: int, passes: int = 20)
 def walk_with_restart(links: DataFrame, items: DataFrame, start: int | None, passes: int = 10) -> DataFrame:
     """``item_id, score``: where a walk from item to reader to item ends, if it restarts at ``start``.
 
-    ``links`` is a stored table of distinct ``item_id, user_id``, and ``items`` one with a row per
-    item. Unreached items have no row in the result.
+    ``links`` is a stored table of ``item_id, user_id``, whose repeats count once, and ``items`` one with a
+    row per item, whose other columns come along. Unreached items have no row in the result.
     """
-    paths = Links(links, items)
-    restart = (F.col("item_id") == F.lit(start)).cast("double")
-
-    def step(at_items: DataFrame) -> DataFrame:
-        # Scores of 0 travel too, so every node hears from all its links and can count them.
-        passed_on = F.avg(F.col("score") / F.col("n_links")).alias("share")
-        at_readers = paths.with_item_values(at_items).groupBy("user_id").agg(passed_on)
-        return scores(paths.with_reader_values(at_readers), DAMPING * F.sum("share") + (1 - DAMPING) * restart)
-
-    def scores(rows: DataFrame, score: Column) -> DataFrame:
-        return rows.groupBy("item_id").agg(score.alias("score"), F.count("*").alias("n_links"))
-
-    return iterate(scores(links, restart), step, passes).where(F.col("score") > 0).drop("n_links")
+    paths = Links(links.select("item_id", "user_id"))
+
+    def received(part: Part, shares: Columns) -> Columns:
+        if not shares:
+            return part.per_item(), np.zeros(len(part.item_ids))
+        passed_on = part.per_reader(shares[0][part.item]) / part.per_reader()
+        return part.per_item(), part.per_item(passed_on[part.reader])
+
+    def step(shares: DataFrame | None) -> DataFrame:
+        restart, sums = 1.0 if shares is None else 1 - DAMPING, paths.sums(shares, received)
+        return paths.values(sums, lambda lane, ids, got: [(DAMPING * got[1] + restart * (ids == start)) / got[0]])
+
+    last = paths.sums(iterate(step(None), step, passes - 1) if passes else None, received)
+    is_start = (F.col("item_id") == F.lit(start)).cast("double")
+    score = DAMPING * F.col("vector")[1] + (1 - DAMPING if passes else 1.0) * is_start
+    scores = materialize(paths.item_rows(last).select("item_id", score.alias("score")).where(F.col("score") > 0))
+    return scores.join(items, "item_id")
 
 
 def dense_core(links: DataFrame, min_items: int = 5, min_readers: int = 10) -> DataFrame:

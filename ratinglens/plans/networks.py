@@ -8,16 +8,15 @@ from ratinglens.models import insights, variants
 from ratinglens.models.titles import TitleModel
 from ratinglens.operators import graphs, works
 from ratinglens.operators.skew import skew_join
-from ratinglens.operators.tallies import positive, reader_tallies, title_keys
+from ratinglens.operators.tallies import item_tallies, positive, title_keys
 from ratinglens.sources.scratch import materialize
 from ratinglens.sources.tables import Tables
 
 
 def _titles_and_links(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """All titles with their ids, and a link to each reader who rated one above 0."""
+    """All titles with their ids, and a link to the reader for each rating of one above 0."""
     titles = materialize(title_keys(tables.books))
-    links = reader_tallies(tables.books, positive(tables.ratings), titles).select("item_id", "user_id")
-    return titles, materialize(links)
+    return titles, item_tallies(tables.books, positive(tables.ratings), titles).select("item_id", "user_id")
 
 
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +35,14 @@ def random_walk_recommendations(spark: SparkSession, data_dir: str, title: str =
     """All titles, rare ones too, scored by their closeness to one title through chains of readers."""
     titles, links = _titles_and_links(Tables(spark, data_dir))
     start = titles.where(F.col("title") == title).first()
-    scores = graphs.walk_with_restart(links, titles, start["item_id"] if start else None)
-    return scores.join(titles, "item_id").select("title", "score")
+    scores = graphs.walk_with_restart(materialize(links), titles, start["item_id"] if start else None)
+    return scores.select("title", "score")
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most ratings among which every reader has five titles and every title ten readers."""
     titles, links = _titles_and_links(Tables(spark, data_dir))
-    return skew_join(graphs.dense_core(links), titles, "item_id").select("user_id", "title")
+    return skew_join(graphs.dense_core(materialize(links.distinct())), titles, "item_id").select("user_id", "title")
 
 
 def edition_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ratinglens.models.tastes import TasteModel
 from ratinglens.models.titles import TitleModel
 from ratinglens.operators import cones
 from ratinglens.operators.dense import top_scores
+from ratinglens.operators.graphs import walk_with_restart
 from ratinglens.operators.scores import bias_adjusted_ratings
 from ratinglens.sources.scratch import materialize
 from tests.support import assert_rows, frame, physical_plan, rows_of
@@ -88,3 +89,14 @@ def test_biases_need_no_join_by_reader(books, ratings, drawn, scratch_tables):
     found = bias_adjusted_ratings(books, ratings, passes=3)
     assert_rows(found.select("title", "adjusted_rating"), zip(map(str, range(N_ITEMS)), rating.mean() + of_titles))
     assert not joins_readers(scratch_tables, found)
+
+
+def test_a_walk_counts_repeated_links_once_and_needs_no_join_by_reader(no_broadcast, ratings, drawn, scratch_tables):
+    linked, start = np.zeros((N_READERS, N_ITEMS)), np.eye(N_ITEMS)[7]
+    linked[drawn[:2]], scores = 1, start
+    for _ in range(3):
+        scores = 0.85 * linked.T @ (linked @ (scores / linked.sum(axis=0)) / linked.sum(axis=1)) + 0.15 * start
+    links = ratings.selectExpr("CAST(isbn AS bigint) AS item_id", "user_id")
+    found = walk_with_restart(links, no_broadcast.range(N_ITEMS).toDF("item_id"), 7, passes=3)
+    assert_rows(found, enumerate(scores))
+    assert not joins_readers(scratch_tables, found)
