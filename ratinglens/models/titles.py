@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import MIN_RATINGS, NEIGHBOURS, SEED
@@ -10,7 +10,7 @@ from ratinglens.functions.draws import draw
 from ratinglens.operators.cosine import VectorSpace
 from ratinglens.operators.ranking import Numbered, Order, number_rows
 from ratinglens.operators.skew import skew_join
-from ratinglens.operators.tallies import is_popular, mean_rating, positive, positive_totals, reader_tallies
+from ratinglens.operators.tallies import is_popular, mean_rating, positive, positive_totals, reader_tallies, titled
 from ratinglens.sources.schemas import BOOKS, DETAIL_COLUMNS
 from ratinglens.sources.scratch import materialize
 from ratinglens.sources.store import Store
@@ -31,6 +31,35 @@ def _popular(totals: DataFrame, min_ratings: int, label: str = "title") -> DataF
     return totals.where(is_popular(min_ratings)).select(label, "n_ratings", "book_seq")
 
 
+def counts_before_and_after(
+    books: DataFrame, ratings: DataFrame, added: DataFrame, min_ratings: int = MIN_RATINGS
+) -> list[DataFrame]:
+    """The ``totals`` for fitting a model without and with some ``added`` ratings, from one pass over all.
+
+    Both have ``title, n_ratings, has_reader, book_seq`` for the popular titles. Added ratings make none unpopular.
+    """
+    stored = ratings.select("isbn", "user_id", "rating", F.lit(True).alias("before"))
+    rows = positive(stored.union(added.select("isbn", "user_id", "rating", F.lit(False))))
+
+    def of_edition(side: str) -> Column:
+        has_reader = F.bool_or(F.col(side) & F.col("user_id").isNotNull())
+        return F.struct(F.count_if(side).alias("n_ratings"), has_reader.alias("has_reader")).alias(side)
+
+    def of_title(side: str) -> Column:
+        return F.struct(
+            F.sum(f"{side}.n_ratings").alias("n_ratings"),
+            F.bool_or(f"{side}.has_reader").alias("has_reader"),
+            F.min(F.when(F.col(f"{side}.n_ratings") > 0, F.col("book_seq"))).alias("book_seq"),
+        ).alias(side)
+
+    sides = ("before", "after")
+    per_isbn = rows.withColumn("after", F.lit(True)).groupBy("isbn").agg(*map(of_edition, sides))
+    editions = skew_join(titled(books.select("isbn", "book_seq", "title")), per_isbn, "isbn")
+    counts = editions.groupBy("title").agg(*map(of_title, sides))
+    counts = materialize(counts.where(F.col("after.n_ratings") >= min_ratings))
+    return [counts.select("title", f"{side}.*").where(is_popular(min_ratings)) for side in sides]
+
+
 def numbered_titles(books: DataFrame, ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> Numbered:
     """The titles of a model under their ``item_id``, for work that needs no vectors."""
     return number_rows(popular_items(books, ratings, min_ratings), ["title"], "item_id")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,12 +81,15 @@ def striped_products(
     last_partners: Sequence[int],
     at_once: int,
     mirrored: bool,
+    norms: Sequence[Broadcast | None],
 ) -> DataFrame:
     """The rows of :data:`PRODUCT_SCHEMA`, from tasks of about ``at_once`` products each.
 
     ``cells`` has the rows of ``overlap``, with ``block``, ``weight``, and the ``squares`` by whose root
     the weight is divided. Features are whole numbers. If the result is ``mirrored`` on its diagonal, a query
     is sent only the partners with higher ids, and each pair is then returned in both directions.
+
+    ``norms`` may hold, for the queries and for the items, ascending ids and a further divisor of their weights.
     """
     cores = cells.sparkSession.sparkContext.defaultParallelism
     for_cores = max(overlap.n_products / (_STRIPES_PER_CORE * cores), _LEAST_PER_TASK)
@@ -100,7 +103,7 @@ def striped_products(
         .applyInArrow(_spreading_task(stripes, last, mirrored), "stripe int, pack binary")
         .repartitionById(min(len(stripes.is_whole), int(overlap.n_products // _LEAST_PER_TASK) + 1), "stripe")
         .groupBy("stripe")
-        .applyInArrow(_stripe_task(stripes.is_whole, last, k, at_least, mirrored), PRODUCT_SCHEMA)
+        .applyInArrow(_stripe_task(stripes.is_whole, last, k, at_least, mirrored, norms), PRODUCT_SCHEMA)
     )
     products = products if stripes.is_whole.all() else add_shards(products, at_least)
     if not mirrored:
@@ -183,14 +186,28 @@ def _sides(packs: pa.ChunkedArray) -> Iterator[tuple[Cells, np.ndarray]]:
         yield Cells(ids[order[heads]], np.repeat(rows, lengths), features, weights), blocks[order[heads]]
 
 
+def _divided(cells: Cells, norms: Broadcast | None) -> Cells:
+    """The cells with each weight divided by its item's entry in ``norms``, if there are any."""
+    if norms is None:
+        return cells
+    ids, divisors = norms.value
+    return cells._replace(weight=cells.weight / divisors[np.searchsorted(ids, cells.ids)][cells.row])
+
+
 def _stripe_task(
-    is_whole: np.ndarray, last: np.ndarray, k: int | None, at_least: float, mirrored: bool
+    is_whole: np.ndarray,
+    last: np.ndarray,
+    k: int | None,
+    at_least: float,
+    mirrored: bool,
+    norms: Sequence[Broadcast | None],
 ) -> Callable[[tuple, pa.Table], pa.Table]:
     """The function that multiplies one stripe, or one shard of a query."""
     schema = pa.schema({"query_id": "int64", "item_id": "int64", "dot": "float64", "n_shared": "int64"})
 
     def multiply_stripe(key, stripe):
         (left, left_blocks), (right, right_blocks) = _sides(stripe["pack"])
+        left, right = map(_divided, (left, right), norms)
         results = [schema.empty_table()]
         for rows, columns, dots, shared in row_sums(left, right):
             wanted = (np.less if mirrored else np.not_equal)(left.ids[rows], right.ids[columns])

@@ -27,6 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ from ratinglens.functions.draws import draw
 from ratinglens.functions.vectors import look_up
 from ratinglens.operators.kernels import cells_of, codes_of, multiply, nearest, non_zero, values_at
 from ratinglens.operators.ranking import number_rows
-from ratinglens.operators.skew import skew_join
+from ratinglens.operators.skew import fits_broadcast, skew_join
 from ratinglens.operators.stripes import PRODUCT_SCHEMA, Overlap, add_shards, striped_products
 from ratinglens.session import limit_numpy_threads, shuffle_partitions
 from ratinglens.sources.scratch import materialize
@@ -78,6 +79,17 @@ class Matrix:
             return self.cells.withColumn("squares", F.lit(1.0))
         return skew_join(self.cells, self.lengths, "item_id")
 
+    def for_stripes(self) -> tuple[DataFrame, Broadcast | None]:
+        """Like :meth:`with_lengths`, but lengths that fit a broadcast are returned apart, as ids and norms.
+
+        In the cells, an item's length would be repeated in every pack that any part sends to any stripe.
+        """
+        if self.lengths is None or not fits_broadcast(self.lengths):
+            return self.with_lengths(), None
+        norms = self.lengths.select("item_id", F.sqrt("squares")).toArrow().sort_by("item_id")
+        shared = self.cells.sparkSession.sparkContext.broadcast([column.to_numpy() for column in norms.columns])
+        return self.with_lengths().withColumn("squares", F.lit(1.0)), shared
+
     def scaled(self) -> "Matrix":
         """The matrix with its final weights."""
         if self.lengths is None:
@@ -112,10 +124,12 @@ def dot_products(
     if not is_small and dict(items.cells.dtypes)["feature"] in ("int", "bigint"):
         overlap = Overlap.of(_with_roles(items.cells, queries and queries.cells))
         if 2 * overlap.widest <= tiling.tile_cells:
-            cells = _with_roles(items.with_lengths(), queries and queries.with_lengths())
+            item_cells, item_norms = items.for_stripes()
+            query_cells, query_norms = queries.for_stripes() if queries else (None, item_norms)
+            cells, norms = _with_roles(item_cells, query_cells), (query_norms, item_norms)
             cells = cells if last_partners else cells.withColumn("block", F.lit(0))
-            mirrored = queries is None and not k
-            products = striped_products(cells, overlap, k, at_least, last_partners, 2 * tiling.tile_cells, mirrored)
+            mirrored, at_once = queries is None and not k, 2 * tiling.tile_cells
+            products = striped_products(cells, overlap, k, at_least, last_partners, at_once, mirrored, norms)
             return products if count_shared else products.drop("n_shared")
 
     items, queries = items.scaled(), queries and queries.scaled()

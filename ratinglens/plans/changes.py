@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratinglens.jobs.upkeep import Catalogue, CurrentRatings, RefreshableModel, distinct_events
 from ratinglens.models.insights import changed_neighbours
-from ratinglens.models.titles import TitleModel
+from ratinglens.models.titles import TitleModel, counts_before_and_after
 from ratinglens.operators import popularity
 from ratinglens.sources.logs import in_batches
 from ratinglens.sources.scratch import fresh_folder
@@ -52,6 +52,9 @@ def trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations that enter, leave or move when the feed is added to the ratings."""
     tables = Tables(spark, data_dir)
-    with_feed = tables.ratings.unionByName(distinct_events(tables.rating_feed), allowMissingColumns=True)
-    old, new = (TitleModel.fit(tables.books, ratings).neighbours() for ratings in (tables.ratings, with_feed))
+    added = distinct_events(tables.rating_feed)
+    with_feed = tables.ratings.unionByName(added, allowMissingColumns=True)
+    before, after = counts_before_and_after(tables.books, tables.ratings, added)
+    old = TitleModel.fit(tables.books, tables.ratings, totals=before).neighbours()
+    new = TitleModel.fit(tables.books, with_feed, totals=after).neighbours()
     return changed_neighbours(old, new)
