@@ -147,25 +147,25 @@ class Conversions(StreamJob):
         editions = skew_join(editions, lists.select("shown").distinct(), "shown", "left_semi").distinct()
         self._lists, self._editions = self.lookup(lists, "title"), self.lookup(editions, "isbn")
         both = self._requests.stream().unionByName(self._feed.stream(), allowMissingColumns=True)
-        return both.dropna(subset=["user_id"])
+        return both.dropna(subset=["user_id"]).drop("rating", "received_at")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         if self.conversions.has_batch(batch):
             return
         slot = F.col("slot")
         rows = rows.withColumn("slot", time_slot(F.coalesce("requested_at", "rated_at"), self._window))
-        offers = self._lists.join(rows.dropna(subset=["request_id"])).select(
-            "user_id", "shown", F.explode(F.array(slot, slot + 1)).alias("slot"), "request_id", "requested_at", "rank"
-        )
+        offers = self._lists.join(rows.dropna(subset=["request_id"]))
+        offers = offers.select(*_MEETING, "request_id", "requested_at", "rank")
         ratings = self._editions.join(rows.dropna(subset=["rated_at"])).select(*_MEETING, "event_id", "rated_at")
-        first, last = rows.agg(F.min(slot), F.max(slot) + 1).first()
+        first, last = rows.agg(F.min(slot) - 1, F.max(slot) + 1).first()
         with self.conversions.batch(batch) as commit:
-            offers, ratings = commit.write("offers", offers), commit.write("ratings", ratings)
+            offers, ratings = commit.write("offers", offers), _looking_back(commit.write("ratings", ratings))
             pairs = offers.join(ratings, _MEETING)
             if self.conversions.current():
                 stored = self.conversions.read_together("offers", "ratings")
                 old_offers, old_ratings = (side.where(slot.between(F.lit(first), F.lit(last))) for side in stored)
-                pairs = pairs.union(offers.join(old_ratings, _MEETING)).union(old_offers.join(ratings, _MEETING))
+                pairs = pairs.union(offers.join(_looking_back(old_ratings), _MEETING))
+                pairs = pairs.union(old_offers.join(ratings, _MEETING))
             in_time = micros_between(F.col("requested_at"), F.col("rated_at")).between(1, micros(self._window))
             # All matches of one request and one event appear in the batch that brings the later of the two.
             matches = pairs.where(in_time).groupBy("request_id", "event_id", "user_id")
@@ -173,3 +173,8 @@ class Conversions(StreamJob):
 
     def result(self) -> DataFrame:
         return self.conversions.read("conversions")
+
+
+def _looking_back(ratings: DataFrame) -> DataFrame:
+    """Each rating in its own slot and the one before, so that the far more numerous offers need only their own."""
+    return ratings.withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))

@@ -1,6 +1,7 @@
 """What the recommender shuffles and stores, which must stay in proportion to its input."""
 
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -9,8 +10,10 @@ from ratinglens.models.titles import counts_before_and_after
 from ratinglens.operators import stripes
 from ratinglens.operators.tiles import Tiling
 from ratinglens.plans import changes
-from ratinglens.sources.schemas import BOOKS, RATINGS
-from tests.support import assert_rows, frame, rows_of
+from ratinglens.sources.logs import Inbox
+from ratinglens.sources.schemas import BOOKS, RATING_FEED, RATINGS, TITLE_REQUESTS
+from ratinglens.streaming.requests import Conversions
+from tests.support import assert_rows, frame, rows_of, write_table
 from tests.test_search import exact_lists, space_of
 
 
@@ -43,3 +46,19 @@ def test_one_pass_counts_the_ratings_of_both_models(spark, books, data_dir, scra
     scratch_tables.clear()
     changes.neighbour_changes(spark, data_dir)
     assert sum("has_reader" in table.plan and "rating:double" in table.plan for table in scratch_tables) == 1
+
+
+def test_an_offer_is_stored_once_and_meets_the_next_day_in_any_order(spark, books, tmp_path):
+    asked = datetime(2024, 3, 1, 23, tzinfo=UTC)
+    rated = asked + timedelta(hours=2)
+    neighbours = frame(spark, "query_title string, rank int, title string", [("title 0", 1, "title 1")])
+    inboxes = Inbox(spark, f"{tmp_path}/requests", TITLE_REQUESTS), Inbox(spark, f"{tmp_path}/feed", RATING_FEED)
+    job = Conversions(*inboxes, f"{tmp_path}/job", books, neighbours)
+    for batch, (asking, rating) in enumerate([([1], []), ([], [1, 2]), ([2], [])]):
+        requests = [(user, "title 0", user, asked) for user in asking]
+        events = [(user, user, "1", 5.0, rated, rated) for user in rating]
+        write_table(tmp_path / f"requests/{batch}.parquet", TITLE_REQUESTS, requests)
+        write_table(tmp_path / f"feed/{batch}.parquet", RATING_FEED, events)
+        job.catch_up()
+    assert_rows(job.result(), [(1, 1, 1, 1), (2, 2, 2, 1)])
+    assert job.conversions.read("offers").count() == 2
