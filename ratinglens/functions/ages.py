@@ -9,6 +9,7 @@ YOUNGEST, OLDEST = 10, 100
 # Inclusive bounds of the broad bands, and the label of every other age.
 BROAD_BANDS = ((10, 20), (21, 30), (31, 40), (41, 50))
 LAST_BAND = "51+"
+BROAD_LABELS = [*(f"{low}-{high}" for low, high in BROAD_BANDS), LAST_BAND]
 
 NARROW_BAND_YEARS = 5
 

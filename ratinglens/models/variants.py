@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import MIN_RATINGS, NEIGHBOURS
+from ratinglens.functions.ages import BROAD_LABELS, broad_band
 from ratinglens.functions.catalogue import is_filled, publication_year
 from ratinglens.functions.ratings import UNSCORED, is_finite
 from ratinglens.models.titles import TitleModel, popular_items, reader_vectors
-from ratinglens.operators.analytics import banded_readers
 from ratinglens.operators.approximate import audited_nearest, search_among_peers, search_sorted_windows
 from ratinglens.operators.cosine import VectorSpace, cosine_distance, keep_nearest
 from ratinglens.operators.ranking import number_rows, top_per_group
-from ratinglens.operators.skew import lookup_join, many_to_many_join, partitioned_by, skew_join
+from ratinglens.operators.skew import SkewedTable, lookup_join, many_to_many_join, partitioned_by, skew_join
 from ratinglens.operators.tallies import item_tallies, title_keys
 from ratinglens.operators.tiles import Matrix, dot_products
 from ratinglens.sources.scratch import materialize, materialize_numeric
@@ -53,18 +53,29 @@ def neighbours_by_age_band(model: TitleModel, readers: DataFrame, k: int = NEIGH
     All bands are searched at once, as one space in which every membership of a reader in a band is
     a feature of its own.
     """
-    members = materialize(
-        banded_readers(readers).select(
-            F.col("user_id").alias("feature"), "age_band", F.monotonically_increasing_id().alias("membership")
-        )
-    )
-    cells = skew_join(model.space.cells.withColumnRenamed("item_id", "title_id"), members, "feature")
+    # A row for every reader takes far more room in a broadcast than the size of their file suggests.
+    rated = SkewedTable(model.space.cells.withColumnRenamed("item_id", "title_id"), "feature")
+    cells = rated.join(_memberships(readers), strategy="merge")
     space = VectorSpace.from_cells(cells, ["age_band", "title_id"], F.col("membership"), F.col("value"))
     titles = model.titles.select(F.col("item_id").alias("title_id"), "title")
     named = VectorSpace(materialize(space.items.join(titles, "title_id")), space.cells, space.size)
     return named.labelled(named.nearest(k, within="age_band"), "title", "age_band")
 
 
+def _memberships(readers: DataFrame) -> DataFrame:
+    """``feature, age_band, membership``: a number for each reader in each of their bands, valid within one plan.
+
+    The rows stay partitioned by reader, so a join needs no second shuffle. They are sorted so that
+    a retried task gives the same numbers.
+    """
+    labels = F.lit(BROAD_LABELS)
+    bit = F.pow(2, F.array_position(labels, broad_band(F.col("age"))) - 1).cast("int")
+    listed = readers.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.bit_or(bit).alias("bands"))
+    bands = F.explode(F.filter(labels, lambda _, place: F.bit_get("bands", place) == 1))
+    members = listed.sortWithinPartitions("user_id").select(F.col("user_id").alias("feature"), bands.alias("age_band"))
+    return members.withColumn("membership", F.monotonically_increasing_id())
+
+
 def neighbours_for_unpopular_titles(
     books: DataFrame, ratings: DataFrame, min_ratings: int = MIN_RATINGS, k: int = NEIGHBOURS
 ) -> DataFrame:

@@ -6,12 +6,13 @@ from datetime import UTC, datetime, timedelta
 import numpy as np
 import pytest
 
-from ratinglens.models.titles import counts_before_and_after
+from ratinglens.models import variants
+from ratinglens.models.titles import TitleModel, counts_before_and_after
 from ratinglens.operators import stripes
 from ratinglens.operators.tiles import Tiling
 from ratinglens.plans import changes
 from ratinglens.sources.logs import Inbox
-from ratinglens.sources.schemas import BOOKS, RATING_FEED, RATINGS, TITLE_REQUESTS
+from ratinglens.sources.schemas import BOOKS, RATING_FEED, RATINGS, READERS, TITLE_REQUESTS
 from ratinglens.streaming.requests import Conversions
 from tests.support import assert_rows, frame, rows_of, write_table
 from tests.test_search import exact_lists, space_of
@@ -62,3 +63,17 @@ def test_an_offer_is_stored_once_and_meets_the_next_day_in_any_order(spark, book
         job.catch_up()
     assert_rows(job.result(), [(1, 1, 1, 1), (2, 2, 2, 1)])
     assert job.conversions.read("offers").count() == 2
+
+
+@pytest.fixture(scope="module")
+def model(spark, books):
+    ratings = [(user, str(number), 4.0) for user in range(3) for number in (user, user + 1)]
+    return TitleModel.fit(books, frame(spark, RATINGS, ratings), 1)
+
+
+def test_readers_join_their_bands_without_being_stored(spark, model, scratch_tables):
+    readers = frame(spark, READERS, [(0, 15.0), (0, 16.0), (0, None), (1, 20.5), (None, 30.0), (9, 30.0)])
+    young = [("10-20", "title 0", 1, "title 1", 0.0), ("10-20", "title 1", 1, "title 0", 0.0)]
+    old = [("51+", f"title {one}", 1, f"title {other}", 0.292893) for one, other in [(0, 1), (1, 0), (2, 1)]]
+    assert_rows(variants.neighbours_by_age_band(model, readers, 1), young + old)
+    assert not any("membership" in table.rows.columns for table in scratch_tables)
