@@ -20,6 +20,15 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "title").distinct()
 
 
+def _in_runs(requests: DataFrame, *answer: str) -> DataFrame:
+    """Store requests so that those with the same ``answer`` follow each other, while their rows are still short.
+
+    Repeated answers then compress however many different ones there are, and a search for hot keys
+    does not shuffle the requests again. A stream is left as it is.
+    """
+    return requests if requests.isStreaming else materialize(requests.sortWithinPartitions(*answer, "request_id"))
+
+
 def neighbour_lists(model: TitleModel, k: int = NEIGHBOURS, queries: DataFrame | None = None) -> DataFrame:
     """``seed_id, seed_title, neighbours`` for all or some model titles.
 
@@ -114,7 +123,8 @@ class Recommender:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """``request_id, query_title, is_fallback`` and the columns of the list that answers it."""
-        return skew_join(self.stand_ins.assign(requests), self.lists, "seed_id", "left").drop("seed_id")
+        seeded = _in_runs(self.stand_ins.assign(requests), "seed_id", "is_fallback")
+        return skew_join(seeded, self.lists, "seed_id", "left").drop("seed_id")
 
     def fallbacks(self, requests: DataFrame) -> DataFrame:
         """``request_id, query_title, seed_title, message, neighbours`` of the requests that miss."""

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 
 import numpy as np
 import pytest
 
 from ratinglens.models import variants
+from ratinglens.models.recommender import Recommender, distinct_requests
 from ratinglens.models.titles import TitleModel, counts_before_and_after
 from ratinglens.operators import stripes
 from ratinglens.operators.tiles import Tiling
@@ -77,3 +79,19 @@ def test_readers_join_their_bands_without_being_stored(spark, model, scratch_tab
     old = [("51+", f"title {one}", 1, f"title {other}", 0.292893) for one, other in [(0, 1), (1, 0), (2, 1)]]
     assert_rows(variants.neighbours_by_age_band(model, readers, 1), young + old)
     assert not any("membership" in table.rows.columns for table in scratch_tables)
+
+
+@pytest.fixture(scope="module")
+def requests(spark):
+    asked = datetime(2024, 3, 1, tzinfo=UTC)
+    return frame(spark, TITLE_REQUESTS, [(number, f"title {number % 6}", 1, asked) for number in range(600)] * 2)
+
+
+def n_runs(rows, column):
+    return len(list(groupby(rows.toArrow()[column].to_pylist())))
+
+
+def test_equal_responses_follow_each_other(model, requests):
+    responses = Recommender.of(model).responses(distinct_requests(requests))
+    assert responses.count() == 600
+    assert n_runs(responses, "response") == 8
