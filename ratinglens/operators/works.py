@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratinglens.functions.catalogue import is_filled, is_valid_isbn, repair_isbn
 from ratinglens.operators.fuzzy import close_pairs
 from ratinglens.operators.graphs import components
-from ratinglens.operators.skew import skew_join, spread_if_small
+from ratinglens.operators.skew import lookup_join, skew_join, spread_if_small
 from ratinglens.operators.tallies import positive, rated_editions
 from ratinglens.sources.scratch import materialize
 
@@ -68,8 +68,11 @@ def match_works(books: DataFrame, ratings: DataFrame) -> DataFrame:
     ``work_title`` and ``work_author`` (from its most rated row), its ``n_entries``, and its
     ``n_ratings`` above 0, in which an ISBN that is listed twice counts once.
     """
-    rows = _without_subtitles(_credited(_without_notes(_normalised(books, ratings))), ratings)
-    members = _with_spellings_united(materialize(_with_first(rows, ["name", "writer"], "book_seq")))
+    catalogue = _normalised(books, ratings)
+    # Only the compared columns go through the matching; the others rejoin it at the end.
+    rows = _without_subtitles(_credited(_without_notes(catalogue.drop("title", "author", "n_ratings"))), ratings)
+    matched = _with_spellings_united(materialize(_with_first(rows, ["name", "writer"], "book_seq")))
+    members = materialize(catalogue.select(*_ENTRY, "n_ratings").join(matched, "book_seq"))
     leader = F.struct(F.col("author").isNull(), -F.col("n_ratings"), "book_seq", "title", "author")
     works = (
         members.groupBy("work_seq", "isbn")
@@ -115,12 +118,16 @@ def _without_notes(rows: DataFrame) -> DataFrame:
 
 def _credited(rows: DataFrame) -> DataFrame:
     """Fill in missing writers. Rows that still have none are one work only if they are one edition."""
-    credited = rows
+    credited = lacking = rows.where(F.col("writer").isNull())
+    signed, name_hash = rows.where(F.col("writer").isNotNull()), F.xxhash64("name").alias("name_hash")
+    namesakes = lookup_join(signed.select("*", name_hash), lacking.select(name_hash).distinct(), "name_hash")
+    namesakes = materialize(namesakes.select("name", "edition", "writer"))
     for keys in (["name", "edition"], ["name"]):
         only_writer = F.when(F.min("writer") == F.max("writer"), F.min("writer")).alias("only_writer")
-        credited = skew_join(credited, rows.groupBy(keys).agg(only_writer), keys, "left", keys_like=rows)
+        credited = skew_join(credited, namesakes.groupBy(keys).agg(only_writer), keys, "left", keys_like=lacking)
         credited = credited.withColumn("writer", F.coalesce("writer", "only_writer")).drop("only_writer")
-    return materialize(credited.withColumn("writer", F.coalesce("writer", F.concat(F.lit("#"), "edition"))))
+    credited = credited.withColumn("writer", F.coalesce("writer", F.concat(F.lit("#"), "edition")))
+    return signed.unionByName(materialize(credited))
 
 
 def _without_subtitles(rows: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def _without_subtitles(rows: DataFrame, ratings: DataFrame) -> DataFrame:
 
     def readers(entries: DataFrame, keys: list[str]) -> DataFrame:
         editions = skew_join(entries.select("isbn", *keys), subtitled.select(keys).distinct(), keys, "left_semi")
-        return skew_join(raters, editions.distinct(), "isbn").select(*keys, "user_id").distinct()
+        return lookup_join(raters, editions.distinct(), "isbn").select(*keys, "user_id").distinct()
 
     of_bare = readers(rows.withColumn("stem", F.col("name")), bare).withColumn("read_both", F.lit(True))
     overlap = readers(rows, variant).join(of_bare, [*bare, "user_id"], "left").groupBy(variant)
@@ -159,12 +166,12 @@ def _without_subtitles(rows: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy(F.concat_ws(" ", "stem", "ending").alias("name"), "writer")
         .agg(F.min("stem").alias("bare_name"))
     )
-    renamed = skew_join(rows, bare_names, ["name", "writer"], "left", size_like=rows)
-    return materialize(renamed.withColumn("name", F.coalesce("bare_name", "name")))
+    renamed = skew_join(rows.select("book_seq", "name", "writer"), materialize(bare_names), ["name", "writer"], "left")
+    return materialize(renamed.select("book_seq", F.coalesce("bare_name", "name").alias("name"), "writer"))
 
 
 def _with_spellings_united(rows: DataFrame) -> DataFrame:
-    """Add ``work_seq``: the lowest ``first`` among the close spellings of one writer's name for a book."""
+    """``book_seq, work_seq``: the lowest ``first`` among the close spellings of one writer's name for a book."""
     words = F.split("name", " ")
     sounds = F.transform(words, lambda word: F.when(word.rlike(_EXACT_WORD), word).otherwise(F.soundex(word)))
     names = rows.where((F.col("book_seq") == F.col("first")) & is_filled(F.col("name")) & is_filled(F.col("writer")))
@@ -176,8 +183,8 @@ def _with_spellings_united(rows: DataFrame) -> DataFrame:
     pairs = close_pairs(alike.select("text"), alike.select("text")).where(F.col("query") < F.col("target"))
     edges = pairs.join(alike.toDF("one", "query"), "query").join(alike.toDF("other", "target"), "target")
     united = components(alike.select("first"), "first", edges.select("one", "other")).select("first", "component")
-    joined = skew_join(rows, united, "first", "left", size_like=alike)
-    return materialize(joined.withColumn("work_seq", F.coalesce("component", "first")))
+    joined = skew_join(rows.select("book_seq", "first"), united, "first", "left", size_like=alike)
+    return materialize(joined.select("book_seq", F.coalesce("component", "first").alias("work_seq")))
 
 
 def _with_first(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -10,11 +10,12 @@ import pytest
 from ratinglens.models import variants
 from ratinglens.models.recommender import Recommender, distinct_requests
 from ratinglens.models.titles import TitleModel, counts_before_and_after
-from ratinglens.operators import stripes
+from ratinglens.operators import stripes, works
 from ratinglens.operators.tiles import Tiling
 from ratinglens.plans import changes
 from ratinglens.sources.logs import Inbox
 from ratinglens.sources.schemas import BOOKS, RATING_FEED, RATINGS, READERS, TITLE_REQUESTS
+from ratinglens.sources.scratch import materialize
 from ratinglens.streaming.requests import Conversions
 from tests.support import assert_rows, frame, rows_of, write_table
 from tests.test_search import exact_lists, space_of
@@ -110,3 +111,16 @@ def test_tasks_are_sized_without_shuffling_every_reader_and_the_lists_stay_exact
     ((one_in, overlap),) = counted
     assert one_in == 3
     assert overlap.n_products == pytest.approx((np.count_nonzero(values, axis=0) ** 2).sum(), rel=0.25)
+
+
+def test_matching_works_neither_shuffles_all_ratings_nor_stores_titles_at_every_step(no_broadcast, scratch_tables):
+    no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    entry = "string(id) AS isbn", "md5(string(id DIV 2)) AS title", "IF(id = 1, NULL, 'Ann Ash') AS author"
+    books = materialize(no_broadcast.range(6000).selectExpr("id AS book_seq", *entry))
+    ratings = materialize(no_broadcast.range(6000).selectExpr("id AS user_id", "string(id) AS isbn", "4D AS rating"))
+    scratch_tables.clear()
+    matched = works.match_works(books, ratings).select("book_seq", "work_seq", "n_ratings")
+    assert_rows(matched, [(number, number - number % 2, 2) for number in range(6000)])
+    assert sum("title" in table.rows.columns for table in scratch_tables) == 2
+    (sequels,) = (table.plan for table in scratch_tables if "n_both" in table.rows.columns)
+    assert "hashpartitioning(isbn" not in sequels
