@@ -1,6 +1,6 @@
 """What follows from the neighbour lists: personal lists, their quality, and the graph that they form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglens.defaults import MIN_RATINGS, NEIGHBOURS
@@ -48,21 +48,23 @@ def hit_rate(model: TitleModel, books: DataFrame, later_ratings: DataFrame, k: i
     A case is a reader of the model who later rates a model title that is new to them. It is a hit
     if one of their earlier titles lists the new one.
     """
-    own = model.space.cells.select("item_id", F.col("feature").alias("user_id"))
-    later = materialize(reader_tallies(books, positive(later_ratings), model.titles).select(own.columns))
-    earlier = skew_join(own, later.select("user_id").distinct(), "user_id", "left_semi")
+    own = model.space.cells.select("item_id", F.col("feature").alias("user_id"), F.lit(False).alias("is_later"))
+    later = reader_tallies(books, positive(later_ratings), model.titles).select("item_id", "user_id", F.lit(True))
+    # A reader's titles meet in one task, at most two rows for each, and their lists are unfolded only there.
+    marks, reader = partitioned_by(own.union(later), "user_id", model.space.n_cells), Window.partitionBy("user_id")
+    returns = F.max("is_later").over(reader) & ~F.min("is_later").over(reader)
+    marks = marks.withColumn("has_returned", returns).where("has_returned")
     # Rank 0 marks a title that the reader already had.
-    lists = model.space.nearest(k).select("query_id", "item_id", "rank")
-    lists = lists.union(model.titles.select("item_id", "item_id", F.lit(0)))
-    offered = (
-        skew_join(earlier.withColumnRenamed("item_id", "query_id"), lists, "query_id")
-        .groupBy("user_id", "item_id")
-        .agg(F.min("rank").alias("rank"))
-    )
+    nearest = model.space.nearest(k).select("query_id", "item_id", "rank")
+    pairs = nearest.union(model.titles.select("item_id", "item_id", F.lit(0))).toDF("item_id", "offered", "rank")
+    lists = materialize(pairs.groupBy("item_id").agg(F.collect_list(F.struct("offered", "rank")).alias("list")))
+    unranked = F.array(F.struct(F.col("item_id").alias("offered"), F.lit(None).cast("int").alias("rank")))
     cases = (
-        skew_join(later, own.select("user_id").distinct(), "user_id", "left_semi")
-        .join(offered, ["user_id", "item_id"], "left")
-        .where(~F.col("rank").eqNullSafe(0))
+        skew_join(marks, lists, "item_id", keys_like=own)
+        .select("user_id", "is_later", F.inline(F.when(F.col("is_later"), unranked).otherwise(F.col("list"))))
+        .groupBy("user_id", "offered")
+        .agg(F.min("rank").alias("rank"), F.max("is_later").alias("is_later"))
+        .where(F.col("is_later") & ~F.col("rank").eqNullSafe(0))
     )
     hits = F.array(*(F.count_if(F.col("rank") <= length) for length in range(1, k + 1)))
     counts = cases.agg(F.count("*").alias("n_cases"), hits.alias("hits"))

@@ -1,5 +1,6 @@
 """What the recommender shuffles and stores, which must stay in proportion to its input."""
 
+import re
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import groupby
@@ -7,7 +8,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from ratinglens.models import variants
+from ratinglens.models import insights, variants
 from ratinglens.models.recommender import Recommender, distinct_requests
 from ratinglens.models.titles import TitleModel, counts_before_and_after
 from ratinglens.operators import stripes, works
@@ -17,7 +18,7 @@ from ratinglens.sources.logs import Inbox
 from ratinglens.sources.schemas import BOOKS, RATING_FEED, RATINGS, READERS, TITLE_REQUESTS
 from ratinglens.sources.scratch import materialize
 from ratinglens.streaming.requests import Conversions
-from tests.support import assert_rows, frame, rows_of, write_table
+from tests.support import assert_rows, frame, physical_plan, rows_of, write_table
 from tests.test_search import exact_lists, space_of
 
 
@@ -124,3 +125,10 @@ def test_matching_works_neither_shuffles_all_ratings_nor_stores_titles_at_every_
     assert sum("title" in table.rows.columns for table in scratch_tables) == 2
     (sequels,) = (table.plan for table in scratch_tables if "n_both" in table.rows.columns)
     assert "hashpartitioning(isbn" not in sequels
+
+
+def test_hits_are_counted_without_shuffling_the_offered_titles(spark, books, model):
+    later = frame(spark, RATINGS, [(0, "1", 5.0), (0, "2", 5.0), (0, "2", 6.0), (0, "3", 5.0), (9, "0", 5.0)])
+    rates = insights.hit_rate(model, books, later, 2)
+    assert not re.search(r"Exchange hashpartitioning.*\n.*partial_min\(rank", physical_plan(rates))
+    assert_rows(rates, [(1, 2, 0, 0.0), (2, 2, 1, 0.5)])
