@@ -43,13 +43,15 @@ class RequestAnswers(StreamJob):
             recommender = Recommender.of(self._get_model(), self._k, self._seed).save(lists.path)
         self._stand_ins = recommender.stand_ins
         self._known = self.lookup(self._stand_ins.titles, "title")
-        self._lists = self.lookup(recommender.lists, "seed_id")
+        self._lists = self.lookup(recommender.lists.selectExpr("seed_id", "neighbours.title AS titles"), "seed_id")
         return self._requests.stream().select("request_id", "title")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         seeded = self._stand_ins.fill(self._known.join(rows, "left"))
-        titles, is_fallback = F.coalesce("neighbours.title", F.array()), F.col("is_fallback")
-        answers = self._lists.join(seeded, "left").select(
+        titles, is_fallback = F.coalesce("titles", F.array()), F.col("is_fallback")
+        # Equal answers that follow each other compress, however many different ones there are.
+        listed = self._lists.join(seeded, "left").sortWithinPartitions("seed_id", "request_id")
+        answers = listed.select(
             "request_id",
             is_fallback,
             F.when(is_fallback, F.array()).otherwise(titles).alias("recommended"),

@@ -17,7 +17,7 @@ from ratinglens.plans import changes
 from ratinglens.sources.logs import Inbox
 from ratinglens.sources.schemas import BOOKS, RATING_FEED, RATINGS, READERS, TITLE_REQUESTS
 from ratinglens.sources.scratch import materialize
-from ratinglens.streaming.requests import Conversions
+from ratinglens.streaming.requests import Conversions, RequestAnswers
 from tests.support import assert_rows, frame, physical_plan, rows_of, write_table
 from tests.test_search import exact_lists, space_of
 
@@ -132,3 +132,12 @@ def test_hits_are_counted_without_shuffling_the_offered_titles(spark, books, mod
     rates = insights.hit_rate(model, books, later, 2)
     assert not re.search(r"Exchange hashpartitioning.*\n.*partial_min\(rank", physical_plan(rates))
     assert_rows(rates, [(1, 2, 0, 0.0), (2, 2, 1, 0.5)])
+
+
+def test_a_stream_looks_up_only_titles_and_stores_equal_answers_together(model, requests, tmp_path, scratch_tables):
+    requests.coalesce(1).write.parquet(f"{tmp_path}/requests")
+    inbox = Inbox(requests.sparkSession, f"{tmp_path}/requests", TITLE_REQUESTS)
+    answers = RequestAnswers(inbox, f"{tmp_path}/job", lambda: model).catch_up()
+    assert scratch_tables[-1].rows.dtypes == [("seed_id", "bigint"), ("titles", "array<string>")]
+    assert answers.count() == 600
+    assert n_runs(answers.where("NOT is_fallback"), "recommended") <= 4 * len(answers.inputFiles())
