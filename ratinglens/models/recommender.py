@@ -128,7 +128,8 @@ class Recommender:
 
     def fallbacks(self, requests: DataFrame) -> DataFrame:
         """``request_id, query_title, seed_title, message, neighbours`` of the requests that miss."""
-        missed = self.answer(requests).where(F.col("is_fallback") & F.col("seed_title").isNotNull())
+        seeded = _in_runs(self.stand_ins.assign(requests).where("is_fallback"), "seed_id")
+        missed = skew_join(seeded, self.lists, "seed_id")
         message = fallback_notice(F.col("seed_title")).alias("message")
         return missed.select("request_id", "query_title", "seed_title", message, "neighbours")
 

@@ -141,3 +141,9 @@ def test_a_stream_looks_up_only_titles_and_stores_equal_answers_together(model,
     assert scratch_tables[-1].rows.dtypes == [("seed_id", "bigint"), ("titles", "array<string>")]
     assert answers.count() == 600
     assert n_runs(answers.where("NOT is_fallback"), "recommended") <= 4 * len(answers.inputFiles())
+
+
+def test_only_missed_requests_are_stored_and_joined_to_the_lists(model, requests, scratch_tables):
+    missed = Recommender.of(model).fallbacks(distinct_requests(requests))
+    assert [table.rows.count() for table in scratch_tables if "request_id" in table.rows.columns] == [200]
+    assert (missed.count(), n_runs(missed, "seed_title")) == (200, 4)
