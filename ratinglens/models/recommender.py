@@ -49,15 +49,11 @@ def recommend(model: TitleModel, requests: DataFrame, k: int = NEIGHBOURS) -> Da
 
     Each title is searched once, however many requests name it.
     """
-    lists = neighbour_lists(model, k, materialize(model.named(requests)))
-    asked = distinct_requests(requests).withColumnRenamed("title", "query_title")
-    answered = skew_join(
-        asked,
-        lists.withColumnRenamed("seed_title", "query_title"),
-        "query_title",
-        keys_like=requests.select(F.col("title").alias("query_title")),
-    )
-    return answered.select("request_id", "query_title", F.inline("neighbours"))
+    named = materialize(model.named(requests))
+    seeds = named.select("title", F.col("item_id").alias("seed_id"))
+    asked = skew_join(requests.select("request_id", "title"), seeds, "title").drop("title").distinct()
+    answered = skew_join(_in_runs(asked, "seed_id"), neighbour_lists(model, k, named), "seed_id")
+    return answered.select("request_id", F.col("seed_title").alias("query_title"), F.inline("neighbours"))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from ratinglens.models import insights, variants
-from ratinglens.models.recommender import Recommender, distinct_requests
+from ratinglens.models.recommender import Recommender, distinct_requests, recommend
 from ratinglens.models.titles import TitleModel, counts_before_and_after
 from ratinglens.operators import stripes, works
 from ratinglens.operators.tiles import Tiling
@@ -147,3 +147,11 @@ def test_only_missed_requests_are_stored_and_joined_to_the_lists(model, requests
     missed = Recommender.of(model).fallbacks(distinct_requests(requests))
     assert [table.rows.count() for table in scratch_tables if "request_id" in table.rows.columns] == [200]
     assert (missed.count(), n_runs(missed, "seed_title")) == (200, 4)
+
+
+def test_requests_for_one_title_are_answered_in_a_run(model, requests):
+    answers = recommend(model, requests, 1)
+    nearest = ["title 1", "title 0", "title 3", "title 2"]
+    expected = [(number, f"title {number % 6}", nearest[number % 6]) for number in range(600) if number % 6 < 4]
+    assert_rows(answers.select("request_id", "query_title", "title"), expected)
+    assert n_runs(answers, "query_title") == 4
